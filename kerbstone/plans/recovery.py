@@ -1,0 +1,73 @@
+"""A recovery drill, which shows that the whole job survives a stop on this cluster and storage."""
+
+from __future__ import annotations
+
+from contextlib import suppress
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kerbstone.functions.columns import sum_or_zero
+from kerbstone.jobs import job
+from kerbstone.plans.population import store_population_list
+from kerbstone.plans.publishing import FACTS_TABLE
+from kerbstone.plans.workflow import Workflow
+from kerbstone.schema import CASUALTIES, ROW_ORDER
+from kerbstone.sources.database import Database, open_database
+from kerbstone.sources.folders import Folder
+from kerbstone.sources.tables import read_stored, read_table
+from kerbstone.workspace import checkpoint, output_folder
+
+
+class Stopped(BaseException):
+    """Ends a run as a kill would: it is not an ``Exception``, so the stage is not retried."""
+
+
+class _StoppedWhileEnriching(Workflow):
+    def enrich(self, target: Folder) -> None:
+        """Write the stage's first table and stop before the others."""
+        store_population_list(self.pages, self._aliases, target)
+        raise Stopped
+
+
+def stage_totals(workflow: Workflow) -> DataFrame:
+    """The rows and casualties in each stage's stored output, for reconciling a finished run."""
+    five_reports = workflow.reports().where("report <> 'population'")
+    outputs = {
+        "prepare": read_stored(workflow.output("prepare") / "features"),
+        "enrich": workflow.facts(),
+        "publish": workflow.database.read(FACTS_TABLE, split_on=ROW_ORDER),
+        "report": five_reports.withColumn(CASUALTIES, F.expr("if(report = 'month', amount, NULL)")),
+    }
+    totals = (
+        rows.agg(
+            F.lit(stage).alias("stage"),
+            F.count("*").alias("row_count"),
+            sum_or_zero(CASUALTIES).alias("casualties"),
+        )
+        for stage, rows in outputs.items()
+    )
+    return reduce(DataFrame.union, totals)
+
+
+@job
+def resume_stopped_run(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: Database | None = None
+) -> DataFrame:
+    """Stop the whole job in the middle of enrichment, start it again, and reconcile the outputs.
+
+    Reports for each stage whether the restart had to run it, and the totals that it has stored.
+    """
+    inputs = [
+        read_table(spark, data_dir, name)
+        for name in ("accidents", "population_pages", "name_aliases")
+    ]
+    folder = output_folder(spark, out_dir)
+    with open_database(spark, database) as target:
+        with suppress(Stopped):
+            _StoppedWhileEnriching(*inputs, folder, target).run(resume=False)
+        restart = Workflow(*inputs, folder, target)
+        ran_on_restart = F.col("stage").isin(*restart.run()).alias("ran_on_restart")
+        totals = stage_totals(restart).select("stage", ran_on_restart, "row_count", "casualties")
+        return checkpoint(totals)
