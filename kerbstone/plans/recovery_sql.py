@@ -1,0 +1,13 @@
+"""What the recovery drill returns, in DuckDB SQL."""
+
+from kerbstone.plans.workflow_sql import STAGE_STEPS
+
+RESUME_STOPPED_RUN = f"""
+WITH {STAGE_STEPS}
+SELECT 'prepare' AS stage, false AS ran_on_restart, count(*) AS row_count,
+       coalesce(sum(number_of_casualties), 0) AS casualties FROM prepared
+UNION ALL SELECT 'enrich', true, count(*), coalesce(sum(number_of_casualties), 0) FROM enriched
+UNION ALL SELECT 'publish', true, count(*), coalesce(sum(number_of_casualties), 0) FROM enriched
+UNION ALL SELECT 'report', true, count(*), coalesce(sum(amount) FILTER (report = 'month'), 0)
+          FROM reports
+"""
