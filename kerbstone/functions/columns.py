@@ -33,6 +33,13 @@ def constant(value: Any, data_type: T.DataType | str) -> Column:
     return F.from_json(F.lit(None if value is None else json.dumps(value)), data_type)
 
 
+def cast_or_fail(name: str, data_type: str) -> Column:
+    """Cast a text column, failing on a value that does not fit whether or not ANSI mode is on."""
+    text = as_column(name)
+    failure = F.raise_error(F.concat(F.lit(f"{name} cannot be read as {data_type}: "), text))
+    return F.when(text.isNotNull(), F.coalesce(text.try_cast(data_type), failure))
+
+
 def sum_or_zero(column: ColumnOrName) -> Column:
     """The sum of a group, which is 0 rather than null when there is nothing to add."""
     return F.coalesce(F.sum(column), F.lit(0))

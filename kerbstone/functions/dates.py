@@ -15,31 +15,29 @@ WEEKEND_DAYS = ("Saturday", "Sunday")
 # The small hours, in minutes since midnight. Both ends are excluded.
 SMALL_HOURS = (0, 5 * 60)
 
-_DAY_FIRST = r"\A([0-9]{1,2})/([0-9]{1,2})/([1-9][0-9]{3})\z"
+_DAY_FIRST = r"\A[0-9]{1,2}/[0-9]{1,2}/[1-9][0-9]{3}\z"
 _ISO = r"\A[1-9][0-9]{3}-[0-9]{2}-[0-9]{2}\z"
-_TIME = r"\A([01]?[0-9]|2[0-3]):([0-5]?[0-9])\z"
+_TIME = r"\A(?:[01]?[0-9]|2[0-3]):[0-5]?[0-9]\z"
 
 
 def parse_date(text: ColumnOrName) -> Column:
     """A real day written ``d/M/yyyy`` or ``yyyy-MM-dd``; null for anything else."""
     text = as_column(text)
-    year_first = F.regexp_replace(text, _DAY_FIRST, "$3-$2-$1")
-    return F.when(text.rlike(f"{_DAY_FIRST}|{_ISO}"), year_first.try_cast("date"))
+    day, year = F.substring_index(text, "/", 1), F.substring_index(text, "/", -1)
+    month = F.substring_index(F.substring_index(text, "/", 2), "/", -1)
+    year_first = F.when(text.rlike(_DAY_FIRST), F.concat_ws("-", year, month, day))
+    return year_first.when(text.rlike(_ISO), text).try_cast("date")
 
 
 def hour_of(text: ColumnOrName) -> Column:
     """The hour of a time written ``H:m``, 0:00 to 23:59; null for anything else."""
-    return _time_part(text, 1)
+    text = as_column(text)
+    return F.when(text.rlike(_TIME), F.substring_index(text, ":", 1).try_cast("int"))
 
 
 def minute_of_day(text: ColumnOrName) -> Column:
     """Minutes since midnight of a time written ``H:m``; null for anything else."""
-    return _time_part(text, 1) * 60 + _time_part(text, 2)
-
-
-def _time_part(text: ColumnOrName, group: int) -> Column:
-    text = as_column(text)
-    return F.when(text.rlike(_TIME), F.split_part(text, F.lit(":"), F.lit(group)).try_cast("int"))
+    return hour_of(text) * 60 + F.substring_index(text, ":", -1).try_cast("int")
 
 
 def week_start(day: ColumnOrName) -> Column:

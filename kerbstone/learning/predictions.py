@@ -127,9 +127,14 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return null_unknowns(read_table(spark, data_dir, "accidents"))
 
 
-def _new_reports(spark: SparkSession, data_dir: str, *columns: Column | str) -> DataFrame:
-    messages = null_unknowns(read_table(spark, data_dir, "accident_updates"))
-    return messages.where("change_type = 'report'").select("update_id", *columns).distinct()
+def new_reports(messages: DataFrame, *columns: Column | str) -> DataFrame:
+    """``update_id`` and the columns, such as a model's tokens, once for each report."""
+    reports = null_unknowns(messages).where("change_type = 'report'")
+    return reports.select("update_id", *columns).distinct()
+
+
+def _reports_to_score(spark: SparkSession, data_dir: str, *columns: Column | str) -> DataFrame:
+    return new_reports(read_table(spark, data_dir, "accident_updates"), *columns)
 
 
 def _save(model: PipelineModel, folder: Folder, labels: Sequence[str] = ()) -> None:
@@ -152,7 +157,7 @@ def predict_severity(spark: SparkSession, data_dir: str, out_dir: str | None = N
     tokens, severity = circumstance_tokens(), _position("accident_severity", SEVERITIES)
     model = train_classifier(_history(spark, data_dir), tokens, severity, len(SEVERITIES))
     _save(model, output_folder(spark, out_dir), SEVERITIES)
-    scored = model.transform(_new_reports(spark, data_dir, tokens))
+    scored = model.transform(_reports_to_score(spark, data_dir, tokens))
     return scored.withColumn("shares", vector_to_array("probability")).selectExpr(
         "update_id",
         *(
@@ -170,7 +175,7 @@ def predict_casualties(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     model = train_casualty_model(_history(spark, data_dir))
     _save(model, output_folder(spark, out_dir))
-    scored = model.transform(_new_reports(spark, data_dir, circumstance_tokens()))
+    scored = model.transform(_reports_to_score(spark, data_dir, circumstance_tokens()))
     return scored.selectExpr("update_id", f"prediction + {_FLOOR} AS expected_casualties")
 
 
@@ -191,7 +196,7 @@ def learned_weather_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     shares = F.slice(vector_to_array("probability"), 1, len(labels))
     likeliest = F.array_position("shares", F.array_max("shares")).cast("int") - 1
     return (
-        model.transform(_new_reports(spark, data_dir, tokens, WEATHER))
+        model.transform(_reports_to_score(spark, data_dir, tokens, WEATHER))
         .withColumn("shares", shares)
         .withColumn("predicted_weather", F.get(constant(labels, "array<string>"), likeliest))
         .selectExpr(

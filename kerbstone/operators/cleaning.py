@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kerbstone.functions.columns import as_column, quoted, sql_text
+from kerbstone.functions.columns import as_column, cast_or_fail, quoted, sql_text
 from kerbstone.functions.text import MARKER, parse_decimal
 from kerbstone.operators.side_tables import Lookup, SideTable, with_lookups
 
@@ -65,16 +66,9 @@ def nan_to_null(df: DataFrame) -> DataFrame:
 
 
 def cast_numeric(df: DataFrame, columns: Iterable[str], strict: bool = False) -> DataFrame:
-    """Read text columns as doubles. Other text becomes null, or fails the job if ``strict``."""
-
-    def number(name: str) -> Column:
-        text = as_column(name)
-        if not strict:
-            return parse_decimal(text)
-        failure = F.raise_error(F.concat(F.lit(f"{name} is not numeric: "), text))
-        return F.when(text.isNotNull(), F.coalesce(parse_decimal(text), failure))
-
-    return df.withColumns({name: number(name) for name in columns})
+    """Read plain decimals as doubles and other text as null. If ``strict``, words fail the job."""
+    parse = partial(cast_or_fail, data_type="double") if strict else parse_decimal
+    return df.withColumns({name: parse(name) for name in columns})
 
 
 def first_missing(columns: Iterable[str]) -> Column:

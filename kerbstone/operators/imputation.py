@@ -1,11 +1,11 @@
-"""Filling gaps with the most frequent value, overall or among similar rows."""
+"""Filling gaps with the most frequent value, overall or among similar rows, or with the mean."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.functions.columns import as_column, quoted, sql_text
@@ -115,3 +115,15 @@ def fill_modes(
 
     df = with_lookups(df, {rule.target: filled(rule) for rule in rules if rule.by is None})
     return with_lookups(df, {rule.target: filled(rule) for rule in rules if rule.by})
+
+
+def fill_mean(df: DataFrame, column: str, weight: str = "1") -> DataFrame:
+    """Fill the nulls of a column of whole numbers with its mean, truncated to a whole number.
+
+    ``weight`` is SQL for how many observations a row stands for. The sum is an exact decimal.
+    """
+    values = df.where(as_column(column).isNotNull())
+    total = f"sum(cast({quoted(column)} AS decimal(19)) * {weight})"
+    mean = measure(values.selectExpr(f"{total} div sum({weight}) AS mean"))
+    filled = mean.look_up({}, lambda fit: F.coalesce(as_column(column), fit["mean"]))
+    return with_lookups(df, {column: filled})

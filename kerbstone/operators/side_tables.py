@@ -13,7 +13,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,14 +31,11 @@ Keys = Mapping[str, ColumnOrName]
 
 
 def measure(df: DataFrame) -> SideTable:
-    """Compute ``df`` once, on shared storage, counting its rows and bytes on the way."""
+    """Compute ``df`` once, on shared storage, and count its rows and bytes."""
+    frame = checkpoint(df)
     row_bytes = " + ".join(_bytes_sql(quoted(field.name), field.dataType) for field in df.schema)
-    totals = Observation()
-    frame = checkpoint(
-        df.observe(totals, F.expr("count(*) AS rows"), F.expr(f"sum({row_bytes}) AS bytes"))
-    )
-    measured = totals.get
-    return SideTable(frame, measured["rows"], measured["bytes"] or 0)
+    ((row_count, byte_count),) = frame.selectExpr("count(*)", f"sum({row_bytes})").collect()
+    return SideTable(frame, row_count, byte_count or 0)
 
 
 def _bytes_sql(path: str, data_type: T.DataType) -> str:

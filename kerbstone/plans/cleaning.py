@@ -12,7 +12,8 @@ from kerbstone.jobs import job
 from kerbstone.operators import cleaning
 from kerbstone.operators.cleaning import Overwrite
 from kerbstone.operators.counting import value_counts
-from kerbstone.operators.imputation import ModeRule, fill_modes
+from kerbstone.operators.imputation import ModeRule, fill_modes, fit_modes
+from kerbstone.operators.side_tables import SideTable, measure
 from kerbstone.schema import (
     DISTRICT,
     EASTING,
@@ -25,7 +26,7 @@ from kerbstone.schema import (
 )
 from kerbstone.sources.folders import Folder
 from kerbstone.sources.tables import REASON, read_table, store
-from kerbstone.workspace import in_parallel, output_folder
+from kerbstone.workspace import in_parallel, output_folder, split_generated_code
 
 UNKNOWN = "-1"
 
@@ -90,20 +91,29 @@ def with_drop_reason(normalized: DataFrame) -> DataFrame:
     return normalized.withColumn(REASON, cleaning.first_missing(REQUIRED_EARLY + REQUIRED_LATE))
 
 
-def fill_and_drop(normalized: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Fill the gaps of normalized records, with modes per ``scope``, and drop the unusable rows."""
-    return (
-        normalized.dropna(subset=list(REQUIRED_EARLY))
-        .fillna(CONSTANT_FILLS)
-        .transform(fill_modes, MODE_FILLS, scope=scope)
-        .dropna(subset=list(REQUIRED_LATE))
-    )
+def fit_fills(normalized: DataFrame, scope: Sequence[str] = ()) -> SideTable:
+    """The modes that fill the gaps of normalized records, per ``scope``."""
+    return measure(fit_modes(normalized.dropna(subset=list(REQUIRED_EARLY)), MODE_FILLS, scope))
+
+
+def drop_unusable(normalized: DataFrame) -> DataFrame:
+    """The normalized records that have all required fields."""
+    return normalized.dropna(subset=[*REQUIRED_EARLY, *REQUIRED_LATE])
+
+
+def fill_gaps(usable: DataFrame, fills: SideTable, scope: Sequence[str] = ()) -> DataFrame:
+    """Fill nulls with constants and with the modes from ``fit_fills``."""
+    return fill_modes(usable.fillna(CONSTANT_FILLS), MODE_FILLS, fills, scope)
+
+
+def _unreadable_road_numbers(records: DataFrame) -> DataFrame:
+    numbers = value_counts(cleaning.set_where(records, ROAD_REPAIRS), ROAD_NUMBERS)
+    return numbers.where(~is_plain_decimal("value"))
 
 
 def report_road_numbers(records: DataFrame, folder: Folder) -> None:
     """Store the road numbers that are still not numeric after the repairs, with their counts."""
-    numbers = value_counts(cleaning.set_where(records, ROAD_REPAIRS), ROAD_NUMBERS)
-    store(numbers.where(~is_plain_decimal("value")), folder / "non_numeric_road_numbers")
+    store(_unreadable_road_numbers(records), folder / "non_numeric_road_numbers")
 
 
 def quarantine_unusable(normalized: DataFrame, folder: Folder) -> None:
@@ -111,6 +121,12 @@ def quarantine_unusable(normalized: DataFrame, folder: Folder) -> None:
     store(with_drop_reason(normalized).where(F.col(REASON).isNotNull()), folder / "quarantine")
 
 
+@job
+def non_numeric_road_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the texts that stand where a numbered road's number should; cleaning drops their rows."""
+    return _unreadable_road_numbers(read_table(spark, data_dir, "accidents"))
+
+
 @job
 def normalize_missing_markers(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
@@ -133,10 +149,10 @@ def clean_accidents(spark: SparkSession, data_dir: str, out_dir: str | None = No
     accidents = read_table(spark, data_dir, "accidents")
     normalized = normalize_records(accidents)
     folder = output_folder(spark, out_dir)
-    cleaned, *_ = in_parallel(
+    fills, *_ = in_parallel(
         spark,
-        lambda: fill_and_drop(normalized),
+        lambda: fit_fills(normalized),
         lambda: quarantine_unusable(normalized, folder),
         lambda: report_road_numbers(accidents, folder),
     )
-    return cleaned
+    return fill_gaps(split_generated_code(drop_unusable(normalized)), fills)

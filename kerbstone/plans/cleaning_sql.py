@@ -77,3 +77,13 @@ CROSSING_FILL = ("pedestrian_crossing_physical_facilities", "pedestrian_crossing
 NORMALIZE_MISSING_MARKERS = normalized("accidents")
 
 CLEAN_ACCIDENTS = f"WITH {cleaning_steps('0')} SELECT * EXCLUDE (scope) FROM cleaned"
+
+NON_NUMERIC_ROAD_NUMBERS = f"""
+WITH numbers (column_name, value) AS (
+    SELECT 'first_road_number', first_road_number FROM accidents
+    WHERE coalesce(first_road_class, '') NOT IN ('C', 'Unclassified')
+    UNION ALL
+    SELECT 'second_road_number', second_road_number FROM accidents
+    WHERE coalesce(second_road_class, '') NOT IN ('C', 'Unclassified', '-1'))
+SELECT *, count(*) AS row_count FROM numbers WHERE NOT {is_decimal("value")} GROUP BY ALL
+"""

@@ -16,6 +16,7 @@ from kerbstone.plans.cleaning import (
     JUNCTION_MODE,
     ROAD_AND_WEATHER_MODES,
     SMALL_AREA_MODE,
+    normalize_records,
     null_unknowns,
 )
 from kerbstone.plans.messages import distinct_records
@@ -55,6 +56,21 @@ def fill_group_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def fill_junction_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill unknown junction kinds with the usual one of accidents that have no second road.
+
+    The rule assumes that the field is left out where there is no junction to describe.
+    """
+    target = JUNCTION_MODE.target
+    return (
+        normalize_records(read_table(spark, data_dir, "accidents"))
+        .withColumn("given", F.col(target))
+        .transform(fill_modes, [JUNCTION_MODE])
+        .selectExpr(ROW_ORDER, target, f"NOT {target} <=> given AS was_filled")
+    )
+
+
 @job
 def fill_lsoa_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill unknown small areas with the district's most frequent one, and say where each is from.

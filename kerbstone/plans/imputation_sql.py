@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from kerbstone.plans.cleaning_sql import CROSSING_FILL, mode
+from kerbstone.plans.cleaning_sql import CROSSING_FILL, mode, normalized
 from kerbstone.plans.shared_sql import CATEGORIES, NEW_RECORDS, each, unmarked
 
 _FACILITIES, _CONTROL = CROSSING_FILL
@@ -64,6 +64,15 @@ filled AS (
 SELECT f.*, {_WAS_FILLED} AS filled_columns FROM filled f JOIN known k USING (source_ref)
 """
 
+FILL_JUNCTION_DETAIL = f"""
+WITH normalized AS ({normalized("accidents")})
+SELECT source_ref, coalesce(given, fill) AS junction_detail,
+       given IS NULL AND fill IS NOT NULL AS was_filled
+FROM (SELECT source_ref, junction_detail AS given,
+             {mode("normalized", "junction_detail", "m.second_road_number = -1")} AS fill
+      FROM normalized)
+"""
+
 FILL_LSOA_BY_DISTRICT = f"""
 WITH {_HISTORY},
 offered AS (

@@ -53,7 +53,8 @@ def enrichment_steps(facts: str, lookup: str) -> str:
         FROM (SELECT *, {label_of("local_authority_district", lookup)} AS district FROM {facts})
         WHERE district IS NOT NULL),
     matches AS (
-        SELECT district, first(population ORDER BY name <> district, page_id, pos) AS matched
+        SELECT district, first(population ORDER BY name <> district, page_id, pos) AS matched,
+               first(name ORDER BY name <> district, page_id, pos) AS matched_name
         FROM (SELECT DISTINCT district FROM named)
         JOIN listed ON name = district OR contains(district, {name_core("name")})
         GROUP BY district),
@@ -61,7 +62,7 @@ def enrichment_steps(facts: str, lookup: str) -> str:
         SELECT *, coalesce(matched, sum(matched) OVER () // count(matched) OVER ()) AS inhabitants
         FROM named LEFT JOIN matches USING (district)),
     enriched AS MATERIALIZED (
-        SELECT * EXCLUDE (matched, inhabitants),
+        SELECT * EXCLUDE (matched),
                (inhabitants - min(inhabitants) OVER ())
                / greatest(max(inhabitants) OVER () - min(inhabitants) OVER (), 1) AS population
         FROM populated)"""
@@ -79,5 +80,14 @@ FROM listed GROUP BY name HAVING distinct_values > 1
 
 ENRICH_POPULATION = f"""
 WITH {enrichment_steps("coded_accidents", "code_labels")}
-SELECT * EXCLUDE (district) FROM enriched
+SELECT * EXCLUDE (district, matched_name, inhabitants) FROM enriched
+"""
+
+ARCHIVE_POPULATION_MATCHES = f"""
+WITH {enrichment_steps("coded_accidents", "code_labels")}
+SELECT local_authority_district, district, count(*) AS accidents,
+       CASE WHEN matched_name = district THEN 'exact'
+            WHEN matched_name <> district THEN 'substring' ELSE 'none' END AS match_kind,
+       matched_name, inhabitants::BIGINT AS inhabitants, population
+FROM enriched GROUP BY ALL
 """

@@ -12,7 +12,11 @@ from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
+from kerbstone.functions.columns import as_column, is_finite
+from kerbstone.operators.cleaning import columns_of_type
 from kerbstone.workspace import in_parallel, runs_in_one_process
 
 log = logging.getLogger(__name__)
@@ -41,6 +45,10 @@ class Database:
         default = min(32, self.spark.sparkContext.defaultParallelism)
         return int(self.options.get("numPartitions", default))
 
+    @property
+    def _is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby:")
+
     def check_connection(self) -> None:
         """Fail now, rather than after hours of work, if the database cannot be reached."""
         try:
@@ -80,6 +88,10 @@ class Database:
 
     def _load(self, df: DataFrame, table: str) -> None:
         """Load and count. A task that is lost just after its commit is retried and doubles rows."""
+        if self._is_derby:
+            # Derby has neither NaN nor infinities.
+            doubles = {name: as_column(name) for name in columns_of_type(df, DoubleType)}
+            df = df.withColumns({name: F.when(is_finite(v), v) for name, v in doubles.items()})
         expected = df.count()
         options = {"batchsize": 10_000, "numPartitions": self.connections, **self.options}
         writer = df.write.format("jdbc").options(**options, url=self.url, dbtable=_identifier(table))
@@ -124,7 +136,7 @@ class Database:
             connection.createStatement().executeUpdate(f"DROP TABLE {_identifier(table)}")
 
     def _rename_sql(self, old: str, new: str) -> str:
-        if self.url.startswith("jdbc:derby:"):
+        if self._is_derby:
             return f"RENAME TABLE {_identifier(old)} TO {_identifier(new)}"
         return f"ALTER TABLE {_identifier(old)} RENAME TO {_identifier(new)}"
 
@@ -165,7 +177,8 @@ def trial_database(spark: SparkSession) -> Iterator[Database]:
     url = f"jdbc:derby:memory:kerbstone_{uuid.uuid4().hex}"
     manager.getConnection(f"{url};create=true").close()
     try:
-        yield Database(spark, url)
+        # Inserts into one Derby table contend for its last page, so more tasks only slow it down.
+        yield Database(spark, url, {"numPartitions": "2", "batchsize": "1000"})
     finally:
         try:
             manager.getConnection(f"{url};drop=true")

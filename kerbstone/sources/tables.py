@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +16,14 @@ REASON = "reason"
 STATUS = "status"
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies: a Parquet file, or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table, a Parquet file or folder, and check its columns and types."""
-    return conform(spark.read.parquet(f"{data_dir}/{name}.parquet"), name)
+    """Read an input table and check its columns and types."""
+    return conform(spark.read.parquet(table_path(data_dir, name)), name)
 
 
 def read_stored(folder: Folder, schema: T.StructType | str | None = None) -> DataFrame:
@@ -26,6 +32,15 @@ def read_stored(folder: Folder, schema: T.StructType | str | None = None) -> Dat
     return (reader if schema is None else reader.schema(schema)).parquet(folder.path)
 
 
+def files_signature(*tables: DataFrame) -> int:
+    """A number that changes when a file behind the tables is added, removed or rewritten."""
+    paths = sorted({unquote(path) for table in tables for path in table.inputFiles()})
+    if not paths:
+        return 0
+    files = tables[0].sparkSession.read.format("binaryFile").load(paths)
+    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+
+
 def empty_table(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
     """A table without rows, which the optimizer knows to be empty."""
     row_type = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from kerbstone.schema import TABLE_SCHEMAS
 from kerbstone.sources.folders import Folder
 from kerbstone.sources.keyed_table import KeyedTable
-from kerbstone.sources.tables import STATUS, Screened, read_stored, with_status
+from kerbstone.sources.tables import STATUS, Screened, read_stored, table_path, with_status
 
 BATCH_BYTES_SETTING = "spark.kerbstone.stream.batchBytes"
 
@@ -38,7 +38,7 @@ def file_stream(spark: SparkSession, at_most_bytes: int | None = None) -> DataSt
 def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accident messages, under their declared schema, as new files join the table."""
     # A file stream takes a folder or a pattern. The braces also let the table be a single file.
-    location = f"{data_dir}/{{accident_updates}}.parquet"
+    location = table_path(data_dir, "{accident_updates}")
     return file_stream(spark).schema(TABLE_SCHEMAS["accident_updates"]).parquet(location)
 
 

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import math
+from contextlib import redirect_stdout
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 from typing import Any
 
@@ -10,6 +14,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from kerbstone.jobs import Job
 from kerbstone.schema import TABLE_SCHEMAS
 
 
@@ -24,6 +29,29 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def statement_of(job: Job) -> str | None:
+    """The SQL that stands beside a job, if there is any."""
+    module = f"{job.__module__}_sql"
+    return getattr(import_module(module), job.__name__.upper()) if find_spec(module) else None
+
+
+def assert_matches_sql(result: DataFrame, job: Job, data_dir: str | Path) -> None:
+    assert_same_table(result.toArrow(), run_sql(statement_of(job), data_dir))
+
+
+def physical_plan(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as plan:
+        df.explain()
+    return plan.getvalue()
+
+
+def file_stamps(folder: Path) -> dict[Path, int]:
+    """When each file below a folder, which must have some, was last changed."""
+    stamps = {path: path.stat().st_mtime_ns for path in folder.rglob("*")}
+    assert stamps
+    return stamps
+
+
 def rows(df: DataFrame) -> list[tuple]:
     """All rows as sorted tuples, nulls first."""
     return sorted(map(tuple, df.collect()), key=_sort_key)
