@@ -62,5 +62,6 @@ def with_clusters(df: DataFrame, columns: Sequence[str], clusters: int) -> DataF
 @job
 def cluster_district_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the districts into five kinds with similar accident profiles."""
-    profiles = district_profiles(read_table(spark, data_dir, "accidents"), Aliases.read(spark, data_dir))
+    accidents = read_table(spark, data_dir, "accidents")
+    profiles = district_profiles(accidents, Aliases.read(spark, data_dir))
     return with_clusters(profiles, profiles.columns[1:], DISTRICT_KINDS)

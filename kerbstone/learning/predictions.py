@@ -94,14 +94,15 @@ def _train(examples: DataFrame, learner: Estimator, prior_labels: Sequence[float
     )
     examples = checkpoint(examples.select("tokens", "label", "weight").union(prior))
     (accidents,) = examples.agg(F.sum("weight")).first()
-    learner.setParams(
-        weightCol="weight", regParam=PRIOR_ACCIDENTS / accidents, maxIter=MAX_ITERATIONS, tol=TOLERANCE
-    )
+    penalty = PRIOR_ACCIDENTS / accidents
+    learner.setParams(weightCol="weight", regParam=penalty, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
     vocabulary = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=MAX_TOKENS)
     return Pipeline(stages=[vocabulary, learner]).fit(examples)
 
 
-def train_classifier(history: DataFrame, tokens: Column, label: Column, classes: int) -> PipelineModel:
+def train_classifier(
+    history: DataFrame, tokens: Column, label: Column, classes: int
+) -> PipelineModel:
     """Multinomial logistic regression on the rows that have a label, numbered from 0."""
     examples = history.groupBy(tokens, label.alias("label")).agg(F.count("*").alias("weight"))
     learner = LogisticRegression(family="multinomial", standardization=False)
@@ -158,13 +159,13 @@ def predict_severity(spark: SparkSession, data_dir: str, out_dir: str | None = N
     model = train_classifier(_history(spark, data_dir), tokens, severity, len(SEVERITIES))
     _save(model, output_folder(spark, out_dir), SEVERITIES)
     scored = model.transform(_reports_to_score(spark, data_dir, tokens))
-    return scored.withColumn("shares", vector_to_array("probability")).selectExpr(
-        "update_id",
-        *(
-            f"(shares[{number}] + {_FLOOR}) / (1 + {len(SEVERITIES)} * {_FLOOR}) AS p_{label.lower()}"
-            for number, label in enumerate(SEVERITIES)
-        ),
+    total = 1 + len(SEVERITIES) * _FLOOR
+    probabilities = (
+        f"(shares[{number}] + {_FLOOR}) / {total} AS p_{label.lower()}"
+        for number, label in enumerate(SEVERITIES)
     )
+    shares = scored.withColumn("shares", vector_to_array("probability"))
+    return shares.selectExpr("update_id", *probabilities)
 
 
 @job

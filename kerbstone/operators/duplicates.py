@@ -63,7 +63,7 @@ def find_duplicates(
 
 
 def count_duplicates(df: DataFrame, columns: Sequence[str], by: Sequence[Column] = ()) -> DataFrame:
-    """``row_count``, ``duplicate_groups``, ``surplus_rows`` and ``largest_group`` for each ``by``."""
+    """``row_count``, ``duplicate_groups``, ``surplus_rows`` and ``largest_group`` per ``by``."""
     digests = df.select(*by, fingerprint(df, columns).alias("_digest"))
     return (
         digests.groupBy(*digests.columns)

@@ -45,13 +45,12 @@ def translate(
     Each column takes its own part of the lookup, so one column with a huge vocabulary does not
     force a shuffle for the others.
     """
-    return with_lookups(
-        df,
-        {
-            name: lookup.part("column_name", name).look_up(same_names(scope) | {source: name}, target)
-            for name in columns
-        },
-    )
+    keys = same_names(scope)
+    lookups = {
+        name: lookup.part("column_name", name).look_up(keys | {source: name}, target)
+        for name in columns
+    }
+    return with_lookups(df, lookups)
 
 
 def label_encode(

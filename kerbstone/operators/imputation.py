@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.functions.columns import as_column, quoted, sql_text
@@ -70,11 +70,11 @@ def _with_filled_keys(
     overall = measure(_winners(counts.where(F.col("target_column").isin(*ungrouped)), scope))
 
     def filled_key(rule: ModeRule) -> Lookup:
-        applies = F.col("target_column") == rule.target
-        return overall.part("target_column", rule.by).look_up(
-            same_names(scope),
-            lambda mode: F.coalesce("group_value", F.when(applies, mode["mode_value"].cast("string"))),
-        )
+        def key(mode: Column) -> Column:
+            fill = F.when(F.col("target_column") == rule.target, mode["mode_value"])
+            return F.coalesce("group_value", fill.cast("string"))
+
+        return overall.part("target_column", rule.by).look_up(same_names(scope), key)
 
     for rule in chained:
         counts = with_lookups(counts, {"group_value": filled_key(rule)})

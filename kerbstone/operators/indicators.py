@@ -55,14 +55,17 @@ def _free_name(wanted: str, taken: set[str]) -> str:
 def one_hot(df: DataFrame, sources: Sequence[str], indicators: Sequence[Indicator]) -> DataFrame:
     """Replace the source columns with their indicators. Null and other labels give zeros."""
     values = {source: as_column(source) for source in sources}
-    flags = {column: values[source].eqNullSafe(label).cast("int") for source, label, column in indicators}
+    flags = {
+        column: values[source].eqNullSafe(label).cast("int") for source, label, column in indicators
+    }
     return df.withColumns(flags).drop(*sources)
 
 
 def indicator_names(sources: Sequence[str]) -> Column:
-    """The sorted names of the indicators that are 1 in a row, separated by ``|``."""
-    names = ", ".join(f"concat({sql_text(f'{name}_')}, {quoted(name)})" for name in sources)
-    return F.expr(f"array_join(sort_array(array({names})), '|')")
+    """The names of the indicators that are 1 in a row, sorted by source and separated by ``|``."""
+    prefixes = sorted((f"{name}_", name) for name in sources)
+    names = ", ".join(f"concat({sql_text(prefix)}, {quoted(name)})" for prefix, name in prefixes)
+    return F.expr(f"concat_ws('|', {names})")
 
 
 def indicator_bits(indicators: Sequence[Indicator]) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbstone.functions.columns import ColumnOrName
-from kerbstone.operators.side_tables import SideTable
+from kerbstone.operators.side_tables import SideTable, measure
 from kerbstone.workspace import checkpoint
 
 
@@ -47,7 +47,8 @@ def with_running_totals(
         + F.coalesce(F.col("_before")[name], F.lit(0))
         for name, amount in amounts.items()
     }
-    return sliced.join(offsets, piece).withColumns(so_far).drop("_slice", "_before")
+    with_offsets = measure(offsets).join_to(sliced, piece)
+    return with_offsets.withColumns(so_far).drop("_slice", "_before")
 
 
 def _up_to_row(by: Sequence[str], order: Sequence[ColumnOrName]) -> Window:

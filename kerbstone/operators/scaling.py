@@ -41,7 +41,9 @@ class EqualEdgesError(ValueError):
     """One value is so frequent that equal-frequency bins do not exist."""
 
 
-def fit_bin_edges(df: DataFrame, value: ColumnOrName, bins: int, by: Sequence[str] = ()) -> SideTable:
+def fit_bin_edges(
+    df: DataFrame, value: ColumnOrName, bins: int, by: Sequence[str] = ()
+) -> SideTable:
     """The exact edges of equal-frequency bins: ``(*by, edge_0, ..., edge_<bins>)``."""
     shares = {f"edge_{number}": Fraction(number, bins) for number in range(bins + 1)}
     values = histogram(df.select(*by, as_column(value).alias("binned")), ["binned"], by)

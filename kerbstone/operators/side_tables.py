@@ -9,22 +9,28 @@ A side table is computed once and measured. Its size then decides how it reaches
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kerbstone.functions.columns import ColumnOrName, as_column, constant, quoted
+from kerbstone.functions.columns import ColumnOrName, as_column, constant, quoted, sql_text
 from kerbstone.workspace import checkpoint
 
 BROADCAST_BYTES_SETTING = "spark.kerbstone.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
 
-_COLLECT_BYTES = 1 << 20
+# A tiny table has at most this many rows, each of at most this size. Only such rows are collected.
+_TINY_ROWS = 2048
+_TINY_ROW_BYTES = 8 << 10
+
+# A map literal is searched from its start, so beyond this size a hash join is faster.
 _INLINE_ROWS = 64
+
 _MIN_SALT_BUCKETS = 1024
 
 Keys = Mapping[str, ColumnOrName]
@@ -34,8 +40,22 @@ def measure(df: DataFrame) -> SideTable:
     """Compute ``df`` once, on shared storage, and count its rows and bytes."""
     frame = checkpoint(df)
     row_bytes = " + ".join(_bytes_sql(quoted(field.name), field.dataType) for field in df.schema)
-    ((row_count, byte_count),) = frame.selectExpr("count(*)", f"sum({row_bytes})").collect()
-    return SideTable(frame, row_count, byte_count or 0)
+    as_json = f"if({row_bytes} <= {_TINY_ROW_BYTES}, to_json(struct(*)), NULL) AS json"
+    first_rows = frame.selectExpr(as_json, f"{row_bytes} AS bytes").take(_TINY_ROWS + 1)
+    if len(first_rows) > _TINY_ROWS:
+        return SideTable(frame, *frame.selectExpr("count(*)", f"sum({row_bytes})").first())
+    table = SideTable(frame, len(first_rows), sum(row.bytes for row in first_rows))
+    if not (table.is_small and _exact_in_json(df.schema) and all(row.json for row in first_rows)):
+        return table
+    # As one partition, a tiny table can be grouped and ranked without any further shuffle.
+    rows = [json.loads(row.json) for row in first_rows]
+    return replace(table, frame=frame.coalesce(1), _tiny_rows=rows)
+
+
+def _exact_in_json(data_type: T.DataType) -> bool:
+    if isinstance(data_type, T.StructType):
+        return all(_exact_in_json(field.dataType) for field in data_type)
+    return isinstance(data_type, (T.StringType, T.IntegralType, T.DoubleType, T.BooleanType))
 
 
 def _bytes_sql(path: str, data_type: T.DataType) -> str:
@@ -48,14 +68,14 @@ def _bytes_sql(path: str, data_type: T.DataType) -> str:
     return "8L"
 
 
-@dataclass
+@dataclass(frozen=True)
 class SideTable:
     """A computed table with upper bounds on its rows and bytes. Make one with ``measure``."""
 
     frame: DataFrame
     row_count: int
     byte_count: int
-    _collected: list[dict[str, Any]] | None = None
+    _tiny_rows: list[dict[str, Any]] | None = None
 
     @property
     def is_small(self) -> bool:
@@ -67,15 +87,14 @@ class SideTable:
         """A filter, projection or aggregate of this table, for which the same bounds hold."""
         return SideTable(frame, self.row_count, self.byte_count)
 
-    def part(self, column: str, value: Any) -> SideTable:
+    def part(self, column: str, value: str) -> SideTable:
         """The rows with this value, without its column. Parts of a large table may be small."""
-        frame = self.frame.where(F.col(column) == value).drop(column)
+        frame = self.frame.where(f"{quoted(column)} = {sql_text(value)}").drop(column)
         if not self.is_small:
             return measure(frame)
-        rows = self._local_rows()
-        if rows is None:
+        if self._tiny_rows is None:
             return self.narrowed(frame)
-        rows = [row for row in rows if row[column] == value]
+        rows = [row for row in self._tiny_rows if row.get(column) == value]
         return SideTable(frame, len(rows), self.byte_count, rows)
 
     def look_up(self, keys: Keys, result: str | Callable[[Column], Column]) -> Lookup:
@@ -92,11 +111,6 @@ class SideTable:
         """Join on equally named columns, as ``facts.join(self.frame, on, how)`` would."""
         return self._join(facts, self.frame, {name: name for name in on}, how, key_source=facts)
 
-    def _local_rows(self) -> list[dict[str, Any]] | None:
-        if self._collected is None and self.byte_count <= _COLLECT_BYTES and self.is_small:
-            self._collected = [row.asDict(recursive=True) for row in self.frame.collect()]
-        return self._collected
-
     def _typed_keys(self, keys: Keys) -> list[Column]:
         schema = self.frame.schema
         return [as_column(key).try_cast(schema[name].dataType) for name, key in keys.items()]
@@ -105,13 +119,13 @@ class SideTable:
         """The matching row as an expression over literals; None if the table is too large."""
         schema = self.frame.schema
         value_type = T.StructType([field for field in schema if field.name not in keys])
-        rows = self._local_rows() if self.row_count <= _INLINE_ROWS else None
+        rows = self._tiny_rows
         if not keys:
             rows = rows or [row.asDict(recursive=True) for row in self.frame.take(1)]
             return F.get(_struct_array(rows, value_type), 0)
-        if rows is None:
+        if rows is None or len(rows) > _INLINE_ROWS:
             return None
-        rows = [row for row in rows if all(row[name] is not None for name in keys)]
+        rows = [row for row in rows if all(row.get(name) is not None for name in keys)]
         known = _struct_array(rows, T.StructType([schema[name] for name in keys]))
         wanted = self._typed_keys(keys)
         if len(keys) == 1:
@@ -142,7 +156,8 @@ class SideTable:
 
 
 def _struct_array(rows: list[dict[str, Any]], struct: T.StructType) -> Column:
-    return constant([{name: row[name] for name in struct.names} for row in rows], T.ArrayType(struct))
+    structs = [{name: row.get(name) for name in struct.names} for row in rows]
+    return constant(structs, T.ArrayType(struct))
 
 
 def _salt_pieces(

@@ -87,7 +87,7 @@ def normalize_records(records: DataFrame) -> DataFrame:
 
 
 def with_drop_reason(normalized: DataFrame) -> DataFrame:
-    """Add the ``reason`` why cleaning drops a row, if it does. No required column is ever filled."""
+    """Add the ``reason`` why cleaning drops a row, if it does. No required column gets filled."""
     return normalized.withColumn(REASON, cleaning.first_missing(REQUIRED_EARLY + REQUIRED_LATE))
 
 
@@ -123,7 +123,7 @@ def quarantine_unusable(normalized: DataFrame, folder: Folder) -> None:
 
 @job
 def non_numeric_road_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the texts that stand where a numbered road's number should; cleaning drops their rows."""
+    """Count the texts found in place of a numbered road's number; cleaning drops their rows."""
     return _unreadable_road_numbers(read_table(spark, data_dir, "accidents"))
 
 

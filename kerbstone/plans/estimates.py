@@ -60,8 +60,9 @@ def approx_date_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     day = F.unix_date(parse_date("accident_date")).alias("day")
     days = histogram(read_table(spark, data_dir, "accidents").select(day), ["day"])
-    reached = f"""filter(sequence(1, {DATE_BINS - 1}), edge -> edge * rows_total
-                  BETWEEN {DATE_BINS} * (rows_so_far - row_count) + 1 AND {DATE_BINS} * rows_so_far)"""
+    before, through = f"{DATE_BINS} * (rows_so_far - row_count)", f"{DATE_BINS} * rows_so_far"
+    reached = f"""filter(sequence(1, {DATE_BINS - 1}),
+                         edge -> edge * rows_total BETWEEN {before} + 1 AND {through})"""
     counted = with_running_totals(days, ["column_name"], ["value"], {"rows": F.col("row_count")})
     return counted.selectExpr(
         f"explode({reached}) AS edge_no",
@@ -81,8 +82,8 @@ def approx_distinct_by_force(spark: SparkSession, data_dir: str) -> DataFrame:
     # Values are hashed first because the sketch would skip empty text.
     sketches = ", ".join(
         f"""struct('{name}' AS column_name, count({name}) AS non_null,
-                   hll_sketch_agg(if({name} IS NULL, NULL, xxhash64({name})), {DISTINCT_SKETCH_BITS})
-                   AS sketch)"""
+                   hll_sketch_agg(if({name} IS NULL, NULL, xxhash64({name})),
+                                  {DISTINCT_SKETCH_BITS}) AS sketch)"""
         for name in columns
     )
     merged = [F.sum("non_null").alias("non_null"), F.hll_union_agg("sketch", True).alias("sketch")]
@@ -105,7 +106,7 @@ def approx_distinct_by_force(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         per_force.union(nothing)
         .selectExpr("*", levels)
-        .withColumn(FORCE, F.when(F.col("level_name") == "force", F.col(FORCE)).otherwise(ALL_GROUPS))
+        .withColumn(FORCE, F.expr(f"if(level_name = 'force', {FORCE}, '{ALL_GROUPS}')"))
         .groupBy("level_name", FORCE, "column_name")
         .agg(*merged)
         .selectExpr("level_name", FORCE, "column_name", "non_null", estimate)

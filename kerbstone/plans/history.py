@@ -107,8 +107,8 @@ def refresh_district_totals(
     table = KeyedTable(output_folder(spark, out_dir) / "districts", [KEY], start.schema)
     if table.latest() is None:
         with table.updating(start) as version:
-            everything = read_stored(version.folder / "rows", start.schema).withColumn("sign", F.lit(1))
-            store(_district_totals(_contributions(everything)), version.folder / "totals")
+            added = read_stored(version.folder / "rows", start.schema).withColumn("sign", F.lit(1))
+            store(_district_totals(_contributions(added)), version.folder / "totals")
 
     before = read_stored(table.latest().folder / "totals")
     changes = effective_changes(table.read(), read_table(spark, data_dir, "accident_updates"))

@@ -18,14 +18,16 @@ _STATES = f"""
         SELECT * EXCLUDE (source_ref), NULL::BIGINT AS update_id
         FROM earlier ANTI JOIN latest USING (accident_index)
         UNION ALL BY NAME
-        SELECT * EXCLUDE (received_at, change_type) FROM latest WHERE change_type <> 'withdrawal')"""
+        SELECT * EXCLUDE (received_at, change_type)
+        FROM latest WHERE change_type <> 'withdrawal')"""
 
 UPSERT_ACCIDENT_UPDATES = f"WITH {_STATES} SELECT * REPLACE ({NO_NAN}) FROM later"
 
 REFRESH_DISTRICT_TOTALS = f"""
 WITH {_STATES},
 both_states AS (
-    SELECT *, false AS is_later FROM earlier UNION ALL BY NAME SELECT *, true AS is_later FROM later)
+    SELECT *, false AS is_later FROM earlier
+    UNION ALL BY NAME SELECT *, true AS is_later FROM later)
 SELECT local_authority_district AS district,
        count(*) FILTER (NOT is_later) AS accidents_before,
        count(*) FILTER (is_later) AS accidents_after,

@@ -37,16 +37,18 @@ def standard_labels(records: DataFrame, aliases: Aliases) -> DataFrame:
 
 
 def _current_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    accidents = standard_labels(read_table(spark, data_dir, "accidents"), Aliases.read(spark, data_dir))
+    aliases = Aliases.read(spark, data_dir)
+    accidents = standard_labels(read_table(spark, data_dir, "accidents"), aliases)
     return encoding.count_labels(accidents, CODED_COLUMNS).drop("row_count")
 
 
 def _listed_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "code_labels").where(F.col("column_name").isin(*CODED_COLUMNS))
+    code_labels = read_table(spark, data_dir, "code_labels")
+    return code_labels.where(F.col("column_name").isin(*CODED_COLUMNS))
 
 
 def _publish_coded(facts: DataFrame, lookup: DataFrame, versions: Versions) -> DataFrame:
-    """Store coded rows with their lookup as one version: either is meaningless without the other."""
+    """Store coded rows and their lookup as one version, since each needs the other."""
     with versions.publish() as version:
         stored, _ = in_parallel(
             facts.sparkSession,
@@ -78,14 +80,16 @@ def label_encode(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     labelled = null_containing(accidents, CODED_COLUMNS)
     lookup = measure(encoding.build_lookup(labelled, CODED_COLUMNS).drop("row_count"))
     encoded = encoding.label_encode(labelled, CODED_COLUMNS, lookup)
-    return _publish_coded(encoded, lookup.frame, Versions(output_folder(spark, out_dir) / "encoded"))
+    versions = Versions(output_folder(spark, out_dir) / "encoded")
+    return _publish_coded(encoded, lookup.frame, versions)
 
 
 @job
 def decode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the archive's codes back into labels, leaving out rows with a null or unlisted code."""
-    archive = read_table(spark, data_dir, "coded_accidents").select("archive_ref", KEY, *CODED_COLUMNS)
-    return encoding.decode_labels(archive, CODED_COLUMNS, measure(_listed_codes(spark, data_dir)))
+    archive = read_table(spark, data_dir, "coded_accidents")
+    codes = archive.select("archive_ref", KEY, *CODED_COLUMNS)
+    return encoding.decode_labels(codes, CODED_COLUMNS, measure(_listed_codes(spark, data_dir)))
 
 
 @job
@@ -126,7 +130,8 @@ def recode_archive(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     old = _listed_codes(spark, data_dir)
     labels = _current_labels(spark, data_dir).union(old.select("column_name", "label")).distinct()
     shared = checkpoint(encoding.number_labels(measure(labels)))
-    new_codes = measure(old.join(shared.withColumnRenamed("code", "new_code"), labels.columns).drop("label"))
+    old_and_new = old.join(shared.withColumnRenamed("code", "new_code"), labels.columns)
+    new_codes = measure(old_and_new.drop("label"))
     archive = read_table(spark, data_dir, "coded_accidents").select("archive_ref", *CODED_COLUMNS)
     recoded = encoding.translate(archive, CODED_COLUMNS, new_codes, "code", "new_code")
     return _publish_coded(recoded, shared, Versions(output_folder(spark, out_dir) / "archive"))
@@ -142,10 +147,10 @@ def encode_updates_from_saved_state(
     Stores the ``ranges``, and the labels that have no code yet in ``unlisted_labels``.
     """
     folder = output_folder(spark, out_dir)
-    ranges = store(fit_ranges(read_table(spark, data_dir, "accidents"), SCALED_COLUMNS), folder / "ranges")
-    codes = measure(
-        _listed_codes(spark, data_dir).groupBy("column_name", "label").agg(F.min("code").alias("code"))
-    )
+    history = read_table(spark, data_dir, "accidents")
+    ranges = store(fit_ranges(history, SCALED_COLUMNS), folder / "ranges")
+    by_label = _listed_codes(spark, data_dir).groupBy("column_name", "label")
+    codes = measure(by_label.agg(F.min("code").alias("code")))
     messages = checkpoint(
         read_table(spark, data_dir, "accident_updates")
         .transform(distinct_records, [*CODED_COLUMNS, *SCALED_COLUMNS])

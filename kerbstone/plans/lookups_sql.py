@@ -35,7 +35,8 @@ FROM ({_RAW_LABELS}) GROUP BY column_name, label
 """
 
 LABEL_ENCODE = f"""
-SELECT source_ref, {each("if(@ IS NULL, NULL, dense_rank() OVER (ORDER BY @) - 1)::INT AS @", CODED)}
+SELECT source_ref,
+       {each("if(@ IS NULL, NULL, dense_rank() OVER (ORDER BY @) - 1)::INT AS @", CODED)}
 FROM (SELECT source_ref, {each(unmarked("@") + " AS @", CODED)} FROM accidents)
 """
 

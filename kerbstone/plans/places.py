@@ -44,7 +44,7 @@ def with_district(records: DataFrame, aliases: Aliases) -> DataFrame:
 
 
 def census_entries(spark: SparkSession, data_dir: str, aliases: Aliases) -> DataFrame:
-    """The census rows that have a name and a readable count, as ``name`` and an ``entry`` struct."""
+    """The census rows with a name and a readable count, as ``name`` and an ``entry`` struct."""
     population = parse_grouped_int(strip_text(strip_tokens("population_text", [","])))
     usable = (
         read_table(spark, data_dir, "census_areas")

@@ -37,7 +37,8 @@ _DISTRICTS = f"""
     {ENTRIES},
     located AS MATERIALIZED (SELECT *, {DISTRICT} AS district FROM accidents),
     districts AS (
-        SELECT district, count(*) AS row_count FROM located WHERE district IS NOT NULL GROUP BY 1)"""
+        SELECT district, count(*) AS row_count
+        FROM located WHERE district IS NOT NULL GROUP BY district)"""
 
 STANDARDIZE_AUTHORITY_NAMES = f"""
 SELECT s.*, {each("(s.@ IS DISTINCT FROM a.@)::INT", AUTHORITIES, " + ")} AS changed_columns
@@ -106,6 +107,6 @@ rates AS (
     SELECT *, accidents * 100000 / nullif(population, 0) AS rate
     FROM totals LEFT JOIN populations USING (district))
 SELECT *, if(rate IS NULL, NULL,
-             row_number() OVER (PARTITION BY calendar_year ORDER BY rate DESC, district))::INT AS place
+             rank() OVER (PARTITION BY calendar_year ORDER BY rate DESC, district))::INT AS place
 FROM rates
 """

@@ -121,7 +121,8 @@ def select_categorical_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def missing_values_by_force(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often each force leaves out the labels that cleaning fills or requires."""
-    wanted = {*(rule.target for rule in MODE_FILLS), *CONSTANT_FILLS, *REQUIRED_EARLY, *REQUIRED_LATE}
+    filled = {*(rule.target for rule in MODE_FILLS), *CONSTANT_FILLS}
+    wanted = filled | {*REQUIRED_EARLY, *REQUIRED_LATE}
 
     def gaps(name: str) -> str:
         marked = f"contains({name}, {sql_text(MARKER)})"
@@ -156,5 +157,6 @@ def repeated_accident_keys(spark: SparkSession, data_dir: str) -> DataFrame:
             F.min(ROW_ORDER).alias("first_ref"),
             F.max(ROW_ORDER).alias("last_ref"),
         )
-        .selectExpr(KEY, "row_count", "versions", "versions > 1 AS conflicting", "first_ref", "last_ref")
+        .withColumn("conflicting", F.col("versions") > 1)
+        .select(KEY, "row_count", "versions", "conflicting", "first_ref", "last_ref")
     )

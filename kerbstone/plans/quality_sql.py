@@ -53,7 +53,7 @@ MISSING_VALUES_BY_FORCE = union_each(
     """
     SELECT police_force, '@' AS column_name, count(*) AS row_count,
            count(*) - count(@) AS null_values,
-           count(*) FILTER (contains(@, 'missing') OR '@' = 'lsoa_of_accident_location' AND @ = '-1')
+           count(*) FILTER (contains(@, 'missing') OR starts_with('@', 'lsoa') AND @ = '-1')
                AS marker_values,
            (null_values + marker_values) / row_count AS missing_share
     FROM accidents WHERE police_force IS NOT NULL GROUP BY police_force

@@ -36,7 +36,7 @@ CATEGORY_COLUMNS = tuple(
 
 @job
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the exact count, mean, deviation, range and quantiles of each measure's finite values."""
+    """Give the exact count, mean, deviation, range and quantiles of each numeric measure."""
     values = histogram(read_table(spark, data_dir, "accidents"), MEASURES)
     every_measure = spark.range(1).select(F.explode(F.lit(list(MEASURES))).alias("column_name"))
     summary = describe(values, percentiles(*SUMMARY_PERCENTS))
@@ -50,7 +50,11 @@ def category_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     amounts = {"labels": F.lit(1), "rows": F.col("row_count")}
     ranked = with_running_totals(labels, ["column_name"], [F.desc("row_count"), "label"], amounts)
     return ranked.selectExpr(
-        "column_name", "label", "row_count", "row_count / rows_total AS share", "labels_so_far AS place"
+        "column_name",
+        "label",
+        "row_count",
+        "row_count / rows_total AS share",
+        "labels_so_far AS place",
     )
 
 

@@ -58,7 +58,9 @@ def read_csv(folder: Folder, schema: T.StructType | str) -> DataFrame:
     return reader.csv(folder.path)
 
 
-def scan_csv(folder: Folder, types: Mapping[str, str] | None = None, order: str | None = None) -> DataFrame:
+def scan_csv(
+    folder: Folder, types: Mapping[str, str] | None = None, order: str | None = None
+) -> DataFrame:
     """Read well-formed CSV files from elsewhere, whose headers all name the same columns.
 
     Null tokens become null. A column takes its type from ``types``, where a value that does not
@@ -71,7 +73,7 @@ def scan_csv(folder: Folder, types: Mapping[str, str] | None = None, order: str
     text = text.withColumns({name: without_null_token(name) for name in names})
     types = dict(types or {})
     if undeclared := [name for name in names if name not in types]:
-        types |= text.select(*(inferred_type(name).alias(name) for name in undeclared)).first().asDict()
+        types.update(zip(undeclared, text.select(*map(inferred_type, undeclared)).first()))
     return text.withColumns({name: cast_or_fail(name, types[name]) for name in names})
 
 

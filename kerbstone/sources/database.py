@@ -94,9 +94,9 @@ class Database:
             df = df.withColumns({name: F.when(is_finite(v), v) for name, v in doubles.items()})
         expected = df.count()
         options = {"batchsize": 10_000, "numPartitions": self.connections, **self.options}
-        writer = df.write.format("jdbc").options(**options, url=self.url, dbtable=_identifier(table))
+        writer = df.write.format("jdbc").options(url=self.url, dbtable=_identifier(table))
         for _ in range(_LOAD_ATTEMPTS):
-            writer.mode("overwrite").save()
+            writer.options(**options).mode("overwrite").save()
             (arrived,) = self._aggregate(table, "COUNT(*) AS arrived")
             if arrived == expected:
                 return

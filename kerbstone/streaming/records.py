@@ -21,9 +21,6 @@ from kerbstone.sources.tables import REASON, read_stored, read_table, store
 from kerbstone.streaming import runner
 from kerbstone.workspace import checkpoint, output_folder
 
-# A replay of the archived deliveries is spread over at least this many batches.
-REPLAY_BATCHES = 3
-
 
 @job
 def stream_csv_ingest(
@@ -31,15 +28,15 @@ def stream_csv_ingest(
 ) -> DataFrame:
     """Store the records of each CSV delivery exactly once, and count them per file.
 
-    Picks up the new files in ``csv_dir``, or else replays the archived deliveries. Records go to
-    ``records`` as text, and broken lines to its quarantine.
+    Picks up the new files in ``csv_dir``, or else replays the archived deliveries over several
+    batches. Records go to ``records`` as text, and broken lines to its quarantine.
     """
     folder = output_folder(spark, out_dir)
     if csv_dir:
         inbox, reader = Folder(spark, csv_dir), runner.file_stream(spark)
     else:
         inbox = restore_deliveries(data_dir, folder)
-        reader = runner.file_stream(spark, at_most_bytes=inbox.size() // (REPLAY_BATCHES - 1))
+        reader = runner.file_stream(spark, at_most_bytes=inbox.size() // 2)
     records = deliveries.text_records(deliveries.read_lines(reader, inbox), RECORD_SCHEMA)
     stored = F.col(REASON).isNull()
     return (
@@ -48,7 +45,7 @@ def stream_csv_ingest(
         .agg(
             F.count_if(stored).alias("stored_rows"),
             F.count_if(~stored).alias("quarantined_rows"),
-            F.count_distinct(F.when(stored & (F.col(KEY) != ""), F.col(KEY))).alias("distinct_keys"),
+            F.count_distinct(F.when(stored, F.nullif(KEY, F.lit("")))).alias("distinct_keys"),
         )
     )
 
@@ -85,7 +82,8 @@ def stream_enrich_population(
         named = with_district(checkpoint(batch), aliases).drop(DISTRICT)
         matches = matcher.match(named.select("district").distinct(), "district")
         populations = measure(matches.select("district", "match_kind", "entry.population"))
-        store(populations.join_to(named, ["district"]).fillna({"match_kind": "none"}), table / f"batch={batch_id}")
+        enriched = populations.join_to(named, ["district"]).fillna({"match_kind": "none"})
+        store(enriched, table / f"batch={batch_id}")
 
     messages = runner.message_stream(spark, data_dir).where(IS_RECORD).select("update_id", DISTRICT)
     table.create()

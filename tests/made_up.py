@@ -43,21 +43,27 @@ DISTRICTS = [
 VALUES: dict[str, list[Any]] = {
     "accident_index": ["K0"],
     "accident_year": [2000, 2000, 2001, 2001, 2003],
-    "location_easting_osgr": [5000.0, 5060.0, 5100.0, 5100.5, 6999.9, 9000.0, 0.0, -3.0, NAN, INFINITY],
+    "location_easting_osgr": [5000.0, 5060.0, 5100.0, 5100.5, 6999.9, 9e3, 0, -3, NAN, INFINITY],
     "grid_northing": [7000.0, 7000.0, 7080.0, 8000.0, 12_000_000.0, 0.0, NAN],
     "police_force": ["North", "North", "South", "south", "(none)", "🚓", "\N{FULLWIDTH TILDE}"],
     "accident_severity": ["Slight", "Slight", "Serious", "Fatal", "slight"],
     "number_of_vehicles": [2, *[1, 2, 2, 3] * 12, 0, -1, 9, 30, 400],
     "number_of_casualties": [1, *[1, 1, 2, 3] * 6, 0, -1, 7, 50],
-    "accident_date": ["03/02/2000", "3/2/2000", "2000-02-03", "01/01/2000", "31/02/2001", "2000-2-3"]
-    + ["03/02/2000 ", "03/02/2000\n", "1/1/0999", "2000-10-08", "29/02/2000", "31/12/9999", "1/1/1000"],
+    "accident_date": [
+        *["03/02/2000", "3/2/2000", "2000-02-03", "01/01/2000"],
+        *["31/02/2001", "2000-2-3", "03/02/2000 ", "03/02/2000\n", "1/1/0999"],
+        *["2000-10-08", "29/02/2000", "31/12/9999", "1/1/1000"],
+    ],
     "day_of_week": ["Thursday", "Saturday", "Sunday", "saturday", "Sunday "],
-    "accident_time": ["12:00", "12:10", "12:11", "0:0", "00:01", "4:59", "05:00", "24:00", "7.30", "7:60"],
+    "accident_time": "12:00 12:10 12:11 0:0 00:01 4:59 05:00 24:00 7.30 7:60".split(),
     "local_authority_district": DISTRICTS,
     "local_authority_ons_district": DISTRICTS,
     "local_authority_highway": DISTRICTS,
     "first_road_class": ["A", "A", "B", "C", "Unclassified", "A (express)", "-1"],
-    "first_road_number": ["38", *["38.0", "7", "-2.5", "007"] * 5, "1e3", " 38", "NaN", "38.", "٣٨"],
+    "first_road_number": [
+        *["38", *["38.0", "7", "-2.5", "007"] * 5],
+        *["1e3", " 38", "NaN", "38.", "٣٨"],
+    ],
     "road_type": ["Single", "Dual", "One-way st.", "Ramp/`link`", "${user}", "very " * 30 + "wide"],
     "speed_limit": [30, 30, 60, 70, -1],
     "junction_detail": ["T junction", "No junction", "Crossroads", "Roundabout", "Ramp", "Drive"],
@@ -108,7 +114,8 @@ def accidents(*records: Record) -> list[Record]:
 
 def message(update_id: int, day: int, change_type: str = "report", **changes: Any) -> Record:
     """A message received on a day of January 2005."""
-    header = {"update_id": update_id, "received_at": datetime(2005, 1, day), "change_type": change_type}
+    received_at = datetime(2005, 1, day)
+    header = {"update_id": update_id, "received_at": received_at, "change_type": change_type}
     return header | record(**changes)
 
 
@@ -242,8 +249,8 @@ def _odd_pages() -> list[Record]:
         None,
         "<html><h1>Too many requests",
         page(),
-        page(("Ashby", "n/a"), ("&nbsp;Ashby\n", "1,000"), ("<b>South</b>ampton", "<b>217,400</b>")),
-        page(("East Fen", "5"), ("St Ives", "30"), ("M&ocirc;n", "1" * 18), ("A &amp; B", "1" * 19)),
+        page(("Ashby", "n/a"), ("&nbsp;Ashby\n", "1,000"), ("<b>South</b>ampton", "<b>2,174</b>")),
+        page(("East Fen", "5"), ("St Ives", "30"), ("M&ocirc;n", "1" * 18), ("A&amp;B", "1" * 19)),
         page(("Nowhere", "9")).replace("adminareas", "settlements"),
     ]
     return [

@@ -38,7 +38,8 @@ def test_strict_cast_names_the_bad_value(spark):
 def test_aliases_replace_whole_values_once(spark, any_size):
     aliases = measure(frame(spark, "raw_name STRING, standard_name STRING", ("a", "b"), ("b", "c")))
     names = frame(spark, "name STRING", "a", "a ", "b", None)
-    assert rows(cleaning.replace_values(names, ["name"], aliases)) == [(None,), ("a ",), ("b",), ("c",)]
+    replaced = cleaning.replace_values(names, ["name"], aliases)
+    assert rows(replaced) == [(None,), ("a ",), ("b",), ("c",)]
 
 
 def test_group_mode_takes_the_smallest_of_a_tie_and_skips_null_keys(spark, any_size):
@@ -58,7 +59,8 @@ def test_a_filled_column_is_the_key_of_later_rules(spark, any_size):
     rules = [ModeRule("key"), ModeRule("label", by="key")]
     values = [("k", "a"), (None, "b"), (None, "b"), ("k", None)]
     df = frame(spark, "key STRING, label STRING", *values)
-    assert rows(fit_modes(df, rules)) == [("key", "*", "k", 2, 2, False), ("label", "k", "b", 2, 3, False)]
+    modes = rows(fit_modes(df, rules))
+    assert modes == [("key", "*", "k", 2, 2, False), ("label", "k", "b", 2, 3, False)]
     assert rows(fill_modes(df, rules)) == [("k", "a"), *[("k", "b")] * 3]
 
 
@@ -91,4 +93,7 @@ def test_keeping_one_row_is_ordered_and_idempotent(repeats):
 def test_profile_counts_nan_as_null_and_length_in_code_points(spark, single_scan):
     values = [(0.0, "🚧" * 9), (-0.0, "missing"), (NAN, ""), (None, "missing")]
     profile = profile_columns(frame(spark, "x DOUBLE, `a.b` STRING", *values), single_scan)
-    assert rows(profile) == [("a.b", 2, "string", 4, 4, 3, 2, 9), ("x", 1, "double", 4, 2, 1, 0, None)]
+    assert rows(profile) == [
+        ("a.b", 2, "string", 4, 4, 3, 2, 9),
+        ("x", 1, "double", 4, 2, 1, 0, None),
+    ]

@@ -28,7 +28,8 @@ def test_every_short_text_survives_a_write_and_read(spark, folder):
 
 
 def test_only_empty_text_and_nan_change(spark, folder):
-    df = frame(spark, "id INT, text STRING, x DOUBLE", (1, "", NAN), (2, None, -INFINITY), (3, "a", 1e-7))
+    values = [(1, "", NAN), (2, None, -INFINITY), (3, "a", 1e-7)]
+    df = frame(spark, "id INT, text STRING, x DOUBLE", *values)
     csv_files.write_csv(df, folder)
     expected = [(1, None, None), (2, None, -INFINITY), (3, "a", 1e-7)]
     assert rows(csv_files.read_csv(folder, df.schema)) == expected
@@ -59,7 +60,7 @@ def test_scan_infers_types_from_all_values_and_keeps_file_order(spark, tmp_path)
     (tmp_path / "b.csv").write_bytes(b'n,x,t,z\r\n3,1.5,"two\nlines",007\r\n')
     (tmp_path / "a.csv").write_bytes(b"n,x,t,z\n9,1,None,1\nNA,2,4,2\n")
     scanned = csv_files.scan_csv(Folder(spark, str(tmp_path)), {"z": "string"}, order="line")
-    assert [kind for _, kind in scanned.dtypes] == ["bigint", "bigint", "double", "string", "string"]
+    assert list(dict(scanned.dtypes).values()) == ["bigint", "bigint", "double", "string", "string"]
     assert rows(scanned) == [
         (1, 9, 1.0, "None", "1"),
         (2, None, 2.0, "4", "2"),
@@ -79,7 +80,8 @@ def test_lines_are_numbered_across_splits_and_files(spark, tmp_path, configure):
 
 def test_file_names_are_reported_as_written(spark, tmp_path):
     (tmp_path / "a b+%20é.csv").write_text("line\n")
-    assert rows(deliveries.read_lines(spark.read, Folder(spark, str(tmp_path)))) == [("a b+%20é.csv", "line")]
+    lines = deliveries.read_lines(spark.read, Folder(spark, str(tmp_path)))
+    assert rows(lines) == [("a b+%20é.csv", "line")]
 
 
 def test_restored_files_give_back_the_archived_lines(spark, folder):

@@ -25,7 +25,8 @@ def test_codes_are_sorted_ranks_and_decoding_undoes_them(spark, any_size):
 
 def test_extending_continues_after_the_greatest_code(spark, any_size):
     lookup = frame(spark, LOOKUP, ("x", -7, "m"), ("x", -5, "m"))
-    labels = frame(spark, "column_name STRING, label STRING", *(("x", c) for c in "zma"), ("y", "m"))
+    seen = [("x", "z"), ("x", "m"), ("x", "a"), ("y", "m")]
+    labels = frame(spark, "column_name STRING, label STRING", *seen)
     assert rows(encoding.extend_lookup(lookup, labels)) == [
         ("x", -7, "m", False),
         ("x", -5, "m", False),

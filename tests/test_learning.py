@@ -42,7 +42,8 @@ def test_severity_beats_the_overall_shares(spark, sample_dir, history):
 
 
 def test_casualties_beat_the_mean_and_the_saved_model_agrees(spark, sample_dir, history, folder):
-    scored = with_reports(predictions.predict_casualties(spark, sample_dir, folder.path), sample_dir)
+    scores = predictions.predict_casualties(spark, sample_dir, folder.path)
+    scored = with_reports(scores, sample_dir)
     assert np.isfinite(np.log(scored["expected_casualties"])).all()
     hurt = scored[scored["number_of_casualties"] >= 1]
     truth, past = hurt["number_of_casualties"], history["number_of_casualties"]
@@ -63,9 +64,11 @@ def test_weather_beats_the_mode_per_surface(spark, sample_dir, history):
     scored = with_reports(predictions.learned_weather_imputation(spark, sample_dir), sample_dir)
     own = scored["weather_conditions"]
     assert (scored["was_missing"] == own.str.contains("missing", na=True)).all()
-    assert (scored["filled_weather"] == own.mask(scored["was_missing"], scored["predicted_weather"])).all()
+    filled = own.mask(scored["was_missing"], scored["predicted_weather"])
+    assert (scored["filled_weather"] == filled).all()
     known = history[~history["weather_conditions"].str.contains("missing", na=True)]
-    modes = known.groupby("road_surface_conditions")["weather_conditions"].agg(lambda s: s.mode()[0])
+    by_surface = known.groupby("road_surface_conditions")["weather_conditions"]
+    modes = by_surface.agg(lambda weather: weather.mode()[0])
     accuracy, baseline = (
         (guess == own)[~scored["was_missing"]].mean()
         for guess in (scored["predicted_weather"], scored["road_surface_conditions"].map(modes))

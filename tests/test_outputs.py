@@ -26,7 +26,8 @@ def test_cleaning_quarantines_each_dropped_row_with_its_reason(spark, tmp_path,
         record(first_road_number="ring road"),
         record(first_road_class="C", first_road_number="minor road"),
     )
-    cleaned = cleaning.clean_accidents(spark, write_tables(tmp_path, accidents=records), folder.path)
+    data_dir = write_tables(tmp_path, accidents=records)
+    cleaned = cleaning.clean_accidents(spark, data_dir, folder.path)
     assert rows(cleaned.select("source_ref")) == [(1,), (4,)]
     dropped = read_stored(folder / "quarantine").select("source_ref", "reason")
     assert rows(dropped) == [(2, "no road_surface_conditions"), (3, "no first_road_number")]
@@ -42,7 +43,7 @@ def test_unreadable_dates_and_times_are_reported(spark, tmp_path, folder):
 
 
 def test_prepared_exports_agree_and_outlive_a_failed_run(spark, tmp_path, folder):
-    records = [record(accident_date=f"{day}/1/2000", road_type="One-way st.") for day in range(1, 12)]
+    records = [record(accident_date=f"{d}/1/2000", road_type="One-way st.") for d in range(1, 12)]
     records += [records[0], record(accident_date=None, police_force="East")]
     data_dir = write_tables(tmp_path / "sound", accidents=accidents(*records))
     preparation.prepare_accidents(spark, data_dir, folder.path)
@@ -93,7 +94,7 @@ def test_labels_without_a_code_are_reported(spark, odd_dir, folder):
 
 
 def test_merging_later_messages_first_gives_the_same_table(spark, tmp_path, folder):
-    stored = accidents(record(accident_index="A"), record(accident_index="B"), record(accident_index=None))
+    stored = accidents(*(record(accident_index=key) for key in ("A", "B", None)))
     late = [
         message(1, 9, "withdrawal", accident_index="A"),
         message(2, 9, "correction", accident_index="B"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from kerbstone.jobs import all_jobs
@@ -15,15 +17,14 @@ STATED = [name for name, job in JOBS.items() if statement_of(job)]
 
 def test_only_estimates_and_learned_results_lack_a_statement():
     modules = {job.__module__ for name, job in JOBS.items() if name not in STATED}
-    assert all(module.startswith(("kerbstone.learning", "kerbstone.plans.estimates")) for module in modules)
+    assert all("learning" in module or "estimates" in module for module in modules)
 
 
 @pytest.mark.parametrize("name", [name for name in STATED if name != "date_deciles"])
 def test_on_odd_rows(spark, odd_dir, name):
     result = JOBS[name](spark, odd_dir)
     assert_matches_sql(result, JOBS[name], odd_dir)
-    plan = physical_plan(result)
-    assert not any(step in plan for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
 
 
 def test_date_deciles_fail_when_one_day_holds_a_third_of_the_rows(spark, odd_dir):

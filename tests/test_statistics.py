@@ -33,7 +33,8 @@ def test_description_matches_numpy(spark, any_size):
     described = rows(describe(histogram(df, ["x"], ["key"]), percentiles(10, 50, 75), ["key"]))
     for group, (_, _, *figures) in zip(groups, described, strict=True):
         moments = [len(group), np.mean(group), np.std(group, ddof=1)]
-        assert figures == pytest.approx([*moments, *np.percentile(group, [0, 10, 50, 75, 100])], rel=1e-9)
+        quantiles = np.percentile(group, [0, 10, 50, 75, 100])
+        assert figures == pytest.approx([*moments, *quantiles], rel=1e-9)
 
 
 def test_one_value_has_no_deviation_and_equal_values_have_none(spark):
@@ -59,7 +60,8 @@ def test_only_the_upper_tail_is_replaced(spark):
 
 
 def test_winsorizing_keeps_null(spark):
-    assert treated(spark, outliers.winsorize, None, 1, 2, 3, 10) == pytest.approx([None, 1.3, 2, 3, 7.9])
+    clamped = treated(spark, outliers.winsorize, None, 1, 2, 3, 10)
+    assert clamped == pytest.approx([None, 1.3, 2, 3, 7.9])
 
 
 def clip_one_by_one(values):
@@ -75,7 +77,8 @@ def clip_one_by_one(values):
 def test_repeated_clipping_matches_a_plain_loop(spark, any_size):
     on_the_cutoff = [0] * 9 + [1, 10]
     near_the_limit = [2**31 - 9] * 30 + [2**31 - 8, 2**31 - 1]
-    groups = [[5], [2] * 7, on_the_cutoff, near_the_limit, [-1, 1, 2] * 20 + [10**n for n in range(5)]]
+    hidden_by_larger = [-1, 1, 2] * 20 + [10**n for n in range(5)]
+    groups = [[5], [2] * 7, on_the_cutoff, near_the_limit, hidden_by_larger]
     clipped = rows(outliers.clip_repeatedly(grouped(spark, groups, "INT"), "x", ["key"]))
     for group, (_, *figures) in zip(groups, clipped, strict=True):
         for figure, expected in zip(figures, clip_one_by_one(group), strict=True):

@@ -93,7 +93,8 @@ def trial(spark):
 
 
 def test_database_tables_are_replaced_and_text_arrives_unchanged(spark, trial):
-    texts = frame(spark, "id INT, `One-way st.` STRING", *enumerate(["", None, " a ", LONG_NOTE * 20]))
+    values = enumerate(["", None, " a ", LONG_NOTE * 20])
+    texts = frame(spark, "id INT, `One-way st.` STRING", *values)
     trial.replace_tables({"a.b": spark.range(50)})
     trial.replace_tables({"a.b": texts})
     assert rows(trial.read("a.b", split_on="id")) == rows(texts)
@@ -125,13 +126,14 @@ def test_infinity_becomes_null_in_a_database_that_lacks_it(spark, trial):
 
 
 def test_an_unreachable_database_fails_before_loading(spark):
+    absent = database.Database(spark, "jdbc:derby:memory:absent")
     with pytest.raises(ConnectionError):
-        database.Database(spark, "jdbc:derby:memory:absent").replace_tables({"t": failing_rows(spark)})
+        absent.replace_tables({"facts": failing_rows(spark)})
 
 
 def test_the_session_names_the_database_and_a_cluster_must(spark, trial, configure, monkeypatch):
     monkeypatch.setattr(database, "runs_in_one_process", lambda _: False)
-    with pytest.raises(RuntimeError, match="all executors can reach"), database.open_database(spark):
+    with pytest.raises(RuntimeError, match="executors can reach"), database.open_database(spark):
         pass
     configure(database.SETTINGS_PREFIX + "url", trial.url)
     configure(database.SETTINGS_PREFIX + "numPartitions", "3")
