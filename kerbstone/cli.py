@@ -41,6 +41,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, **_help_texts(job))
         command.add_argument("data_dir", help="the folder of the input tables")
         command.add_argument("out_dir", help="the folder for this job's outputs and its result")
+        command.add_argument("--skip-result", action="store_true", help="store only the outputs")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name != "out_dir" and parameter.annotation in _OPTION_TYPES:
                 command.add_argument(
@@ -68,8 +69,10 @@ def _import_csv(table: str, source: str, data_dir: str, rename: list[tuple[str,
     import_table(Folder(build_session(), source), data_dir, table, dict(rename))
 
 
-def _run_job(job: Job, data_dir: str, out_dir: str, **options: object) -> None:
+def _run_job(job: Job, data_dir: str, out_dir: str, skip_result: bool, **options: object) -> None:
     spark = build_session()
     if "out_dir" in inspect.signature(job).parameters:
         options["out_dir"] = out_dir
-    store(job(spark, data_dir, **options), Folder(spark, out_dir) / "result").show()
+    result = job(spark, data_dir, **options)
+    if not skip_result:
+        store(result, Folder(spark, out_dir) / "result").show()

@@ -80,6 +80,8 @@ def _merge_in_chunks(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataF
     ranked = edges.selectExpr(
         "a", "b", f"xxhash64({seed}, a) AS rank_a", f"xxhash64({seed}, b) AS rank_b"
     ).withColumn("owner", F.expr("if(rank_a > rank_b, a, b)"))
-    # Rebalancing splits a hub's edges over tasks. Sorting gives a retried task the same chunks.
-    arranged = ranked.hint("rebalance", "owner").sortWithinPartitions("owner", "a", "b")
-    return arranged.drop("owner").mapInArrow(merge, "node long, root long")
+    # With adaptive execution the hint replaces the repartition, and splits up a hub's edges.
+    by_owner = ranked.repartition("owner").hint("rebalance", "owner")
+    # Sorting gives a retried task the same chunks.
+    in_order = by_owner.sortWithinPartitions("owner", "a", "b").drop("owner")
+    return in_order.mapInArrow(merge, "node long, root long")

@@ -12,11 +12,11 @@ from kerbstone.functions.columns import sum_or_zero
 from kerbstone.jobs import job
 from kerbstone.plans.population import store_population_list
 from kerbstone.plans.publishing import FACTS_TABLE
-from kerbstone.plans.workflow import Workflow
+from kerbstone.plans.workflow import Workflow, input_signature
 from kerbstone.schema import CASUALTIES, ROW_ORDER
 from kerbstone.sources.database import Database, open_database
 from kerbstone.sources.folders import Folder
-from kerbstone.sources.tables import read_stored, read_table
+from kerbstone.sources.tables import read_stored, read_table, table_path
 from kerbstone.workspace import checkpoint, output_folder
 
 
@@ -27,7 +27,7 @@ class Stopped(BaseException):
 class _StoppedWhileEnriching(Workflow):
     def enrich(self, target: Folder) -> None:
         """Write the stage's first table and stop before the others."""
-        store_population_list(self.pages, self._aliases, target)
+        store_population_list(self.pages, self.aliases, target)
         raise Stopped
 
 
@@ -59,15 +59,14 @@ def resume_stopped_run(
 
     Reports for each stage whether the restart had to run it, and the totals that it has stored.
     """
-    inputs = [
-        read_table(spark, data_dir, name)
-        for name in ("accidents", "population_pages", "name_aliases")
-    ]
+    accidents = read_table(spark, data_dir, "accidents")
+    signature = input_signature(spark, data_dir, table_path(data_dir, "accidents"))
     folder = output_folder(spark, out_dir)
     with open_database(spark, database) as target:
+        first_start = _StoppedWhileEnriching.on_tables(accidents, data_dir, folder, target)
         with suppress(Stopped):
-            _StoppedWhileEnriching(*inputs, folder, target).run(resume=False)
-        restart = Workflow(*inputs, folder, target)
-        ran_on_restart = F.col("stage").isin(*restart.run()).alias("ran_on_restart")
+            first_start.run(signature, resume=False)
+        restart = Workflow.on_tables(accidents, data_dir, folder, target)
+        ran_on_restart = F.col("stage").isin(*restart.run(signature)).alias("ran_on_restart")
         totals = stage_totals(restart).select("stage", ran_on_restart, "row_count", "casualties")
         return checkpoint(totals)

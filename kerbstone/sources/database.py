@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import uuid
 from collections.abc import Iterator, Mapping
@@ -45,6 +46,11 @@ class Database:
         default = min(32, self.spark.sparkContext.defaultParallelism)
         return int(self.options.get("numPartitions", default))
 
+    @property
+    def digest(self) -> str:
+        """Tells databases apart without giving away the URL, which may hold a password."""
+        return hashlib.sha256(self.url.encode()).hexdigest()[:16]
+
     @property
     def _is_derby(self) -> bool:
         return self.url.startswith("jdbc:derby:")

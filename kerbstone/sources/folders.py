@@ -24,13 +24,10 @@ class Folder:
         """Whether a file or folder of this name lies in the folder."""
         return self._file_system().exists(self._hadoop_path(name))
 
-    def names(self) -> list[str]:
-        """The sorted names in the folder, without hidden ones; none if it does not exist."""
-        file_system, path = self._file_system(), self._hadoop_path()
-        if not file_system.exists(path):
-            return []
-        names = (status.getPath().getName() for status in file_system.listStatus(path))
-        return sorted(name for name in names if not name.startswith("."))
+    def last_name(self) -> str | None:
+        """The greatest name in the folder that is not hidden; None if there is none."""
+        entries = self._file_system().globStatus(self._hadoop_path("[^.]*"))
+        return entries[len(entries) - 1].getPath().getName() if entries else None
 
     def read_json(self, name: str) -> Any:
         """Read a small JSON file."""

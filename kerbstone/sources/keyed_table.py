@@ -24,6 +24,7 @@ class KeyedTable:
 
     Each update is a new version, so one that stops half-way leaves the earlier table readable.
     After ``max_layers`` layers the next update writes a full copy again, which keeps reads cheap.
+    The versions that the latest commit lists as its ``layers`` are in use and must not be expired.
     """
 
     folder: Folder

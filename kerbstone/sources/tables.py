@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,19 +26,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(data_dir, name)), name)
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``read_table`` for CPU-heavy work: a table with few splits is spread over all cores."""
+    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    if 2 * table.rdd.getNumPartitions() > cores:
+        return table
+    return table.repartition(cores, table.columns[0])
+
+
 def read_stored(folder: Folder, schema: T.StructType | str | None = None) -> DataFrame:
     """Read a stored table. With its schema given, this also works when it has no files."""
     reader = folder.spark.read
     return (reader if schema is None else reader.schema(schema)).parquet(folder.path)
 
 
-def files_signature(*tables: DataFrame) -> int:
-    """A number that changes when a file behind the tables is added, removed or rewritten."""
-    paths = sorted({unquote(path) for table in tables for path in table.inputFiles()})
-    if not paths:
-        return 0
-    files = tables[0].sparkSession.read.format("binaryFile").load(paths)
-    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+def files_signature(spark: SparkSession, paths: Sequence[str]) -> int:
+    """A number that changes when a file at or below the paths is added, removed or rewritten."""
+    files = spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True)
+    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0] or 0
 
 
 def empty_table(spark: SparkSession, schema: T.StructType | str) -> DataFrame:

@@ -33,10 +33,10 @@ class Versions:
 
     def latest(self) -> Version | None:
         """The current version, or None if no write has finished yet."""
-        commits = self._commits.names()
-        if not commits:
+        last = self._commits.last_name()
+        if last is None:
             return None
-        commit = self._commits.read_json(commits[-1])
+        commit = self._commits.read_json(last)
         return Version(commit["name"], self.root / commit["name"], commit["notes"])
 
     def current(self) -> Version:
@@ -49,8 +49,8 @@ class Versions:
     @contextmanager
     def publish(self, **notes: Any) -> Iterator[Version]:
         """Give an empty version to write to, and make it current if the block succeeds."""
-        commits = self._commits.names()
-        number = int(commits[-1].removesuffix(".json")) + 1 if commits else 1
+        last = self._commits.last_name()
+        number = int(last.removesuffix(".json")) + 1 if last else 1
         name = f"v{number}-{uuid.uuid4().hex[:8]}"
         yield Version(name, self.root / name, notes)
         self._commits.add_json(f"{number:012d}.json", {"name": name, "notes": notes})

@@ -6,13 +6,11 @@ loses a result that later steps depend on.
 
 from __future__ import annotations
 
-import math
 import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +19,6 @@ from kerbstone.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_SMALLEST_SPLIT = 4 << 20
-
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether this is a ``local`` session, whose tasks share the application's own JVM."""
@@ -60,19 +56,6 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a CPU-heavy step on files too small for Spark to split.
-
-    Any larger input is returned as it is, without a shuffle.
-    """
-    spark, files = df.sparkSession, df.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    if not files or 2 * len(files) > cores:
-        return df
-    splits = sum(math.ceil(Folder(spark, unquote(file)).size() / _SMALLEST_SPLIT) for file in files)
-    return df if 2 * splits > cores else df.repartition(cores, key)
-
-
 def split_generated_code(df: DataFrame) -> DataFrame:
     """The same rows, with the steps that follow compiled into a method of their own.
 

@@ -24,7 +24,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with daylight saving time, so that a detour through timestamps would show.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
-        # Little history is kept, so that thousands of small queries fit the default heap.
+        # Thousands of tiny queries gain nothing from the optimizing compiler or from a history.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.memory": "3g",
         "spark.sql.ui.retainedExecutions": "5",
         "spark.ui.retainedJobs": "20",
         "spark.ui.retainedStages": "20",
