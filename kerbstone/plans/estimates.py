@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.functions.columns import is_finite
@@ -17,8 +20,8 @@ from kerbstone.schema import ALL_GROUPS, DISTRICT, FORCE, KEY, MEASURES, SMALL_A
 from kerbstone.sources.tables import read_table
 from kerbstone.workspace import checkpoint
 
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 5000
+# With a KLL sketch of this size, a quantile's rank is off by under 0.04 percent, 99 times in 100.
+QUANTILE_SKETCH_SIZE = 8192
 
 # HyperLogLog with 2 ** 14 registers has a standard error of 0.8 percent.
 DISTINCT_SKETCH_BITS = 14
@@ -30,24 +33,49 @@ MERGE_GROUPS = 256
 FREQUENT_ONE_IN = 1000
 
 
+def _sketch_columns(
+    df: DataFrame,
+    columns: Sequence[str],
+    build: Callable[[Column], Column],
+    merge: Callable[[str], Column],
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """``(*by, column_name, non_null, sketch)`` for all the columns, from one scan."""
+    sketches = (
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(name).alias("non_null"),
+            build(F.col(name)).alias("sketch"),
+        )
+        for name in columns
+    )
+    return (
+        df.select(*by, *columns, (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group"))
+        .groupBy(*by, "merge_group")
+        .agg(F.array(*sketches).alias("sketches"))
+        .select(*by, F.inline("sketches"))
+        .groupBy(*by, "column_name")
+        .agg(F.sum("non_null").alias("non_null"), merge("sketch").alias("sketch"))
+    )
+
+
 @job
 def approx_numeric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the quantiles of each measure in one scan, within 0.02 percent of their rank."""
-    finite = read_table(spark, data_dir, "accidents").select(
-        *(F.when(is_finite(name), F.col(name).cast("double")).alias(name) for name in MEASURES)
+    """Estimate the quantiles of each numeric measure in one scan, within 0.1 percent of rank."""
+    finite = read_table(spark, data_dir, "accidents").withColumns(
+        {name: F.when(is_finite(name), F.col(name).cast("double")) for name in MEASURES}
     )
-    shares = ", ".join(f"{percent / 100}D" for percent in SUMMARY_PERCENTS)
-    sketches = ", ".join(
-        f"""struct('{name}' AS column_name, count({name}) AS value_count,
-                   percentile_approx({name}, array({shares}), {QUANTILE_ACCURACY}) AS estimates)"""
-        for name in MEASURES
+    build = partial(F.kll_sketch_agg_double, k=QUANTILE_SKETCH_SIZE)
+    merge = partial(F.kll_merge_agg_double, k=QUANTILE_SKETCH_SIZE)
+    shares = F.lit([percent / 100 for percent in SUMMARY_PERCENTS])
+    estimates = F.arrays_zip(
+        F.lit(list(SUMMARY_PERCENTS)), F.kll_sketch_get_quantile_double("sketch", shares)
     )
+    unless_empty = F.when(F.col("non_null") > 0, estimates)
     return (
-        finite.selectExpr(f"array({sketches}) AS sketches")
-        .select(F.inline("sketches"))
-        .select("*", F.posexplode("estimates").alias("position", "estimate"))
-        .withColumn("percent_no", F.get(F.lit(list(SUMMARY_PERCENTS)), "position"))
-        .select("column_name", "percent_no", "value_count", "estimate")
+        _sketch_columns(finite, MEASURES, build, merge)
+        .select("*", F.inline(unless_empty).alias("percent_no", "estimate"))
+        .selectExpr("column_name", "percent_no", "non_null AS value_count", "estimate")
     )
 
 
@@ -78,24 +106,15 @@ def approx_distinct_by_force(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One scan builds a sketch per force, and the overall figures come from merging those.
     """
+
+    def build(value: Column) -> Column:
+        # Values are hashed first because the sketch would skip empty text.
+        return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), DISTINCT_SKETCH_BITS)
+
+    merge = partial(F.hll_union_agg, allowDifferentLgConfigK=True)
+    accidents = read_table(spark, data_dir, "accidents")
     columns = (KEY, DISTRICT, "first_road_number", SMALL_AREA)
-    # Values are hashed first because the sketch would skip empty text.
-    sketches = ", ".join(
-        f"""struct('{name}' AS column_name, count({name}) AS non_null,
-                   hll_sketch_agg(if({name} IS NULL, NULL, xxhash64({name})),
-                                  {DISTINCT_SKETCH_BITS}) AS sketch)"""
-        for name in columns
-    )
-    merged = [F.sum("non_null").alias("non_null"), F.hll_union_agg("sketch", True).alias("sketch")]
-    per_force = (
-        read_table(spark, data_dir, "accidents")
-        .select(FORCE, *columns, (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group"))
-        .groupBy(FORCE, "merge_group")
-        .agg(F.expr(f"array({sketches}) AS sketches"))
-        .select(FORCE, F.inline("sketches"))
-        .groupBy(FORCE, "column_name")
-        .agg(*merged)
-    )
+    per_force = _sketch_columns(accidents, columns, build, merge, by=[FORCE])
     # These rows of a null force add nothing, but give an empty table its overall figures too.
     nothing = spark.range(1).select(
         F.lit(None), F.explode(F.lit(list(columns))), F.lit(0), F.lit(None)
@@ -108,7 +127,7 @@ def approx_distinct_by_force(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("*", levels)
         .withColumn(FORCE, F.expr(f"if(level_name = 'force', {FORCE}, '{ALL_GROUPS}')"))
         .groupBy("level_name", FORCE, "column_name")
-        .agg(*merged)
+        .agg(F.sum("non_null").alias("non_null"), merge("sketch").alias("sketch"))
         .selectExpr("level_name", FORCE, "column_name", "non_null", estimate)
     )
 

@@ -16,6 +16,7 @@ from kerbstone.operators.encoding import decode_labels
 from kerbstone.operators.side_tables import measure
 from kerbstone.plans.messages import (
     IS_RECORD,
+    MESSAGE_COLUMNS,
     effective_changes,
     signed_records,
     starting_states,
@@ -35,7 +36,7 @@ UNKNOWN_YEAR = 0
 
 def merge_messages(table: KeyedTable, messages: DataFrame) -> dict[str, int]:
     """Apply messages to a table of states; count the accidents inserted, replaced and deleted."""
-    changes = effective_changes(table.read(), messages)
+    changes = effective_changes(table.read().select(KEY, *MESSAGE_COLUMNS), messages)
     existed = "previous IS NOT NULL AND NOT previous.change_type <=> 'withdrawal'"
     counts = changes.agg(
         F.expr(f"count_if({IS_RECORD} AND NOT ({existed})) AS inserted"),
@@ -111,7 +112,8 @@ def refresh_district_totals(
             store(_district_totals(_contributions(added)), version.folder / "totals")
 
     before = read_stored(table.latest().folder / "totals")
-    changes = effective_changes(table.read(), read_table(spark, data_dir, "accident_updates"))
+    messages = read_table(spark, data_dir, "accident_updates").select(*start.columns)
+    changes = effective_changes(table.read(), messages)
     with table.updating(changes) as version:
         refreshed = _district_totals(before.union(_contributions(signed_records(changes))))
         after = store(refreshed, version.folder / "totals")
@@ -165,9 +167,9 @@ def with_file_year(accidents: DataFrame) -> DataFrame:
 
 
 def store_by_year(accidents: DataFrame, folder: Folder) -> PartitionedTable:
-    """Store records in one folder per yearly file, so that a year can be reloaded by itself."""
+    """Store records in one folder per yearly file, replacing only the years that they are from."""
     table = PartitionedTable(folder, YEAR, accidents.schema)
-    table.write(with_file_year(accidents))
+    table.replace_partitions(with_file_year(accidents))
     return table
 
 
@@ -182,3 +184,13 @@ def summarize_years(table: PartitionedTable) -> DataFrame:
             sum_or_zero(CASUALTIES).alias("casualties"),
         )
     )
+
+
+@job
+def load_yearly_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load new or corrected yearly files into ``accidents_by_year``, and summarize every year.
+
+    Each year in the input replaces that year's stored rows completely. Other years are untouched.
+    """
+    folder = output_folder(spark, out_dir) / "accidents_by_year"
+    return summarize_years(store_by_year(read_table(spark, data_dir, "accidents"), folder))

@@ -48,3 +48,10 @@ SELECT district, year({DAY})::INT AS calendar_year, count(*) FILTER (archived) A
        coalesce(sum(casualties), 0)::BIGINT AS casualties
 FROM history WHERE NOT contains(district, 'missing') AND calendar_year IS NOT NULL GROUP BY ALL
 """
+
+LOAD_YEARLY_FILES = """
+SELECT coalesce(accident_year, 0) AS accident_year, count(*) AS row_count,
+       count(DISTINCT accident_index) AS distinct_keys,
+       coalesce(sum(number_of_casualties), 0)::BIGINT AS casualties
+FROM accidents GROUP BY 1
+"""

@@ -59,7 +59,7 @@ def resume_stopped_run(
 
     Reports for each stage whether the restart had to run it, and the totals that it has stored.
     """
-    accidents = read_table(spark, data_dir, "accidents")
+    accidents = read_table(spark, data_dir, "accidents", keep_others=True)
     signature = input_signature(spark, data_dir, table_path(data_dir, "accidents"))
     folder = output_folder(spark, out_dir)
     with open_database(spark, database) as target:

@@ -132,8 +132,11 @@ class SchemaError(ValueError):
     """An input lacks a declared column or holds it with another type."""
 
 
-def conform(df: DataFrame, table: str) -> DataFrame:
-    """Return the declared columns of ``table`` in their order, or fail naming every mismatch."""
+def conform(df: DataFrame, table: str, keep_others: bool = False) -> DataFrame:
+    """Check the declared columns of ``table``, naming every mismatch, and select only those.
+
+    With ``keep_others`` the table is returned as it is.
+    """
     declared = TABLE_SCHEMAS[table]
     found = dict(df.dtypes)
     problems = [
@@ -144,4 +147,4 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     ]
     if problems:
         raise SchemaError(f"Input for {table} does not fit its schema: {'; '.join(problems)}")
-    return df if df.columns == declared.names else df.select(*declared.names)
+    return df if keep_others or df.columns == declared.names else df.select(*declared.names)

@@ -20,24 +20,24 @@ class PartitionedTable:
     column: str
     schema: T.StructType
 
-    def write(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        store(rows, self.folder, partition_by=(self.column,))
-
-    def replace_partition(self, value: int, rows: DataFrame) -> None:
-        """Make ``rows``, which may be none, the partition's only rows. Other files are untouched.
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Replace every partition that ``rows`` has rows for. Other files are untouched.
 
         The old files stay until the new ones are complete.
         """
+        self.folder.create()
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(self.column).parquet(self.folder.path)
+
+    def replace_partition(self, value: int, rows: DataFrame) -> None:
+        """Make ``rows``, which may be none, the only rows of one partition."""
         in_partition = F.col(self.column).eqNullSafe(value)
         total, fitting = rows.agg(F.count("*"), F.count_if(in_partition)).first()
         if fitting < total:
             raise ValueError(f"{total - fitting} rows do not have {self.column} = {value}")
         if total:
-            writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            writer.partitionBy(self.column).parquet(self.folder.path)
+            self.replace_partitions(rows)
         else:
-            # A dynamic overwrite replaces only partitions that receive rows.
             store(rows.drop(self.column).limit(0), self.folder / f"{self.column}={value}")
 
     def read(self) -> DataFrame:

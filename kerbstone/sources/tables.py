@@ -21,9 +21,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table and check its columns and types."""
-    return conform(spark.read.parquet(table_path(data_dir, name)), name)
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, keep_others: bool = False
+) -> DataFrame:
+    """Read an input table's declared columns, or all of them, after checking names and types."""
+    return conform(spark.read.parquet(table_path(data_dir, name)), name, keep_others)
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

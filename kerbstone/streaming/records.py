@@ -87,7 +87,7 @@ def stream_enrich_population(
 
     messages = runner.message_stream(spark, data_dir).where(IS_RECORD).select("update_id", DISTRICT)
     table.create()
-    runner.drain(runner.without_redeliveries(messages).writeStream.foreachBatch(enrich), folder)
+    runner.run(runner.without_redeliveries(messages).writeStream.foreachBatch(enrich), folder)
     schema = "update_id BIGINT, district STRING, match_kind STRING, population BIGINT"
     return read_stored(table, schema).drop("batch")
 

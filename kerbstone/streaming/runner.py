@@ -1,8 +1,8 @@
 """Sources, sinks and triggers that the streaming jobs share.
 
-A job handles everything that has arrived, in batches of bounded size, and then ends. Its progress
-and state lie in ``progress`` within its output folder, so the next start on that folder continues
-where the last one stopped, however that happened.
+A job handles what arrives in batches of bounded size. Its progress and state lie in ``progress``
+within its output folder, so the next start on that folder continues where the last one stopped,
+however that happened.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from kerbstone.sources.keyed_table import KeyedTable
 from kerbstone.sources.tables import STATUS, Screened, read_stored, table_path, with_status
 
 BATCH_BYTES_SETTING = "spark.kerbstone.stream.batchBytes"
+INTERVAL_SETTING = "spark.kerbstone.stream.interval"
 
 # By default a batch holds about one full split for every core.
 _BATCH_BYTES_PER_CORE = 128 << 20
@@ -47,10 +48,12 @@ def without_redeliveries(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(["update_id"])
 
 
-def drain(writer: DataStreamWriter, folder: Folder) -> None:
-    """Run a stream until it has handled everything that had arrived when it started."""
-    writer = writer.option("checkpointLocation", (folder / "progress").path)
-    writer.trigger(availableNow=True).start().awaitTermination()
+def run(writer: DataStreamWriter, folder: Folder) -> None:
+    """Run a stream until it has caught up or, if the session sets an interval, until stopped."""
+    interval = folder.spark.conf.get(INTERVAL_SETTING, None)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    query = writer.trigger(**trigger).start(checkpointLocation=(folder / "progress").path)
+    query.awaitTermination()
 
 
 def append_to_table(
@@ -59,7 +62,7 @@ def append_to_table(
     """Append a stream to a Parquet table exactly once, and return the whole table."""
     table = folder / name
     writer = stream.writeStream.format("parquet").option("path", table.path)
-    drain(writer.partitionBy(*partition_by), folder)
+    run(writer.partitionBy(*partition_by), folder)
     return read_stored(table, stream.schema)
 
 
@@ -84,4 +87,4 @@ def update_table(
         else:
             apply(batch, batch_id=batch_id)
 
-    drain(stream.writeStream.outputMode("update").foreachBatch(apply_once), folder)
+    run(stream.writeStream.outputMode("update").foreachBatch(apply_once), folder)

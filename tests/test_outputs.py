@@ -18,6 +18,8 @@ from kerbstone.sources.versions import Versions
 from tests.comparing import file_stamps, rows
 from tests.made_up import accidents, csv_line, message, record, write_tables
 
+EXAMPLES = Path(__file__).parents[1] / "examples"
+
 
 def test_cleaning_quarantines_each_dropped_row_with_its_reason(spark, tmp_path, folder):
     records = accidents(
@@ -119,13 +121,31 @@ def test_a_repeated_refresh_changes_no_total(spark, odd_dir, folder):
     assert rows(second) == totals
 
 
-def test_command_line_imports_a_yearly_file_and_runs_a_job(spark, tmp_path, folder, capsys):
+def test_loading_a_corrected_year_keeps_the_other_years(spark, tmp_path, folder):
+    for number, years in enumerate([(None, 2000, 2001, 2001), (2001,)]):
+        records = accidents(*(record(accident_year=year) for year in years))
+        data_dir = write_tables(tmp_path / str(number), accidents=records)
+        summary = history.load_yearly_files(spark, data_dir, folder.path)
+    assert rows(summary) == [(0, 1, 1, 1), (2000, 1, 1, 1), (2001, 1, 1, 1)]
+
+
+def test_command_line_from_a_yearly_file_to_features(spark, tmp_path, folder, capsys):
     header = ",".join(RECORD_COLUMNS).replace("accident_date", "date")
-    lines = [f"{header},extra", *(csv_line(record(accident_index=key)) + ",x" for key in "ZYX")]
+    lines = [
+        csv_line(record(accident_index=key, accident_date=day, local_authority_district="Rugby "))
+        for key, day in (("Z", "1/1/2000"), ("A", "1/1/2000"), ("B", "2/1/2000"))
+    ]
     source, data_dir = tmp_path / "2000.csv", str(tmp_path / "tables")
-    source.write_text("\n".join(lines))
+    source.write_text(f"{header},lat.\n" + "".join(f"{line},52.5\n" for line in lines))
     cli.main(["import_csv", "accidents", str(source), data_dir, "--rename", "date=accident_date"])
+    cli.main(["import_csv", "name_aliases", str(EXAMPLES / "uk_name_aliases.csv"), data_dir])
+    cli.main(["prepare_accidents", data_dir, folder.path, "--skip-result"])
+
+    prepared = preparation.Prepared.load(Versions(folder / "prepared").current().folder)
+    assert rows(prepared.wide().select("accident_index", "`lat.`")) == [("B", 52.5), ("Z", 52.5)]
+    assert prepared.lookup.where("label = 'Rugby'").count() == 1
+
     cli.main(["preview_rows", data_dir, folder.path, "--count", "2"])
-    result = read_stored(folder / "result").select("source_ref", "accident_index", "accident_date")
-    assert rows(result) == [(1, "Z", "03/02/2000"), (2, "Y", "03/02/2000")]
-    assert "03/02/2000" in capsys.readouterr().out
+    previewed = read_stored(folder / "result").select("source_ref", "accident_index")
+    assert rows(previewed) == [(1, "Z"), (2, "A")]
+    assert "1/1/2000" in capsys.readouterr().out

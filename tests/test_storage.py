@@ -74,7 +74,7 @@ def test_replacing_a_partition_leaves_the_others_untouched(spark, folder):
         return frame(spark, "year INT, id INT", *values)
 
     table = PartitionedTable(folder, "year", year_rows().schema)
-    table.write(year_rows((0, 1), (2001, 2), (2001, 3)))
+    table.replace_partitions(year_rows((0, 1), (2001, 2), (2001, 3)))
     other_year = file_stamps(Path(folder.path, "year=0"))
     for _ in range(2):
         table.replace_partition(2001, year_rows((2001, 4)))

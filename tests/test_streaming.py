@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from pathlib import Path
 
 import pytest
 
 from kerbstone.sources.tables import read_stored
 from kerbstone.streaming import records, totals
-from kerbstone.streaming.runner import BATCH_BYTES_SETTING
+from kerbstone.streaming.runner import BATCH_BYTES_SETTING, INTERVAL_SETTING
 from tests import made_up
 from tests.comparing import assert_matches_sql, rows
 
@@ -73,3 +76,23 @@ def test_csv_files_are_stored_once_across_a_restart(spark, tmp_path, folder):
     assert rows(quarantined.select("file_name", "line_text", "reason")) == [
         ("a.csv", '"cut off', "open_quote")
     ]
+
+
+def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, tmp_path, folder, configure):
+    configure(INTERVAL_SETTING, "100 milliseconds")
+    inbox = tmp_path / "accident_updates.parquet"
+    inbox.mkdir()
+    with ThreadPoolExecutor() as pool:
+        counts = pool.submit(totals.stream_daily_counts, spark, str(tmp_path), folder.path)
+        while not (spark.streams.active or counts.done()):
+            time.sleep(0.05)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            made_up.write_file(inbox / "_draft", "accident_updates", [made_up.message(1, 2)])
+            (inbox / "_draft").rename(inbox / "1.parquet")
+            while not any(progress["numInputRows"] for progress in query.recentProgress):
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows(counts.result()) == [(date(2005, 1, 2), "North", 1, 1, 0, 0, 1)]
