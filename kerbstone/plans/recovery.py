@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from kerbstone.functions.columns import sum_or_zero
 from kerbstone.jobs import job
 from kerbstone.plans.population import store_population_list
+from kerbstone.plans.preparation import read_raw_accidents
 from kerbstone.plans.publishing import FACTS_TABLE
 from kerbstone.plans.workflow import Workflow, input_signature
 from kerbstone.schema import CASUALTIES, ROW_ORDER
 from kerbstone.sources.database import Database, open_database
 from kerbstone.sources.folders import Folder
-from kerbstone.sources.tables import read_stored, read_table, table_path
+from kerbstone.sources.tables import read_stored, table_path
 from kerbstone.workspace import checkpoint, output_folder
 
 
@@ -59,7 +60,7 @@ def resume_stopped_run(
 
     Reports for each stage whether the restart had to run it, and the totals that it has stored.
     """
-    accidents = read_table(spark, data_dir, "accidents", keep_others=True)
+    accidents = read_raw_accidents(spark, data_dir)
     signature = input_signature(spark, data_dir, table_path(data_dir, "accidents"))
     folder = output_folder(spark, out_dir)
     with open_database(spark, database) as target:

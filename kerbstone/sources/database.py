@@ -183,8 +183,8 @@ def trial_database(spark: SparkSession) -> Iterator[Database]:
     url = f"jdbc:derby:memory:kerbstone_{uuid.uuid4().hex}"
     manager.getConnection(f"{url};create=true").close()
     try:
-        # Inserts into one Derby table contend for its last page, so more tasks only slow it down.
-        yield Database(spark, url, {"numPartitions": "2", "batchsize": "1000"})
+        # Inserts into one Derby table contend for its last page, so more tasks would not help.
+        yield Database(spark, url, {"numPartitions": "4", "batchsize": "1000"})
     finally:
         try:
             manager.getConnection(f"{url};drop=true")

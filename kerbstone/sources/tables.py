@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from kerbstone.schema import conform
 from kerbstone.sources.folders import Folder
+from kerbstone.workspace import checkpoint
 
 REASON = "reason"
 STATUS = "status"
@@ -28,12 +29,16 @@ def read_table(
     return conform(spark.read.parquet(table_path(data_dir, name)), name, keep_others)
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``read_table`` for CPU-heavy work: a table with few splits is spread over all cores."""
-    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    if 2 * table.rdd.getNumPartitions() > cores:
-        return table
-    return table.repartition(cores, table.columns[0])
+def spread(scan: DataFrame, key: str, reused: bool = False) -> DataFrame:
+    """Give every core a share of a table that has too few splits for the heavy work ahead.
+
+    If it is ``reused``, that is done only once. A table with enough splits is returned as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if 2 * scan.rdd.getNumPartitions() > cores:
+        return scan
+    shared_out = scan.repartition(cores, key)
+    return checkpoint(shared_out) if reused else shared_out
 
 
 def read_stored(folder: Folder, schema: T.StructType | str | None = None) -> DataFrame:
