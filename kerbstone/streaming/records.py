@@ -113,10 +113,8 @@ def stream_outlier_alerts(
         return F.when(value > fitted["cutoff"], fitted)
 
     messages = runner.message_stream(spark, data_dir).where(IS_RECORD)
+    alerts = list_breaches(messages, ["update_id", KEY], COUNT_COLUMNS, cutoffs, above_cutoff)
     # Redeliveries are dropped last, so the state holds only the few messages with an alert.
-    alerts = (
-        list_breaches(messages, ["update_id", KEY], COUNT_COLUMNS, cutoffs, above_cutoff)
-        .dropDuplicates(["update_id", "column_name"])
-        .select("update_id", "column_name", KEY, "observed", "cutoff")
-    )
-    return runner.append_to_table(alerts, folder, "alerts")
+    key = ["update_id", "column_name"]
+    once = runner.without_redeliveries(alerts.select(*key, KEY, "observed", "cutoff"), key)
+    return runner.append_to_table(once, folder, "alerts")

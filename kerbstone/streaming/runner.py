@@ -7,9 +7,10 @@ however that happened.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from kerbstone.schema import TABLE_SCHEMAS
@@ -26,6 +27,8 @@ _BATCH_BYTES_PER_CORE = 128 << 20
 # Spark would skip a new file whose time stamp is over a week older than the newest one it has seen.
 _ANY_AGE = "36500d"
 
+_REDELIVERY_SALTS = 4096
+
 
 def file_stream(spark: SparkSession, at_most_bytes: int | None = None) -> DataStreamReader:
     """A reader of new files whose batches have a bounded size, though always one file at least."""
@@ -43,9 +46,14 @@ def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_stream(spark).schema(TABLE_SCHEMAS["accident_updates"]).parquet(location)
 
 
-def without_redeliveries(messages: DataFrame) -> DataFrame:
-    """Take each ``update_id`` once. A copy may come at any time, so there is no watermark."""
-    return messages.dropDuplicates(["update_id"])
+def without_redeliveries(stream: DataFrame, key: Sequence[str] = ("update_id",)) -> DataFrame:
+    """Take each key once. A copy may come at any time, so there is no watermark.
+
+    Streaming de-duplication has no partial step of its own, and would send every copy of a message
+    to one task. A first, salted pass cuts a flood of copies down to a few.
+    """
+    salted = stream.withColumn("_salt", F.spark_partition_id() % _REDELIVERY_SALTS)
+    return salted.dropDuplicates([*key, "_salt"]).drop("_salt").dropDuplicates(list(key))
 
 
 def run(writer: DataStreamWriter, folder: Folder) -> None:

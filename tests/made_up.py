@@ -64,7 +64,7 @@ VALUES: dict[str, list[Any]] = {
         *["38", *["38.0", "7", "-2.5", "007"] * 5],
         *["1e3", " 38", "NaN", "38.", "٣٨"],
     ],
-    "road_type": ["Single", "Dual", "One-way st.", "Ramp/`link`", "${user}", "very " * 30 + "wide"],
+    "road_type": ["Single", '"Dual"', "One-way st.", "Ramp/`link`", "${user}", "very wide " * 15],
     "speed_limit": [30, 30, 60, 70, -1],
     "junction_detail": ["T junction", "No junction", "Crossroads", "Roundabout", "Ramp", "Drive"],
     "junction_control": ["Give way", "Signal", "Data missing", "-1"],
@@ -198,7 +198,7 @@ def _odd_messages(rng: random.Random) -> list[Record]:
         for update_id, row in zip(ids, _odd_records(rng, len(ids)))
     ]
     messages += [message(1000 + day, day, accident_date="2005-01-01") for day in (8, 9)]
-    messages += rng.choices(messages, k=40)
+    messages += rng.choices(messages, k=40) + [messages[-1]] * 170
     rng.shuffle(messages)
     return messages
 
