@@ -32,6 +32,12 @@ class KeyedTable:
     schema: T.StructType
     max_layers: int = 12
 
+    @classmethod
+    def open(cls, folder: Folder) -> KeyedTable:
+        """A table that a job has stored, for readers who do not know its key and columns."""
+        version = Versions(folder).current()
+        return cls(folder, version.notes["key"], read_stored(version.folder / "rows").schema)
+
     def latest(self) -> Version | None:
         """The current version, or None before the first update."""
         return Versions(self.folder).latest()
@@ -48,7 +54,7 @@ class KeyedTable:
         if len(names) >= self.max_layers:
             names, rows = [], self._overlay([*map(self._layer, names), rows])
         with Versions(self.folder).publish(**notes) as version:
-            version.notes["layers"] = [*names, version.name]
+            version.notes.update(key=list(self.key), layers=[*names, version.name])
             store(rows, version.folder / "rows")
             yield version
 

@@ -151,3 +151,13 @@ def test_second_reports_of_an_accident_rank_first(spark, tmp_path):
     assert len(likely & planted) >= 76 and len(likely - planted) <= 2
     assert [pair.place for pair in ranked] == list(range(1, len(ranked) + 1))
     assert all(a.log_odds >= b.log_odds for a, b in zip(ranked, ranked[1:]))
+
+
+def test_two_reports_are_paired_across_a_crowd_of_other_accidents(spark, tmp_path):
+    first, second = (record(accident_index=time, accident_time=time) for time in ("9:00", "9:08"))
+    crowd = (record(accident_time="9:04", first_road_number=str(100 + n)) for n in range(3000))
+    data_dir = made_up.write_tables(tmp_path, accidents=made_up.accidents(first, second, *crowd))
+    pairs = linkage.compare_pairs(read_table(spark, data_dir, "accidents"))
+    found = rows(pairs.select("first_ref", "second_ref"))
+    assert (1, 2) in found
+    assert len(found) < len(linkage.BLOCKS) * 3002

@@ -66,7 +66,7 @@ def test_keyed_table_through_updates_compaction_and_a_failure(spark, folder):
     assert len(table.latest().notes["layers"]) == 2
     with pytest.raises(Exception, match="lost"):
         table.update(failing_rows(spark))
-    assert rows(table.read()) == sorted(expected.items())
+    assert rows(KeyedTable.open(folder).read()) == sorted(expected.items())
 
 
 def test_replacing_a_partition_leaves_the_others_untouched(spark, folder):
