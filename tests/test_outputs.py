@@ -10,8 +10,17 @@ from kerbstone import cli
 from kerbstone.operators.encoding import decode_labels
 from kerbstone.operators.scaling import EqualEdgesError
 from kerbstone.operators.side_tables import measure
-from kerbstone.plans import cleaning, features, history, lookups, population, preparation
-from kerbstone.schema import CODED_COLUMNS, RECORD_COLUMNS
+from kerbstone.plans import (
+    cleaning,
+    features,
+    history,
+    lookups,
+    population,
+    preparation,
+    publishing,
+    quality,
+)
+from kerbstone.schema import CODED_COLUMNS, ONE_HOT_COLUMNS, RECORD_COLUMNS
 from kerbstone.sources.csv_files import read_csv, read_lookups
 from kerbstone.sources.tables import read_stored
 from kerbstone.sources.versions import Versions
@@ -74,6 +83,29 @@ def test_a_finished_enrichment_is_kept(spark, odd_dir, tmp_path, folder):
     assert file_stamps(Path(folder.path)) == written
 
 
+def test_export_requests_record_whether_they_wrote(spark, odd_dir, folder):
+    publishing.export_if_absent(spark, odd_dir, folder.path)
+    outcomes = Versions(folder / "requests").current().notes
+    assert outcomes == {"coded_accidents": "written", "accidents": "skipped"}
+
+
+def test_validation_stores_sound_and_faulty_rows_apart(spark, tmp_path, folder):
+    records = accidents(record(), record(accident_time="24:00"))
+    quality.validate_accidents(spark, write_tables(tmp_path, accidents=records), folder.path)
+    stored = read_stored(folder / "accidents").select("source_ref", "status", "reason")
+    assert rows(stored) == [(1, "accepted", None), (2, "quarantined", "key_repeated,time")]
+
+
+def test_the_wide_table_has_the_listed_indicators_instead_of_their_sources(spark, odd_dir, folder):
+    packed = features.one_hot_encode(spark, odd_dir, folder.path)
+    stored = Versions(folder / "one_hot").current().folder
+    wide = read_stored(stored / "facts")
+    listed = [indicator["column"] for indicator in stored.read_json("indicators.json")]
+    bits = [(row.source_ref, "".join(str(row[name]) for name in listed)) for row in wide.collect()]
+    assert sorted(bits) == rows(packed.drop("indicators"))
+    assert not set(wide.columns) & set(ONE_HOT_COLUMNS)
+
+
 def test_the_saved_lookup_decodes_the_saved_facts(spark, tmp_path, folder):
     records = accidents(record(), record(police_force="East", trunk_road_flag=""))
     lookups.label_encode(spark, write_tables(tmp_path, accidents=records), folder.path)

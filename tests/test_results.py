@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+import threading
+from functools import partial
 
 import pytest
 
@@ -81,6 +83,21 @@ def test_on_empty_tables(spark, tmp_path, name):
     assert_matches_sql(JOBS[name](spark, empty_dir), JOBS[name], empty_dir)
 
 
+@pytest.mark.parametrize("name", ["accident_hotspots", "find_duplicate_records"])
+def test_while_shuffle_output_is_lost_as_with_an_executor(spark, sample_dir, as_if_large, name):
+    environment = spark.sparkContext._jsc.sc().env()
+    lose = partial(environment.mapOutputTracker().removeOutputsOnExecutor, environment.executorId())
+    # Spark gives a stage four attempts, so three losses must always be survived.
+    losses = [threading.Timer(seconds, lose) for seconds in (0.7, 1.4, 2.1)]
+    for loss in losses:
+        loss.start()
+    try:
+        assert_matches_sql(JOBS[name](spark, sample_dir), JOBS[name], sample_dir)
+    finally:
+        for loss in losses:
+            loss.join()
+
+
 def test_a_report_reads_only_its_own_column(spark, odd_dir):
     plan = physical_plan(JOBS["top_districts"](spark, odd_dir))
     assert "ReadSchema: struct<local_authority_district:bigint>" in plan
