@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbstone.operators.side_tables import measure
-from kerbstone.workspace import checkpoint
+from kerbstone.workspace import checkpoint, ship_library
 
 EDGES_PER_CHUNK = 2_000_000
 
@@ -47,8 +47,21 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     return labels
 
 
+def least_connected(ends: np.ndarray, node_count: int) -> np.ndarray:
+    """The least node that each node of a small graph reaches. Each column of ``ends`` is an edge."""
+    parent = np.arange(node_count)
+    while ends.size:
+        np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(grandparent := parent[parent], parent):
+            parent = grandparent
+        ends = parent[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return parent
+
+
 def _merge_in_chunks(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
-    """``(node, root)`` per chunk. The helpers are local so that they travel with the task."""
+    """``(node, root)`` per chunk."""
+    ship_library(edges.sparkSession)
 
     def roots(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(chunk)
@@ -57,14 +70,7 @@ def _merge_in_chunks(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataF
         nodes, first_seen, ends = np.unique(ends, return_index=True, return_inverse=True)
         by_rank = np.argsort(ranks[first_seen], kind="stable")
         nodes, ends = nodes[by_rank], np.argsort(by_rank)[ends].reshape(2, -1)
-        parent = np.arange(len(nodes))
-        while ends.size:
-            np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
-            while not np.array_equal(grandparent := parent[parent], parent):
-                parent = grandparent
-            ends = parent[ends]
-            ends = ends[:, ends[0] != ends[1]]
-        return pa.record_batch({"node": nodes, "root": nodes[parent]})
+        return pa.record_batch({"node": nodes, "root": nodes[least_connected(ends, len(nodes))]})
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk, size = [], 0

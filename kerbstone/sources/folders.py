@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
 
@@ -20,6 +21,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def uri(self) -> str:
+        """The path with its scheme, which names the same place on every machine."""
+        return self._file_system().makeQualified(self._hadoop_path()).toUri().toASCIIString()
+
     def has(self, name: str) -> bool:
         """Whether a file or folder of this name lies in the folder."""
         return self._file_system().exists(self._hadoop_path(name))
@@ -38,12 +43,16 @@ class Folder:
             stream.close()
 
     def add_json(self, name: str, content: Any) -> None:
-        """Add a small JSON file. It appears whole or not at all, and never replaces another."""
+        """Add a small JSON file, as ``add_bytes`` does."""
+        self.add_bytes(name, json.dumps(content, indent=2, default=str).encode())
+
+    def add_bytes(self, name: str, content: bytes) -> None:
+        """Add a small file. It appears whole or not at all, and never replaces another."""
         file_system = self._file_system()
         draft = self._hadoop_path(f".{uuid.uuid4().hex}")
         stream = file_system.create(draft, False)
         try:
-            stream.write(json.dumps(content, indent=2, default=str).encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.has(name) or not file_system.rename(draft, self._hadoop_path(name)):
@@ -57,13 +66,17 @@ class Folder:
         """Make this folder if it does not exist."""
         self._file_system().mkdirs(self._hadoop_path())
 
-    def create_temporary(self) -> None:
-        """Make this folder, which must be new, and remove it when the application ends."""
+    def create_temporary(self) -> Callable[[], None]:
+        """Make this folder, which must be new, and remove it when the application ends.
+
+        The function returned removes it sooner.
+        """
         file_system, path = self._file_system(), self._hadoop_path()
         if file_system.exists(path):
             raise FileExistsError(self.path)
         file_system.mkdirs(path)
         file_system.deleteOnExit(path)
+        return lambda: file_system.delete(path, True)
 
     def _hadoop_path(self, name: str | None = None) -> Any:
         location = self / name if name else self

@@ -6,19 +6,37 @@ loses a result that later steps depend on.
 
 from __future__ import annotations
 
-import tempfile
+import io
 import uuid
-from collections.abc import Callable
+import weakref
+import zipfile
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from dataclasses import dataclass
+from pathlib import Path
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Once a table is stored, nothing reads the shuffle files that led to it.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+# Small row groups, checked after every row, keep tables with rows of megabytes splittable.
+_STAGING_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
+    "parquet.block.size": 8 << 20,
+    "parquet.page.size.row.check.min": 1,
+}
+
+_supplied_contexts: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether this is a ``local`` session, whose tasks share the application's own JVM."""
@@ -32,7 +50,8 @@ def shared_folder(spark: SparkSession) -> Folder:
     if not path:
         if not runs_in_one_process(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder all executors can reach")
-        path = tempfile.mkdtemp(prefix="kerbstone-")
+        # All tasks of a local session see its own folder, which Spark removes when it stops.
+        path = f"{SparkFiles.getRootDirectory()}/checkpoints"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(path)
     return Folder(spark, path)
@@ -40,11 +59,15 @@ def shared_folder(spark: SparkSession) -> Folder:
 
 def scratch_folder(spark: SparkSession) -> Folder:
     """Make a new folder on shared storage that lasts until the Spark application ends."""
-    folder = shared_folder(spark) / f"kerbstone-{uuid.uuid4().hex}"
+    folder = _unused_folder(spark)
     folder.create_temporary()
     return folder
 
 
+def _unused_folder(spark: SparkSession) -> Folder:
+    return shared_folder(spark) / f"kerbstone-{uuid.uuid4().hex}"
+
+
 def output_folder(spark: SparkSession, out_dir: str | None) -> Folder:
     """Where a job writes: the caller's folder, or a scratch folder for a trial run."""
     return Folder(spark, out_dir) if out_dir else scratch_folder(spark)
@@ -56,6 +79,55 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@dataclass(frozen=True)
+class Staged:
+    """An intermediate table on shared storage. ``discard`` frees its space once it has served."""
+
+    rows: DataFrame
+    discard: Callable[[], None]
+
+
+def stage(df: DataFrame) -> Staged:
+    """Like ``checkpoint``, for large tables: compressed, and later read column by column."""
+    spark = df.sparkSession
+    folder = _unused_folder(spark)
+    discard = folder.create_temporary()
+    with changed_settings(spark, _FREE_SHUFFLE_FILES):
+        df.write.options(**_STAGING_OPTIONS).parquet((folder / "rows").path)
+    return Staged(spark.read.schema(df.schema).parquet((folder / "rows").path), discard)
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a ``with`` block."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Send the library to the executors once, unless it came as an archive that Spark sends."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    if context in _supplied_contexts or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for path in sorted(package.rglob("*.py")):
+            archive.writestr(str(path.relative_to(package.parent)), path.read_bytes())
+    folder, name = scratch_folder(spark), f"{package.name}-{uuid.uuid4().hex}.zip"
+    folder.add_bytes(name, content.getvalue())
+    context.addPyFile((folder / name).uri())
+    _supplied_contexts.add(context)
+
+
 def split_generated_code(df: DataFrame) -> DataFrame:
     """The same rows, with the steps that follow compiled into a method of their own.
 
