@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
@@ -9,6 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
 from kerbstone.workspace import ship_library
@@ -25,6 +28,27 @@ def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: s
     return df.mapInArrow(function, schema)
 
 
+def map_rows(
+    df: DataFrame, function: Callable[[Iterator[dict]], Iterator[dict]], schema: str
+) -> DataFrame:
+    """``map_batches`` for work that goes row by row anyway, such as reading or writing records."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def apply(batches: Batches) -> Batches:
+        # Converted a few at a time, so that large rows are not all held twice.
+        parts = (batch.slice(n, 256) for batch in batches for n in range(0, len(batch), 256))
+        waiting, size = [], 0
+        for row in function(row for part in parts for row in part.to_pylist()):
+            waiting.append(row)
+            size += sum(map(sys.getsizeof, row.values()))
+            if size >= SLICE_BYTES:
+                yield pa.RecordBatch.from_pylist(waiting, arrow_schema)
+                waiting, size = [], 0
+        yield pa.RecordBatch.from_pylist(waiting, arrow_schema)
+
+    return map_batches(df, apply, schema)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Batches:
     """The same rows in batches with about ``slice_bytes`` of ``text``. Texts stay whole."""
     waiting: list[pa.RecordBatch] = []

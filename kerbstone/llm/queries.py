@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.llm.decontamination import find_leaks
+from kerbstone.llm.language_model import score_documents
+from kerbstone.llm.licenses import scan_licenses
 from kerbstone.llm.near_duplicates import NearDuplicateSearch, group_near_duplicates
 from kerbstone.llm.packing import cut_into_pieces, pack_pieces
 from kerbstone.llm.quality_classifier import fit_quality_model, score_quality
@@ -18,6 +20,8 @@ from kerbstone.llm.rule_ensemble import RuleEnsemble
 from kerbstone.llm.tables import read_corpus_table, read_documents
 from kerbstone.llm.token_counts import count_tokens
 from kerbstone.llm.url_filter import ALLOW, BLOCK, SiteRule, filter_urls
+from kerbstone.llm.web_archive import WebArchive
+from kerbstone.workspace import output_folder
 
 SITE_RULES = (
     SiteRule(BLOCK, "net"),
@@ -95,6 +99,37 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str, threshold: float =
     return group_near_duplicates(read_documents(spark, data_dir), NearDuplicateSearch(threshold))
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its clearest licence notice, if any, and all licences that it names."""
+    best = F.get("notices", 0)
+    names = F.array_join(F.array_sort(F.array_distinct("notices.license")), ", ")
+    return scan_licenses(read_documents(spark, data_dir)).select(
+        "doc_id",
+        *(best[name].alias(name) for name in ("license", "terms", "dice", "first_line", "last_line")),
+        F.size("notices").cast("long").alias("n_notices"),
+        names.alias("all_licenses"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit a language model, holding a fifth of the documents out, and score every document."""
+    scores = score_documents(read_documents(spark, data_dir), trains=~is_held_out(5))
+    return scores.select("doc_id", is_held_out(5).alias("held_out"), *scores.columns[1:])
+
+
+def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store all pages as an indexed WARC ``archive``, and fetch each again through the index."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    archive = WebArchive.write(pages, output_folder(spark, out_dir) / "archive")
+    return archive.fetch(pages).select(
+        "page_id",
+        F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the documents that contain a benchmark item, with the item and how much of it."""
     items = read_corpus_table(spark, data_dir, "benchmark")
