@@ -1,33 +1,39 @@
 """Models that learn from the accident history and score new reports.
 
-A record is described by tokens such as ``speed_limit=30``. An unknown value has a token of its
-own and a label that training never saw is ignored, so every report gets a score. Records with
-equal tokens are merged into one weighted example before training: the optimizer then iterates over
-the distinct circumstances, which are far fewer than the accidents, and finds the same optimum.
+Nothing is limited in the number of labels or feature values, and none are collected. For severity
+and casualties, each value is replaced by what it says about the outcome: its own average, smoothed
+towards the overall one. These *encodings* are a table that is joined, and a regression of fixed
+width weighs them against each other. Weather is learned from count tables alone.
+
+An unknown value is a value like any other, and one that training never saw says nothing, so every
+report gets a score. Records with equal features are merged into one weighted example, so fitting
+iterates over the distinct circumstances, which are far fewer than the accidents.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import logging
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbstone.functions.columns import constant
 from kerbstone.functions.dates import in_small_hours, is_weekend, parse_date
 from kerbstone.jobs import job
-from kerbstone.operators.counting import top_categories
+from kerbstone.operators.side_tables import SideTable, measure, with_lookups
 from kerbstone.plans.cleaning import null_unknowns
 from kerbstone.schema import CASUALTIES, SEVERITIES, SURFACE, VEHICLES
 from kerbstone.sources.folders import Folder
-from kerbstone.sources.tables import read_table
+from kerbstone.sources.tables import read_stored, read_table, store
 from kerbstone.sources.versions import Versions
-from kerbstone.workspace import checkpoint, output_folder
+from kerbstone.workspace import checkpoint, in_parallel, output_folder
+
+log = logging.getLogger(__name__)
 
 WEATHER = "weather_conditions"
 
@@ -44,27 +50,36 @@ ROAD_AND_CONDITIONS = (
 # The lower ends of the bands that vehicle counts are put in.
 VEHICLE_BANDS = (1, 2, 3, 4, 5, 6, 10)
 
-# The models' size limits. Rarer tokens get no weight, and rarer weather is never predicted.
-MAX_TOKENS = 1024
-MAX_WEATHER_LABELS = 32
+# A value's average is mixed with the overall one as if that had been seen in so many accidents.
+PRIOR_ACCIDENTS = 20.0
 
-# The ridge penalty, as a number of accidents. It keeps rare tokens from getting extreme weights.
-PRIOR_ACCIDENTS = 3.0
+# The ridge penalty on the weights, as a number of accidents.
+PENALTY_ACCIDENTS = 3.0
 
-MAX_ITERATIONS = 25
-TOLERANCE = 1e-4
+MAX_ITERATIONS = 200
+TOLERANCE = 1e-5
 
 # Mixed into every prediction, which is therefore never exactly zero.
 _FLOOR = 1e-9
 
 
-def _tokens(values: Mapping[str, Column]) -> Column:
-    return F.array(
-        *(F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in values.items())
-    ).alias("tokens")
+def _features(values: Mapping[str, Column]) -> Column:
+    """A struct of texts that are never null: ``=`` and the value, or nothing if it is unknown."""
+    texts = (
+        F.coalesce(F.concat(F.lit("="), value.cast("string")), F.lit("")).alias(name)
+        for name, value in values.items()
+    )
+    return F.struct(*texts).alias("features")
+
+
+def _by_feature(rows: DataFrame) -> DataFrame:
+    """Each row once for each of its ``features``, as ``feature`` and ``value``."""
+    names = rows.schema["features"].dataType.names
+    pairs = ", ".join(f"struct('{name}' AS feature, features.{name} AS value)" for name in names)
+    return rows.selectExpr("*", f"inline(array({pairs}))")
 
 
-def circumstance_tokens() -> Column:
+def circumstances() -> Column:
     """The road, conditions, time and vehicles of a record, and nothing about its outcome."""
     bands = " ".join(f"WHEN {VEHICLES} >= {low} THEN {low}" for low in reversed(VEHICLE_BANDS))
     derived = {
@@ -72,56 +87,115 @@ def circumstance_tokens() -> Column:
         "weekend": is_weekend("day_of_week"),
         "small_hours": in_small_hours("accident_time"),
     }
-    return _tokens({name: F.col(name) for name in ROAD_AND_CONDITIONS} | derived)
-
-
-def weather_tokens() -> Column:
-    """What hints at the weather. A wet road means rain in some months and thaw in others."""
-    month = F.month(parse_date("accident_date"))
-    columns = (SURFACE, "light_conditions", "carriageway_hazards")
-    derived = {"month": month, "surface_in_month": F.concat_ws("/", SURFACE, month.cast("string"))}
-    return _tokens({name: F.col(name) for name in columns} | derived)
-
+    return _features({name: F.col(name) for name in ROAD_AND_CONDITIONS} | derived)
+
+
+@dataclass(frozen=True)
+class OutcomeModel:
+    """``encodings (feature, value, evidence)``, and the regression on them."""
+
+    encodings: SideTable
+    regression: PipelineModel
+    converged: bool
+
+    @classmethod
+    def fit(
+        cls,
+        examples: DataFrame,
+        targets: Mapping[str, Column],
+        learner: Estimator,
+        iterations_of: Callable[..., int],
+    ) -> OutcomeModel:
+        """Fit on ``(features, label, weight)``. A fit that does not converge is logged and marked.
+
+        A value's evidence on each target is the log of its smoothed mean over the overall mean.
+        """
+        examples = checkpoint(examples)
+        weight = F.sum("weight")
+        sums = {name: F.sum(F.col("weight") * target) for name, target in targets.items()}
+        overall = examples.agg(weight, *((sums[name] / weight).alias(name) for name in sums)).first()
+        evidence = (
+            F.log((total / overall[name] + PRIOR_ACCIDENTS) / (weight + PRIOR_ACCIDENTS)).alias(name)
+            for name, total in sums.items()
+        )
+        by_value = _by_feature(examples).groupBy("feature", "value")
+        encodings = measure(by_value.agg(F.struct(*evidence).alias("evidence")))
+
+        learner.setParams(weightCol="weight", regParam=PENALTY_ACCIDENTS / overall[0], tol=TOLERANCE)
+        regression = learner.fit(checkpoint(_encoded(examples, encodings)))
+        converged = iterations_of(regression.summary) < learner.getMaxIter()
+        if not converged:
+            log.warning("The model has not converged after %d iterations", learner.getMaxIter())
+        return cls(encodings, PipelineModel([regression]), converged)
+
+    @classmethod
+    def load(cls, folder: Folder) -> OutcomeModel:
+        """The model that a job saved in its output folder."""
+        version = Versions(folder / "model").current()
+        encodings = measure(read_stored(version.folder / "encodings"))
+        regression = PipelineModel.load((version.folder / "regression").path)
+        return cls(encodings, regression, version.notes["converged"])
+
+    def save(self, folder: Folder) -> None:
+        """Store a new version of ``model``."""
+        with Versions(folder / "model").publish(converged=self.converged) as version:
+            in_parallel(
+                folder.spark,
+                lambda: store(self.encodings.frame, version.folder / "encodings"),
+                lambda: self.regression.save((version.folder / "regression").path),
+            )
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add the regression's output columns to rows that have ``features``."""
+        return self.regression.transform(_encoded(rows, self.encodings))
+
+
+def _encoded(rows: DataFrame, encodings: SideTable) -> DataFrame:
+    """The rows with their ``features`` as a vector of evidence."""
+    names = rows.schema["features"].dataType.names
+    targets = encodings.frame.schema["evidence"].dataType.names
+    lookups = {
+        name: encodings.part("feature", name).look_up({"value": F.col("features")[name]}, "evidence")
+        for name in names
+    }
+    numbers = ", ".join(f"coalesce({name}.{target}, 0)" for name in names for target in targets)
+    vector = array_to_vector(F.expr(f"array({numbers})"))
+    return with_lookups(rows, lookups).withColumn("features", vector).drop(*names)
 
-def _train(examples: DataFrame, learner: Estimator, prior_labels: Sequence[float]) -> PipelineModel:
-    """Fit on weighted ``(tokens, label, weight)`` rows.
 
-    One light example per prior label makes sure that the model knows every outcome, even if the
-    history lacks some or is empty.
-    """
+def _with_prior_labels(examples: DataFrame, *labels: float) -> DataFrame:
+    """Add a light example without features for each label, so that the history may lack it."""
     prior = examples.sparkSession.range(1).select(
-        F.array(F.lit("prior")), F.explode(F.lit(list(prior_labels))), F.lit(0.5)
+        F.explode(F.lit(list(labels))).alias("label"), F.lit(0.5).alias("weight")
+    )
+    return examples.unionByName(prior, allowMissingColumns=True)
+
+
+def train_severity_model(history: DataFrame, max_iterations: int = MAX_ITERATIONS) -> OutcomeModel:
+    """Multinomial logistic regression on the accidents with one of the three severities."""
+    label = F.array_position(F.lit(list(SEVERITIES)), F.col("accident_severity")) - 1
+    examples = history.groupBy(circumstances(), label.alias("label")).agg(F.expr("count(*) weight"))
+    return OutcomeModel.fit(
+        _with_prior_labels(examples.where("label >= 0"), *range(len(SEVERITIES))),
+        {"severe": F.expr("int(label > 0)"), "fatal": F.expr("int(label = 2)")},
+        LogisticRegression(family="multinomial", maxIter=max_iterations),
+        lambda summary: summary.totalIterations,
     )
-    examples = checkpoint(examples.select("tokens", "label", "weight").union(prior))
-    (accidents,) = examples.agg(F.sum("weight")).first()
-    penalty = PRIOR_ACCIDENTS / accidents
-    learner.setParams(weightCol="weight", regParam=penalty, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
-    vocabulary = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=MAX_TOKENS)
-    return Pipeline(stages=[vocabulary, learner]).fit(examples)
-
-
-def train_classifier(
-    history: DataFrame, tokens: Column, label: Column, classes: int
-) -> PipelineModel:
-    """Multinomial logistic regression on the rows that have a label, numbered from 0."""
-    examples = history.groupBy(tokens, label.alias("label")).agg(F.count("*").alias("weight"))
-    learner = LogisticRegression(family="multinomial", standardization=False)
-    return _train(examples.where("label >= 0"), learner, range(classes))
 
 
-def train_casualty_model(history: DataFrame) -> PipelineModel:
+def train_casualty_model(history: DataFrame, max_iterations: int = MAX_ITERATIONS) -> OutcomeModel:
     """Poisson regression on the accidents that have a casualty."""
     examples = (
         history.where(F.col(CASUALTIES) >= 1)
-        .groupBy(circumstance_tokens())
+        .groupBy(circumstances())
         .agg(F.avg(CASUALTIES).alias("label"), F.count("*").alias("weight"))
     )
-    return _train(examples, GeneralizedLinearRegression(family="poisson", link="log"), [1.0])
-
-
-def _position(column: str, labels: Sequence[str]) -> Column:
-    """The value's position among the labels from 0; -1 for another value and null for null."""
-    return F.array_position(constant(list(labels), "array<string>"), F.col(column)) - 1
+    return OutcomeModel.fit(
+        _with_prior_labels(examples, 1.0),
+        {"casualties": F.col("label")},
+        GeneralizedLinearRegression(family="poisson", link="log", maxIter=max_iterations),
+        lambda summary: summary.numIterations,
+    )
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +203,7 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_reports(messages: DataFrame, *columns: Column | str) -> DataFrame:
-    """``update_id`` and the columns, such as a model's tokens, once for each report."""
+    """``update_id`` and the columns, such as a model's features, once for each report."""
     reports = null_unknowns(messages).where("change_type = 'report'")
     return reports.select("update_id", *columns).distinct()
 
@@ -138,27 +212,20 @@ def _reports_to_score(spark: SparkSession, data_dir: str, *columns: Column | str
     return new_reports(read_table(spark, data_dir, "accident_updates"), *columns)
 
 
-def _save(model: PipelineModel, folder: Folder, labels: Sequence[str] = ()) -> None:
-    with Versions(folder / "model").publish(labels=list(labels)) as version:
-        model.save(version.folder.path)
-
-
-def load_model(folder: Folder) -> tuple[PipelineModel, list[str]]:
-    """The model that a job saved in its output folder, and the labels of its classes."""
-    version = Versions(folder / "model").current()
-    return PipelineModel.load(version.folder.path), version.notes["labels"]
-
-
 @job
-def predict_severity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def predict_severity(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_iterations: int = MAX_ITERATIONS,
+) -> DataFrame:
     """Give each new report's probability of being slight, serious or fatal, from circumstances.
 
-    Stores the ``model`` together with its vocabulary.
+    Stores the ``model`` with its encodings, and notes there whether it converged.
     """
-    tokens, severity = circumstance_tokens(), _position("accident_severity", SEVERITIES)
-    model = train_classifier(_history(spark, data_dir), tokens, severity, len(SEVERITIES))
-    _save(model, output_folder(spark, out_dir), SEVERITIES)
-    scored = model.transform(_reports_to_score(spark, data_dir, tokens))
+    model = train_severity_model(_history(spark, data_dir), max_iterations)
+    model.save(output_folder(spark, out_dir))
+    scored = model.score(_reports_to_score(spark, data_dir, circumstances()))
     total = 1 + len(SEVERITIES) * _FLOOR
     probabilities = (
         f"(shares[{number}] + {_FLOOR}) / {total} AS p_{label.lower()}"
@@ -169,37 +236,82 @@ def predict_severity(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 @job
-def predict_casualties(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def predict_casualties(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_iterations: int = MAX_ITERATIONS,
+) -> DataFrame:
     """Give each new report's expected number of casualties, from its circumstances.
 
-    Stores the ``model`` together with its vocabulary.
+    Stores the ``model`` with its encodings, and notes there whether it converged.
     """
-    model = train_casualty_model(_history(spark, data_dir))
-    _save(model, output_folder(spark, out_dir))
-    scored = model.transform(_reports_to_score(spark, data_dir, circumstance_tokens()))
+    model = train_casualty_model(_history(spark, data_dir), max_iterations)
+    model.save(output_folder(spark, out_dir))
+    scored = model.score(_reports_to_score(spark, data_dir, circumstances()))
     return scored.selectExpr("update_id", f"prediction + {_FLOOR} AS expected_casualties")
 
 
+def weather_hints() -> Column:
+    """What hints at the weather. A wet road means rain in some months and thaw in others."""
+    month = F.month(parse_date("accident_date")).cast("string")
+    return _features(
+        {
+            "surface": F.col(SURFACE),
+            "surface_in_month": F.to_json(F.array(SURFACE, month)),
+            "light": F.col("light_conditions"),
+            "hazard": F.col("carriageway_hazards"),
+        }
+    )
+
+
+def likeliest_weather(history: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``(features, predicted_weather)`` for each of the distinct ``weather_hints`` that are wanted.
+
+    A label's weight is its count on that surface in that month, backed off to the surface and then
+    to all accidents. Light and hazard each multiply it, as in naive Bayes. A hint that was never
+    seen with a label leaves its weight alone, so only the counts that exist are joined, and the
+    commonest label stands in for all labels that met none of the hints. The smallest wins a tie.
+    """
+    known = history.where(F.col(WEATHER).isNotNull()).select(weather_hints(), WEATHER)
+    counts = checkpoint(_by_feature(known).groupBy("feature", "value", WEATHER).count())
+    by_surface = counts.where("feature = 'surface'")
+    (accidents,) = by_surface.agg(F.sum("count")).first()
+    priors = by_surface.groupBy(WEATHER).agg((F.sum("count") / accidents).alias("prior"))
+    totals = by_surface.groupBy("feature", "value").agg(F.sum("count").alias("total"))
+    seen = measure(totals).join_to(measure(priors).join_to(counts, [WEATHER]), ["feature", "value"])
+    commonest = priors.orderBy(F.desc("prior"), WEATHER).limit(1)
+    fallback = commonest.selectExpr("*", "'any' AS feature", "'' AS value")
+
+    hints = wanted.select(F.col("features").withField("any", F.lit("")).alias("features"))
+    evidence = measure(seen.unionByName(fallback, allowMissingColumns=True)).join_to(
+        _by_feature(hints), ["feature", "value"], "inner"
+    )
+    weight = f"""
+        ln(sum(CASE feature WHEN 'surface_in_month' THEN count
+                            WHEN 'surface' THEN {PRIOR_ACCIDENTS}D * count / total ELSE 0 END)
+           + max(prior) / {PRIOR_ACCIDENTS}D)
+        + sum(if(feature IN ('light', 'hazard'), log1p(count / ({PRIOR_ACCIDENTS}D * prior)), 0))"""
+    return (
+        evidence.groupBy(F.col("features").dropFields("any").alias("features"), WEATHER)
+        .agg(F.expr(f"{weight} AS weight"))
+        .groupBy("features")
+        .agg(F.expr(f"min(struct(-weight, {WEATHER})).{WEATHER} AS predicted_weather"))
+    )
+
+
 @job
 def learned_weather_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing weather in new reports with the most likely weather for their conditions.
 
-    This improves on the mode per road surface, mainly because it also knows the season.
+    This improves on the mode per road surface, mainly because it also knows the season. Every label
+    of the history can be predicted, however rare it is.
     """
-    history = _history(spark, data_dir)
-    commonest = top_categories(history, WEATHER, MAX_WEATHER_LABELS)
-    labels = [row.value for row in commonest.collect()]
-    # All rarer labels are learned as one last class.
-    classes = len(labels) + 1
-    tokens = weather_tokens()
-    model = train_classifier(history, tokens, F.pmod(_position(WEATHER, labels), classes), classes)
-
-    shares = F.slice(vector_to_array("probability"), 1, len(labels))
-    likeliest = F.array_position("shares", F.array_max("shares")).cast("int") - 1
+    reports = checkpoint(_reports_to_score(spark, data_dir, weather_hints(), WEATHER))
+    predicted = likeliest_weather(_history(spark, data_dir), reports.select("features").distinct())
     return (
-        model.transform(_reports_to_score(spark, data_dir, tokens, WEATHER))
-        .withColumn("shares", shares)
-        .withColumn("predicted_weather", F.get(constant(labels, "array<string>"), likeliest))
+        measure(predicted)
+        .join_to(reports, ["features"])
         .selectExpr(
             "update_id",
             f"{WEATHER} IS NULL AS was_missing",

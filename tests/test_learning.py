@@ -53,9 +53,10 @@ def test_casualties_beat_the_mean_and_the_saved_model_agrees(spark, sample_dir,
     )
     assert loss < 0.9 * baseline
 
-    model, _ = predictions.load_model(folder)
+    model = predictions.OutcomeModel.load(folder)
+    assert model.converged
     messages = read_table(spark, sample_dir, "accident_updates")
-    again = model.transform(predictions.new_reports(messages, predictions.circumstance_tokens()))
+    again = model.score(predictions.new_reports(messages, predictions.circumstances()))
     expected = dict(zip(scored["update_id"], scored["expected_casualties"]))
     assert dict(rows(again.select("update_id", "prediction"))) == pytest.approx(expected)
 
@@ -98,6 +99,37 @@ def test_any_report_is_scored_and_never_by_its_own_outcome(spark, tmp_path, job,
     assert scores[1] == scores[2]
 
 
+def test_every_weather_label_can_be_predicted(spark, tmp_path):
+    def conditions(number):
+        return {"road_surface_conditions": f"surface {number}", "weather_conditions": f"sky {number}"}
+
+    history = made_up.accidents(*(record(**conditions(n)) for n in range(40) for _ in range(1 + 3 * n)))
+    reports = [message(n, 1, accident_date="1/7/2005", **conditions(n)) for n in range(41)]
+    data_dir = made_up.write_tables(tmp_path, accidents=history, accident_updates=reports)
+    filled = predictions.learned_weather_imputation(spark, data_dir)
+    assert rows(filled.select("update_id", "predicted_weather")) == [
+        (n, f"sky {min(n, 39)}") for n in range(41)
+    ]
+
+
+def test_a_signal_in_the_rarest_of_thousands_of_values_is_learned(spark, tmp_path):
+    common = (record(road_type=f"kind {n // 6}") for n in range(6 * 2500))
+    rare = [record(road_type="rarest", accident_severity="Fatal", number_of_casualties=9)] * 5
+    reports = [message(1, 1, road_type="kind 7"), message(2, 1, road_type="rarest")]
+    history = made_up.accidents(*common, *rare)
+    data_dir = made_up.write_tables(tmp_path, accidents=history, accident_updates=reports)
+    ordinary, risky = rows(predictions.predict_casualties(spark, data_dir))
+    assert risky[1] > 4 * ordinary[1]
+    ordinary, risky = rows(predictions.predict_severity(spark, data_dir))
+    assert risky[3] > 0.5 > 100 * ordinary[3]
+
+
+def test_a_fit_that_did_not_converge_is_reported(spark, odd_dir, folder, caplog):
+    predictions.predict_severity(spark, odd_dir, folder.path, max_iterations=2)
+    assert "not converged" in caplog.text
+    assert not predictions.OutcomeModel.load(folder).converged
+
+
 def test_each_district_is_nearest_to_its_own_cluster(spark, sample_dir):
     found = pd.DataFrame(rows(clustering.cluster_district_profiles(spark, sample_dir)))
     profiles, clusters = found[[1, 2, 3, 4]].to_numpy(), found[5].to_numpy()
@@ -160,4 +192,14 @@ def test_two_reports_are_paired_across_a_crowd_of_other_accidents(spark, tmp_pat
     pairs = linkage.compare_pairs(read_table(spark, data_dir, "accidents"))
     found = rows(pairs.select("first_ref", "second_ref"))
     assert (1, 2) in found
-    assert len(found) < len(linkage.BLOCKS) * 3002
+    assert len(found) < (len(linkage.BLOCKS) + linkage.NEARBY_SUCCESSORS) * 3002
+
+
+def test_an_accident_elsewhere_does_not_come_between_two_reports(spark, tmp_path):
+    table = made_up.accidents(
+        record(accident_index="A", accident_time="9:00"),
+        record(accident_index="C", accident_time="9:04", location_easting_osgr=5900.0),
+        record(accident_index="B", accident_time="9:08", weather_conditions="Rain"),
+    )
+    pairs = linkage.learned_duplicate_scores(spark, made_up.write_tables(tmp_path, accidents=table))
+    assert rows(pairs.where("place = 1").select("first_ref", "second_ref")) == [(1, 3)]
