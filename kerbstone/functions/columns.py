@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +18,30 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def distinct_names(wanted: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
+    """The names, with ``~`` and a number after any that is taken or comes earlier in the list.
+
+    Spark cannot tell names apart that differ only by case, so those count as equal.
+    """
+    names, used = [], {name.casefold() for name in taken}
+    for original in wanted:
+        name, number = original, 0
+        while name.casefold() in used:
+            number += 1
+            name = f"{original}~{number}"
+        used.add(name.casefold())
+        names.append(name)
+    return names
+
+
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once.
+
+    An expression that is named inside a lambda is otherwise computed again for every element.
+    """
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def sql_text(text: str) -> str:
     """``text`` as a SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -35,9 +59,14 @@ def constant(value: Any, data_type: T.DataType | str) -> Column:
 
 def cast_or_fail(name: str, data_type: str) -> Column:
     """Cast a text column, failing on a value that does not fit whether or not ANSI mode is on."""
+    return parsed_or_fail(name, as_column(name).try_cast(data_type), data_type)
+
+
+def parsed_or_fail(name: str, parsed: Column, data_type: str) -> Column:
+    """``parsed``, failing where that is null although the text column has a value."""
     text = as_column(name)
     failure = F.raise_error(F.concat(F.lit(f"{name} cannot be read as {data_type}: "), text))
-    return F.when(text.isNotNull(), F.coalesce(text.try_cast(data_type), failure))
+    return F.when(text.isNotNull(), F.coalesce(parsed, failure))
 
 
 def sum_or_zero(column: ColumnOrName) -> Column:
