@@ -10,11 +10,6 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     # Accident rows are wide. Generated methods above this size are never compiled by the JVM.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Streams remember every message id, which outgrows the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

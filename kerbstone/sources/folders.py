@@ -31,7 +31,7 @@ class Folder:
 
     def last_name(self) -> str | None:
         """The greatest name in the folder that is not hidden; None if there is none."""
-        entries = self._file_system().globStatus(self._hadoop_path("[^.]*"))
+        entries = self._file_system().globStatus(self._hadoop_path("[^._]*"))
         return entries[len(entries) - 1].getPath().getName() if entries else None
 
     def read_json(self, name: str) -> Any:
@@ -48,14 +48,18 @@ class Folder:
 
     def add_bytes(self, name: str, content: bytes) -> None:
         """Add a small file. It appears whole or not at all, and never replaces another."""
-        file_system = self._file_system()
-        draft = self._hadoop_path(f".{uuid.uuid4().hex}")
-        stream = file_system.create(draft, False)
+        draft = f".{uuid.uuid4().hex}"
+        stream = self._file_system().create(self._hadoop_path(draft), False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if self.has(name) or not file_system.rename(draft, self._hadoop_path(name)):
+        self.finish_draft(draft, name)
+
+    def finish_draft(self, draft: str, name: str) -> None:
+        """Give a file or subfolder that this run has written its final name, which must be free."""
+        paths = self._hadoop_path(draft), self._hadoop_path(name)
+        if self.has(name) or not self._file_system().rename(*paths):
             raise FileExistsError(f"{(self / name).path} was written by another run")
 
     def size(self) -> int:

@@ -23,14 +23,14 @@ class KeyedTable:
     """A full copy of the rows followed by layers of changed rows, of which the last one wins.
 
     Each update is a new version, so one that stops half-way leaves the earlier table readable.
-    After ``max_layers`` layers the next update writes a full copy again, which keeps reads cheap.
+    A layer is merged with the later ones only once they are together twice its size. So small
+    updates never rewrite a large table, and the number of layers grows with the logarithm of it.
     The versions that the latest commit lists as its ``layers`` are in use and must not be expired.
     """
 
     folder: Folder
     key: Sequence[str]
     schema: T.StructType
-    max_layers: int = 12
 
     @classmethod
     def open(cls, folder: Folder) -> KeyedTable:
@@ -51,10 +51,12 @@ class KeyedTable:
     def updating(self, changes: DataFrame, **notes: Any) -> Iterator[Version]:
         """Insert or replace rows with unique keys. Tables written in the block commit with them."""
         names, rows = self._layer_names(), changes.select(*self.schema.names)
-        if len(names) >= self.max_layers:
-            names, rows = [], self._overlay([*map(self._layer, names), rows])
+        sizes = [(self.folder / name / "rows").size() for name in names]
+        outgrown = (n for n, size in enumerate(sizes) if sum(sizes[n + 1 :]) >= 2 * size)
+        kept = next(outgrown, len(names))
+        rows = self._overlay([*map(self._layer, names[kept:]), rows])
         with Versions(self.folder).publish(**notes) as version:
-            version.notes.update(key=list(self.key), layers=[*names, version.name])
+            version.notes.update(key=list(self.key), layers=[*names[:kept], version.name])
             store(rows, version.folder / "rows")
             yield version
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,10 +62,18 @@ def empty_table(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
 def store(df: DataFrame, folder: Folder, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write a table in place of any earlier one and return it as read from there."""
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
     writer.partitionBy(*partition_by).parquet(folder.path)
     return read_stored(folder, df.schema)
 
 
+def stored_once(compute: Callable[[], DataFrame], folder: Folder, afresh: bool = False) -> DataFrame:
+    """The finished table in a folder. It is computed only if there is none, or ``afresh``."""
+    if afresh or not folder.has("_SUCCESS"):
+        return store(compute(), folder)
+    return read_stored(folder)
+
+
 @dataclass(frozen=True)
 class Screened:
     """Stored rows, divided into the folders ``status=accepted`` and ``status=quarantined``."""

@@ -11,13 +11,12 @@ from kerbstone.operators.outliers import list_breaches, sigma_cutoff
 from kerbstone.operators.side_tables import measure
 from kerbstone.operators.statistics import Statistics, describe, histogram
 from kerbstone.plans.cleaning import normalize_records, with_drop_reason
-from kerbstone.plans.ingestion import restore_deliveries
 from kerbstone.plans.messages import IS_RECORD
 from kerbstone.plans.places import NAME_TOKENS, Aliases, census_entries, with_district
 from kerbstone.schema import COUNT_COLUMNS, DISTRICT, KEY, RECORD_COLUMNS, RECORD_SCHEMA
 from kerbstone.sources import deliveries
 from kerbstone.sources.folders import Folder
-from kerbstone.sources.tables import REASON, read_stored, read_table, store
+from kerbstone.sources.tables import REASON, read_stored, read_table, store, stored_once
 from kerbstone.streaming import runner
 from kerbstone.workspace import checkpoint, output_folder
 
@@ -28,14 +27,16 @@ def stream_csv_ingest(
 ) -> DataFrame:
     """Store the records of each CSV delivery exactly once, and count them per file.
 
-    Picks up the new files in ``csv_dir``, or else replays the archived deliveries over several
-    batches. Records go to ``records`` as text, and broken lines to its quarantine.
+    Picks up the new files in ``csv_dir``, or else replays over several batches the archived lines
+    that are new since the last start. Records go to ``records`` as text, and broken lines to its
+    quarantine.
     """
     folder = output_folder(spark, out_dir)
     if csv_dir:
         inbox, reader = Folder(spark, csv_dir), runner.file_stream(spark)
     else:
-        inbox = restore_deliveries(data_dir, folder)
+        inbox = folder / "inbox"
+        deliveries.restore_new_lines(read_table(spark, data_dir, "accident_csv_lines"), inbox)
         reader = runner.file_stream(spark, at_most_bytes=inbox.size() // 2)
     records = deliveries.text_records(deliveries.read_lines(reader, inbox), RECORD_SCHEMA)
     stored = F.col(REASON).isNull()
@@ -102,16 +103,16 @@ def stream_outlier_alerts(
     and later starts reuse it, so it never moves. Alerts are appended to ``alerts``.
     """
     folder = output_folder(spark, out_dir)
-    saved = folder / "cutoffs"
-    if not saved.has("_SUCCESS"):
+
+    def fit_cutoffs() -> DataFrame:
         figures = describe(histogram(read_table(spark, data_dir, "accidents"), COUNT_COLUMNS), {})
         cutoff = sigma_cutoff(F.struct("mean", "deviation"))
-        store(figures.select("column_name", cutoff.alias("cutoff")), saved)
-    cutoffs = Statistics(measure(read_stored(saved)))
+        return figures.select("column_name", cutoff.alias("cutoff"))
 
     def above_cutoff(value: Column, fitted: Column) -> Column:
         return F.when(value > fitted["cutoff"], fitted)
 
+    cutoffs = Statistics(measure(stored_once(fit_cutoffs, folder / "cutoffs")))
     messages = runner.message_stream(spark, data_dir).where(IS_RECORD)
     alerts = list_breaches(messages, ["update_id", KEY], COUNT_COLUMNS, cutoffs, above_cutoff)
     # Redeliveries are dropped last, so the state holds only the few messages with an alert.

@@ -7,16 +7,19 @@ however that happened.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from kerbstone.schema import TABLE_SCHEMAS
 from kerbstone.sources.folders import Folder
-from kerbstone.sources.keyed_table import KeyedTable
 from kerbstone.sources.tables import STATUS, Screened, read_stored, table_path, with_status
+from kerbstone.sources.versions import Versions
+from kerbstone.workspace import changed_settings, ship_library
 
 BATCH_BYTES_SETTING = "spark.kerbstone.stream.batchBytes"
 INTERVAL_SETTING = "spark.kerbstone.stream.interval"
@@ -27,13 +30,26 @@ _BATCH_BYTES_PER_CORE = 128 << 20
 # Spark would skip a new file whose time stamp is over a week older than the newest one it has seen.
 _ANY_AGE = "36500d"
 
-_REDELIVERY_SALTS = 4096
+# State grows with the messages or accidents seen, so it lives on disk unless the session chose.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# A batch's keys are dealt into one group for each so many bytes that the batch may read.
+_BYTES_PER_GROUP = 16 << 20
+
+
+def _batch_bytes(spark: SparkSession) -> int:
+    default = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(BATCH_BYTES_SETTING, None) or default)
 
 
 def file_stream(spark: SparkSession, at_most_bytes: int | None = None) -> DataStreamReader:
     """A reader of new files whose batches have a bounded size, though always one file at least."""
-    default = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    limit = int(spark.conf.get(BATCH_BYTES_SETTING, None) or default)
+    limit = _batch_bytes(spark)
     return spark.readStream.options(
         maxBytesPerTrigger=min(limit, at_most_bytes or limit), maxFileAge=_ANY_AGE
     )
@@ -50,17 +66,48 @@ def without_redeliveries(stream: DataFrame, key: Sequence[str] = ("update_id",))
     """Take each key once. A copy may come at any time, so there is no watermark.
 
     Streaming de-duplication has no partial step of its own, and would send every copy of a message
-    to one task. A first, salted pass cuts a flood of copies down to a few.
+    to one task. So each task first thins out the copies that it reads, which takes no state.
     """
-    salted = stream.withColumn("_salt", F.spark_partition_id() % _REDELIVERY_SALTS)
-    return salted.dropDuplicates([*key, "_salt"]).drop("_salt").dropDuplicates(list(key))
+    return _thinned(stream, key, key).dropDuplicates(list(key))
+
+
+def latest_in_batch(stream: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Of each batch, exactly one row per key: the last in ``order``. Nothing is remembered."""
+
+    def keep_last(rows: pa.Table) -> pa.Table:
+        return _last_rows(rows.drop_columns("_group"), key, order)
+
+    groups = 1 + _batch_bytes(stream.sparkSession) // _BYTES_PER_GROUP
+    dealt = _thinned(stream, key, order).withColumn("_group", F.pmod(F.xxhash64(*key), groups))
+    return dealt.groupBy("_group").applyInArrow(keep_last, stream.schema)
+
+
+def _thinned(stream: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The last row of each key among every few thousand rows that a task reads."""
+
+    def keep_last(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            yield from _last_rows(pa.table(chunk), key, order).to_batches()
+
+    ship_library(stream.sparkSession)
+    return stream.mapInArrow(keep_last, stream.schema)
+
+
+def _last_rows(rows: pa.Table, key: Sequence[str], order: Sequence[str]) -> pa.Table:
+    numbered = rows.select(sorted({*key, *order})).append_column("_row", [np.arange(len(rows))])
+    in_order = numbered.sort_by([(name, "ascending") for name in order])
+    last = in_order.group_by(key, use_threads=False).aggregate([("_row", "last")])
+    return rows.take(last["_row_last"])
 
 
 def run(writer: DataStreamWriter, folder: Folder) -> None:
     """Run a stream until it has caught up or, if the session sets an interval, until stopped."""
-    interval = folder.spark.conf.get(INTERVAL_SETTING, None)
+    settings = folder.spark.conf
+    interval = settings.get(INTERVAL_SETTING, None)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    query = writer.trigger(**trigger).start(checkpointLocation=(folder / "progress").path)
+    unset = {name: v for name, v in _STATE_DEFAULTS.items() if settings.get(name, None) is None}
+    with changed_settings(folder.spark, unset):
+        query = writer.trigger(**trigger).start(checkpointLocation=(folder / "progress").path)
     query.awaitTermination()
 
 
@@ -80,16 +127,16 @@ def append_screened(stream: DataFrame, folder: Folder, name: str) -> Screened:
 
 
 def update_table(
-    stream: DataFrame, folder: Folder, table: KeyedTable, apply: Callable[..., object]
+    stream: DataFrame, folder: Folder, table: Folder, apply: Callable[..., object]
 ) -> None:
-    """Call ``apply(batch, batch_id=...)`` once per batch; it must save that id in its commit.
+    """Call ``apply(batch, batch_id=...)`` once per batch; it must commit that id to ``table``.
 
     A stop between the table's commit and the stream's own makes Spark offer the batch again. The
     table is then left alone, but the batch is still computed because that advances its state.
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        version = table.latest()
+        version = Versions(table).latest()
         if version is not None and version.notes["batch_id"] == batch_id:
             batch.write.format("noop").mode("append").save()
         else:

@@ -2,26 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 
 from kerbstone.functions.columns import sum_or_zero
 from kerbstone.functions.dates import parse_date
 from kerbstone.functions.text import without_marker
 from kerbstone.jobs import job
 from kerbstone.plans.dashboard import LABELLED_REPORTS, TOP_DISTRICTS, report_items
-from kerbstone.plans.messages import (
-    IS_RECORD,
-    MESSAGE_COLUMNS,
-    MESSAGE_ORDER,
-    effective_changes,
-    signed_records,
-)
+from kerbstone.plans.messages import IS_RECORD, MESSAGE_COLUMNS, MESSAGE_ORDER
 from kerbstone.schema import CASUALTIES, DISTRICT, FORCE, KEY, NO_GROUP
 from kerbstone.sources.keyed_table import KeyedTable
 from kerbstone.sources.tables import empty_table, read_stored, store
+from kerbstone.sources.versions import Versions
 from kerbstone.streaming import runner
 from kerbstone.workspace import output_folder
 
@@ -53,7 +50,7 @@ def stream_upsert_latest(
     )
     folder = output_folder(spark, out_dir)
     table = KeyedTable(folder / "accidents", [KEY], states.schema)
-    runner.update_table(states, folder, table, table.update)
+    runner.update_table(states, folder, table.folder, table.update)
     return table.read().selectExpr(
         KEY,
         "update_id",
@@ -97,7 +94,7 @@ def stream_daily_counts(
     )
     folder = output_folder(spark, out_dir)
     table = KeyedTable(folder / "daily_counts", key, counts.schema)
-    runner.update_table(counts, folder, table, table.update)
+    runner.update_table(counts, folder, table.folder, table.update)
     return table.read()
 
 
@@ -107,38 +104,62 @@ def stream_dashboard_totals(
 ) -> DataFrame:
     """Keep the five dashboard reports current over the stream of messages.
 
-    Each batch takes back what its corrections and withdrawals undo and adds its new records. The
-    accidents' states, the running totals and the reports commit together in ``dashboard``.
+    Each batch takes back what its corrections and withdrawals undo and adds its new records. It
+    touches only the state of the accidents that it names. The running totals and the reports commit
+    together as a version of ``dashboard``.
     """
     reported = (*LABELLED_REPORTS.values(), "accident_date", "accident_time", CASUALTIES)
-    messages = runner.message_stream(spark, data_dir).select(*MESSAGE_COLUMNS, KEY, *reported)
+    changes = signed_changes(runner.message_stream(spark, data_dir), reported)
     folder = output_folder(spark, out_dir)
-    states = KeyedTable(folder / "dashboard", [KEY], messages.schema)
-    runner.update_table(messages, folder, states, partial(_refresh_dashboard, states))
-    return _stored_with(states, "reports", _REPORT_SCHEMA)
+    dashboard = Versions(folder / "dashboard")
+    runner.update_table(changes, folder, dashboard.root, partial(_refresh_dashboard, dashboard))
+    return _last_stored(dashboard, "reports", _REPORT_SCHEMA)
 
 
-def _refresh_dashboard(states: KeyedTable, batch: DataFrame, batch_id: int) -> None:
-    changes = effective_changes(states.read(), batch)
-    movements = report_items(signed_records(changes), without_marker, "string").selectExpr(
+def signed_changes(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A stream of each record that becomes current, with ``sign`` 1, and the one it replaces, with -1.
+
+    An accident's state is its two latest messages. A batch adds at most one message to it, so if
+    that is now the latest, the other is the one that counted until then.
+    """
+    keyed = messages.where(F.col(KEY).isNotNull()).select(KEY, *MESSAGE_COLUMNS, *columns)
+    # The same for all rows of a batch, also when the batch is run again after a stop.
+    this_batch = F.current_timestamp()
+    message = F.struct(*MESSAGE_ORDER, "batch", "change_type", *columns)
+    # Spark's only top-k aggregate; the public collect_list would keep every message.
+    latest_two = InternalFunction.collect_top_k(message, 2, False)
+    return (
+        runner.latest_in_batch(keyed, [KEY], MESSAGE_ORDER)
+        .withColumn("batch", this_batch)
+        .groupBy(KEY)
+        .agg(latest_two.alias("latest"))
+        .where(F.col("latest")[0]["batch"] == this_batch)
+        .select(F.posexplode("latest").alias("age", "message"))
+        .selectExpr("if(age = 0, 1, -1) AS sign", "message.*")
+        .where(IS_RECORD)
+    )
+
+
+def _refresh_dashboard(dashboard: Versions, changes: DataFrame, batch_id: int) -> None:
+    movements = report_items(changes, without_marker, "string").selectExpr(
         "report", "item", "sign * bigint(amount) AS amount", "bigint(sign) AS records"
     )
     totals = (
-        movements.union(_stored_with(states, "totals", _TOTALS_SCHEMA))
+        movements.union(_last_stored(dashboard, "totals", _TOTALS_SCHEMA))
         .groupBy("report", "item")
         .agg(sum_or_zero("amount").alias("amount"), F.sum("records").alias("records"))
         .where("records > 0")
     )
-    with states.updating(changes, batch_id=batch_id) as version:
+    with dashboard.publish(batch_id=batch_id) as version:
         items = store(totals, version.folder / "totals").drop("records")
         districts = items.where("report = 'district'").orderBy(F.desc("amount"), "item")
         reports = items.where("report <> 'district'").union(districts.limit(TOP_DISTRICTS))
         store(reports, version.folder / "reports")
 
 
-def _stored_with(states: KeyedTable, name: str, schema: str) -> DataFrame:
-    """A table that was committed together with the current states; empty before the first batch."""
-    version = states.latest()
+def _last_stored(dashboard: Versions, name: str, schema: str) -> DataFrame:
+    """A table of the current version; empty before the first batch."""
+    version = dashboard.latest()
     if version is None:
-        return empty_table(states.folder.spark, schema)
+        return empty_table(dashboard.root.spark, schema)
     return read_stored(version.folder / name, schema)

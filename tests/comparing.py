@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import io
 import math
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from importlib import import_module
 from importlib.util import find_spec
 from pathlib import Path
@@ -12,20 +13,17 @@ from typing import Any
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone.jobs import Job
-from kerbstone.schema import TABLE_SCHEMAS
 
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """Run a statement with the input tables of ``data_dir`` as views."""
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return pa.table(connection.sql(sql))
 
 
@@ -45,6 +43,27 @@ def physical_plan(df: DataFrame) -> str:
     return plan.getvalue()
 
 
+@contextmanager
+def event_log(spark: SparkSession, folder: Path) -> Iterator[list[str]]:
+    """After the block, the list holds Spark's JSON events for all that ran in it, plans included."""
+    context, jvm, events = spark.sparkContext._jsc.sc(), spark._jvm, []
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    settings.set("spark.eventLog.rolling.enabled", "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    listener.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(listener)
+    try:
+        yield events
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(listener)
+        listener.stop()
+    events += (folder / "events").read_text().split("\n")[:-1]
+
+
 def file_stamps(folder: Path) -> dict[Path, int]:
     """When each file below a folder, which must have some, was last changed."""
     stamps = {path: path.stat().st_mtime_ns for path in folder.rglob("*")}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
@@ -13,7 +14,7 @@ from kerbstone.sources.tables import read_stored
 from kerbstone.streaming import records, totals
 from kerbstone.streaming.runner import BATCH_BYTES_SETTING, INTERVAL_SETTING
 from tests import made_up
-from tests.comparing import assert_matches_sql, rows
+from tests.comparing import assert_matches_sql, event_log, rows
 
 MESSAGE_JOBS = [
     records.stream_clean_updates,
@@ -58,6 +59,49 @@ def test_messages_in_several_batches_with_a_restart(spark, tmp_path, folder, job
     assert_matches_sql(job(spark, str(tmp_path), folder.path), job, tmp_path)
 
 
+def task_records(events):
+    """For each task, the rows that it read from files and from a shuffle."""
+    tasks = (json.loads(event)["Task Metrics"] for event in events if "ListenerTaskEnd" in event)
+    return [
+        (task["Input Metrics"]["Records Read"], task["Shuffle Read Metrics"]["Total Records Read"])
+        for task in tasks
+    ]
+
+
+def state_operators(events):
+    *_, last = (json.loads(event) for event in events if "QueryProgressEvent" in event)
+    return last["progress"]["stateOperators"]
+
+
+def deliver_messages(tmp_path, name, messages):
+    made_up.write_file(tmp_path / "accident_updates.parquet" / name, "accident_updates", messages)
+
+
+def test_a_small_batch_touches_only_its_own_part_of_a_large_state(spark, tmp_path, folder):
+    job = totals.stream_dashboard_totals
+    reports = [made_up.message(n, 1, accident_index=f"K{n}") for n in range(5000)]
+    deliver_messages(tmp_path, "0.parquet", reports)
+    job(spark, str(tmp_path), folder.path)
+    withdrawals = [made_up.message(-n, 2, "withdrawal", accident_index=f"K{n}") for n in range(1, 11)]
+    deliver_messages(tmp_path, "1.parquet", withdrawals)
+    with event_log(spark, tmp_path) as events:
+        assert ("district", "Ashby", 4990) in rows(job(spark, str(tmp_path), folder.path))
+    assert sum(map(sum, task_records(events))) < 200
+    (state,) = state_operators(events)
+    assert (state["numRowsTotal"], state["numRowsUpdated"]) == (5000, 10)
+
+
+@pytest.mark.parametrize("job", [records.stream_clean_updates, totals.stream_dashboard_totals])
+def test_a_flood_is_thinned_before_the_one_store_which_is_on_disk(spark, tmp_path, folder, job):
+    deliver_messages(tmp_path, "0.parquet", [made_up.message(1, 1)] * 30_000)
+    with event_log(spark, tmp_path) as events:
+        job(spark, str(tmp_path), folder.path)
+    assert max(shuffled for _, shuffled in task_records(events)) < 10
+    (state,) = state_operators(events)
+    assert state["numRowsTotal"] == 1
+    assert "rocksdbGetCount" in state["customMetrics"]
+
+
 def test_csv_files_are_stored_once_across_a_restart(spark, tmp_path, folder):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
