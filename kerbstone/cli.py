@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from kerbstone.jobs import Job, all_jobs
 from kerbstone.plans.ingestion import import_table
@@ -15,12 +15,24 @@ from kerbstone.sources.folders import Folder
 from kerbstone.sources.tables import store
 
 # Parameters of these types become options of their job, such as --csv-dir or --count.
-_OPTION_TYPES = {"int": int, "str | None": str}
+_OPTION_KINDS = {
+    "bool": {"action": "store_true"},
+    "int": {"type": int},
+    "float": {"type": float},
+    "str": {},
+    "str | None": {},
+    "Sequence[str]": {"nargs": "+"},
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
-    options = vars(_parser().parse_args(arguments))
+    run_command(_parser(), arguments)
+
+
+def run_command(parser: argparse.ArgumentParser, arguments: Sequence[str] | None) -> None:
+    """Parse the arguments and carry out the command that they name."""
+    options = vars(parser.parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("kerbstone").setLevel(logging.INFO)
     options.pop("action")(**options)
@@ -35,22 +47,28 @@ def _parser() -> argparse.ArgumentParser:
     importer.add_argument("source", help="a CSV file or a folder of them")
     importer.add_argument("data_dir", help="the folder of the input tables")
     importer.add_argument("--rename", action="append", default=[], type=_rename, metavar="OLD=NEW")
+    importer.add_argument("--multiline", action="store_true", help="values hold line breaks")
     importer.set_defaults(action=_import_csv)
 
-    for name, job in all_jobs().items():
-        command = commands.add_parser(name, **_help_texts(job))
+    add_job_commands(commands.add_parser, all_jobs().values())
+    return parser
+
+
+def add_job_commands(add_parser: Callable[..., argparse.ArgumentParser], jobs: Iterable[Job]) -> None:
+    """Make a command of each job, with an option for each of its simple parameters."""
+    for job in jobs:
+        command = add_parser(job.__name__, **_help_texts(job))
         command.add_argument("data_dir", help="the folder of the input tables")
         command.add_argument("out_dir", help="the folder for this job's outputs and its result")
         command.add_argument("--skip-result", action="store_true", help="store only the outputs")
-        for parameter in inspect.signature(job).parameters.values():
-            if parameter.name != "out_dir" and parameter.annotation in _OPTION_TYPES:
+        for parameter in list(inspect.signature(job).parameters.values())[2:]:
+            if parameter.name != "out_dir" and parameter.annotation in _OPTION_KINDS:
                 command.add_argument(
                     "--" + parameter.name.replace("_", "-"),
-                    type=_OPTION_TYPES[parameter.annotation],
                     default=parameter.default,
+                    **_OPTION_KINDS[parameter.annotation],
                 )
         command.set_defaults(action=_run_job, job=job)
-    return parser
 
 
 def _help_texts(function: object) -> dict[str, str]:
@@ -65,8 +83,10 @@ def _rename(text: str) -> tuple[str, str]:
     return old, new
 
 
-def _import_csv(table: str, source: str, data_dir: str, rename: list[tuple[str, str]]) -> None:
-    import_table(Folder(build_session(), source), data_dir, table, dict(rename))
+def _import_csv(
+    table: str, source: str, data_dir: str, rename: list[tuple[str, str]], multiline: bool
+) -> None:
+    import_table(Folder(build_session(), source), data_dir, table, dict(rename), multiline)
 
 
 def _run_job(job: Job, data_dir: str, out_dir: str, skip_result: bool, **options: object) -> None:

@@ -30,5 +30,6 @@ def all_jobs() -> dict[str, Job]:
     for package_name in _JOB_PACKAGES:
         package = importlib.import_module(package_name)
         for module in pkgutil.iter_modules(package.__path__):
-            importlib.import_module(f"{package_name}.{module.name}")
+            if not module.name.endswith("_sql"):
+                importlib.import_module(f"{package_name}.{module.name}")
     return dict(sorted(_jobs.items()))

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kerbstone.functions.columns import as_column, cast_or_fail, quoted, sql_text
+from kerbstone.functions.columns import as_column, parsed_or_fail, quoted, sql_text
 from kerbstone.functions.text import MARKER, parse_decimal
 from kerbstone.operators.side_tables import Lookup, SideTable, with_lookups
 
@@ -66,9 +65,11 @@ def nan_to_null(df: DataFrame) -> DataFrame:
 
 
 def cast_numeric(df: DataFrame, columns: Iterable[str], strict: bool = False) -> DataFrame:
-    """Read plain decimals as doubles and other text as null. If ``strict``, words fail the job."""
-    parse = partial(cast_or_fail, data_type="double") if strict else parse_decimal
-    return df.withColumns({name: parse(name) for name in columns})
+    """Read plain decimals as doubles. Other text becomes null, or if ``strict`` fails the job."""
+    numbers = {name: parse_decimal(name) for name in columns}
+    if strict:
+        numbers = {name: parsed_or_fail(name, number, "double") for name, number in numbers.items()}
+    return df.withColumns(numbers)
 
 
 def first_missing(columns: Iterable[str]) -> Column:

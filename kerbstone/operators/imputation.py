@@ -22,7 +22,7 @@ class ModeRule:
     by: take the mode of the row's group. A null key forms no group and fills nothing. If an
         ungrouped rule fills this column too, its filled values are the keys.
     where: a SQL condition for the rows to take the mode from. All rows are filled.
-    default: the value for a group that has no mode.
+    default: the value for a group that was fitted but has no known value.
     """
 
     target: str
@@ -34,6 +34,13 @@ class ModeRule:
     def group_sql(self) -> str:
         return f"cast({quoted(self.by)} AS string)" if self.by else sql_text(UNGROUPED)
 
+    @property
+    def vote_sql(self) -> str:
+        """A row's ``value`` and whether it ``counts``. The default stands without any votes."""
+        known = f"if({self.where}, {quoted(self.target)}, NULL)"
+        value = known if self.default is None else f"coalesce({known}, {sql_text(self.default)})"
+        return f"{value} AS value, {known} IS NOT NULL AS counts"
+
 
 def fit_modes(df: DataFrame, rules: Sequence[ModeRule], scope: Sequence[str] = ()) -> DataFrame:
     """Fit all rules in one scan, separately for each value of the ``scope`` columns.
@@ -43,8 +50,7 @@ def fit_modes(df: DataFrame, rules: Sequence[ModeRule], scope: Sequence[str] = (
     aggregation, so a group's values never have to fit in memory.
     """
     votes = ", ".join(
-        f"struct({number} AS rule_no, {rule.group_sql} AS group_value, "
-        f"if({rule.where}, {quoted(rule.target)}, NULL) AS value)"
+        f"struct({number} AS rule_no, {rule.group_sql} AS group_value, {rule.vote_sql})"
         for number, rule in enumerate(rules)
     )
     targets = ", ".join(sql_text(rule.target) for rule in rules)
@@ -52,7 +58,7 @@ def fit_modes(df: DataFrame, rules: Sequence[ModeRule], scope: Sequence[str] = (
         df.selectExpr(*scope, f"inline(array({votes}))")
         .where("value IS NOT NULL")
         .groupBy(*scope, "rule_no", "group_value", "value")
-        .agg(F.expr("count(*) AS votes"))
+        .agg(F.expr("count_if(counts) AS votes"))
         .withColumn("target_column", F.expr(f"array({targets})[rule_no]"))
     )
     return _winners(_with_filled_keys(counts, rules, scope), scope)
@@ -106,11 +112,9 @@ def fill_modes(
     modes = modes or measure(fit_modes(df, rules, scope))
 
     def filled(rule: ModeRule) -> Lookup:
-        group = F.expr(rule.group_sql)
-        keys = same_names(scope) | ({"group_value": group} if rule.by else {})
-        default = F.when(group.isNotNull(), F.lit(rule.default))
+        keys = same_names(scope) | ({"group_value": F.expr(rule.group_sql)} if rule.by else {})
         return modes.part("target_column", rule.target).look_up(
-            keys, lambda mode: F.coalesce(as_column(rule.target), mode["mode_value"], default)
+            keys, lambda mode: F.coalesce(as_column(rule.target), mode["mode_value"])
         )
 
     df = with_lookups(df, {rule.target: filled(rule) for rule in rules if rule.by is None})

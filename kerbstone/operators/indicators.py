@@ -9,13 +9,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.functions.columns import as_column, constant, quoted, sql_text
+from kerbstone.functions.columns import as_column, constant, distinct_names, quoted, sql_text
 
-# Every indicator is a column of the plan. Beyond this a table is unusable: label-encode instead.
-MAX_INDICATORS = 10_000
-
-# The longest column name, in bytes, that PostgreSQL keeps whole.
-MAX_NAME_BYTES = 63
+# Every indicator is a column of the plan. Far more make a table unusable: label-encode instead.
+MAX_INDICATORS_SETTING = "spark.kerbstone.maxIndicators"
+DEFAULT_MAX_INDICATORS = 10_000
 
 
 class Indicator(NamedTuple):
@@ -29,27 +27,17 @@ class Indicator(NamedTuple):
 def list_indicators(labels: DataFrame) -> list[Indicator]:
     """The indicators for a table of ``column_name`` and ``label``, sorted by ``<column>_<label>``.
 
-    That is also each column's name, unless it is too long for a database or differs from an earlier
-    one only by case, which Spark cannot tell apart. Such a name ends in ``~`` and a number.
+    That is also each column's name, however long. Only one that differs from an earlier name just
+    by case gets a suffix. More labels than the session allows fail the job; none is ever left out.
     """
-    pairs = labels.select("column_name", "label").distinct().take(MAX_INDICATORS + 1)
-    if len(pairs) > MAX_INDICATORS:
-        raise ValueError(f"One-hot encoding would need more than {MAX_INDICATORS} columns")
-    indicators, taken = [], set()
-    for source, label in sorted(pairs, key="_".join):
-        column = _free_name(f"{source}_{label}", taken)
-        taken.add(column.casefold())
-        indicators.append(Indicator(source, label, column))
-    return indicators
-
-
-def _free_name(wanted: str, taken: set[str]) -> str:
-    name, number = wanted, 0
-    while name.casefold() in taken or len(name.encode()) > MAX_NAME_BYTES:
-        number += 1
-        suffix = f"~{number}"
-        name = wanted.encode()[: MAX_NAME_BYTES - len(suffix)].decode(errors="ignore") + suffix
-    return name
+    limit = int(labels.sparkSession.conf.get(MAX_INDICATORS_SETTING, None) or DEFAULT_MAX_INDICATORS)
+    pairs = sorted(labels.select("column_name", "label").distinct().take(limit + 1), key="_".join)
+    if len(pairs) > limit:
+        raise ValueError(
+            f"One-hot encoding would need more than {limit} columns; see {MAX_INDICATORS_SETTING}"
+        )
+    names = distinct_names(map("_".join, pairs))
+    return [Indicator(*pair, name) for pair, name in zip(pairs, names)]
 
 
 def one_hot(df: DataFrame, sources: Sequence[str], indicators: Sequence[Indicator]) -> DataFrame:

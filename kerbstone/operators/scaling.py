@@ -47,7 +47,7 @@ def fit_bin_edges(
     """The exact edges of equal-frequency bins: ``(*by, edge_0, ..., edge_<bins>)``."""
     shares = {f"edge_{number}": Fraction(number, bins) for number in range(bins + 1)}
     values = histogram(df.select(*by, as_column(value).alias("binned")), ["binned"], by)
-    return measure(describe(values, shares, by).select(*by, *shares))
+    return values.derive(describe(values, shares, by).select(*by, *shares))
 
 
 def require_distinct_edges(edges: SideTable, what: str) -> None:

@@ -39,19 +39,33 @@ Keys = Mapping[str, ColumnOrName]
 def measure(df: DataFrame) -> SideTable:
     """Compute ``df`` once, on shared storage, and count its rows and bytes."""
     frame = checkpoint(df)
-    row_bytes = " + ".join(_bytes_sql(quoted(field.name), field.dataType) for field in df.schema)
+    # One task per core is enough to measure any table, and to read a small one ever after.
+    compact = frame.coalesce(df.sparkSession.sparkContext.defaultParallelism)
+    table = _from_first_rows(compact)
+    if table is None:
+        table = SideTable(compact, *compact.selectExpr("count(*)", f"sum({_row_bytes(df)})").first())
+    return table if table.is_small else replace(table, frame=frame)
+
+
+def _from_first_rows(frame: DataFrame) -> SideTable | None:
+    """The table as measured by a look at its first rows; None if there are too many for that."""
+    row_bytes = _row_bytes(frame)
     as_json = f"if({row_bytes} <= {_TINY_ROW_BYTES}, to_json(struct(*)), NULL) AS json"
     first_rows = frame.selectExpr(as_json, f"{row_bytes} AS bytes").take(_TINY_ROWS + 1)
     if len(first_rows) > _TINY_ROWS:
-        return SideTable(frame, *frame.selectExpr("count(*)", f"sum({row_bytes})").first())
+        return None
     table = SideTable(frame, len(first_rows), sum(row.bytes for row in first_rows))
-    if not (table.is_small and _exact_in_json(df.schema) and all(row.json for row in first_rows)):
+    if not (table.is_small and _exact_in_json(frame.schema) and all(r.json for r in first_rows)):
         return table
     # As one partition, a tiny table can be grouped and ranked without any further shuffle.
     rows = [json.loads(row.json) for row in first_rows]
     return replace(table, frame=frame.coalesce(1), _tiny_rows=rows)
 
 
+def _row_bytes(df: DataFrame) -> str:
+    return " + ".join(_bytes_sql(quoted(field.name), field.dataType) for field in df.schema)
+
+
 def _exact_in_json(data_type: T.DataType) -> bool:
     if isinstance(data_type, T.StructType):
         return all(_exact_in_json(field.dataType) for field in data_type)
@@ -87,6 +101,17 @@ class SideTable:
         """A filter, projection or aggregate of this table, for which the same bounds hold."""
         return SideTable(frame, self.row_count, self.byte_count)
 
+    def derive(self, frame: DataFrame) -> SideTable:
+        """``measure`` for a table that is computed from this one and is no larger.
+
+        If it proves tiny, its rows become literals, which saves writing and rereading them.
+        """
+        table = _from_first_rows(frame) if self.is_small else None
+        if table is None or table._tiny_rows is None:
+            return measure(frame)
+        rows = F.inline(_struct_array(table._tiny_rows, frame.schema))
+        return replace(table, frame=frame.sparkSession.range(1, numPartitions=1).select(rows))
+
     def part(self, column: str, value: str) -> SideTable:
         """The rows with this value, without its column. Parts of a large table may be small."""
         frame = self.frame.where(f"{quoted(column)} = {sql_text(value)}").drop(column)

@@ -82,7 +82,8 @@ class Statistics:
         by: Sequence[str] = (),
     ) -> Statistics:
         """Fit the figures of ``describe`` for all columns in one scan."""
-        return cls(measure(describe(histogram(df, columns, by), quantiles or {}, by)), by)
+        values = histogram(df, columns, by)
+        return cls(values.derive(describe(values, quantiles or {}, by)), by)
 
     def look_up(self, column: str, rule: Rule) -> Lookup:
         """A new column computed as ``rule(value of column, struct of its figures)``."""

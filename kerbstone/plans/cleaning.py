@@ -22,7 +22,9 @@ from kerbstone.schema import (
     ROAD_NUMBERS,
     SMALL_AREA,
     SURFACE,
+    TEXT,
     TEXT_COLUMNS,
+    extra_columns,
 )
 from kerbstone.sources.folders import Folder
 from kerbstone.sources.tables import REASON, read_table, store
@@ -65,14 +67,18 @@ JUNCTION_MODE = ModeRule("junction_detail", where="second_road_number = -1")
 MODE_FILLS = (*ROAD_AND_WEATHER_MODES, *CROSSING_MODES, SMALL_AREA_MODE, JUNCTION_MODE)
 
 
-def null_unknowns(records: DataFrame) -> DataFrame:
-    """Turn markers and the unknown small area into null. The key and road numbers are left."""
+def null_unknowns(records: DataFrame, extras: Sequence[str] = ()) -> DataFrame:
+    """Turn markers and the unknown small area into null. The key and road numbers are left.
+
+    Those of the ``extras`` that are text columns lose their markers too.
+    """
     columns = [name for name in TEXT_COLUMNS if name not in (KEY, *ROAD_NUMBERS)]
+    columns += [name for name in extras if records.schema[name].dataType == TEXT]
     known_areas = cleaning.null_sentinels(records, [SMALL_AREA], [UNKNOWN])
     return cleaning.null_containing(known_areas, columns)
 
 
-def normalize_records(records: DataFrame) -> DataFrame:
+def normalize_records(records: DataFrame, extras: Sequence[str] = ()) -> DataFrame:
     """Repair the road fields and make null the only way to say "unknown". No row is dropped.
 
     A marker in ``junction_control`` mostly means that there is no junction, so it stays a label.
@@ -82,7 +88,7 @@ def normalize_records(records: DataFrame) -> DataFrame:
         .transform(cleaning.cast_numeric, ROAD_NUMBERS)
         .transform(cleaning.nan_to_null)
         .transform(cleaning.recode_containing, "junction_control", UNKNOWN)
-        .transform(null_unknowns)
+        .transform(null_unknowns, extras)
     )
 
 
@@ -111,6 +117,17 @@ def _unreadable_road_numbers(records: DataFrame) -> DataFrame:
     return numbers.where(~is_plain_decimal("value"))
 
 
+class RoadNumberError(ValueError):
+    """A numbered road has a text in place of its number."""
+
+
+def require_numeric_road_numbers(records: DataFrame) -> None:
+    """Fail if any road number is not numeric after the repairs, even in a row that is dropped."""
+    found = _unreadable_road_numbers(records).orderBy(F.desc("row_count"), "value").first()
+    if found is not None:
+        raise RoadNumberError(f"{found.column_name} is {found.value!r} in {found.row_count} records")
+
+
 def report_road_numbers(records: DataFrame, folder: Folder) -> None:
     """Store the road numbers that are still not numeric after the repairs, with their counts."""
     store(_unreadable_road_numbers(records), folder / "non_numeric_road_numbers")
@@ -135,19 +152,24 @@ def normalize_missing_markers(
 
     Stores ``non_numeric_road_numbers``.
     """
-    accidents = read_table(spark, data_dir, "accidents")
+    accidents = read_table(spark, data_dir, "accidents", keep_others=True)
     report_road_numbers(accidents, output_folder(spark, out_dir))
-    return normalize_records(accidents)
+    return normalize_records(accidents, extra_columns(accidents))
 
 
 @job
-def clean_accidents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def clean_accidents(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Normalize the raw records, fill their gaps with modes and drop those that are unusable.
 
-    Stores the dropped rows in ``quarantine``, and ``non_numeric_road_numbers``.
+    Stores the dropped rows in ``quarantine``, and ``non_numeric_road_numbers``. If ``strict``,
+    such a road number fails the job instead. Extra columns stay, without their markers.
     """
-    accidents = read_table(spark, data_dir, "accidents")
-    normalized = normalize_records(accidents)
+    accidents = read_table(spark, data_dir, "accidents", keep_others=True)
+    if strict:
+        require_numeric_road_numbers(accidents)
+    normalized = normalize_records(accidents, extra_columns(accidents))
     folder = output_folder(spark, out_dir)
     fills, *_ = in_parallel(
         spark,

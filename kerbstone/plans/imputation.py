@@ -21,22 +21,30 @@ from kerbstone.plans.cleaning import (
 )
 from kerbstone.plans.messages import distinct_records
 from kerbstone.schema import ROW_ORDER, SMALL_AREA
-from kerbstone.sources.tables import read_table, store
+from kerbstone.sources.tables import read_table, store, stored_once
 from kerbstone.workspace import output_folder
 
 
+def _history_modes(spark: SparkSession, data_dir: str) -> DataFrame:
+    rules = (
+        *ROAD_AND_WEATHER_MODES,
+        *CROSSING_MODES,
+        replace(SMALL_AREA_MODE, default=None),
+        replace(JUNCTION_MODE, where="second_road_class = '-1'"),
+    )
+    return fit_modes(null_unknowns(read_table(spark, data_dir, "accidents")), rules)
+
+
 @job
 def fit_imputation_modes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Fit every fill value on the whole history, with its count and whether it was a tie.
 
-    Stores them as ``modes``, so that later runs can fill gaps without reading the history.
+    Stores them as ``modes``. Give this output folder to ``impute_updates_from_saved_modes`` as its
+    ``state_dir``, and that job fills gaps without reading the history.
     """
-    without_second_road = replace(JUNCTION_MODE, where="second_road_class = '-1'")
-    rules = (*ROAD_AND_WEATHER_MODES, *CROSSING_MODES, SMALL_AREA_MODE, without_second_road)
-    accidents = null_unknowns(read_table(spark, data_dir, "accidents"))
-    return store(fit_modes(accidents, rules), output_folder(spark, out_dir) / "modes")
+    return store(_history_modes(spark, data_dir), output_folder(spark, out_dir) / "modes")
 
 
 @job
@@ -92,15 +100,20 @@ def fill_lsoa_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def impute_updates_from_saved_modes(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    state_dir: str | None = None,
+    refit: bool = False,
 ) -> DataFrame:
     """Fill the gaps in new messages with modes of the history, so no message affects another.
 
-    Stores the fitted ``modes`` and applies them as loaded from there.
+    Uses the ``modes`` saved in ``state_dir``, by default the output folder. The history is read
+    only if none are saved there yet, or to ``refit`` them.
     """
     rules = ROAD_AND_WEATHER_MODES
-    history = null_unknowns(read_table(spark, data_dir, "accidents"))
-    saved = store(fit_modes(history, rules), output_folder(spark, out_dir) / "modes")
+    state = output_folder(spark, state_dir or out_dir)
+    saved = stored_once(lambda: _history_modes(spark, data_dir), state / "modes", refit)
     return (
         null_unknowns(read_table(spark, data_dir, "accident_updates"))
         .transform(fill_modes, rules, measure(saved))

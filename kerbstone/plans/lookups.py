@@ -25,7 +25,8 @@ from kerbstone.schema import (
     YEAR,
 )
 from kerbstone.sources.csv_files import read_lookups, write_csv, write_lookups
-from kerbstone.sources.tables import read_table, store
+from kerbstone.sources.folders import Folder
+from kerbstone.sources.tables import read_table, store, stored_once
 from kerbstone.sources.versions import Versions
 from kerbstone.workspace import checkpoint, in_parallel, output_folder
 
@@ -139,16 +140,24 @@ def recode_archive(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 @job
 def encode_updates_from_saved_state(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    state_dir: str | None = None,
+    refit: bool = False,
 ) -> DataFrame:
     """Encode and scale new messages with the stored lookup and the ranges of the history.
 
-    Nothing is refitted, so old and new rows stay comparable and scaled values may leave 0 to 1.
-    Stores the ``ranges``, and the labels that have no code yet in ``unlisted_labels``.
+    Uses the ``ranges`` saved in ``state_dir``, by default the output folder, so old and new rows
+    stay comparable and scaled values may leave 0 to 1. The history is read only if none are saved
+    there yet, or to ``refit`` them. Labels that have no code yet go to ``unlisted_labels``.
     """
     folder = output_folder(spark, out_dir)
-    history = read_table(spark, data_dir, "accidents")
-    ranges = store(fit_ranges(history, SCALED_COLUMNS), folder / "ranges")
+    ranges = stored_once(
+        lambda: fit_ranges(read_table(spark, data_dir, "accidents"), SCALED_COLUMNS),
+        (Folder(spark, state_dir) if state_dir else folder) / "ranges",
+        refit,
+    )
     by_label = _listed_codes(spark, data_dir).groupBy("column_name", "label")
     codes = measure(by_label.agg(F.min("code").alias("code")))
     messages = checkpoint(

@@ -21,14 +21,14 @@ from kerbstone.plans.shared_sql import (
     each,
 )
 
-_COMPARED = f"""number_of_vehicles, number_of_casualties, accident_date, accident_time,
+COMPARED = f"""number_of_vehicles, number_of_casualties, accident_date, accident_time,
     first_road_number, second_road_number, speed_limit, lsoa_of_accident_location,
     {each("@", CODED)}, week_number, indicators, isweekend, ismidnight"""
-_RESULT = f"accident_index, location_easting_osgr, grid_northing, {_COMPARED}, binned_date"
+RESULT = f"accident_index, location_easting_osgr, grid_northing, {COMPARED}, binned_date"
 _CODE = "if(@ IS NULL, NULL, dense_rank() OVER (PARTITION BY scope ORDER BY @) - 1)::INT AS @"
 
 
-def preparation_steps(scope: str) -> str:
+def preparation_steps(scope: str, also_compared: str = "0") -> str:
     """Table expressions that end in ``prepared``, with everything fitted per value of ``scope``."""
     within = "(PARTITION BY scope)"
     return f"""
@@ -53,7 +53,8 @@ def preparation_steps(scope: str) -> str:
                week(accident_date)::INT AS week_number, accident_date - DATE '1970-01-01' AS day_no
         FROM treated),
     survivors AS MATERIALIZED (
-        FROM encoded QUALIFY source_ref = min(source_ref) OVER (PARTITION BY scope, {_COMPARED})),
+        FROM encoded QUALIFY source_ref = min(source_ref) OVER (
+            PARTITION BY scope, {COMPARED}, {also_compared})),
     prepared AS MATERIALIZED (
         SELECT *, {EDGES_BELOW} AS binned_date
         FROM survivors JOIN (
@@ -61,11 +62,11 @@ def preparation_steps(scope: str) -> str:
         ) USING (scope))"""
 
 
-PREPARE_ACCIDENTS = f"WITH {preparation_steps('0')} SELECT source_ref, {_RESULT} FROM prepared"
+PREPARE_ACCIDENTS = f"WITH {preparation_steps('0')} SELECT source_ref, {RESULT} FROM prepared"
 
 PREPARE_EACH_YEAR = f"""
 WITH {preparation_steps("accident_year")}
-SELECT source_ref, accident_year, {_RESULT} FROM prepared
+SELECT source_ref, accident_year, {RESULT} FROM prepared
 """
 
 ROW_LOSS_AUDIT = f"""

@@ -128,6 +128,11 @@ TABLE_SCHEMAS = {
 }
 
 
+def extra_columns(accidents: DataFrame) -> list[str]:
+    """The columns that a table of accidents has besides the declared ones."""
+    return [name for name in accidents.columns if name not in (ROW_ORDER, *RECORD_COLUMNS)]
+
+
 class SchemaError(ValueError):
     """An input lacks a declared column or holds it with another type."""
 

@@ -1,26 +1,25 @@
-"""Well-formed CSV: exports that read back exactly, files from elsewhere, and the lookups."""
+"""Well-formed CSV: exports that read back exactly, and the lookups."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kerbstone.functions.columns import cast_or_fail, sql_text
-from kerbstone.functions.csv_fields import inferred_type, without_null_token
+from kerbstone.functions.columns import sql_text
 from kerbstone.operators.cleaning import nan_to_null
-from kerbstone.sources.file_order import with_file_order
 from kerbstone.sources.folders import Folder
 from kerbstone.workspace import in_parallel
 
 # RFC 4180 quoting. By default Spark would take backslashes and NUL characters for escapes.
-_QUOTING = {"header": True, "encoding": "UTF-8", "escape": '"', "charToEscapeQuoteEscaping": '"'}
+QUOTING = {"encoding": "UTF-8", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 # Our own files. By default Spark would also trim values and rewrite the line breaks in them.
-DIALECT = _QUOTING | {
+DIALECT = QUOTING | {
+    "header": True,
     "lineSep": "\n",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
@@ -58,35 +57,6 @@ def read_csv(folder: Folder, schema: T.StructType | str) -> DataFrame:
     return reader.csv(folder.path)
 
 
-def scan_csv(
-    folder: Folder, types: Mapping[str, str] | None = None, order: str | None = None
-) -> DataFrame:
-    """Read well-formed CSV files from elsewhere, whose headers all name the same columns.
-
-    Null tokens become null. A column takes its type from ``types``, where a value that does not
-    fit fails the job, or else has it inferred from all its values. If ``order`` is given, a column
-    of that name numbers the rows in file order.
-    """
-    text = _read_as_text(folder)
-    names = text.columns
-    text = with_file_order(text, order) if order else text
-    text = text.withColumns({name: without_null_token(name) for name in names})
-    types = dict(types or {})
-    if undeclared := [name for name in names if name not in types]:
-        types.update(zip(undeclared, text.select(*map(inferred_type, undeclared)).first()))
-    return text.withColumns({name: cast_or_fail(name, types[name]) for name in names})
-
-
-def csv_header(folder: Folder) -> list[str]:
-    """The column names of the files that ``scan_csv`` would read."""
-    return _read_as_text(folder).columns
-
-
-def _read_as_text(folder: Folder) -> DataFrame:
-    strict = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
-    return folder.spark.read.options(**_QUOTING, **strict).csv(folder.path)
-
-
 def write_lookups(
     lookup: DataFrame, columns: Sequence[str], folder: Folder, scope: Sequence[str] = ()
 ) -> None:

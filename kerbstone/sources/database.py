@@ -66,10 +66,20 @@ class Database:
     def replace_tables(self, tables: Mapping[str, DataFrame]) -> None:
         """Load the tables under draft names, then swap them all in within one transaction.
 
-        Readers see the old tables until then, and a failed load leaves those untouched.
+        Readers see the old tables until then, and a failed load leaves those untouched. Column
+        names that are too long for this database are shortened by ``fitted_name``.
         """
         self.check_connection()
-        drafts = {name: f"{name}_{uuid.uuid4().hex[:8]}" for name in tables}
+        with self._connection() as connection:
+            limits = connection.getMetaData()
+            table_bytes, column_bytes = limits.getMaxTableNameLength(), limits.getMaxColumnNameLength()
+        if too_long := [name for name in tables if fitted_name(name, table_bytes) != name]:
+            raise ValueError(f"The database allows table names of {table_bytes} bytes: {too_long}")
+        tables = {
+            name: df.toDF(*(fitted_name(column, column_bytes) for column in df.columns))
+            for name, df in tables.items()
+        }
+        drafts = {name: f"draft_{uuid.uuid4().hex}" for name in tables}
         try:
             in_parallel(self.spark, *(partial(self._load, tables[n], drafts[n]) for n in tables))
             with self._connection() as connection:
@@ -147,6 +157,18 @@ class Database:
         return f"ALTER TABLE {_identifier(old)} RENAME TO {_identifier(new)}"
 
 
+def fitted_name(name: str, max_bytes: int) -> str:
+    """The name, or if it is too long its start, ``~`` and a hash of all of it. 0 means no limit.
+
+    The short form depends on that name alone, so it means the same column in every load.
+    """
+    encoded = name.encode()
+    if not 0 < max_bytes < len(encoded):
+        return name
+    suffix = "~" + hashlib.sha256(encoded).hexdigest()[:12]
+    return encoded[: max_bytes - len(suffix)].decode(errors="ignore") + suffix
+
+
 def _identifier(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 

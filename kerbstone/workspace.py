@@ -35,6 +35,8 @@ _STAGING_OPTIONS = {
     "parquet.page.size.row.check.min": 1,
 }
 
+_CONCURRENT_STEPS = 16
+
 _supplied_contexts: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
@@ -140,6 +142,6 @@ def split_generated_code(df: DataFrame) -> DataFrame:
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps as concurrent Spark jobs and return their results in order."""
-    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+    with ThreadPoolExecutor(max_workers=_CONCURRENT_STEPS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]

@@ -28,10 +28,11 @@ def test_overwrites_apply_in_order(spark):
     assert rows(repaired) == [(None, "8"), ("A", "7"), ("C", "0"), ("Not Present", "-1")]
 
 
-def test_strict_cast_names_the_bad_value(spark):
-    numbers = frame(spark, "road STRING", "1", "unknown", None)
+@pytest.mark.parametrize("bad", ["unknown", "1e3", "NaN"])
+def test_strict_cast_names_the_bad_value(spark, bad):
+    numbers = frame(spark, "road STRING", "1", bad, None)
     assert rows(cleaning.cast_numeric(numbers, ["road"])) == [(None,), (None,), (1.0,)]
-    with pytest.raises(PySparkException, match="road cannot be read as double: unknown"):
+    with pytest.raises(PySparkException, match=f"road cannot be read as double: {bad}"):
         cleaning.cast_numeric(numbers, ["road"], strict=True).collect()
 
 

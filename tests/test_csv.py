@@ -5,9 +5,6 @@ from __future__ import annotations
 import itertools
 from pathlib import Path
 
-import pytest
-from pyspark.errors import PySparkException
-
 from kerbstone.schema import RECORD_COLUMNS, RECORD_SCHEMA
 from kerbstone.sources import csv_files, deliveries
 from kerbstone.sources.folders import Folder
@@ -56,20 +53,6 @@ def test_lookup_files_have_an_unnamed_code_column(spark, folder):
     assert rows(csv_files.read_lookups(folder, ["x", "without_rows"])) == rows(lookup)
 
 
-def test_scan_infers_types_from_all_values_and_keeps_file_order(spark, tmp_path):
-    (tmp_path / "b.csv").write_bytes(b'n,x,t,z\r\n3,1.5,"two\nlines",007\r\n')
-    (tmp_path / "a.csv").write_bytes(b"n,x,t,z\n9,1,None,1\nNA,2,4,2\n")
-    scanned = csv_files.scan_csv(Folder(spark, str(tmp_path)), {"z": "string"}, order="line")
-    assert list(dict(scanned.dtypes).values()) == ["bigint", "bigint", "double", "string", "string"]
-    assert rows(scanned) == [
-        (1, 9, 1.0, "None", "1"),
-        (2, None, 2.0, "4", "2"),
-        (3, 3, 1.5, "two\nlines", "007"),
-    ]
-    with pytest.raises(PySparkException, match="x cannot be read as int: 1.5"):
-        csv_files.scan_csv(Folder(spark, str(tmp_path)), {"x": "int"}).collect()
-
-
 def test_lines_are_numbered_across_splits_and_files(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", "500")
     for name, numbers in {"2.csv": range(301, 400), "1.csv": range(1, 301)}.items():

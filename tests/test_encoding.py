@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from kerbstone.operators import encoding, indicators
 from kerbstone.operators.counting import top_categories
 from kerbstone.operators.side_tables import measure
+from kerbstone.sources.csv_files import write_csv
 from kerbstone.sources.tables import store
 from tests.comparing import rows
 from tests.made_up import frame
@@ -48,19 +51,24 @@ def test_top_categories_break_ties_by_label(spark):
 
 
 def test_any_label_gets_a_column_that_can_be_stored(spark, folder):
-    labels = ["A", "a", "a~1", "st. `1` (x)", "é" * 40, "é" * 41]
+    labels = ["A", "a", "a~1", "st. `1` (x)", "é" * 50, "é" * 51]
     df = frame(spark, "id INT, x STRING", *enumerate([*labels, None]))
     found = indicators.list_indicators(encoding.count_labels(df, ["x"]))
     wide = store(indicators.one_hot(df, ["x"], found), folder)
     assert wide.columns[:5] == ["id", "x_A", "x_a~1", "x_a~1~1", "x_st. `1` (x)"]
-    assert max(len(name.encode()) for name in wide.columns) <= indicators.MAX_NAME_BYTES
+    assert wide.columns[5:] == [f"x_{label}" for label in labels[4:]]
+    write_csv(wide, folder / "_csv")
+    assert f"x_{labels[-1]}\n" in next(Path(folder.path, "_csv").glob("*.csv")).read_text()
     flags = [[int(row == column) for column in range(6)] for row in range(7)]
     assert [list(row[1:]) for row in rows(wide)] == flags
     packed = rows(df.select("id", indicators.indicator_bits(found)))
     assert [list(map(int, bits)) for _, bits in packed] == flags
 
 
-def test_too_many_labels_fail_instead_of_being_cut_off(spark):
-    df = spark.range(indicators.MAX_INDICATORS + 1)
+def test_too_many_labels_fail_instead_of_being_cut_off(spark, configure):
+    count = indicators.DEFAULT_MAX_INDICATORS + 1
+    labels = encoding.count_labels(spark.range(count), ["id"])
     with pytest.raises(ValueError, match="more than"):
-        indicators.list_indicators(encoding.count_labels(df, ["id"]))
+        indicators.list_indicators(labels)
+    configure(indicators.MAX_INDICATORS_SETTING, str(count))
+    assert len(indicators.list_indicators(labels)) == count

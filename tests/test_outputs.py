@@ -84,9 +84,12 @@ def test_a_finished_enrichment_is_kept(spark, odd_dir, tmp_path, folder):
 
 
 def test_export_requests_record_whether_they_wrote(spark, odd_dir, folder):
-    publishing.export_if_absent(spark, odd_dir, folder.path)
-    outcomes = Versions(folder / "requests").current().notes
-    assert outcomes == {"coded_accidents": "written", "accidents": "skipped"}
+    exports, outcomes = [], []
+    for table in ("coded_accidents", "accidents"):
+        exports.append(rows(publishing.export_if_absent(spark, odd_dir, folder.path, table)))
+        outcomes.append(Versions(folder / "requests").current().notes["outcome"])
+    assert outcomes == ["written", "skipped"]
+    assert exports[0] == exports[1]
 
 
 def test_validation_stores_sound_and_faulty_rows_apart(spark, tmp_path, folder):

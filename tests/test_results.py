@@ -11,7 +11,7 @@ import pytest
 from kerbstone.jobs import all_jobs
 from kerbstone.operators.scaling import EqualEdgesError
 from tests import made_up
-from tests.comparing import assert_matches_sql, physical_plan, statement_of
+from tests.comparing import assert_matches_sql, event_log, physical_plan, statement_of
 
 JOBS = all_jobs()
 STATED = [name for name, job in JOBS.items() if statement_of(job)]
@@ -23,10 +23,12 @@ def test_only_estimates_and_learned_results_lack_a_statement():
 
 
 @pytest.mark.parametrize("name", [name for name in STATED if name != "date_deciles"])
-def test_on_odd_rows(spark, odd_dir, name):
-    result = JOBS[name](spark, odd_dir)
-    assert_matches_sql(result, JOBS[name], odd_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+def test_on_odd_rows(spark, odd_dir, tmp_path, name):
+    with event_log(spark, tmp_path) as events:
+        assert_matches_sql(JOBS[name](spark, odd_dir), JOBS[name], odd_dir)
+    executed = set(re.findall(r'"nodeName":"(\w+)', "".join(events)))
+    assert "Scan" in executed
+    assert not executed & {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"}
 
 
 def test_date_deciles_fail_when_one_day_holds_a_third_of_the_rows(spark, odd_dir):
@@ -58,6 +60,7 @@ def test_on_the_sample_tables(spark, sample_dir, name):
         "fill_group_modes",
         "iqr_fences_by_district",
         "label_drift_by_year",
+        "prepare_accidents",
         "refresh_district_totals",
         "stream_outlier_alerts",
         "validate_accidents",
@@ -70,6 +73,8 @@ def test_when_nothing_is_small(spark, odd_dir, as_if_large, name):
 @pytest.mark.parametrize(
     "name",
     [
+        "append_prepared_reports",
+        "backfill_yearly_datasets",
         "force_district_rollup",
         "infer_csv_schema",
         "numeric_summary",

@@ -56,7 +56,7 @@ def test_of_two_concurrent_writers_the_later_fails(folder):
 
 
 def test_keyed_table_through_updates_compaction_and_a_failure(spark, folder):
-    table = KeyedTable(folder, ["id"], failing_rows(spark).schema, max_layers=3)
+    table = KeyedTable(folder, ["id"], failing_rows(spark).schema)
     expected = {}
     for step in range(5):
         assert dict(rows(table.read())) == expected
@@ -69,6 +69,24 @@ def test_keyed_table_through_updates_compaction_and_a_failure(spark, folder):
     assert rows(KeyedTable.open(folder).read()) == sorted(expected.items())
 
 
+def test_small_updates_never_rewrite_a_large_table(spark, folder):
+    large = spark.range(100_000).selectExpr("id", "hash(id) AS value")
+    table = KeyedTable(folder, ["id"], large.schema)
+    base = table.update(large).name
+    for step in range(14):
+        layers = table.update(frame(spark, "id BIGINT, value INT", (step, 0))).notes["layers"]
+        assert layers[0] == base and len(layers) <= 7
+    assert table.read().selectExpr("count(*)", "count_if(value = 0)").first() == (100_000, 14)
+
+
+def test_a_staged_table_is_kept_until_it_is_discarded(spark):
+    staged = workspace.stage(spark.range(3))
+    files = [Path(uri.removeprefix("file:")) for uri in staged.rows.inputFiles()]
+    assert rows(staged.rows) == [(0,), (1,), (2,)] and all(file.exists() for file in files)
+    staged.discard()
+    assert not any(file.exists() for file in files)
+
+
 def test_replacing_a_partition_leaves_the_others_untouched(spark, folder):
     def year_rows(*values):
         return frame(spark, "year INT, id INT", *values)
@@ -100,6 +118,15 @@ def test_database_tables_are_replaced_and_text_arrives_unchanged(spark, trial):
     assert rows(trial.read("a.b", split_on="id")) == rows(texts)
 
 
+def test_only_the_database_shortens_long_names_and_always_alike(spark, trial):
+    first, second = ("é" * 70 + end for end in "ab")
+    both = spark.range(1).selectExpr("id", "1", "2").toDF("id", first, second)
+    trial.replace_tables({"both": both, "one": both.select(second)})
+    (short,) = trial.read("one").columns
+    assert len(short.encode()) <= 128
+    assert rows(trial.read("both").select("id", short)) == [(0, 2)]
+
+
 def test_a_failed_load_changes_neither_table(spark, trial):
     trial.replace_tables({"facts": spark.range(1), "lookup": spark.range(2)})
     with pytest.raises(Exception, match="lost"):
