@@ -9,13 +9,39 @@ Keys are unsigned 64-bit hashes, and a shard is a range of them.
 from __future__ import annotations
 
 import io
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 
-from kerbstone.llm.batches import list_column, offsets_of
+from kerbstone.llm.batches import Batches, list_column, map_batches, offsets_of, text_slices
+
+
+def numbered_blocks(batches: Batches, block_bytes: int) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """A task's texts in blocks, with numbers that no other task uses. Store them before reuse."""
+    return enumerate(text_slices(batches, block_bytes), TaskContext.get().partitionId() << 32)
+
+
+def each_row(rows: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """The tables that ``function`` makes of each single row."""
+
+    def apply(batches: Batches) -> Batches:
+        for batch in batches:
+            for place in range(len(batch)):
+                yield from function(pa.table(batch.slice(place, 1))).to_batches()
+
+    return map_batches(rows, apply, schema)
+
+
+def together(
+    key: str, left: DataFrame, right: DataFrame, function: Callable[..., pa.Table], schema: str
+) -> DataFrame:
+    """The tables that ``function`` makes of the left and the right rows of each block or shard."""
+    return left.groupBy(key).cogroup(right.groupBy(key)).applyInArrow(function, schema)
 
 
 def pack(**arrays: np.ndarray) -> pa.Table:

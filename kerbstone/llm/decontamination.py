@@ -24,8 +24,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.functions.columns import constant
-from kerbstone.llm.expressions import bind, computed_once, text_or_empty
+from kerbstone.functions.columns import bind, constant
+from kerbstone.llm.expressions import computed_once, text_or_empty
 from kerbstone.llm.tables import without_documents
 from kerbstone.operators.side_tables import SideTable, measure
 

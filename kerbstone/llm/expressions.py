@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import string
 import uuid
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,19 +26,6 @@ def lines_with_words(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_CHARACTER))
 
 
-def ascii_lower(text: Column) -> Column:
-    """A to Z in lower case, and every other character as it is."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once.
-
-    An expression that is named inside a lambda is otherwise computed again for every element.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def computed_once(df: DataFrame, value: Column) -> tuple[DataFrame, Column]:
     """``df`` with ``value`` in a column whose name clashes with no other, and that column.
 

@@ -21,24 +21,25 @@ words. So a frequent word or pair costs one entry per block, and no restaurant h
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from kerbstone.llm.batches import Batches, Words, list_column, map_batches, mix, text_slices
+from kerbstone.llm.batches import Batches, Words, list_column, map_batches, mix
 from kerbstone.llm.blocks import (
     answer,
+    each_row,
     flat,
     flat_keys,
     gather,
+    numbered_blocks,
     pack,
     scatter,
     sums,
+    together,
     unpack,
     with_columns,
 )
@@ -125,7 +126,7 @@ def _encoded(texts: DataFrame, block_bytes: int) -> DataFrame:
     """One row per block of documents, whose tokens are places in its own list of word hashes."""
 
     def encode(batches: Batches) -> Batches:
-        for number, batch in enumerate(text_slices(batches, block_bytes)):
+        for number, batch in numbered_blocks(batches, block_bytes):
             words = Words.of(batch["text"])
             tokens = np.insert(words.places + 1, np.cumsum(words.per_text), 0)
             row = pack(
@@ -137,7 +138,7 @@ def _encoded(texts: DataFrame, block_bytes: int) -> DataFrame:
             yield from with_columns(
                 row,
                 pa.table({"doc_ids": list_column(batch["doc_id"], [0, len(batch)])}),
-                block=TaskContext.get().partitionId() << 32 | number,
+                block=number,
                 n_words=len(words.vocabulary) + 1,
                 n_tokens=len(tokens),
             ).to_batches()
@@ -167,21 +168,6 @@ def _pair_keys(words: np.ndarray, contexts: np.ndarray, followers: np.ndarray) -
     return mix(words)[contexts] + words[followers]
 
 
-def _each_row(rows: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    def apply(batches: Batches) -> Batches:
-        for batch in batches:
-            for place in range(len(batch)):
-                yield from function(pa.table(batch.slice(place, 1))).to_batches()
-
-    return map_batches(rows, apply, schema)
-
-
-def _together(
-    key: str, left: DataFrame, right: DataFrame, function: Callable[..., pa.Table], schema: str
-) -> DataFrame:
-    return left.groupBy(key).cogroup(right.groupBy(key)).applyInArrow(function, schema)
-
-
 def _totals(vocabulary: Staged) -> Row:
     names = ("n_words", "n_tokens", "parent_customers", "parent_tables")
     return vocabulary.rows.selectExpr(*(f"coalesce(sum({n}), 0) AS {n}" for n in names)).first()
@@ -282,12 +268,12 @@ class _Sampler:
             shard = with_columns(shard, shard=number, n_words=len(words), n_tokens=counts.sum())
             return _with_seating(shard, seating)
 
-        counted = _each_row(blocks, count, f"{_KEYS}, counts array<int>").groupBy("shard")
+        counted = each_row(blocks, count, f"{_KEYS}, counts array<int>").groupBy("shard")
         totals = stage(counted.applyInArrow(assign, f"{_ADDRESS}, customers array<long>"))
-        kept = stage(_together("block", blocks, totals.rows, keep, f"{_DISHES}, {_BLOCK_WORDS}"))
+        kept = stage(together("block", blocks, totals.rows, keep, f"{_DISHES}, {_BLOCK_WORDS}"))
         totals.discard()
         word_columns = ("all_words", "counts", "as_context", "as_dish")
-        reported = _each_row(
+        reported = each_row(
             kept.rows.select(*word_columns), report, f"{_TABLES_BY_WORD}, counts array<long>"
         )
         vocabulary = stage(reported.groupBy("shard").applyInArrow(list_words, _VOCABULARY))
@@ -338,17 +324,17 @@ class _Sampler:
                 shard = with_columns(shard, pack(samples=np.array([*unpack(shard, "samples"), seating])))
             return _with_seating(shard, seating)
 
-        rates = _together(
+        rates = together(
             "shard",
             vocabulary.rows.select("shard", "words", "seating"),
             self._asking_for_words(dishes.rows),
             draw_rates,
             f"{_ADDRESS}, opening array<float>, weights array<float>",
         )
-        new_dishes = stage(_together("block", dishes.rows, rates, reseat, _DISHES))
+        new_dishes = stage(together("block", dishes.rows, rates, reseat, _DISHES))
         dishes.discard()
-        reported = _each_row(new_dishes.rows.drop("customers", "table_sums"), report, _TABLES_BY_WORD)
-        new_vocabulary = stage(_together("shard", vocabulary.rows, reported, reseat_parent, _VOCABULARY))
+        reported = each_row(new_dishes.rows.drop("customers", "table_sums"), report, _TABLES_BY_WORD)
+        new_vocabulary = stage(together("shard", vocabulary.rows, reported, reseat_parent, _VOCABULARY))
         vocabulary.discard()
         return new_dishes, new_vocabulary
 
@@ -388,7 +374,7 @@ class _Sampler:
         dishes.discard()
         words = stage(self._word_facts(blocks, vocabulary.rows, samples)).rows
         vocabulary.discard()
-        scored = _together(
+        scored = together(
             "block",
             blocks,
             pairs.unionByName(words, allowMissingColumns=True),
@@ -423,7 +409,7 @@ class _Sampler:
             return answer(rows, own_mass=own[pair])
 
         schema = f"{_KEYS}, mass array<float>"
-        rows = _each_row(blocks, ask, schema).union(_each_row(dishes, report, schema))
+        rows = each_row(blocks, ask, schema).union(each_row(dishes, report, schema))
         answers = rows.groupBy("shard").applyInArrow(add_up, f"{_ADDRESS}, own_mass array<float>")
         return answers.where(F.col("block") != _NO_BLOCK)
 
@@ -450,7 +436,7 @@ class _Sampler:
                 in_parent=(in_parent / (parent.strength + all_customers)).astype(np.float32)[places],
             )
 
-        return _together(
+        return together(
             "shard",
             vocabulary.select("shard", "words", "counts", "samples"),
             self._asking_for_words(blocks),
@@ -463,7 +449,7 @@ class _Sampler:
             words = np.sort(unpack(row, "words", np.uint64))
             return scatter(row["block"][0].as_py(), words, self.word_shards)
 
-        return _each_row(blocks.select("block", "words"), ask, _KEYS)
+        return each_row(blocks.select("block", "words"), ask, _KEYS)
 
     def _inherited(self, totals: Row) -> float:
         """The weight that the parent restaurant gives each word from the uniform distribution."""

@@ -10,13 +10,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.llm.expressions import (
-    bind,
-    computed_once,
-    lines_with_words,
-    text_or_empty,
-    words_of,
-)
+from kerbstone.functions.columns import bind
+from kerbstone.llm.expressions import computed_once, lines_with_words, text_or_empty, words_of
 from kerbstone.llm.quality_rules import SYMBOL
 from kerbstone.llm.rule_ensemble import RuleEnsemble, RuleLearner
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kerbstone.llm.expressions import ascii_lower
+from kerbstone.functions.text import ascii_lower
 
 _PARTS = r"://([^/?#]*)([^?#]*)\??([^#]*)"
 
