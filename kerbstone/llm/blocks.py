@@ -20,6 +20,10 @@ from pyspark.sql import DataFrame
 
 from kerbstone.llm.batches import Batches, list_column, map_batches, offsets_of, text_slices
 
+# The first columns of the rows that ``answer`` and ``scatter`` make.
+ADDRESS = "shard long, block long"
+KEYS = f"{ADDRESS}, keys array<long>"
+
 
 def numbered_blocks(batches: Batches, block_bytes: int) -> Iterator[tuple[int, pa.RecordBatch]]:
     """A task's texts in blocks, with numbers that no other task uses. Store them before reuse."""

@@ -27,7 +27,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from kerbstone.llm.batches import Batches, list_column, map_batches, offsets_of, text_slices
+from kerbstone.llm import blocks
+from kerbstone.llm.batches import (
+    SLICE_BYTES,
+    Batches,
+    list_column,
+    map_batches,
+    run_sums,
+    text_slices,
+)
 from kerbstone.llm.expressions import text_or_empty
 from kerbstone.llm.sketches import band_keys, overlaps, shingle_sets, similarity_sketches
 from kerbstone.operators.components import connected_components, least_connected
@@ -35,7 +43,7 @@ from kerbstone.operators.side_tables import SideTable, measure
 from kerbstone.workspace import checkpoint, stage
 
 # A document takes at least this share of a tile's side, which bounds the documents in a tile.
-_MAX_TILE_SIDE = 1000
+_MAX_TILE_SIDE = 250
 
 
 @dataclass(frozen=True)
@@ -156,13 +164,13 @@ def _shared_keys(rows: DataFrame, key: str, first: str, member: str = "doc_id")
 
 
 def _components(nodes: DataFrame, texts: DataFrame, search: NearDuplicateSearch) -> SideTable:
-    """``(node, component)`` for the nodes that have a confirmed link within one of their buckets."""
+    """``(node, component)`` for the nodes with a confirmed link in one of their buckets."""
     placed = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
     pivots = _shared_keys(placed, "bucket", first="pivot", member="node")
-    members = checkpoint(pivots.join_to(placed, ["bucket"], "inner"))
+    members = measure(pivots.join_to(placed, ["bucket"], "inner").distinct()).frame
 
     stars = members.selectExpr("pivot AS bucket", "node", "n_shingles", "node = pivot AS probes")
-    links = checkpoint(_confirmed_links(stars.distinct(), texts, search))
+    links = measure(_confirmed_links(stars.distinct(), texts, search)).frame
     components = measure(connected_components(links))
 
     others = components.join_to(members.where("node <> pivot").drop("pivot"), ["node"])
@@ -183,9 +191,10 @@ def _unsettled(members: DataFrame) -> DataFrame:
     Adds the bucket's number of ``members``, and ``probes`` for those outside its largest component.
     Of buckets with the same members in different bands, only one is kept.
     """
-    members = checkpoint(members.select("bucket", "node", "n_shingles", "component").distinct())
+    members = members.select("bucket", "node", "n_shingles", "component")
     parts = members.groupBy("bucket", "component").agg(
-        F.count("*").alias("members"), F.bit_xor(F.xxhash64("node")).alias("fingerprint")
+        F.count("*").alias("members"),
+        F.bit_xor(F.xxhash64("node", "n_shingles")).alias("fingerprint"),
     )
     buckets = parts.groupBy("bucket").agg(
         F.count("*").alias("components"),
@@ -206,20 +215,43 @@ def _able_to_link(members: DataFrame, texts: DataFrame, search: NearDuplicateSea
     """The members for which enough shingles occur in members of other components at all.
 
     A link shares at least the threshold's part of either set, so the others have no link left.
+    Blocks ask about each of their shingles once, so a passage that all share costs next to nothing.
     """
 
-    def explode(batches: Batches) -> Batches:
-        for batch in text_slices(batches):
+    def encode(batches: Batches) -> Batches:
+        for number, batch in blocks.numbered_blocks(batches, SLICE_BYTES):
             sets = shingle_sets(batch["text"], search.shingle_words)
-            offsets = offsets_of(np.array([len(one) for one in sets]))
-            shingles = list_column(np.concatenate(sets).view(np.int64), offsets)
-            yield batch.select(["node", "component"]).append_column("shingles", shingles)
-
-    suspects = _with_texts(members.select("node", "component").distinct(), texts)
-    sets = map_batches(suspects, explode, "node long, component long, shingles array<long>")
-    shingles = checkpoint(sets).select("node", "component", F.explode("shingles").alias("shingle"))
-    crossing = _shared_keys(shingles, "shingle", first="first", member="component")
-    counts = crossing.join_to(shingles, ["shingle"], "semi").groupBy("node").count()
+            shingles, places = np.unique(np.concatenate(sets), return_inverse=True)
+            row = blocks.pack(shingles=shingles, places=places, sizes=np.array([*map(len, sets)]))
+            ids = {name: list_column(batch[name], [0, len(sets)]) for name in ("node", "component")}
+            yield from blocks.with_columns(row, pa.table(ids), block=number).to_batches()
+
+    def ask(row: pa.Table) -> pa.Table:
+        holders = np.repeat(blocks.flat(row, "component"), blocks.unpack(row, "sizes"))
+        holder, several = _holders(blocks.unpack(row, "places"), holders)
+        shingles = blocks.unpack(row, "shingles", np.uint64)
+        number = row["block"][0].as_py()
+        return blocks.scatter(number, shingles, shards, holder=holder, several=several)
+
+    def compare(asked: pa.Table) -> pa.Table:
+        _, places = np.unique(blocks.flat_keys(asked), return_inverse=True)
+        _, several = _holders(places, blocks.flat(asked, "holder"))
+        several[places[blocks.flat(asked, "several")]] = True
+        return blocks.answer(asked, several=several[places])
+
+    def count(row: pa.Table, answers: pa.Table) -> pa.Table:
+        elsewhere = blocks.gather(answers, "several")[blocks.unpack(row, "places")]
+        counts = run_sums(elsewhere, blocks.unpack(row, "sizes"))
+        return pa.table({"node": blocks.flat(row, "node"), "count": counts})
+
+    suspects = measure(members.select("node", "component", "n_shingles").distinct())
+    shards = math.ceil(suspects.frame.agg(F.sum("n_shingles")).first()[0] / search.tile_shingles)
+    schema = "shingles binary, places binary, sizes binary, node array<long>, component array<long>"
+    encoded = checkpoint(map_batches(_with_texts(suspects, texts), encode, f"{schema}, block long"))
+    question = f"{blocks.KEYS}, holder array<long>, several array<boolean>"
+    answer = f"{blocks.ADDRESS}, several array<boolean>"
+    answers = blocks.each_row(encoded, ask, question).groupBy("shard").applyInArrow(compare, answer)
+    counts = blocks.together("block", encoded, answers, count, "node long, count long")
     share = search.exact_threshold
     return (
         measure(counts)
@@ -228,8 +260,15 @@ def _able_to_link(members: DataFrame, texts: DataFrame, search: NearDuplicateSea
     )
 
 
-def _with_texts(rows: DataFrame, texts: DataFrame) -> DataFrame:
-    return measure(rows).join_to(texts.withColumnRenamed("doc_id", "node"), ["node"], "inner")
+def _holders(places: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each place one of its holders, and whether it has several different ones."""
+    one = np.zeros(places.max(initial=-1) + 1, np.int64)
+    one[places] = holders
+    return one, np.bincount(places, holders != one[places]) > 0
+
+
+def _with_texts(rows: SideTable, texts: DataFrame) -> DataFrame:
+    return rows.join_to(texts.withColumnRenamed("doc_id", "node"), ["node"], "inner")
 
 
 def _tiles(members: DataFrame, search: NearDuplicateSearch) -> DataFrame:
@@ -261,7 +300,9 @@ def _tiles(members: DataFrame, search: NearDuplicateSearch) -> DataFrame:
     )
 
 
-def _confirmed_links(members: DataFrame, texts: DataFrame, search: NearDuplicateSearch) -> DataFrame:
+def _confirmed_links(
+    members: DataFrame, texts: DataFrame, search: NearDuplicateSearch
+) -> DataFrame:
     """Links ``(a, b)`` that connect each probing member to all it resembles in its bucket."""
     tile = ("bucket", "low", "high")
 
@@ -272,13 +313,15 @@ def _confirmed_links(members: DataFrame, texts: DataFrame, search: NearDuplicate
             rows = np.concatenate([rows, np.column_stack(columns)])
             sets += shingle_sets(batch["text"], search.shingle_words)
             starts = [0, *np.flatnonzero((rows[1:, :3] != rows[:-1, :3]).any(axis=1)) + 1]
-            yield _as_links([_tile_links(rows[i:j], sets[i:j], search) for i, j in pairwise(starts)])
+            yield _as_links(
+                [_tile_links(rows[i:j], sets[i:j], search) for i, j in pairwise(starts)]
+            )
             # The last tile may go on in the next slice.
             rows, sets = rows[starts[-1] :], sets[starts[-1] :]
         if sets:
             yield _as_links([_tile_links(rows, sets, search)])
 
-    tiled = _with_texts(_tiles(members, search), texts).repartition(*tile)
+    tiled = _with_texts(measure(_tiles(members, search)), texts).repartition(*tile)
     return map_batches(tiled.sortWithinPartitions(*tile, "node"), verify, "a long, b long")
 
 
@@ -287,7 +330,9 @@ def _as_links(found: list[np.ndarray]) -> pa.RecordBatch:
     return pa.record_batch({"a": a, "b": b})
 
 
-def _tile_links(rows: np.ndarray, sets: list[np.ndarray], search: NearDuplicateSearch) -> np.ndarray:
+def _tile_links(
+    rows: np.ndarray, sets: list[np.ndarray], search: NearDuplicateSearch
+) -> np.ndarray:
     """A spanning forest of the links between a tile's two parts: fewer links than it has rows."""
     _, low, high, part, node = rows.T
     sizes = np.array([len(one) for one in sets])
