@@ -18,7 +18,7 @@ from kerbstone.workspace import ship_library
 
 Batches = Iterator[pa.RecordBatch]
 
-# Texts are worked on in slices of this size, which bounds a task's arrays to some tens of megabytes.
+# Texts are worked on in slices of this size, which bounds a task's arrays to tens of megabytes.
 SLICE_BYTES = 4 << 20
 
 

@@ -109,7 +109,8 @@ class CaptureIndex:
                 keys, fields = zip(*(line.split(" ", 1) for line in content.decode().split("\n")))
                 found = set()
                 for one in asking:
-                    found.update(range(bisect_left(keys, one["low"]), bisect_right(keys, one["high"])))
+                    start, stop = bisect_left(keys, one["low"]), bisect_right(keys, one["high"])
+                    found.update(range(start, stop))
                 yield from ({"fields": fields[number]} for number in sorted(found))
 
         ranges = wanted.select(low.alias("low"), high.alias("high")).dropna().distinct()

@@ -118,7 +118,10 @@ def _candidates(docs: DataFrame, items: SideTable, search: ContainmentSearch) ->
     """``(doc, item)`` where the signatures meet within the length set for their partitions."""
     searched = {row[0] for row in items.frame.select("item_partition").distinct().collect()}
     lengths = [
-        [search.document_signature_length(own, other) * (other in searched) for other in _PARTITIONS]
+        [
+            search.document_signature_length(own, other) * (other in searched)
+            for other in _PARTITIONS
+        ]
         for own in _PARTITIONS
     ]
     signatures = _signatures(docs, "doc", [max(row) for row in lengths], search)

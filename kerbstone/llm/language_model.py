@@ -30,6 +30,8 @@ from pyspark.sql import functions as F
 
 from kerbstone.llm.batches import Batches, Words, list_column, map_batches, mix
 from kerbstone.llm.blocks import (
+    ADDRESS,
+    KEYS,
     answer,
     each_row,
     flat,
@@ -65,9 +67,7 @@ _VOCABULARY = (
     "words binary, counts binary, least_tables binary, seating binary, samples binary, "
     "shard long, n_words long, n_tokens long, parent_customers long, parent_tables long"
 )
-_ADDRESS = "shard long, block long"
-_KEYS = f"{_ADDRESS}, keys array<long>"
-_TABLES_BY_WORD = f"{_KEYS}, as_context array<long>, as_dish array<long>"
+_TABLES_BY_WORD = f"{KEYS}, as_context array<long>, as_dish array<long>"
 
 
 @dataclass(frozen=True)
@@ -183,7 +183,9 @@ def _places(shard: pa.Table, asked: pa.Table) -> np.ndarray:
 def _with_seating(shard: pa.Table, seating: np.ndarray) -> pa.Table:
     """``seating`` has three rows: tables as a context, and customers and tables in the parent."""
     _, customers, tables = seating.sum(axis=1)
-    return with_columns(shard, pack(seating=seating), parent_customers=customers, parent_tables=tables)
+    return with_columns(
+        shard, pack(seating=seating), parent_customers=customers, parent_tables=tables
+    )
 
 
 @dataclass(frozen=True)
@@ -248,7 +250,9 @@ class _Sampler:
 
         def report(row: pa.Table) -> pa.Table:
             counts = {name: unpack(row, name) for name in ("as_context", "as_dish", "counts")}
-            return scatter(_NO_BLOCK, unpack(row, "all_words", np.uint64), self.word_shards, **counts)
+            return scatter(
+                _NO_BLOCK, unpack(row, "all_words", np.uint64), self.word_shards, **counts
+            )
 
         def list_words(reported: pa.Table) -> pa.Table:
             words, places = np.unique(flat_keys(reported), return_inverse=True)
@@ -268,8 +272,8 @@ class _Sampler:
             shard = with_columns(shard, shard=number, n_words=len(words), n_tokens=counts.sum())
             return _with_seating(shard, seating)
 
-        counted = each_row(blocks, count, f"{_KEYS}, counts array<int>").groupBy("shard")
-        totals = stage(counted.applyInArrow(assign, f"{_ADDRESS}, customers array<long>"))
+        counted = each_row(blocks, count, f"{KEYS}, counts array<int>").groupBy("shard")
+        totals = stage(counted.applyInArrow(assign, f"{ADDRESS}, customers array<long>"))
         kept = stage(together("block", blocks, totals.rows, keep, f"{_DISHES}, {_BLOCK_WORDS}"))
         totals.discard()
         word_columns = ("all_words", "counts", "as_context", "as_dish")
@@ -283,8 +287,8 @@ class _Sampler:
         self, dishes: Staged, vocabulary: Staged, totals: Row, number: int
     ) -> tuple[Staged, Staged]:
         """One Gibbs sweep over all restaurants. After the burn-in its seating is remembered."""
-        contexts, parent, inherited = self.model.contexts, self.model.parent, self._inherited(totals)
-        is_sample = number >= self.model.burn_in
+        contexts, parent = self.model.contexts, self.model.parent
+        inherited, is_sample = self._inherited(totals), number >= self.model.burn_in
 
         def draw_rates(shard: pa.Table, asked: pa.Table) -> pa.Table:
             random = self._random(3 * number + 1, "shard", shard)
@@ -321,7 +325,8 @@ class _Sampler:
             tables = parent.seat(customers, np.full(len(customers), inherited), random)
             seating = np.array([all_tables, customers, tables])
             if is_sample:
-                shard = with_columns(shard, pack(samples=np.array([*unpack(shard, "samples"), seating])))
+                samples = np.array([*unpack(shard, "samples"), seating])
+                shard = with_columns(shard, pack(samples=samples))
             return _with_seating(shard, seating)
 
         rates = together(
@@ -329,12 +334,16 @@ class _Sampler:
             vocabulary.rows.select("shard", "words", "seating"),
             self._asking_for_words(dishes.rows),
             draw_rates,
-            f"{_ADDRESS}, opening array<float>, weights array<float>",
+            f"{ADDRESS}, opening array<float>, weights array<float>",
         )
         new_dishes = stage(together("block", dishes.rows, rates, reseat, _DISHES))
         dishes.discard()
-        reported = each_row(new_dishes.rows.drop("customers", "table_sums"), report, _TABLES_BY_WORD)
-        new_vocabulary = stage(together("shard", vocabulary.rows, reported, reseat_parent, _VOCABULARY))
+        reported = each_row(
+            new_dishes.rows.drop("customers", "table_sums"), report, _TABLES_BY_WORD
+        )
+        new_vocabulary = stage(
+            together("shard", vocabulary.rows, reported, reseat_parent, _VOCABULARY)
+        )
         vocabulary.discard()
         return new_dishes, new_vocabulary
 
@@ -408,12 +417,14 @@ class _Sampler:
             own = self.model.contexts.own_mass(mass, mass > 0).astype(np.float32)
             return answer(rows, own_mass=own[pair])
 
-        schema = f"{_KEYS}, mass array<float>"
+        schema = f"{KEYS}, mass array<float>"
         rows = each_row(blocks, ask, schema).union(each_row(dishes, report, schema))
-        answers = rows.groupBy("shard").applyInArrow(add_up, f"{_ADDRESS}, own_mass array<float>")
+        answers = rows.groupBy("shard").applyInArrow(add_up, f"{ADDRESS}, own_mass array<float>")
         return answers.where(F.col("block") != _NO_BLOCK)
 
-    def _word_facts(self, blocks: DataFrame, vocabulary: DataFrame, samples: list[Row]) -> DataFrame:
+    def _word_facts(
+        self, blocks: DataFrame, vocabulary: DataFrame, samples: list[Row]
+    ) -> DataFrame:
         """For every word of every block its count, and by sample its two factors in backing off."""
         contexts, parent = self.model.contexts, self.model.parent
         inherited = np.array([self._inherited(totals) for totals in samples])
@@ -429,11 +440,12 @@ class _Sampler:
                 places = _places(shard, asked)
             all_tables, customers, tables = seatings.transpose(1, 2, 0)
             in_parent = parent.own_mass(customers, tables) + inherited
+            in_parent /= parent.strength + all_customers
             return answer(
                 asked,
                 counts=counts[places],
                 parent_mass=contexts.parent_mass(all_tables).astype(np.float32)[places],
-                in_parent=(in_parent / (parent.strength + all_customers)).astype(np.float32)[places],
+                in_parent=in_parent.astype(np.float32)[places],
             )
 
         return together(
@@ -441,7 +453,7 @@ class _Sampler:
             vocabulary.select("shard", "words", "counts", "samples"),
             self._asking_for_words(blocks),
             look_up,
-            f"{_ADDRESS}, counts array<long>, parent_mass array<float>, in_parent array<float>",
+            f"{ADDRESS}, counts array<long>, parent_mass array<float>, in_parent array<float>",
         )
 
     def _asking_for_words(self, blocks: DataFrame) -> DataFrame:
@@ -449,7 +461,7 @@ class _Sampler:
             words = np.sort(unpack(row, "words", np.uint64))
             return scatter(row["block"][0].as_py(), words, self.word_shards)
 
-        return each_row(blocks.select("block", "words"), ask, _KEYS)
+        return each_row(blocks.select("block", "words"), ask, KEYS)
 
     def _inherited(self, totals: Row) -> float:
         """The weight that the parent restaurant gives each word from the uniform distribution."""

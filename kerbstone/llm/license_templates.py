@@ -102,7 +102,9 @@ def standard_templates() -> list[Template]:
     for code, terms, full_name in CREATIVE_COMMONS:
         for version, scope in CREATIVE_COMMONS_VERSIONS:
             spelled_out = f"a Creative Commons {full_name} {version} {scope} License"
-            names += [(f"CC-{code}-{version}", terms, n) for n in (f"CC {code} {version}", spelled_out)]
+            names += [
+                (f"CC-{code}-{version}", terms, n) for n in (f"CC {code} {version}", spelled_out)
+            ]
     templates = [
         Template("All rights reserved", "proprietary", "All rights reserved"),
         Template("Apache-2.0", "permissive", APACHE_HEADER),
@@ -112,6 +114,8 @@ def standard_templates() -> list[Template]:
         Template("MPL-2.0", "copyleft", MPL_HEADER),
     ]
     for identifier, terms, name in names:
-        templates += [Template(identifier, terms, f"{opening} {name}") for opening in NOTICE_OPENINGS]
+        templates += [
+            Template(identifier, terms, f"{opening} {name}") for opening in NOTICE_OPENINGS
+        ]
         templates.append(Template(identifier, terms, f"SPDX-License-Identifier: {identifier}"))
     return list(dict.fromkeys(templates))

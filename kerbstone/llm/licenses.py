@@ -53,7 +53,7 @@ _NOTICE = pa.struct(
         "last_line": pa.int64(),
     }
 )
-_NOTICES = "array<struct<license string, terms string, dice double, first_line long, last_line long>>"
+_NOTICE_FIELDS = "license string, terms string, dice double, first_line long, last_line long"
 
 
 def scan_licenses(
@@ -86,11 +86,11 @@ def scan_licenses(
             yield pa.record_batch({"doc_id": batch["doc_id"], "notices": notices})
 
     texts = docs.select(F.col("doc_id").cast("long"), _normalized(text_or_empty()))
-    return map_batches(texts, scan, f"doc_id long, notices {_NOTICES}")
+    return map_batches(texts, scan, f"doc_id long, notices array<struct<{_NOTICE_FIELDS}>>")
 
 
 def _normalized(text: Column) -> Column:
-    """Lower-case runs of letters and digits, with a word of its own for each sentence and line end."""
+    """Lower-case runs of letters and digits, and a word for each sentence end and line end."""
     text = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
     text = F.regexp_replace(text, r"[^\p{L} \n.!?\p{M}\p{N}]+|[.!?]++(?=[\p{L}\p{N}])", " ")
     text = F.regexp_replace(text, "[.!?]+", f" {_SENTENCE_END} ")
@@ -130,7 +130,8 @@ class _Bigrams:
         return np.searchsorted(self.text_starts, places, "right") - 1
 
     def line_of(self, text: int, place: int) -> int:
-        return int(np.searchsorted(self.line_ends, place, "right") - self.lines_before_text[text] + 1)
+        lines_before = np.searchsorted(self.line_ends, place, "right")
+        return int(lines_before - self.lines_before_text[text] + 1)
 
 
 class _Match(NamedTuple):
@@ -178,7 +179,7 @@ class _TemplateIndex:
     def _matches(
         self, texts: _Bigrams, text: int, places: np.ndarray, low: np.ndarray, high: np.ndarray
     ) -> Iterator[_Match]:
-        """All passages that reach the threshold. ``low`` and ``high`` span each bigram's entries."""
+        """All passages that reach the threshold. ``low`` to ``high`` are a bigram's entries."""
         firsts, example, counts = np.unique(low, return_index=True, return_counts=True)
         widths = high[example] - firsts
         entries = ranges(firsts, widths)

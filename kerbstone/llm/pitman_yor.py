@@ -49,7 +49,11 @@ class PitmanYor:
         return random.gamma(self.strength / self.discount + all_tables, self.discount)
 
     def dish_weights(
-        self, customers: np.ndarray, tables: np.ndarray, inherited: float, random: np.random.Generator
+        self,
+        customers: np.ndarray,
+        tables: np.ndarray,
+        inherited: float,
+        random: np.random.Generator,
     ) -> np.ndarray:
         """Draw a restaurant's distribution over dishes, times its strength plus its customers.
 
@@ -59,7 +63,9 @@ class PitmanYor:
         own = random.gamma(self.own_mass(customers, tables))
         return own + random.gamma(inherited / spread, spread, len(customers))
 
-    def seat(self, customers: np.ndarray, rates: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    def seat(
+        self, customers: np.ndarray, rates: np.ndarray, random: np.random.Generator
+    ) -> np.ndarray:
         """Draw each dish's tables t with probability proportional to S(customers, t) rate^t."""
         tables = np.minimum(customers, 1).astype(np.int64)
         rates = np.maximum(rates, 1e-300)

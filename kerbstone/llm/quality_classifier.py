@@ -19,7 +19,7 @@ MAX_TRAINING_ROWS = 20_000
 
 
 def text_statistics(text: Column) -> Column:
-    """A struct of the classifier's features. All are finite, and none needs to know the language."""
+    """A struct of the classifier's features. All are finite, and none depends on the language."""
 
     def of_parts(parts: Column) -> Column:
         text, words, lines = parts["text"], parts["words"], parts["lines"]

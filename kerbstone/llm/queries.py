@@ -101,11 +101,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str, threshold: float =
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its clearest licence notice, if any, and all licences that it names."""
-    best = F.get("notices", 0)
+    best, fields = F.get("notices", 0), ("license", "terms", "dice", "first_line", "last_line")
     names = F.array_join(F.array_sort(F.array_distinct("notices.license")), ", ")
     return scan_licenses(read_documents(spark, data_dir)).select(
         "doc_id",
-        *(best[name].alias(name) for name in ("license", "terms", "dice", "first_line", "last_line")),
+        *(best[field].alias(field) for field in fields),
         F.size("notices").cast("long").alias("n_notices"),
         names.alias("all_licenses"),
     )

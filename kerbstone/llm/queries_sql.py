@@ -8,7 +8,8 @@ WITH RECURSIVE words AS (
     FROM documents
 ), shingles AS (
     SELECT DISTINCT doc_id, unnest(list_transform(
-        range(greatest(len(w) - 4, 1)), lambda i: array_to_string(w[i + 1 : i + 5], ' '))) AS shingle
+        range(greatest(len(w) - 4, 1)),
+        lambda i: array_to_string(w[i + 1 : i + 5], ' '))) AS shingle
     FROM words WHERE len(w) > 0
 ), sizes AS (
     SELECT doc_id, count(*) AS n FROM shingles GROUP BY doc_id
@@ -51,7 +52,8 @@ WITH texts AS (
     SELECT is_item, id, regexp_extract_all(lower(text), '[\p{L}\p{M}\p{N}]+') AS w FROM texts
 ), shingles AS (
     SELECT DISTINCT is_item, id, unnest(list_transform(
-        range(greatest(len(w) - 4, 1)), lambda i: array_to_string(w[i + 1 : i + 5], ' '))) AS shingle
+        range(greatest(len(w) - 4, 1)),
+        lambda i: array_to_string(w[i + 1 : i + 5], ' '))) AS shingle
     FROM words WHERE len(w) > 0
 ), items AS (
     SELECT id AS item_id, shingle, count(*) OVER (PARTITION BY id) AS item_shingles

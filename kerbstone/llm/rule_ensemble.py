@@ -85,7 +85,7 @@ class RuleLearner:
     seed: int = 0
 
     def fit(self, features: dict[str, np.ndarray], labels: np.ndarray) -> RuleEnsemble:
-        """Learn boolean labels. Without rows of both kinds, only their smoothed share is learned."""
+        """Learn boolean labels. Without rows of both kinds, only their smoothed share counts."""
         good = int(labels.sum())
         prior = math.log((good + 1) / (len(labels) - good + 1))
         rules = self._proposed_rules(features, labels, prior) if 0 < good < len(labels) else []
@@ -99,7 +99,7 @@ class RuleLearner:
     def _proposed_rules(
         self, features: dict[str, np.ndarray], labels: np.ndarray, prior: float
     ) -> list[Rule]:
-        """The paths of gradient-boosted trees. Of rules that divide the rows alike, the shortest."""
+        """The paths of boosted trees. Of rules that divide the rows alike, only the shortest."""
         random = np.random.default_rng(self.seed)
         splitter = _Splitter(features, max(2, self.min_leaf_share * len(labels) / 2))
         log_odds, rules = np.full(len(labels), prior), []
@@ -183,7 +183,8 @@ def lasso_logistic(
     _, first, pattern = np.unique(
         np.packbits(holds, axis=1), axis=0, return_index=True, return_inverse=True
     )
-    shares, good_shares = np.bincount(pattern) / len(labels), np.bincount(pattern, labels) / len(labels)
+    shares = np.bincount(pattern) / len(labels)
+    good_shares = np.bincount(pattern, labels) / len(labels)
     # Centred columns do not pull at the intercept, which is the last and unpenalized weight.
     means = holds.mean(axis=0)
     columns = np.vstack([(holds[first] - means).T, np.ones(len(first))])

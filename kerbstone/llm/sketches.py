@@ -96,7 +96,7 @@ def _owners(sets: Sequence[np.ndarray]) -> np.ndarray:
 
 
 def _incidence(sets: Sequence[np.ndarray], shingles: np.ndarray) -> Iterator[np.ndarray]:
-    """0/1 matrices that tell which set holds which of the sorted ``shingles``, a slice at a time."""
+    """0/1 matrices of which set holds which of the sorted ``shingles``, a slice at a time."""
     elements = np.concatenate(sets)
     places = np.searchsorted(shingles, elements) % len(shingles)
     found = np.flatnonzero(shingles[places] == elements)

@@ -28,7 +28,8 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is not in ``unwanted``. Null is an id like any other."""
+    """The rows of ``docs`` whose ``doc_id`` is not in ``unwanted``. Null counts as an id."""
     key = F.struct("doc_id").alias("doc")
     ids = measure(unwanted.select(key).distinct())
-    return ids.join_to(docs.select(key, F.struct("*").alias("row")), ["doc"], "anti").select("row.*")
+    rows = docs.select(key, F.struct("*").alias("row"))
+    return ids.join_to(rows, ["doc"], "anti").select("row.*")

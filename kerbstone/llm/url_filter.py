@@ -67,7 +67,9 @@ class BlockedBloomFilter:
     def probe(self, rows: DataFrame, key: str, answer: str) -> DataFrame:
         """Add the boolean column ``answer``: whether ``key`` may be in the set."""
         same_block = _block_of(key, self.block_count) == F.col("bloom_block")
-        are_set = [F.col(word).bitwiseAND(bit) != 0 for word, bit in zip(_BLOCK_WORDS, _bits_of(key))]
+        are_set = [
+            F.col(word).bitwiseAND(bit) != 0 for word, bit in zip(_BLOCK_WORDS, _bits_of(key))
+        ]
         may_hold = functools.reduce(operator.and_, are_set, F.col(key).isNotNull())
         probed = rows.join(F.broadcast(self.blocks), same_block, "left")
         return probed.select(*rows.columns, may_hold.eqNullSafe(True).alias(answer))
@@ -94,13 +96,14 @@ def filter_urls(
 ) -> DataFrame:
     """Judge each row of ``pages (page_id, url)`` against ``blocklist (url)`` and site rules.
 
-    Returns ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``canonical_url`` and ``listed``.
-    The longest fitting rule decides, and of two equally long ones the one that blocks. Without a
-    fitting rule, a page is blocked exactly if its canonical URL is that of a listed URL.
+    Returns ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``canonical_url`` and
+    ``listed``. The longest fitting rule decides, and of two equally long ones the one that blocks.
+    Without a fitting rule, a page is blocked exactly if its canonical URL is that of a listed URL.
 
-    A URL that is null or has no ``://`` has an empty host and path, is never listed, and is allowed;
-    in the list it is ignored. Every input row gives one row, repeated rows and null ids too.
-    Repeats in the list change nothing. Other columns are ignored, and either table may be empty.
+    A URL that is null or has no ``://`` has an empty host and path, is never listed, and is
+    allowed; in the list it is ignored. Every input row gives one row, repeated rows and null ids
+    too. Repeats in the list change nothing. Other columns are ignored, and either table may be
+    empty.
     """
     listed = _with_canonical_url(blocklist.select("url")).select("canonical_url")
     listed = checkpoint(listed.dropna().distinct())

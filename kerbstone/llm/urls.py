@@ -54,18 +54,24 @@ def _canonical_host(url: Column) -> Column:
 
 
 def _canonical_path(url: Column) -> Column:
-    def descend(segments: Column, segment: Column) -> Column:
-        parent = F.slice(segments, 1, F.greatest(F.size(segments) - 1, F.lit(0)))
+    """Built from the last segment backwards, where each ``..`` cancels the next name that comes."""
+
+    def progress(cancelled: Column, rest: Column) -> Column:
+        return F.struct(cancelled.alias("cancelled"), rest.alias("rest"))
+
+    def prepend(state: Column, segment: Column) -> Column:
+        cancelled, rest = state["cancelled"], state["rest"]
         return (
-            F.when(segment.isin("", "."), segments)
-            .when(segment == "..", parent)
-            .otherwise(F.array_append(segments, segment))
+            F.when(segment.isin("", "."), state)
+            .when(segment == "..", progress(cancelled + 1, rest))
+            .when(cancelled > 0, progress(cancelled - 1, rest))
+            .otherwise(progress(cancelled, F.concat(F.lit("/"), segment, rest)))
         )
 
     path = path_of(url)
     decoded = F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path)
-    segments = F.aggregate(F.split(decoded, "/"), F.array().cast("array<string>"), descend)
-    return F.concat(F.lit("/"), F.array_join(segments, "/"))
+    resolved = F.aggregate(F.reverse(F.split(decoded, "/")), progress(F.lit(0), F.lit("")), prepend)
+    return F.concat(F.lit("/"), F.substr(resolved["rest"], F.lit(2)))
 
 
 def _canonical_query(url: Column) -> Column:

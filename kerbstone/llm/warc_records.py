@@ -22,7 +22,9 @@ _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-diges
 # Extension fields that tie records to the rows that they came from.
 _PAGE_ID, _REFERS_TO_PAGE_ID = "Page-ID", "Refers-To-Page-ID"
 
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _BLANK_LINE = b"\r\n\r\n"
 
 

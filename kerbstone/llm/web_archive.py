@@ -131,8 +131,8 @@ class WebArchive:
         # The number is given because these rows are far smaller than what they make a task read.
         tasks = int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         stretch = F.expr(f"record.offset div {_STRETCH_BYTES}")
-        in_order = captures.repartition(tasks, "record.file", stretch).sortWithinPartitions("record")
-        return map_rows(in_order, read_pages, _PAGE)
+        dealt = captures.repartition(tasks, "record.file", stretch)
+        return map_rows(dealt.sortWithinPartitions("record"), read_pages, _PAGE)
 
 
 def _with_revisits(pages: DataFrame) -> DataFrame:

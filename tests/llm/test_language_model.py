@@ -76,7 +76,9 @@ def exact_predictive(pairs, model, context, word):
             weight *= math.prod(opening(child, n) for n in by(0, tables).values())
             weight *= opening(parent, top.total()) * uniform ** top.total()
             weight /= math.prod(parent.strength + n for n in range(sent.total()))
-            above = parent.own_mass(sent[word], top[word]) + parent.parent_mass(top.total()) * uniform
+            above = parent.own_mass(sent[word], top[word]) + parent.parent_mass(
+                top.total()
+            ) * uniform
             above *= child.parent_mass(by(0, tables)[context]) / (parent.strength + sent.total())
             own = child.own_mass(pairs[context, word], tables[context, word])
             total += weight

@@ -62,7 +62,8 @@ def test_pruning_loses_no_match(spark):
         Template(f"L{n}", "made up", " ".join(chance.choices("abcde", k=n))) for n in range(16)
     ]
     texts = [
-        [chance.choices("abcdef", k=chance.randint(1, 6)) for _ in range(n % 14)] for n in range(150)
+        [chance.choices("abcdef", k=chance.randint(1, 6)) for _ in range(n % 14)]
+        for n in range(150)
     ]
     docs = documents(spark, enumerate("\n".join(map(" ".join, lines)) for lines in texts))
     expected = [brute_force(lines, templates, 0.5) for lines in texts]

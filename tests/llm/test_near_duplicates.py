@@ -33,7 +33,7 @@ def brute_force(texts, percent):
 
 
 def hard_texts():
-    """A cloud around the threshold, a long chain, a shared passage, and pairs right at the limit."""
+    """A cloud around the threshold, a long chain, a shared passage, and pairs at the limit."""
     chance, base, chain, passage = random.Random(6), words(120, 1), words(400, 2), words(80, 3)
 
     def edited(number):
@@ -66,7 +66,9 @@ def test_sketches_are_full_unbiased_and_concentrated(size):
 @pytest.mark.parametrize("probes", [1, 4])
 def test_overlaps_are_exact(probes):
     chance = np.random.default_rng(0)
-    sets = [np.unique(chance.integers(9000, size=n, dtype=np.uint64)) for n in (5000, 1, 70, 6000, 9)]
+    sets = [
+        np.unique(chance.integers(9000, size=n, dtype=np.uint64)) for n in (5000, 1, 70, 6000, 9)
+    ]
     expected = [[len(np.intersect1d(a, b)) for b in sets] for a in sets[:probes]]
     assert overlaps(sets[:probes], sets).tolist() == expected
 

@@ -40,18 +40,24 @@ def test_sequences_hold_every_token_once(spark):
     exactly_full = ["a" + " a" * (n - 2) for n in (WINDOW, WINDOW + 1, 2 * WINDOW)]
     texts = [*ODD_TEXTS, *exactly_full, *(prose(n, n) for n in range(1, 60))]
     given_rows = [*enumerate(texts), (3, texts[3]), (None, "no id")]
-    placed = checkpoint(pack_documents(documents(spark, given_rows), PACKING_TOKENIZER, WINDOW, END))
+    placed = checkpoint(
+        pack_documents(documents(spark, given_rows), PACKING_TOKENIZER, WINDOW, END)
+    )
     sequences = {row.sequence_id: row for row in assemble_sequences(placed, WINDOW, PAD).collect()}
 
     tokenizer, expected = Tokenizer.from_str(read_tokenizer(PACKING_TOKENIZER)), Counter()
     for number, text in given_rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, END]
-        expected.update((number, n, len(ids), *ids[n : n + WINDOW]) for n in range(0, len(ids), WINDOW))
+        expected.update(
+            (number, n, len(ids), *ids[n : n + WINDOW]) for n in range(0, len(ids), WINDOW)
+        )
     found, filled = Counter(), Counter()
     for piece in placed.orderBy("offset").collect():
         assert piece.offset == filled[piece.sequence_id]
         filled[piece.sequence_id] += piece.length
-        ids = np.frombuffer(sequences[piece.sequence_id].ids, ID_TYPE)[piece.offset :][: piece.length]
+        ids = np.frombuffer(
+            sequences[piece.sequence_id].ids, ID_TYPE
+        )[piece.offset :][: piece.length]
         found[piece.doc_id, piece.start, piece.doc_tokens, *ids.tolist()] += 1
     assert found == expected
     for number, used in filled.items():

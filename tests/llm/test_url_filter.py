@@ -24,7 +24,7 @@ JUDGED = [
     ("http://É.example.org/fr/listed", "É.example.org", "/fr/listed", "org/fr/", ALLOW),
     ("http://WWW.example.org/listed/#top", "www.example.org", "/listed/", None, BLOCK),
     ("http://example.org/listed/below", "example.org", "/listed/below", None, ALLOW),
-    ("http://example.org/" + "a" * 100_000, "example.org", "/" + "a" * 100_000, None, ALLOW),
+    ("http://example.org" + "/abcd" * 20_000, "example.org", "/abcd" * 20_000, None, ALLOW),
     ("example.net/x", "", "", None, ALLOW),
     ("", "", "", None, ALLOW),
     (None, "", "", None, ALLOW),
@@ -65,14 +65,18 @@ def test_spellings_of_one_address_share_their_keys(spark):
 
 
 def numbered_urls(spark, count):
-    return spark.range(count).selectExpr("id AS page_id", "concat('http://example.org/', id) AS url")
+    return spark.range(count).selectExpr(
+        "id AS page_id", "concat('http://example.org/', id) AS url"
+    )
 
 
 def test_the_filter_holds_every_key_and_few_others(spark):
     pages = numbered_urls(spark, 50_000)
     bloom = BlockedBloomFilter.of(pages.where("page_id < 10000"), "url", 16, 1 << 20)
     hits = bloom.probe(pages, "url", "hit").where("hit")
-    listed, others = hits.selectExpr("count_if(page_id < 10000)", "count_if(page_id >= 10000)").first()
+    listed, others = hits.selectExpr(
+        "count_if(page_id < 10000)", "count_if(page_id >= 10000)"
+    ).first()
     assert listed == 10_000
     assert others < 0.005 * 40_000
 

@@ -47,7 +47,9 @@ def archive(spark, tmp_path_factory):
 
 
 def test_every_page_comes_back(spark, archive):
-    fetched = archive.fetch(pages(spark, PAGES)).select("page_id", "record_type", "refers_to", "payload")
+    fetched = archive.fetch(pages(spark, PAGES)).select(
+        "page_id", "record_type", "refers_to", "payload"
+    )
     assert rows(fetched) == [
         (n, *(("revisit", 2) if n in (0, 1) else ("response", None)), (html or "").encode())
         for n, _, html in PAGES
@@ -92,7 +94,9 @@ def test_a_site_includes_its_subdomains_and_no_look_alikes(spark, archive):
 
 
 def test_damage_is_noticed():
-    content = bytes(Record.of_page(1, "http://example.org/", b"payload", None, "2020-01-02T00:00:00Z"))
+    content = bytes(
+        Record.of_page(1, "http://example.org/", b"payload", None, "2020-01-02T00:00:00Z")
+    )
     with pytest.raises(ValueError, match="whole"):
         Record.parse(content[:-5])
     with pytest.raises(ValueError, match="damaged"):
