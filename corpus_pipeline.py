@@ -22,7 +22,7 @@ from kerbstone.workspace import stage
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that are not prose, and the documents that are short, repetitive or lose much.
 
-    Null and empty texts go. Rows are judged one by one, so repeats and null ids are no special case.
+    Null and empty texts go. Each row is judged alone, repeated rows and null ids too.
     """
     return clean_documents(docs)
 
