@@ -54,7 +54,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def add_job_commands(add_parser: Callable[..., argparse.ArgumentParser], jobs: Iterable[Job]) -> None:
+def add_job_commands(
+    add_parser: Callable[..., argparse.ArgumentParser], jobs: Iterable[Job]
+) -> None:
     """Make a command of each job, with an option for each of its simple parameters."""
     for job in jobs:
         command = add_parser(job.__name__, **_help_texts(job))

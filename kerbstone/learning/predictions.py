@@ -113,15 +113,15 @@ class OutcomeModel:
         examples = checkpoint(examples)
         weight = F.sum("weight")
         sums = {name: F.sum(F.col("weight") * target) for name, target in targets.items()}
-        overall = examples.agg(weight, *((sums[name] / weight).alias(name) for name in sums)).first()
+        accidents, *means = examples.agg(weight, *(s / weight for s in sums.values())).first()
         evidence = (
-            F.log((total / overall[name] + PRIOR_ACCIDENTS) / (weight + PRIOR_ACCIDENTS)).alias(name)
-            for name, total in sums.items()
+            F.log((sums[name] / mean + PRIOR_ACCIDENTS) / (weight + PRIOR_ACCIDENTS)).alias(name)
+            for name, mean in zip(sums, means)
         )
         by_value = _by_feature(examples).groupBy("feature", "value")
         encodings = measure(by_value.agg(F.struct(*evidence).alias("evidence")))
 
-        learner.setParams(weightCol="weight", regParam=PENALTY_ACCIDENTS / overall[0], tol=TOLERANCE)
+        learner.setParams(weightCol="weight", regParam=PENALTY_ACCIDENTS / accidents, tol=TOLERANCE)
         regression = learner.fit(checkpoint(_encoded(examples, encodings)))
         converged = iterations_of(regression.summary) < learner.getMaxIter()
         if not converged:
@@ -154,8 +154,9 @@ def _encoded(rows: DataFrame, encodings: SideTable) -> DataFrame:
     """The rows with their ``features`` as a vector of evidence."""
     names = rows.schema["features"].dataType.names
     targets = encodings.frame.schema["evidence"].dataType.names
+    features = F.col("features")
     lookups = {
-        name: encodings.part("feature", name).look_up({"value": F.col("features")[name]}, "evidence")
+        name: encodings.part("feature", name).look_up({"value": features[name]}, "evidence")
         for name in names
     }
     numbers = ", ".join(f"coalesce({name}.{target}, 0)" for name in names for target in targets)

@@ -30,7 +30,7 @@ def list_indicators(labels: DataFrame) -> list[Indicator]:
     That is also each column's name, however long. Only one that differs from an earlier name just
     by case gets a suffix. More labels than the session allows fail the job; none is ever left out.
     """
-    limit = int(labels.sparkSession.conf.get(MAX_INDICATORS_SETTING, None) or DEFAULT_MAX_INDICATORS)
+    limit = int(labels.sparkSession.conf.get(MAX_INDICATORS_SETTING, str(DEFAULT_MAX_INDICATORS)))
     pairs = sorted(labels.select("column_name", "label").distinct().take(limit + 1), key="_".join)
     if len(pairs) > limit:
         raise ValueError(

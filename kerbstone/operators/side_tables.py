@@ -43,7 +43,8 @@ def measure(df: DataFrame) -> SideTable:
     compact = frame.coalesce(df.sparkSession.sparkContext.defaultParallelism)
     table = _from_first_rows(compact)
     if table is None:
-        table = SideTable(compact, *compact.selectExpr("count(*)", f"sum({_row_bytes(df)})").first())
+        size = compact.selectExpr("count(*)", f"sum({_row_bytes(df)})").first()
+        table = SideTable(compact, *size)
     return table if table.is_small else replace(table, frame=frame)
 
 
@@ -104,13 +105,13 @@ class SideTable:
     def derive(self, frame: DataFrame) -> SideTable:
         """``measure`` for a table that is computed from this one and is no larger.
 
-        If it proves tiny, its rows become literals, which saves writing and rereading them.
+        If it proves tiny, its rows go into the plan, which saves writing and rereading them.
         """
-        table = _from_first_rows(frame) if self.is_small else None
-        if table is None or table._tiny_rows is None:
-            return measure(frame)
-        rows = F.inline(_struct_array(table._tiny_rows, frame.schema))
-        return replace(table, frame=frame.sparkSession.range(1, numPartitions=1).select(rows))
+        if self.is_small and _exact_in_json(frame.schema):
+            rows = frame.coalesce(1).limit(_TINY_ROWS + 1).toArrow()
+            if len(rows) <= _TINY_ROWS:
+                return _from_first_rows(frame.sparkSession.createDataFrame(rows, frame.schema))
+        return measure(frame)
 
     def part(self, column: str, value: str) -> SideTable:
         """The rows with this value, without its column. Parts of a large table may be small."""

@@ -34,7 +34,7 @@ def _filled_by(target: str, key: str, otherwise: str = "NULL") -> str:
 _NO_AREA = """(SELECT min('Not Available') FROM usable m
                WHERE m.local_authority_district = r.local_authority_district)"""
 _INDICATOR = "if(@ IN (SELECT @ FROM cleaned), '@_' || @, NULL)"
-_CODE = """(SELECT min(e.@) FROM encoded e JOIN treated t USING (source_ref) WHERE t.@ = r.@) AS @"""
+_CODE = "(SELECT min(e.@) FROM encoded e JOIN treated t USING (source_ref) WHERE t.@ = r.@) AS @"
 _SCALED = """(@ - (SELECT min(@) FROM treated))
     / (SELECT if(max(@) > min(@), max(@) - min(@), 1) FROM treated) AS @"""
 

@@ -125,7 +125,9 @@ def require_numeric_road_numbers(records: DataFrame) -> None:
     """Fail if any road number is not numeric after the repairs, even in a row that is dropped."""
     found = _unreadable_road_numbers(records).orderBy(F.desc("row_count"), "value").first()
     if found is not None:
-        raise RoadNumberError(f"{found.column_name} is {found.value!r} in {found.row_count} records")
+        raise RoadNumberError(
+            f"{found.column_name} is {found.value!r} in {found.row_count} records"
+        )
 
 
 def report_road_numbers(records: DataFrame, folder: Folder) -> None:

@@ -66,9 +66,9 @@ def build_lookups(spark: SparkSession, data_dir: str, out_dir: str | None = None
     Stores one CSV per column in ``lookups``.
     """
     accidents = null_containing(read_table(spark, data_dir, "accidents"), CODED_COLUMNS)
-    lookup = checkpoint(encoding.build_lookup(accidents, CODED_COLUMNS))
-    write_lookups(lookup, CODED_COLUMNS, output_folder(spark, out_dir) / "lookups")
-    return lookup.select("column_name", "label", "code", "row_count")
+    lookup = measure(encoding.build_lookup(accidents, CODED_COLUMNS))
+    write_lookups(lookup, output_folder(spark, out_dir) / "lookups")
+    return lookup.frame.select("column_name", "label", "code", "row_count")
 
 
 @job
@@ -100,8 +100,8 @@ def master_lookup(spark: SparkSession, data_dir: str, out_dir: str | None = None
     Stores the per-column CSVs in ``lookups``, and the stack of those files in ``master_lookup``.
     """
     folder = output_folder(spark, out_dir)
-    write_lookups(_listed_codes(spark, data_dir), CODED_COLUMNS, folder / "lookups")
-    stacked = encoding.stack_lookups(read_lookups(folder / "lookups", CODED_COLUMNS), CODED_COLUMNS)
+    write_lookups(measure(_listed_codes(spark, data_dir)), folder / "lookups")
+    stacked = encoding.stack_lookups(read_lookups(folder / "lookups"), CODED_COLUMNS)
     master = checkpoint(stacked)
     write_csv(master, folder / "master_lookup")
     return master

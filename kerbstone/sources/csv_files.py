@@ -3,16 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kerbstone.functions.columns import sql_text
 from kerbstone.operators.cleaning import nan_to_null
+from kerbstone.operators.side_tables import SideTable
 from kerbstone.sources.folders import Folder
-from kerbstone.workspace import in_parallel
 
 # RFC 4180 quoting. By default Spark would take backslashes and NUL characters for escapes.
 QUOTING = {"encoding": "UTF-8", "escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -57,24 +55,29 @@ def read_csv(folder: Folder, schema: T.StructType | str) -> DataFrame:
     return reader.csv(folder.path)
 
 
-def write_lookups(
-    lookup: DataFrame, columns: Sequence[str], folder: Folder, scope: Sequence[str] = ()
-) -> None:
-    """Write one CSV per column: the code in an unnamed field, the label under the column's name."""
+def write_lookups(lookup: SideTable, folder: Folder, scope: Sequence[str] = ()) -> None:
+    """Write one CSV per column: the code in an unnamed field, the label under the column's name.
 
-    def write(name: str) -> None:
-        rows = lookup.where(F.col("column_name") == name)
-        write_csv(rows.select(*scope, "code", "label").toDF(*scope, "", name), folder / name, scope)
-
-    in_parallel(folder.spark, *(partial(write, name) for name in columns))
+    Each goes to a subfolder ``column_name=<column>``. Their headers differ, so they are written as
+    ordinary first rows, which takes one job instead of one per column.
+    """
+    files = 1 + lookup.row_count // ROWS_PER_FILE
+    folders = ["column_name", *scope]
+    is_first = F.row_number().over(Window.partitionBy(*folders, "_file").orderBy("code")) == 1
+    lines = (
+        lookup.frame.withColumn("_file", F.pmod(F.hash("code"), files))
+        .repartitionById(files, "_file")
+        .withColumn("_first", is_first)
+        .selectExpr(*folders, "_first", "stack(2, NULL, column_name, code, label) AS (code, label)")
+        .where("_first OR code IS NOT NULL")
+        .drop("_first")
+        .sortWithinPartitions(*folders, "code")
+    )
+    writer = lines.write.mode("overwrite").partitionBy(*folders)
+    writer.options(**DIALECT, partitionOverwriteMode="static").csv(folder.path, header=False)
 
 
-def read_lookups(folder: Folder, columns: Sequence[str]) -> DataFrame:
+def read_lookups(folder: Folder) -> DataFrame:
     """Read what ``write_lookups`` wrote as one table of ``(column_name, code, label)``."""
-    lookups = (
-        read_csv(folder / name, "code BIGINT, label STRING").selectExpr(
-            f"{sql_text(name)} AS column_name", "*"
-        )
-        for name in columns
-    )
-    return reduce(DataFrame.union, lookups)
+    lookup = read_csv(folder, "code BIGINT, label STRING, column_name STRING")
+    return lookup.select("column_name", "code", "label")

@@ -72,7 +72,8 @@ class Database:
         self.check_connection()
         with self._connection() as connection:
             limits = connection.getMetaData()
-            table_bytes, column_bytes = limits.getMaxTableNameLength(), limits.getMaxColumnNameLength()
+            table_bytes = limits.getMaxTableNameLength()
+            column_bytes = limits.getMaxColumnNameLength()
         if too_long := [name for name in tables if fitted_name(name, table_bytes) != name]:
             raise ValueError(f"The database allows table names of {table_bytes} bytes: {too_long}")
         tables = {

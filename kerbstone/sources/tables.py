@@ -67,7 +67,9 @@ def store(df: DataFrame, folder: Folder, partition_by: tuple[str, ...] = ()) ->
     return read_stored(folder, df.schema)
 
 
-def stored_once(compute: Callable[[], DataFrame], folder: Folder, afresh: bool = False) -> DataFrame:
+def stored_once(
+    compute: Callable[[], DataFrame], folder: Folder, afresh: bool = False
+) -> DataFrame:
     """The finished table in a folder. It is computed only if there is none, or ``afresh``."""
     if afresh or not folder.has("_SUCCESS"):
         return store(compute(), folder)

@@ -117,7 +117,7 @@ def stream_dashboard_totals(
 
 
 def signed_changes(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """A stream of each record that becomes current, with ``sign`` 1, and the one it replaces, with -1.
+    """Each record that becomes current, with ``sign`` 1, and the one that it replaces, with -1.
 
     An accident's state is its two latest messages. A batch adds at most one message to it, so if
     that is now the latest, the other is the one that counted until then.

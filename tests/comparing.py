@@ -45,7 +45,7 @@ def physical_plan(df: DataFrame) -> str:
 
 @contextmanager
 def event_log(spark: SparkSession, folder: Path) -> Iterator[list[str]]:
-    """After the block, the list holds Spark's JSON events for all that ran in it, plans included."""
+    """After the block, the list holds Spark's JSON events and plans for all that ran in it."""
     context, jvm, events = spark.sparkContext._jsc.sc(), spark._jvm, []
     settings = context.getConf().set("spark.eventLog.compress", "false")
     settings.set("spark.eventLog.rolling.enabled", "false")

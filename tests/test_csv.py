@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 from pathlib import Path
 
+from kerbstone.operators.side_tables import measure
 from kerbstone.schema import RECORD_COLUMNS, RECORD_SCHEMA
 from kerbstone.sources import csv_files, deliveries
 from kerbstone.sources.folders import Folder
@@ -48,9 +49,21 @@ def test_write_once_keeps_a_finished_export_but_not_a_stopped_one(spark, folder)
 
 def test_lookup_files_have_an_unnamed_code_column(spark, folder):
     lookup = frame(spark, "column_name STRING, code BIGINT, label STRING", ("x", 3, "Rugby "))
-    csv_files.write_lookups(lookup, ["x", "without_rows"], folder)
-    assert [path.read_text() for path in Path(folder.path).glob("x/*.csv")] == [",x\n3,Rugby \n"]
-    assert rows(csv_files.read_lookups(folder, ["x", "without_rows"])) == rows(lookup)
+    csv_files.write_lookups(measure(lookup), folder)
+    files = Path(folder.path).glob("column_name=x/*.csv")
+    assert [path.read_text() for path in files] == [",x\n3,Rugby \n"]
+    assert rows(csv_files.read_lookups(folder)) == rows(lookup)
+
+
+def test_every_file_of_a_large_lookup_starts_with_its_header(spark, folder, monkeypatch):
+    monkeypatch.setattr(csv_files, "ROWS_PER_FILE", 10)
+    labels = enumerate([LONG_NOTE, " a", "a\r\n", "#", *map(str, range(30))])
+    entries = [(name, *entry) for entry in labels for name in "xy"]
+    lookup = frame(spark, "column_name STRING, code BIGINT, label STRING", *entries)
+    csv_files.write_lookups(measure(lookup), folder)
+    files = Path(folder.path).glob("column_name=y/*.csv")
+    assert [path.read_text()[:3] for path in files] == [",y\n"] * 7
+    assert rows(csv_files.read_lookups(folder)) == rows(lookup)
 
 
 def test_lines_are_numbered_across_splits_and_files(spark, tmp_path, configure):

@@ -101,9 +101,13 @@ def test_any_report_is_scored_and_never_by_its_own_outcome(spark, tmp_path, job,
 
 def test_every_weather_label_can_be_predicted(spark, tmp_path):
     def conditions(number):
-        return {"road_surface_conditions": f"surface {number}", "weather_conditions": f"sky {number}"}
+        return {
+            "road_surface_conditions": f"surface {number}", "weather_conditions": f"sky {number}"
+        }
 
-    history = made_up.accidents(*(record(**conditions(n)) for n in range(40) for _ in range(1 + 3 * n)))
+    history = made_up.accidents(
+        *(record(**conditions(n)) for n in range(40) for _ in range(1 + 3 * n))
+    )
     reports = [message(n, 1, accident_date="1/7/2005", **conditions(n)) for n in range(41)]
     data_dir = made_up.write_tables(tmp_path, accidents=history, accident_updates=reports)
     filled = predictions.learned_weather_imputation(spark, data_dir)

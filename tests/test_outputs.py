@@ -69,7 +69,7 @@ def test_prepared_exports_agree_and_outlive_a_failed_run(spark, tmp_path, folder
     third = exported.where("source_ref = 3").first()
     assert (third["road_type_One-way st."], third["road_type_Single"]) == (1, 0)
     assert (third.binned_date, third.binned_date_lo, third.binned_date_hi) == (1, 10958, 10959)
-    lookup = read_lookups(stored / "lookups", CODED_COLUMNS)
+    lookup = read_lookups(stored / "lookups")
     assert rows(lookup) == rows(prepared.lookup.select(lookup.columns))
     columns = stored.read_json("columns.json")
     assert {"name": "accident_date", "type": "date", "non_null": 11} in columns

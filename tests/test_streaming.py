@@ -82,7 +82,9 @@ def test_a_small_batch_touches_only_its_own_part_of_a_large_state(spark, tmp_pat
     reports = [made_up.message(n, 1, accident_index=f"K{n}") for n in range(5000)]
     deliver_messages(tmp_path, "0.parquet", reports)
     job(spark, str(tmp_path), folder.path)
-    withdrawals = [made_up.message(-n, 2, "withdrawal", accident_index=f"K{n}") for n in range(1, 11)]
+    withdrawals = [
+        made_up.message(-n, 2, "withdrawal", accident_index=f"K{n}") for n in range(1, 11)
+    ]
     deliver_messages(tmp_path, "1.parquet", withdrawals)
     with event_log(spark, tmp_path) as events:
         assert ("district", "Ashby", 4990) in rows(job(spark, str(tmp_path), folder.path))

@@ -27,7 +27,15 @@ ALIASES = table(("raw_name", "standard_name", "applies_to"), ("Old", "Brook", "a
 # The casualties are 1, 1, 2, 3, 3 and 13, so their 10th and 90th percentiles are 1 and 8.
 ARCHIVE = {
     "coded_accidents": table(
-        ("archive_ref", DISTRICT, "accident_time", "accident_date", SURFACE, "day_of_week", CASUALTIES),
+        (
+            "archive_ref",
+            DISTRICT,
+            "accident_time",
+            "accident_date",
+            SURFACE,
+            "day_of_week",
+            CASUALTIES,
+        ),
         (1, 0, "0:00", "1999-01-31", 0, 0, 1),
         (2, 1, "00:59", "1/2/1998", 0, 0, 13),
         (3, 2, "23:59", "31/01/1997", 1, 0, 2),
@@ -78,7 +86,9 @@ def test_on_the_archive(run, name):
 
 def test_a_tie_for_tenth_place_goes_to_the_smaller_name(run):
     archive = table(("archive_ref", DISTRICT), *enumerate([*range(11), 0]))
-    labels = table(("column_name", "code", "label"), *((DISTRICT, *p) for p in enumerate("KJIHGFEDCBA")))
+    labels = table(
+        ("column_name", "code", "label"), *((DISTRICT, *p) for p in enumerate("KJIHGFEDCBA"))
+    )
     top = run("top_districts", coded_accidents=archive, code_labels=labels)
     assert "".join(row.district for row in top.orderBy("place").collect()) == "KABCDEFGHI"
 
@@ -93,9 +103,13 @@ def test_recoding_makes_room_for_current_labels(run):
 
 
 def test_iso_weeks_around_new_year(run):
-    weeks = {"1/1/2000": 52, "2/1/2000": 52, "3/1/2000": 1, "2001-12-31": 1, "2/1/2005": 53, "": None}
+    weeks = {
+        "1/1/2000": 52, "2/1/2000": 52, "3/1/2000": 1, "2001-12-31": 1, "2/1/2005": 53, "": None
+    }
     found = run("calendar_features", accidents=records(["accident_date"], *zip(weeks)))
-    assert [week for _, week in rows(found.select("source_ref", "week_number"))] == [*weeks.values()]
+    assert [
+        week for _, week in rows(found.select("source_ref", "week_number"))
+    ] == [*weeks.values()]
 
 
 def test_weekly_trend_counts_empty_weeks_as_zero(run):
@@ -129,14 +143,18 @@ def test_the_rollup_counts_each_key_once(run):
 
 def test_rates_tie_by_name_and_need_a_population(run):
     entries = [("Brook", "2,000"), (" Ashby", "1000"), ("Ashby", "5"), ("Zero", "0")]
-    census = table(("entry_no", "area_name", "population_text"), *((n, *e) for n, e in enumerate(entries)))
+    census = table(
+        ("entry_no", "area_name", "population_text"), *((n, *e) for n, e in enumerate(entries))
+    )
     given = records(
         (DISTRICT, "accident_date", CASUALTIES),
         *((name, "31/12/2000", 1) for name in ("Old", "Brook", "Ashby", "Zero", "Nowhere", None)),
         ("Brook", "1/1/2001", None),
         ("Brook", "31/2/2001", 1),
     )
-    rates = run("district_accident_rates", accidents=given, census_areas=census, name_aliases=ALIASES)
+    rates = run(
+        "district_accident_rates", accidents=given, census_areas=census, name_aliases=ALIASES
+    )
     assert rows(rates) == [
         ("Ashby", 2000, 1, 1, 1000, 100, 1),
         ("Brook", 2000, 2, 2, 2000, 100, 2),
@@ -148,9 +166,11 @@ def test_rates_tie_by_name_and_need_a_population(run):
 
 def test_drift_compares_only_consecutive_years(run):
     years = {2000: ["B", "B", "C", "D"], 2001: ["A", "B", "D", "D", None, "missing"], 2003: ["A"]}
-    given = records((YEAR, FORCE), (None, "E"), *((y, f) for y, forces in years.items() for f in forces))
+    given = records(
+        (YEAR, FORCE), (None, "E"), *((y, f) for y, forces in years.items() for f in forces)
+    )
     drift = run("label_drift_by_year", accidents=given).where(f"column_name = '{FORCE}'")
-    # A is new, C is lost, and B moves from code 0 to 1. Each of the four shares changes by a quarter.
+    # A is new, C is lost, and B moves from code 0 to 1. All four shares change by a quarter.
     assert rows(drift) == [(FORCE, 2001, 1, 1, 1, 0.5)]
 
 
@@ -207,9 +227,13 @@ def test_each_year_has_its_own_modes_codes_scales_and_bins(run):
 def test_the_audit_puts_each_line_in_its_first_kind(run):
     # The damaged lines are made up for the test.
     sound, header = csv_line(record()), ",".join(RECORD_COLUMNS)
-    texts = {"b": [header, sound, "", " ", f"{sound},", f'"{sound}'], "a": [sound, sound, header[:15]]}
+    texts = {
+        "b": [header, sound, "", " ", f"{sound},", f'"{sound}'], "a": [sound, sound, header[:15]]
+    }
     lines = ((name, text) for name in texts for text in texts[name])
-    given = table(("line_id", "file_name", "line_text"), *((n, *line) for n, line in enumerate(lines)))
+    given = table(
+        ("line_id", "file_name", "line_text"), *((n, *line) for n, line in enumerate(lines))
+    )
     assert rows(run("csv_delivery_audit", accident_csv_lines=given)) == [
         ("a", 3, 0, 1, 0, 0, 0, 2, 2, False),
         ("b", 6, 1, 1, 1, 1, 1, 1, 0, True),
