@@ -8,7 +8,7 @@ of a document however repetitive it is.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -28,12 +28,14 @@ LINE_RULES = ("navigation", "boilerplate", "punctuation")
 SYMBOL = "[#*$%&|<>]"
 
 # The end of a sentence in Latin, Arabic, Devanagari or East Asian writing.
-SENTENCE_END = r"""[.!?…؟।]["'”’»)\]]*+(\s|\z)|[。！？]"""
+_SENTENCE_END = r"""[.!?…؟।]["'”’»)\]]*+(\s|\z)|[。！？]"""
 
-# Characters that are rare in prose: markup symbols, and marks that are doubled for emphasis.
-_NOISE = r"[#*$%&|<>^~=\\{}]|[!?](?:(?=[!?])|(?<=[!?]{2}))"
+# Characters that are rare in prose: markup symbols, and marks that are doubled for emphasis. This
+# pattern and the next start with a single class, which passes over ordinary text fastest.
+_NOISE = r"[#*$%&|<>^~=\\{}!?](?:(?<![!?])|(?=[!?])|(?<=[!?]{2}))"
 
-_MENU_SEPARATOR = r"[|›·•]|[»>](?<= .)(?= )"
+# What separates the items of a menu. The last two also quote and compare, so they need spaces.
+_MENU_SEPARATOR = r"[|›·•»>](?:(?<![»>])|(?<= .)(?= ))"
 
 # Whole lines that are the label of a link or button.
 NAVIGATION_LABELS = (
@@ -74,7 +76,7 @@ BOILERPLATE_PHRASES = (
 class QualityRules:
     """When a line is removed, and when a document is rejected."""
 
-    # Navigation: a label, or items between separators that are this short on average.
+    # Navigation: a label, or a line that mostly consists of separators and items this short.
     navigation_labels: Sequence[str] = NAVIGATION_LABELS
     max_menu_item_chars: int = 30
     # Boilerplate: a phrase in a line this short. A longer line discusses the phrase.
@@ -92,19 +94,22 @@ class QualityRules:
         """The first of ``LINE_RULES`` that a line fails; null for prose and for blank lines."""
         chars = F.length(line)
         is_label = line.rlike(rf"(?iu)\A\W*+({_any_of(self.navigation_labels)})\W*\z")
-        is_menu = bind(
-            F.regexp_count(line, F.lit(_MENU_SEPARATOR)),
-            lambda gaps: (gaps >= 2) & (chars / (gaps + 1) <= self.max_menu_item_chars),
+        long_items = F.filter(
+            F.split(line, _MENU_SEPARATOR), lambda item: F.length(item) > self.max_menu_item_chars
+        )
+        is_menu = (F.regexp_count(line, F.lit(_MENU_SEPARATOR)) >= 2) & (
+            2 * F.length(F.concat_ws("", long_items)) < chars
         )
         is_boilerplate = (chars <= self.max_boilerplate_chars) & line.rlike(
             rf"(?iu)\b({_any_of(self.boilerplate_phrases)})\b"
         )
         is_noisy = F.regexp_count(line, F.lit(_NOISE)) > self.max_noise_share * chars
+        has_sentence = line.endswith(".") | line.rlike(_SENTENCE_END)
         return (
             F.when(~line.rlike(WORD_CHARACTER), F.lit(None))
             .when(is_label | is_menu, "navigation")
             .when(is_boilerplate, "boilerplate")
-            .when(~line.rlike(SENTENCE_END) | is_noisy, "punctuation")
+            .when(~has_sentence | is_noisy, "punctuation")
         )
 
 
@@ -196,7 +201,8 @@ def _counts(text: Column) -> Column:
             "word_chars": F.length(F.concat_ws("", words)),
             "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
             "n_dup_lines": bind(
-                lines_with_words(text), lambda lines: F.size(lines) - F.size(F.array_distinct(lines))
+                lines_with_words(text),
+                lambda lines: F.size(lines) - F.size(F.array_distinct(lines)),
             ),
             "n_repeat_words": _words_in_repeated_windows(words),
         }
@@ -206,20 +212,22 @@ def _counts(text: Column) -> Column:
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
-    """Sorting makes equal windows neighbours. Then the words that their starts cover are summed."""
+    """Sorting makes equal windows neighbours. Then the words that their starts cover are summed.
+
+    Structs are slow to sort. So all windows are first sorted as numbers, each a hash above a start,
+    and only those that share their hash are sorted and compared by their text.
+    """
     last = F.size(words) - 3
 
-    def window(start: Column) -> Column:
-        text = F.concat_ws(" ", words[start], words[start + 1], words[start + 2])
-        # The hash in front only saves the sort from comparing texts that differ.
-        return F.struct(F.hash(text).alias("hash"), text.alias("text"), start.alias("start"))
+    def window(start: Column) -> list[Column]:
+        return [words[start], words[start + 1], words[start + 2]]
 
-    def repeated_starts(windows: Column) -> Column:
-        def has_twin(this: Column, place: Column) -> Column:
-            before, after = F.get(windows, place - 1), F.get(windows, place + 1)
-            return (this["text"] == before["text"]) | (this["text"] == after["text"])
+    def as_number(start: Column) -> Column:
+        return F.shiftleft(F.hash(*window(start)).cast("long"), 32) + start
 
-        return F.sort_array(F.filter(windows, has_twin)["start"])
+    def as_struct(number: Column) -> Column:
+        start = number.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("text"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         def newly_covered(start: Column, place: Column) -> Column:
@@ -227,5 +235,19 @@ def _words_in_repeated_windows(words: Column) -> Column:
 
         return F.aggregate(F.transform(starts, newly_covered), F.lit(0), lambda a, b: a + b)
 
-    in_order = F.sort_array(F.transform(F.sequence(F.lit(0), last), window))
-    return F.when(last > 0, bind(bind(in_order, repeated_starts), covered)).otherwise(0)
+    numbers = F.transform(F.sequence(F.lit(0), last), as_number)
+    suspects = _with_twins(numbers, lambda number: F.shiftright(number, 32))
+    repeated = _with_twins(F.transform(suspects, as_struct), lambda struct: struct["text"])
+    return F.when(last > 0, bind(F.sort_array(repeated["start"]), covered)).otherwise(0)
+
+
+def _with_twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values whose key another has too. Sorting the values must bring equal keys together."""
+
+    def among(in_order: Column) -> Column:
+        def has_twin(value: Column, place: Column) -> Column:
+            return key(value).isin(*(key(F.get(in_order, place + step)) for step in (-1, 1)))
+
+        return F.filter(in_order, has_twin)
+
+    return bind(F.sort_array(values), among)
