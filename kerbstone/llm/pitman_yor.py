@@ -100,7 +100,7 @@ class PitmanYor:
             low, high = np.where(too_many, middle, low), np.where(too_many, high, middle)
         mean = rates / d * -np.expm1(d * middle)
         explained = elsewhere**2 / ((1 - d) * z / gap**2 + elsewhere * (1 + (1 - d) * z / gap))
-        trials = np.ceil(mean / np.clip(explained / mean, 1e-4, 1))
+        trials = np.maximum(np.rint(mean / np.maximum(explained / mean, 1e-4)), np.ceil(mean))
         return np.minimum(random.binomial(trials.astype(np.int64), mean / trials), later)
 
 
