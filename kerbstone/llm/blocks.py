@@ -3,7 +3,8 @@
 At one Spark row per token, the rows' overhead would be most of the work. So a *block* of documents
 sends each *shard* of the key space a single row, which holds the block's distinct keys in that
 shard, and gets a single row of answers back. Blocked matrix factorization joins in the same way.
-Keys are unsigned 64-bit hashes, and a shard is a range of them.
+Keys are unsigned 64-bit hashes, and a shard is a range of them. Arrays travel as their bytes, which
+Spark copies whole instead of element by element.
 """
 
 from __future__ import annotations
@@ -15,14 +16,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from numpy.typing import DTypeLike
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from kerbstone.llm.batches import Batches, list_column, map_batches, offsets_of, text_slices
+from kerbstone.llm.batches import Batches, binary_column, map_batches, offsets_of, text_slices
 
 # The first columns of the rows that ``answer`` and ``scatter`` make.
 ADDRESS = "shard long, block long"
-KEYS = f"{ADDRESS}, keys array<long>"
+KEYS = f"{ADDRESS}, keys binary"
 
 
 def numbered_blocks(batches: Batches, block_bytes: int) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -62,7 +64,7 @@ def pack(**arrays: np.ndarray) -> pa.Table:
     return pa.table(columns)
 
 
-def unpack(row: pa.Table | pa.RecordBatch, name: str, kind: type = np.int64) -> np.ndarray:
+def unpack(row: pa.Table, name: str, kind: DTypeLike = np.int64) -> np.ndarray:
     """An array that ``pack`` stored in the first row."""
     planes = np.load(io.BytesIO(zstandard.decompress(row[name][0].as_buffer())))
     return np.stack(planes, axis=-1).view(f"<u{len(planes)}")[..., 0].astype(kind, copy=False)
@@ -81,39 +83,36 @@ def scatter(block: int, keys: np.ndarray, shards: int, **values: np.ndarray) ->
     shard = ((keys >> 32) * shards >> 32).view(np.int64)
     starts = np.flatnonzero(np.diff(shard, prepend=-1))
     offsets = np.append(starts, len(keys))
-    lists = {"keys": keys.view(np.int64), **values}
     return pa.table(
         {"shard": shard[starts], "block": np.full(len(starts), block)}
-        | {name: list_column(column, offsets) for name, column in lists.items()}
+        | {name: _runs(column, offsets) for name, column in {"keys": keys, **values}.items()}
     )
 
 
-def flat(rows: pa.Table, name: str) -> np.ndarray:
-    """The elements of an array column, row after row."""
-    return rows[name].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+def answer(asked: pa.Table, **values: np.ndarray) -> pa.Table:
+    """``(shard, block, ...)``: for each scattered row, the values of its keys."""
+    offsets = offsets_of(pc.binary_length(asked["keys"]).to_numpy() // 8)
+    answers = {name: _runs(column, offsets) for name, column in values.items()}
+    return with_columns(asked.select(["shard", "block"]), pa.table(answers))
 
 
-def flat_keys(rows: pa.Table) -> np.ndarray:
-    """The keys of scattered rows."""
-    return flat(rows, "keys").view(np.uint64)
+def _runs(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    return binary_column(np.ascontiguousarray(values).view(np.uint8), values.itemsize * offsets)
 
 
-def answer(asked: pa.Table, **values: np.ndarray) -> pa.Table:
-    """``(shard, block, ...)``: for each scattered row, the values of its keys.
+def flat(rows: pa.Table, name: str, kind: DTypeLike = np.int64) -> np.ndarray:
+    """The values of scattered rows or of answers, row after row."""
+    return np.frombuffer(b"".join(rows[name].drop_null().to_numpy()), kind)
 
-    A matrix gives several values for each key.
-    """
-    offsets = offsets_of(pc.list_value_length(asked["keys"]).to_numpy())
-    answers = asked.select(["shard", "block"])
-    for name, column in values.items():
-        width = column.shape[1] if column.ndim == 2 else 1
-        answers = answers.append_column(name, list_column(column.ravel(), width * offsets))
-    return answers
+
+def flat_keys(rows: pa.Table) -> np.ndarray:
+    """The keys of scattered rows."""
+    return flat(rows, "keys", np.uint64)
 
 
-def gather(answers: pa.Table, name: str) -> np.ndarray:
+def gather(answers: pa.Table, name: str, kind: DTypeLike = np.int64) -> np.ndarray:
     """A block's answers from all shards, in the order of the keys that it scattered."""
-    return flat(answers.select(["shard", name]).drop_null().sort_by("shard"), name)
+    return flat(answers.select(["shard", name]).sort_by("shard"), name, kind)
 
 
 def sums(places: np.ndarray, values: np.ndarray, length: int) -> np.ndarray:

@@ -67,7 +67,7 @@ _VOCABULARY = (
     "words binary, counts binary, least_tables binary, seating binary, samples binary, "
     "shard long, n_words long, n_tokens long, parent_customers long, parent_tables long"
 )
-_TABLES_BY_WORD = f"{KEYS}, as_context array<long>, as_dish array<long>"
+_TABLES_BY_WORD = f"{KEYS}, as_context binary, as_dish binary"
 
 
 @dataclass(frozen=True)
@@ -211,7 +211,7 @@ class _Sampler:
             lots = self._random(0, "shard", counted).permutation(len(pair))
             best = np.zeros(len(keys), np.int64)
             np.maximum.at(best, pair, lots)
-            totals = sums(pair, flat(counted, "counts"), len(keys))
+            totals = sums(pair, flat(counted, "counts", np.int32), len(keys))
             return answer(counted, customers=totals[pair] * (lots == best[pair]))
 
         def keep(row: pa.Table, answers: pa.Table) -> pa.Table:
@@ -272,13 +272,13 @@ class _Sampler:
             shard = with_columns(shard, shard=number, n_words=len(words), n_tokens=counts.sum())
             return _with_seating(shard, seating)
 
-        counted = each_row(blocks, count, f"{KEYS}, counts array<int>").groupBy("shard")
-        totals = stage(counted.applyInArrow(assign, f"{ADDRESS}, customers array<long>"))
+        counted = each_row(blocks, count, f"{KEYS}, counts binary").groupBy("shard")
+        totals = stage(counted.applyInArrow(assign, f"{ADDRESS}, customers binary"))
         kept = stage(together("block", blocks, totals.rows, keep, f"{_DISHES}, {_BLOCK_WORDS}"))
         totals.discard()
         word_columns = ("all_words", "counts", "as_context", "as_dish")
         reported = each_row(
-            kept.rows.select(*word_columns), report, f"{_TABLES_BY_WORD}, counts array<long>"
+            kept.rows.select(*word_columns), report, f"{_TABLES_BY_WORD}, counts binary"
         )
         vocabulary = stage(reported.groupBy("shard").applyInArrow(list_words, _VOCABULARY))
         return Staged(kept.rows.drop(*word_columns), kept.discard), vocabulary
@@ -289,6 +289,7 @@ class _Sampler:
         """One Gibbs sweep over all restaurants. After the burn-in its seating is remembered."""
         contexts, parent = self.model.contexts, self.model.parent
         inherited, is_sample = self._inherited(totals), number >= self.model.burn_in
+        all_weight = parent.strength + totals.parent_customers
 
         def draw_rates(shard: pa.Table, asked: pa.Table) -> pa.Table:
             random = self._random(3 * number + 1, "shard", shard)
@@ -299,8 +300,8 @@ class _Sampler:
             return answer(asked, opening=opening[places], weights=weights[places])
 
         def reseat(row: pa.Table, answers: pa.Table) -> pa.Table:
-            opening = gather(answers, "opening").astype(float)
-            shares = gather(answers, "weights") / float(parent.strength + totals.parent_customers)
+            opening = gather(answers, "opening", np.float32).astype(float)
+            shares = gather(answers, "weights", np.float32) / all_weight
             rates = opening[unpack(row, "contexts")] * shares[unpack(row, "followers")]
             random = self._random(3 * number + 2, "block", row)
             tables = contexts.seat(unpack(row, "customers"), rates, random)
@@ -334,7 +335,7 @@ class _Sampler:
             vocabulary.rows.select("shard", "words", "seating"),
             self._asking_for_words(dishes.rows),
             draw_rates,
-            f"{ADDRESS}, opening array<float>, weights array<float>",
+            f"{ADDRESS}, opening binary, weights binary",
         )
         new_dishes = stage(together("block", dishes.rows, rates, reseat, _DISHES))
         dishes.discard()
@@ -355,16 +356,13 @@ class _Sampler:
 
         def score(row: pa.Table, answers: pa.Table) -> pa.Table:
             block = _Block(row)
-            rank = np.argsort(np.argsort(block.words))
-            counts = gather(answers, "counts")[rank]
-            backing_off, in_parent = (
-                gather(answers, name).reshape(len(rank), -1)[rank].T.astype(float, order="C")
-                for name in ("parent_mass", "in_parent")
-            )
+            facts = gather(answers, "facts", self._fact_type)[np.argsort(np.argsort(block.words))]
+            counts = facts["count"]
             _, pair = np.unique(block.pair_keys(), return_inverse=True)
-            mass = gather(answers, "own_mass").astype(float)[pair]
-            for parent_mass, probability in zip(backing_off, in_parent / len(samples)):
-                mass += parent_mass[block.contexts] * probability[block.tokens]
+            mass = gather(answers, "own_mass", np.float32).astype(float)[pair]
+            for parent_mass, in_parent in zip(facts["parent_mass"].T, facts["in_parent"].T):
+                share = parent_mass.astype(float) / len(samples)
+                mass += share[block.contexts] * in_parent.astype(float)[block.tokens]
             # A word is a context exactly as often as it is a token.
             logs = np.log10(mass / (contexts.strength + counts)[block.contexts])
             unigram = (counts + 0.5) / (totals.n_tokens + 0.5 * (totals.n_words + 1))
@@ -413,13 +411,13 @@ class _Sampler:
 
         def add_up(rows: pa.Table) -> pa.Table:
             _, pair = np.unique(flat_keys(rows), return_inverse=True)
-            mass = np.bincount(pair, flat(rows, "mass"))
+            mass = np.bincount(pair, flat(rows, "mass", np.float32))
             own = self.model.contexts.own_mass(mass, mass > 0).astype(np.float32)
             return answer(rows, own_mass=own[pair])
 
-        schema = f"{KEYS}, mass array<float>"
+        schema = f"{KEYS}, mass binary"
         rows = each_row(blocks, ask, schema).union(each_row(dishes, report, schema))
-        answers = rows.groupBy("shard").applyInArrow(add_up, f"{ADDRESS}, own_mass array<float>")
+        answers = rows.groupBy("shard").applyInArrow(add_up, f"{ADDRESS}, own_mass binary")
         return answers.where(F.col("block") != _NO_BLOCK)
 
     def _word_facts(
@@ -440,22 +438,25 @@ class _Sampler:
                 places = _places(shard, asked)
             all_tables, customers, tables = seatings.transpose(1, 2, 0)
             in_parent = parent.own_mass(customers, tables) + inherited
-            in_parent /= parent.strength + all_customers
-            return answer(
-                asked,
-                counts=counts[places],
-                parent_mass=contexts.parent_mass(all_tables).astype(np.float32)[places],
-                in_parent=in_parent.astype(np.float32)[places],
-            )
+            facts = np.empty(len(counts), self._fact_type)
+            facts["count"] = counts
+            facts["parent_mass"] = contexts.parent_mass(all_tables)
+            facts["in_parent"] = in_parent / (parent.strength + all_customers)
+            return answer(asked, facts=facts.take(places))
 
         return together(
             "shard",
             vocabulary.select("shard", "words", "counts", "samples"),
             self._asking_for_words(blocks),
             look_up,
-            f"{ADDRESS}, counts array<long>, parent_mass array<float>, in_parent array<float>",
+            f"{ADDRESS}, facts binary",
         )
 
+    @property
+    def _fact_type(self) -> np.dtype:
+        by_sample = np.float32, (self.model.samples,)
+        return np.dtype([("count", np.int64), ("parent_mass", by_sample), ("in_parent", by_sample)])
+
     def _asking_for_words(self, blocks: DataFrame) -> DataFrame:
         def ask(row: pa.Table) -> pa.Table:
             words = np.sort(unpack(row, "words", np.uint64))

@@ -42,8 +42,10 @@ from kerbstone.operators.components import connected_components, least_connected
 from kerbstone.operators.side_tables import SideTable, measure
 from kerbstone.workspace import checkpoint, stage
 
-# A document takes at least this share of a tile's side, which bounds the documents in a tile.
-_MAX_TILE_SIDE = 250
+# The most documents on one side of a tile. A star gains nothing from large tiles, since only its
+# pivot is sent to more than one.
+_STAR_SIDE = 100
+_TILE_SIDE = 500
 
 
 @dataclass(frozen=True)
@@ -170,7 +172,9 @@ def _components(nodes: DataFrame, texts: DataFrame, search: NearDuplicateSearch)
     members = measure(pivots.join_to(placed, ["bucket"], "inner").distinct()).frame
 
     stars = members.selectExpr("pivot AS bucket", "node", "n_shingles", "node = pivot AS probes")
-    links = measure(_confirmed_links(stars.distinct(), texts, search)).frame
+    links = measure(
+        _confirmed_links(_tiles(stars.distinct(), _STAR_SIDE, search), texts, search)
+    ).frame
     components = measure(connected_components(links))
 
     others = components.join_to(members.where("node <> pivot").drop("pivot"), ["node"])
@@ -181,7 +185,7 @@ def _components(nodes: DataFrame, texts: DataFrame, search: NearDuplicateSearch)
         unsettled = unsettled.where(~is_crowded).unionByName(_unsettled(thinned))
     if unsettled.isEmpty():
         return components
-    more_links = _confirmed_links(unsettled.drop("component", "members"), texts, search)
+    more_links = _confirmed_links(_tiles(unsettled, _TILE_SIDE, search), texts, search)
     return measure(connected_components(links.union(more_links)))
 
 
@@ -222,12 +226,17 @@ def _able_to_link(members: DataFrame, texts: DataFrame, search: NearDuplicateSea
         for number, batch in blocks.numbered_blocks(batches, SLICE_BYTES):
             sets = shingle_sets(batch["text"], search.shingle_words)
             shingles, places = np.unique(np.concatenate(sets), return_inverse=True)
-            row = blocks.pack(shingles=shingles, places=places, sizes=np.array([*map(len, sets)]))
-            ids = {name: list_column(batch[name], [0, len(sets)]) for name in ("node", "component")}
-            yield from blocks.with_columns(row, pa.table(ids), block=number).to_batches()
+            row = blocks.pack(
+                shingles=shingles,
+                places=places,
+                sizes=np.array([len(one) for one in sets]),
+                node=batch["node"].to_numpy().view(np.uint64),
+                component=batch["component"].to_numpy().view(np.uint64),
+            )
+            yield from blocks.with_columns(row, block=number).to_batches()
 
     def ask(row: pa.Table) -> pa.Table:
-        holders = np.repeat(blocks.flat(row, "component"), blocks.unpack(row, "sizes"))
+        holders = np.repeat(blocks.unpack(row, "component"), blocks.unpack(row, "sizes"))
         holder, several = _holders(blocks.unpack(row, "places"), holders)
         shingles = blocks.unpack(row, "shingles", np.uint64)
         number = row["block"][0].as_py()
@@ -236,20 +245,20 @@ def _able_to_link(members: DataFrame, texts: DataFrame, search: NearDuplicateSea
     def compare(asked: pa.Table) -> pa.Table:
         _, places = np.unique(blocks.flat_keys(asked), return_inverse=True)
         _, several = _holders(places, blocks.flat(asked, "holder"))
-        several[places[blocks.flat(asked, "several")]] = True
+        several[places[blocks.flat(asked, "several", bool)]] = True
         return blocks.answer(asked, several=several[places])
 
     def count(row: pa.Table, answers: pa.Table) -> pa.Table:
-        elsewhere = blocks.gather(answers, "several")[blocks.unpack(row, "places")]
+        elsewhere = blocks.gather(answers, "several", bool)[blocks.unpack(row, "places")]
         counts = run_sums(elsewhere, blocks.unpack(row, "sizes"))
-        return pa.table({"node": blocks.flat(row, "node"), "count": counts})
+        return pa.table({"node": blocks.unpack(row, "node"), "count": counts})
 
     suspects = measure(members.select("node", "component", "n_shingles").distinct())
     shards = math.ceil(suspects.frame.agg(F.sum("n_shingles")).first()[0] / search.tile_shingles)
-    schema = "shingles binary, places binary, sizes binary, node array<long>, component array<long>"
+    schema = "shingles binary, places binary, sizes binary, node binary, component binary"
     encoded = checkpoint(map_batches(_with_texts(suspects, texts), encode, f"{schema}, block long"))
-    question = f"{blocks.KEYS}, holder array<long>, several array<boolean>"
-    answer = f"{blocks.ADDRESS}, several array<boolean>"
+    question = f"{blocks.KEYS}, holder binary, several binary"
+    answer = f"{blocks.ADDRESS}, several binary"
     answers = blocks.each_row(encoded, ask, question).groupBy("shard").applyInArrow(compare, answer)
     counts = blocks.together("block", encoded, answers, count, "node long, count long")
     share = search.exact_threshold
@@ -271,13 +280,13 @@ def _with_texts(rows: SideTable, texts: DataFrame) -> DataFrame:
     return rows.join_to(texts.withColumnRenamed("doc_id", "node"), ["node"], "inner")
 
 
-def _tiles(members: DataFrame, search: NearDuplicateSearch) -> DataFrame:
+def _tiles(members: DataFrame, side: int, search: NearDuplicateSearch) -> DataFrame:
     """``(node, bucket, low, high, part)``: the tiles in which each member is compared.
 
     The probing and the other members of a bucket are each dealt into parts of bounded size. A tile
     compares a probing part ``low`` with itself or with a later part ``high``.
     """
-    weight = F.greatest(F.col("n_shingles") / search.tile_shingles, F.lit(1 / _MAX_TILE_SIDE))
+    weight = F.greatest(F.col("n_shingles") / search.tile_shingles, F.lit(1 / side))
     weight = F.least(weight, F.lit(1.0)).cast("decimal(10, 9)")
     counts = members.groupBy("bucket").agg(
         F.ceil(F.sum(F.when(F.col("probes"), weight))).cast("long").alias("probing_parts"),
@@ -300,10 +309,8 @@ def _tiles(members: DataFrame, search: NearDuplicateSearch) -> DataFrame:
     )
 
 
-def _confirmed_links(
-    members: DataFrame, texts: DataFrame, search: NearDuplicateSearch
-) -> DataFrame:
-    """Links ``(a, b)`` that connect each probing member to all it resembles in its bucket."""
+def _confirmed_links(tiles: DataFrame, texts: DataFrame, search: NearDuplicateSearch) -> DataFrame:
+    """Links ``(a, b)`` that connect each probing member to all it resembles in its tiles."""
     tile = ("bucket", "low", "high")
 
     def verify(batches: Batches) -> Batches:
@@ -321,7 +328,7 @@ def _confirmed_links(
         if sets:
             yield _as_links([_tile_links(rows, sets, search)])
 
-    tiled = _with_texts(measure(_tiles(members, search)), texts).repartition(*tile)
+    tiled = _with_texts(measure(tiles), texts).repartition(*tile)
     return map_batches(tiled.sortWithinPartitions(*tile, "node"), verify, "a long, b long")
 
 

@@ -33,7 +33,7 @@ FREQUENT_PRETOKENS = 65_536
 # Longer pre-tokens are left to the workers' caches.
 _MAX_FREQUENT_BYTES = 32
 
-_SUMMARIES_MERGED_AT_ONCE = 32
+_SUMMARIES_MERGED_AT_ONCE = 8
 _SUMMARY = "part long, pretokens array<binary>, counts array<long>"
 _NO_COUNTS = pa.schema({"pretoken": pa.binary(), "count": pa.int64()}).empty_table()
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbstone.operators.side_tables import measure
-from kerbstone.workspace import checkpoint, ship_library
+from kerbstone.workspace import ship_library
 
 EDGES_PER_CHUNK = 2_000_000
 
@@ -25,18 +25,19 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     component analysis", ICDE 2020), so levels grow with the logarithm of the largest component.
     """
     levels: list[DataFrame] = []
+    links = measure(edges)
     while True:
         # A node appears once per chunk that saw it, so this window's groups stay small.
-        merged = checkpoint(
-            _merge_in_chunks(edges, len(levels), edges_per_chunk).withColumn(
+        merged = measure(
+            _merge_in_chunks(links, len(levels), edges_per_chunk).withColumn(
                 "component", F.min("root").over(Window.partitionBy("node"))
             )
         )
-        levels.append(merged.select("node", "component").distinct())
-        unfinished = merged.where("root <> component")
+        levels.append(merged.frame.select("node", "component").distinct())
+        unfinished = merged.frame.where("root <> component")
         if unfinished.isEmpty():
             break
-        edges = unfinished.selectExpr("root AS a", "component AS b").distinct()
+        links = merged.narrowed(unfinished.selectExpr("root AS a", "component AS b").distinct())
 
     labels = levels.pop()
     for level in reversed(levels):
@@ -48,7 +49,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
 
 
 def least_connected(ends: np.ndarray, node_count: int) -> np.ndarray:
-    """The least node that each node of a small graph reaches. Each column of ``ends`` is an edge."""
+    """The least node that each node of a small graph reaches. A column of ``ends`` is an edge."""
     parent = np.arange(node_count)
     while ends.size:
         np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
@@ -59,9 +60,9 @@ def least_connected(ends: np.ndarray, node_count: int) -> np.ndarray:
     return parent
 
 
-def _merge_in_chunks(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
+def _merge_in_chunks(edges: SideTable, seed: int, edges_per_chunk: int) -> DataFrame:
     """``(node, root)`` per chunk."""
-    ship_library(edges.sparkSession)
+    ship_library(edges.frame.sparkSession)
 
     def roots(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(chunk)
@@ -83,11 +84,13 @@ def _merge_in_chunks(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataF
         if size:
             yield roots(chunk)
 
-    ranked = edges.selectExpr(
+    ranked = edges.frame.selectExpr(
         "a", "b", f"xxhash64({seed}, a) AS rank_a", f"xxhash64({seed}, b) AS rank_b"
     ).withColumn("owner", F.expr("if(rank_a > rank_b, a, b)"))
     # With adaptive execution the hint replaces the repartition, and splits up a hub's edges.
     by_owner = ranked.repartition("owner").hint("rebalance", "owner")
+    # Chunks that are far from full would merge little, and so take more levels.
+    by_owner = by_owner.coalesce(1 + 8 * edges.row_count // edges_per_chunk)
     # Sorting gives a retried task the same chunks.
     in_order = by_owner.sortWithinPartitions("owner", "a", "b").drop("owner")
     return in_order.mapInArrow(merge, "node long, root long")
