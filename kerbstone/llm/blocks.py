@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import io
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -90,12 +91,31 @@ def scatter(block: int, keys: np.ndarray, shards: int, **values: np.ndarray) ->
 
 
 def answer(asked: pa.Table, **values: np.ndarray) -> pa.Table:
-    """``(shard, block, ...)``: for each scattered row, the values of its keys."""
+    """``(shard, block, ...)``: for each scattered row, the values of its keys, compressed."""
     offsets = offsets_of(pc.binary_length(asked["keys"]).to_numpy() // 8)
-    answers = {name: _runs(column, offsets) for name, column in values.items()}
+    answers = {
+        name: _compressed([column[start:stop] for start, stop in pairwise(offsets)])
+        for name, column in values.items()
+    }
     return with_columns(asked.select(["shard", "block"]), pa.table(answers))
 
 
+def answer_again(earlier: pa.Table, places: str, **values: np.ndarray) -> pa.Table:
+    """Answers to the same keys without new questions: ``values`` at the int32 answer ``places``."""
+    runs = [np.frombuffer(run, np.int32) for run in _decompressed(earlier[places])]
+    answers = {name: _compressed([column[run] for run in runs]) for name, column in values.items()}
+    return with_columns(earlier.select(["shard", "block"]), pa.table(answers))
+
+
+def _compressed(runs: list[np.ndarray]) -> pa.BinaryArray:
+    compressor = zstandard.ZstdCompressor(1)
+    return pa.array([compressor.compress(run.tobytes()) for run in runs], pa.binary())
+
+
+def _decompressed(runs: pa.ChunkedArray) -> Iterator[bytes]:
+    return map(zstandard.ZstdDecompressor().decompress, runs.drop_null().to_numpy())
+
+
 def _runs(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     return binary_column(np.ascontiguousarray(values).view(np.uint8), values.itemsize * offsets)
 
@@ -112,9 +132,40 @@ def flat_keys(rows: pa.Table) -> np.ndarray:
 
 def gather(answers: pa.Table, name: str, kind: DTypeLike = np.int64) -> np.ndarray:
     """A block's answers from all shards, in the order of the keys that it scattered."""
-    return flat(answers.select(["shard", name]).sort_by("shard"), name, kind)
+    in_order = answers.select(["shard", name]).sort_by("shard")
+    return np.frombuffer(b"".join(_decompressed(in_order[name])), kind)
 
 
 def sums(places: np.ndarray, values: np.ndarray, length: int) -> np.ndarray:
     """Integer ``values`` summed by their place."""
     return np.bincount(places, values, length).astype(np.int64)
+
+
+class SortedKeys:
+    """Hashes in ascending ``order``, where the run of each ``distinct`` one ``starts``.
+
+    Sorting numbers is several times faster than sorting their indexes. So each index travels in the
+    low bits of its hash, and the rare hashes that differ only there are put right afterwards.
+    """
+
+    def __init__(self, keys: np.ndarray) -> None:
+        low_bits = np.uint64((1 << len(keys).bit_length()) - 1)
+        tagged = keys & ~low_bits
+        tagged |= np.arange(len(keys), dtype=np.uint64)
+        tagged.sort()
+        tagged &= low_bits
+        self.order = tagged.view(np.int64)
+        in_order = keys[self.order]
+        if (in_order[1:] < in_order[:-1]).any():
+            correction = np.argsort(in_order, kind="stable")
+            self.order, in_order = self.order[correction], in_order[correction]
+        self._is_start = np.ones(len(keys), bool)
+        self._is_start[1:] = in_order[1:] != in_order[:-1]
+        self.starts = np.flatnonzero(self._is_start)
+        self.distinct = in_order[self.starts]
+
+    def places(self) -> np.ndarray:
+        """Where each of the given keys lies among the distinct ones."""
+        places = np.empty(len(self.order), np.int32)
+        places[self.order] = np.cumsum(self._is_start, dtype=np.int32) - 1
+        return places

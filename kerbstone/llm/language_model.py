@@ -10,9 +10,10 @@ Nothing is pruned, broadcast or collected. The sampler's state is two stored tab
   is kept by one of the blocks of documents that hold it;
 * ``vocabulary``: by shard, each word's counts as a context and as a dish of the parent.
 
-A sweep draws opening rates and the parent's distribution from the vocabulary, reseats all dishes in
-parallel, sums their tables by word, and reseats the parent. The parent's own opening rate, which is
-set by the tables of the whole corpus, is taken at its mean from the sweep before.
+A sweep is two steps, and each stores its messages to the other beside its new state. Blocks reseat
+their dishes in parallel and report their tables by word. Shards then reseat the parent, and answer
+with fresh opening rates and a fresh draw of the parent's distribution. The parent's own opening
+rate, which is set by the tables of the whole corpus, is taken at its mean from the sweep before.
 
 Blocks count their words and pairs before sending them, and pairs are sharded by a hash of both
 words. So a frequent word or pair costs one entry per block, and no restaurant has to fit in a task.
@@ -21,18 +22,22 @@ words. So a frequent word or pair costs one entry per block, and no restaurant h
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from kerbstone.llm.batches import Batches, Words, list_column, map_batches, mix
+from kerbstone.llm.batches import Batches, Words, list_column, map_batches, mix, offsets_of
 from kerbstone.llm.blocks import (
     ADDRESS,
     KEYS,
+    SortedKeys,
     answer,
+    answer_again,
     each_row,
     flat,
     flat_keys,
@@ -59,15 +64,17 @@ _BLOCK = (
     "block long, n_words long, n_tokens long"
 )
 _DISHES = (
-    "words binary, contexts binary, followers binary, customers binary, tables binary, "
-    "table_sums binary, block long"
+    "words binary, contexts binary, followers binary, customers binary, table_sums binary, "
+    "block long"
 )
-_BLOCK_WORDS = "all_words binary, counts binary, as_context binary, as_dish binary"
 _VOCABULARY = (
-    "words binary, counts binary, least_tables binary, seating binary, samples binary, "
+    "words binary, counts binary, least_tables binary, samples binary, "
     "shard long, n_words long, n_tokens long, parent_customers long, parent_tables long"
 )
-_TABLES_BY_WORD = f"{KEYS}, as_context binary, as_dish binary"
+
+# Messages add their columns to those of their sender, starting with the recipient.
+_REPORTS = "shard long, keys binary, as_context binary, as_dish binary"
+_VOCABULARY_AND_RATES = f"{_VOCABULARY}, block long, opening binary, weights binary"
 
 
 @dataclass(frozen=True)
@@ -112,14 +119,17 @@ def score_documents(
     )
     blocks = stage(_encoded(texts, model.block_bytes)).rows
     sizes = blocks.agg(F.sum("n_words"), F.sum("n_tokens")).first()
-    sampler = _Sampler(model, *(math.ceil((n or 1) / model.keys_per_shard) for n in sizes))
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    shards = (max(cores, math.ceil((n or 0) / model.keys_per_shard)) for n in sizes)
+    sampler = _Sampler(model, *shards)
 
-    dishes, vocabulary = sampler.first_seating(blocks)
+    pairs = sampler.count_pairs(blocks)
+    dishes, vocabulary = sampler.first_seating(blocks, pairs.rows)
     totals = [_totals(vocabulary)]
     for sweep in range(model.burn_in + model.samples):
         dishes, vocabulary = sampler.sweep(dishes, vocabulary, totals[-1], sweep)
         totals.append(_totals(vocabulary))
-    return sampler.scores(blocks, dishes, vocabulary, totals[-model.samples :])
+    return sampler.scores(blocks, pairs, dishes, vocabulary, totals[-model.samples :])
 
 
 def _encoded(texts: DataFrame, block_bytes: int) -> DataFrame:
@@ -157,8 +167,8 @@ class _Block:
         self.lengths = unpack(row, "lengths")
         self.trains = np.repeat(unpack(row, "trains", bool), self.lengths)
 
-    def pair_keys(self) -> np.ndarray:
-        return _pair_keys(self.words, self.contexts, self.tokens)
+    def pairs(self) -> SortedKeys:
+        return SortedKeys(_pair_keys(self.words, self.contexts, self.tokens))
 
     def by_document(self, values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, np.cumsum(self.lengths) - self.lengths)
@@ -168,9 +178,34 @@ def _pair_keys(words: np.ndarray, contexts: np.ndarray, followers: np.ndarray) -
     return mix(words)[contexts] + words[followers]
 
 
-def _totals(vocabulary: Staged) -> Row:
+@dataclass(frozen=True)
+class _Step:
+    """What a step of the sampler stored: its new ``state``, and its ``messages`` to the next."""
+
+    state: DataFrame
+    messages: DataFrame
+    discard: Callable[[], None]
+
+    @classmethod
+    def store(cls, rows: DataFrame, sender: str, recipient: str) -> _Step:
+        """Rows with a ``recipient`` are messages, and the columns from there on are theirs."""
+        stored, split = stage(rows), rows.columns.index(recipient)
+
+        def part(condition: Column, names: list[str]) -> DataFrame:
+            return stored.rows.where(condition).select(*(F.col(name).alias(name) for name in names))
+
+        state = part(F.col(recipient).isNull(), rows.columns[:split])
+        messages = part(F.col(recipient).isNotNull(), [sender, *rows.columns[split:]])
+        return cls(state, messages, stored.discard)
+
+
+def _stacked(*tables: pa.Table) -> pa.Table:
+    return pa.concat_tables(tables, promote_options="default").combine_chunks()
+
+
+def _totals(vocabulary: _Step) -> Row:
     names = ("n_words", "n_tokens", "parent_customers", "parent_tables")
-    return vocabulary.rows.selectExpr(*(f"coalesce(sum({n}), 0) AS {n}" for n in names)).first()
+    return vocabulary.state.selectExpr(*(f"coalesce(sum({n}), 0) AS {n}" for n in names)).first()
 
 
 def _places(shard: pa.Table, asked: pa.Table) -> np.ndarray:
@@ -180,12 +215,10 @@ def _places(shard: pa.Table, asked: pa.Table) -> np.ndarray:
     return np.where(words[places] == keys, places, -1)
 
 
-def _with_seating(shard: pa.Table, seating: np.ndarray) -> pa.Table:
+def _with_totals(shard: pa.Table, seating: np.ndarray) -> pa.Table:
     """``seating`` has three rows: tables as a context, and customers and tables in the parent."""
     _, customers, tables = seating.sum(axis=1)
-    return with_columns(
-        shard, pack(seating=seating), parent_customers=customers, parent_tables=tables
-    )
+    return with_columns(shard, parent_customers=customers, parent_tables=tables)
 
 
 @dataclass(frozen=True)
@@ -196,126 +229,126 @@ class _Sampler:
     word_shards: int
     pair_shards: int
 
-    def first_seating(self, blocks: DataFrame) -> tuple[Staged, Staged]:
-        """Count the training pairs and words, and give every dish a single table."""
+    def count_pairs(self, blocks: DataFrame) -> Staged:
+        """Count the training pairs. This is the only time that the keys of all pairs travel.
+
+        One of the blocks that train on a pair, at random, is told its ``customers``; others get 0.
+        ``entry`` is kept for scoring: the total if that is 0 or 1, and otherwise counts on from 2
+        through the shard's repeated pairs.
+        """
 
         def count(row: pa.Table) -> pa.Table:
             block = _Block(row)
-            keys, counts = np.unique(block.pair_keys()[block.trains], return_counts=True)
-            return scatter(block.number, keys, self.pair_shards, counts=counts.astype(np.int32))
+            pairs = block.pairs()
+            counts = np.add.reduceat(block.trains[pairs.order], pairs.starts, dtype=np.int32)
+            return scatter(block.number, pairs.distinct, self.pair_shards, counts=counts)
 
         def assign(counted: pa.Table) -> pa.Table:
-            """Tell one block, at random, each pair's total; the others get 0."""
             counted = counted.sort_by("block")
-            keys, pair = np.unique(flat_keys(counted), return_inverse=True)
-            lots = self._random(0, "shard", counted).permutation(len(pair))
-            best = np.zeros(len(keys), np.int64)
-            np.maximum.at(best, pair, lots)
-            totals = sums(pair, flat(counted, "counts", np.int32), len(keys))
-            return answer(counted, customers=totals[pair] * (lots == best[pair]))
+            pairs = SortedKeys(flat_keys(counted))
+            running = offsets_of(flat(counted, "counts", np.int32)[pairs.order])
+            before = running[pairs.starts]
+            totals = np.diff(before, append=running[-1])
+            seen = np.flatnonzero(totals)
+            lots = self._random(0, "shard", counted).random(len(seen)) * totals[seen]
+            keepers = np.searchsorted(running, before[seen] + lots.astype(np.int64), "right") - 1
+            customers = np.zeros(len(pairs.order), np.int64)
+            customers[pairs.order[keepers]] = totals[seen]
+            entry = np.where(totals > 1, 1 + np.cumsum(totals > 1), totals).astype(np.int32)
+            return answer(counted, customers=customers, entry=entry[pairs.places()])
+
+        counted = each_row(blocks, count, f"{KEYS}, counts binary").groupBy("shard")
+        return stage(counted.applyInArrow(assign, f"{ADDRESS}, customers binary, entry binary"))
+
+    def first_seating(self, blocks: DataFrame, pairs: DataFrame) -> tuple[_Step, _Step]:
+        """Give every dish a single table, and list the training words."""
 
         def keep(row: pa.Table, answers: pa.Table) -> pa.Table:
             block, customers = _Block(row), gather(answers, "customers")
-            training = np.flatnonzero(block.trains)
-            _, pair = np.unique(block.pair_keys()[training], return_inverse=True)
-            example = np.empty(len(customers), np.int64)
-            example[pair] = training
+            in_order, own = block.pairs(), np.flatnonzero(customers)
+            example, customers = in_order.order[in_order.starts[own]], customers[own]
             ends = np.array([block.contexts[example], block.tokens[example]])
 
             def by_word(places: np.ndarray) -> np.ndarray:
                 return np.bincount(places, minlength=len(block.words))
 
             repeated = customers > 1
-            words, (contexts, followers) = np.unique(
-                block.words[ends[:, repeated]], return_inverse=True
-            )
+            words = SortedKeys(block.words[ends[:, repeated].ravel()])
+            contexts, followers = np.split(words.places(), 2)
             dishes = pack(
-                words=words,
+                words=words.distinct,
                 contexts=contexts,
                 followers=followers,
                 customers=customers[repeated],
-                tables=np.ones(len(contexts)),
                 table_sums=np.zeros(len(contexts)),
             )
-            counts = by_word(block.tokens[training])
+            dishes = with_columns(dishes, block=block.number)
+            counts = by_word(block.tokens[block.trains])
             seen = np.flatnonzero(counts)
-            seen = seen[np.argsort(block.words[seen])]
-            all_words = pack(
-                all_words=block.words[seen],
+            seen = seen[SortedKeys(block.words[seen]).order]
+            census = scatter(
+                _NO_BLOCK,
+                block.words[seen],
+                self.word_shards,
+                as_context=by_word(ends[0])[seen],
+                as_dish=by_word(ends[1])[seen],
                 counts=counts[seen],
-                as_context=by_word(ends[0, customers > 0])[seen],
-                as_dish=by_word(ends[1, customers > 0])[seen],
-            )
-            return with_columns(with_columns(dishes, block=block.number), all_words)
-
-        def report(row: pa.Table) -> pa.Table:
-            counts = {name: unpack(row, name) for name in ("as_context", "as_dish", "counts")}
-            return scatter(
-                _NO_BLOCK, unpack(row, "all_words", np.uint64), self.word_shards, **counts
             )
+            questions = scatter(block.number, words.distinct, self.word_shards)
+            return _stacked(dishes, census, questions)
 
-        def list_words(reported: pa.Table) -> pa.Table:
-            words, places = np.unique(flat_keys(reported), return_inverse=True)
+        def list_words(messages: pa.Table) -> pa.Table:
+            is_census = pc.equal(messages["block"], _NO_BLOCK)
+            census = messages.filter(is_census)
+            words = SortedKeys(flat_keys(census))
             as_context, as_dish, counts = (
-                sums(places, flat(reported, name), len(words))
+                np.add.reduceat(flat(census, name)[words.order], words.starts)
                 for name in ("as_context", "as_dish", "counts")
             )
             seating = np.array([as_context, as_dish, np.ones_like(counts)])
             shard = pack(
-                words=words,
+                words=words.distinct,
                 counts=counts,
                 least_tables=seating[:2],
-                seating=seating,
                 samples=np.empty((0, *seating.shape)),
             )
-            number = reported["shard"][0].as_py()
-            shard = with_columns(shard, shard=number, n_words=len(words), n_tokens=counts.sum())
-            return _with_seating(shard, seating)
-
-        counted = each_row(blocks, count, f"{KEYS}, counts binary").groupBy("shard")
-        totals = stage(counted.applyInArrow(assign, f"{ADDRESS}, customers binary"))
-        kept = stage(together("block", blocks, totals.rows, keep, f"{_DISHES}, {_BLOCK_WORDS}"))
-        totals.discard()
-        word_columns = ("all_words", "counts", "as_context", "as_dish")
-        reported = each_row(
-            kept.rows.select(*word_columns), report, f"{_TABLES_BY_WORD}, counts binary"
-        )
-        vocabulary = stage(reported.groupBy("shard").applyInArrow(list_words, _VOCABULARY))
-        return Staged(kept.rows.drop(*word_columns), kept.discard), vocabulary
+            number = census["shard"][0].as_py()
+            shard = with_columns(shard, shard=number, n_words=len(counts), n_tokens=counts.sum())
+            asked = messages.filter(pc.invert(is_census))
+            # With one table for each word, each inherits about the discount.
+            inherited = self.model.parent.discount
+            rates = self._rates(shard, seating, asked, _places(shard, asked), inherited, 0)
+            return _stacked(_with_totals(shard, seating), rates)
+
+        schema, assigned = f"{_DISHES}, {_REPORTS}, counts binary", pairs.drop("entry")
+        dishes = _Step.store(together("block", blocks, assigned, keep, schema), "block", "shard")
+        listed = dishes.messages.groupBy("shard").applyInArrow(list_words, _VOCABULARY_AND_RATES)
+        return dishes, _Step.store(listed, "shard", "block")
 
     def sweep(
-        self, dishes: Staged, vocabulary: Staged, totals: Row, number: int
-    ) -> tuple[Staged, Staged]:
+        self, dishes: _Step, vocabulary: _Step, totals: Row, number: int
+    ) -> tuple[_Step, _Step]:
         """One Gibbs sweep over all restaurants. After the burn-in its seating is remembered."""
-        contexts, parent = self.model.contexts, self.model.parent
         inherited, is_sample = self._inherited(totals), number >= self.model.burn_in
-        all_weight = parent.strength + totals.parent_customers
-
-        def draw_rates(shard: pa.Table, asked: pa.Table) -> pa.Table:
-            random = self._random(3 * number + 1, "shard", shard)
-            wanted, places = np.unique(_places(shard, asked), return_inverse=True)
-            all_tables, customers, tables = unpack(shard, "seating")[:, wanted]
-            opening = contexts.opening_rates(all_tables, random).astype(np.float32)
-            weights = parent.dish_weights(customers, tables, inherited, random).astype(np.float32)
-            return answer(asked, opening=opening[places], weights=weights[places])
+        all_weight = self.model.parent.strength + totals.parent_customers
 
         def reseat(row: pa.Table, answers: pa.Table) -> pa.Table:
+            words = unpack(row, "words", np.uint64)
+            contexts, followers = unpack(row, "contexts"), unpack(row, "followers")
             opening = gather(answers, "opening", np.float32).astype(float)
             shares = gather(answers, "weights", np.float32) / all_weight
-            rates = opening[unpack(row, "contexts")] * shares[unpack(row, "followers")]
+            rates = opening[contexts] * shares[followers]
             random = self._random(3 * number + 2, "block", row)
-            tables = contexts.seat(unpack(row, "customers"), rates, random)
-            table_sums = unpack(row, "table_sums") + is_sample * tables
-            return with_columns(row, pack(tables=tables, table_sums=table_sums))
-
-        def report(row: pa.Table) -> pa.Table:
-            """By word, the tables beyond the one that every dish has."""
-            words, further = unpack(row, "words", np.uint64), unpack(row, "tables") - 1
-            as_context = sums(unpack(row, "contexts"), further, len(words))
-            as_dish = sums(unpack(row, "followers"), further, len(words))
-            some = as_context + as_dish > 0
-            counts = {"as_context": as_context[some], "as_dish": as_dish[some]}
-            return scatter(_NO_BLOCK, words[some], self.word_shards, **counts)
+            tables = self.model.contexts.seat(unpack(row, "customers"), rates, random)
+            if is_sample:
+                row = with_columns(row, pack(table_sums=unpack(row, "table_sums") + tables))
+            # The vocabulary already counts the one table that every dish has.
+            further = {
+                "as_context": sums(contexts, tables - 1, len(words)),
+                "as_dish": sums(followers, tables - 1, len(words)),
+            }
+            block = row["block"][0].as_py()
+            return _stacked(row, scatter(block, words, self.word_shards, **further))
 
         def reseat_parent(shard: pa.Table, reported: pa.Table) -> pa.Table:
             all_tables, customers = unpack(shard, "least_tables")
@@ -323,43 +356,55 @@ class _Sampler:
             all_tables = all_tables + sums(places, flat(reported, "as_context"), len(customers))
             customers = customers + sums(places, flat(reported, "as_dish"), len(customers))
             random = self._random(3 * number + 3, "shard", shard)
-            tables = parent.seat(customers, np.full(len(customers), inherited), random)
+            tables = self.model.parent.seat(customers, np.full(len(customers), inherited), random)
             seating = np.array([all_tables, customers, tables])
             if is_sample:
                 samples = np.array([*unpack(shard, "samples"), seating])
                 shard = with_columns(shard, pack(samples=samples))
-            return _with_seating(shard, seating)
+            rates = self._rates(shard, seating, reported, places, inherited, number + 1)
+            return _stacked(_with_totals(shard, seating), rates)
 
-        rates = together(
-            "shard",
-            vocabulary.rows.select("shard", "words", "seating"),
-            self._asking_for_words(dishes.rows),
-            draw_rates,
-            f"{ADDRESS}, opening binary, weights binary",
-        )
-        new_dishes = stage(together("block", dishes.rows, rates, reseat, _DISHES))
+        schema = f"{_DISHES}, {_REPORTS}"
+        reseated = together("block", dishes.state, vocabulary.messages, reseat, schema)
+        new_dishes = _Step.store(reseated, "block", "shard")
         dishes.discard()
-        reported = each_row(
-            new_dishes.rows.drop("customers", "table_sums"), report, _TABLES_BY_WORD
-        )
-        new_vocabulary = stage(
-            together("shard", vocabulary.rows, reported, reseat_parent, _VOCABULARY)
+        reseated = together(
+            "shard", vocabulary.state, new_dishes.messages, reseat_parent, _VOCABULARY_AND_RATES
         )
+        new_vocabulary = _Step.store(reseated, "shard", "block")
         vocabulary.discard()
         return new_dishes, new_vocabulary
 
+    def _rates(
+        self,
+        shard: pa.Table,
+        seating: np.ndarray,
+        asked: pa.Table,
+        places: np.ndarray,
+        inherited: float,
+        sweep: int,
+    ) -> pa.Table:
+        """Draw, once for each word asked for, its opening rate and its weight in the parent."""
+        random = self._random(3 * sweep + 1, "shard", shard)
+        is_wanted = np.zeros(seating.shape[1], bool)
+        is_wanted[places] = True
+        all_tables, customers, tables = seating[:, is_wanted]
+        opening = self.model.contexts.opening_rates(all_tables, random).astype(np.float32)
+        weights = self.model.parent.dish_weights(customers, tables, inherited, random)
+        drawn = (np.cumsum(is_wanted) - 1)[places]
+        return answer(asked, opening=opening[drawn], weights=weights.astype(np.float32)[drawn])
+
     def scores(
-        self, blocks: DataFrame, dishes: Staged, vocabulary: Staged, samples: list[Row]
+        self, blocks: DataFrame, pairs: Staged, dishes: _Step, vocabulary: _Step, samples: list[Row]
     ) -> DataFrame:
         """Look up each block's pairs and words, and sum their log probabilities by document."""
         contexts, totals = self.model.contexts, samples[-1]
 
         def score(row: pa.Table, answers: pa.Table) -> pa.Table:
             block = _Block(row)
-            facts = gather(answers, "facts", self._fact_type)[np.argsort(np.argsort(block.words))]
-            counts = facts["count"]
-            _, pair = np.unique(block.pair_keys(), return_inverse=True)
-            mass = gather(answers, "own_mass", np.float32).astype(float)[pair]
+            facts = gather(answers, "facts", self._fact_type).take(SortedKeys(block.words).places())
+            counts = np.ascontiguousarray(facts["count"])
+            mass = gather(answers, "own_mass", np.float32)[block.pairs().places()].astype(float)
             for parent_mass, in_parent in zip(facts["parent_mass"].T, facts["in_parent"].T):
                 share = parent_mass.astype(float) / len(samples)
                 mass += share[block.contexts] * in_parent.astype(float)[block.tokens]
@@ -377,48 +422,40 @@ class _Sampler:
                 }
             )
 
-        pairs = stage(self._own_masses(blocks, dishes.rows)).rows
+        masses = stage(self._own_masses(pairs.rows, dishes.state)).rows
+        pairs.discard()
         dishes.discard()
-        words = stage(self._word_facts(blocks, vocabulary.rows, samples)).rows
+        words = stage(self._word_facts(blocks, vocabulary.state, samples)).rows
         vocabulary.discard()
         scored = together(
             "block",
             blocks,
-            pairs.unionByName(words, allowMissingColumns=True),
+            masses.unionByName(words, allowMissingColumns=True),
             score,
             "doc_id long, n_tokens long, n_known long, train_tokens long, "
             "base_score double, score double",
         )
         return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
-    def _own_masses(self, blocks: DataFrame, dishes: DataFrame) -> DataFrame:
+    def _own_masses(self, pairs: DataFrame, dishes: DataFrame) -> DataFrame:
         """For every pair of every block, its customers less the discount on its mean tables."""
-
-        def ask(row: pa.Table) -> pa.Table:
-            block = _Block(row)
-            keys, pair = np.unique(block.pair_keys(), return_inverse=True)
-            counts = np.bincount(pair[block.trains], minlength=len(keys))
-            return scatter(block.number, keys, self.pair_shards, mass=counts.astype(np.float32))
+        own_mass = self.model.contexts.own_mass
 
         def report(row: pa.Table) -> pa.Table:
             words = unpack(row, "words", np.uint64)
-            keys = _pair_keys(words, unpack(row, "contexts"), unpack(row, "followers"))
-            further = unpack(row, "table_sums") / self.model.samples - 1
-            some = np.flatnonzero(further)
-            some = some[np.argsort(keys[some])]
-            mass = self.model.contexts.own_mass(0, further[some]).astype(np.float32)
-            return scatter(_NO_BLOCK, keys[some], self.pair_shards, mass=mass)
-
-        def add_up(rows: pa.Table) -> pa.Table:
-            _, pair = np.unique(flat_keys(rows), return_inverse=True)
-            mass = np.bincount(pair, flat(rows, "mass", np.float32))
-            own = self.model.contexts.own_mass(mass, mass > 0).astype(np.float32)
-            return answer(rows, own_mass=own[pair])
-
-        schema = f"{KEYS}, mass binary"
-        rows = each_row(blocks, ask, schema).union(each_row(dishes, report, schema))
-        answers = rows.groupBy("shard").applyInArrow(add_up, f"{ADDRESS}, own_mass binary")
-        return answers.where(F.col("block") != _NO_BLOCK)
+            keys = SortedKeys(_pair_keys(words, unpack(row, "contexts"), unpack(row, "followers")))
+            mean_tables = unpack(row, "table_sums") / self.model.samples
+            mass = own_mass(unpack(row, "customers"), mean_tables).astype(np.float32)
+            return scatter(_NO_BLOCK, keys.distinct, self.pair_shards, mass=mass[keys.order])
+
+        def look_up(earlier: pa.Table, reported: pa.Table) -> pa.Table:
+            repeated = flat(reported, "mass", np.float32)[SortedKeys(flat_keys(reported)).order]
+            entries = np.concatenate([np.float32([0, own_mass(1, 1)]), repeated])
+            return answer_again(earlier, "entry", own_mass=entries)
+
+        reported = each_row(dishes, report, f"{KEYS}, mass binary")
+        schema = f"{ADDRESS}, own_mass binary"
+        return together("shard", pairs.drop("customers"), reported, look_up, schema)
 
     def _word_facts(
         self, blocks: DataFrame, vocabulary: DataFrame, samples: list[Row]
@@ -459,7 +496,7 @@ class _Sampler:
 
     def _asking_for_words(self, blocks: DataFrame) -> DataFrame:
         def ask(row: pa.Table) -> pa.Table:
-            words = np.sort(unpack(row, "words", np.uint64))
+            words = SortedKeys(unpack(row, "words", np.uint64)).distinct
             return scatter(row["block"][0].as_py(), words, self.word_shards)
 
         return each_row(blocks.select("block", "words"), ask, KEYS)

@@ -126,3 +126,23 @@ def test_nothing_to_learn_from(spark, texts):
     model = LanguageModel(burn_in=0, samples=1)
     scores = score_documents(documents(spark, enumerate(texts)), F.lit(None), model).collect()
     assert [(row.n_known, row.base_score, row.score) for row in scores] == [(0, 0, 0)] * len(texts)
+
+
+def test_pair_counts_reach_every_block_that_holds_the_pair(spark):
+    """Next to no discount and strength leave the plain ratio of a pair's count to its context's."""
+    random = np.random.default_rng(1)
+    texts = [" ".join(random.choice(list("abcdefghijkl"), n % 11)) for n in range(40)]
+    paths = [list(itertools.pairwise([END, *text.split(), END])) for text in texts]
+    pairs = Counter(pair for path in paths for pair in path)
+    contexts = Counter(context for context, _ in pairs.elements())
+    model = LanguageModel(
+        PitmanYor(1e-7, 1e-7), block_bytes=100, keys_per_shard=20, burn_in=0, samples=1
+    )
+    # The second copy of each text is held out.
+    given = documents(spark, enumerate(texts * 2))
+    scores = score_documents(given, F.col("doc_id") < len(texts), model).collect()
+    assert len(scores) == 2 * len(texts) and {1, 2, 3} <= set(pairs.values())
+    for row in scores:
+        path = paths[row.doc_id % len(texts)]
+        exact = sum(math.log10(pairs[pair] / contexts[pair[0]]) for pair in path)
+        assert row.score == pytest.approx(exact, abs=1e-4)
