@@ -14,7 +14,10 @@ ColumnOrName = Column | str
 
 
 def quoted(name: str) -> str:
-    """A column name in back quotes, so that dots and spaces in it are ordinary characters."""
+    """A column name in back quotes, so that dots and spaces in it are ordinary characters.
+
+    This is for ``F.col`` and its like. In SQL text, Spark would still expand ``${...}`` in it.
+    """
     return "`" + name.replace("`", "``") + "`"
 
 
@@ -43,8 +46,8 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def sql_text(text: str) -> str:
-    """``text`` as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """``text`` as a SQL string literal, in which Spark finds no variable to expand."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
 def as_column(column: ColumnOrName) -> Column:
@@ -84,12 +87,16 @@ def flag(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
+def comparable(name: str, data_type: str) -> Column:
+    """The column with -0.0 as 0.0, which it equals but does not print as."""
+    return as_column(name) + 0 if data_type in ("float", "double") else as_column(name)
+
+
 def fingerprint(df: DataFrame, names: Iterable[str]) -> Column:
     """A 32-byte SHA-256 digest that is equal where the named columns are, nulls included.
 
     Grouping on it compares whole records while shuffling a small part of their size.
     """
-    # Adding zero turns -0.0 into 0.0, which it equals but does not print as.
-    zero = {name: " + 0" for name, data_type in df.dtypes if data_type in ("float", "double")}
-    values = ", ".join(f"string({quoted(name)}{zero.get(name, '')})" for name in names)
-    return F.expr(f"unhex(sha2(to_json(array({values})), 256))")
+    types = dict(df.dtypes)
+    values = F.array(*(comparable(name, types[name]).cast("string") for name in names))
+    return F.unhex(F.sha2(F.to_json(values), 256))

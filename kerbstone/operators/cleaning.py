@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kerbstone.functions.columns import as_column, parsed_or_fail, quoted, sql_text
+from kerbstone.functions.columns import as_column, parsed_or_fail
 from kerbstone.functions.text import MARKER, parse_decimal
 from kerbstone.operators.side_tables import Lookup, SideTable, with_lookups
 
@@ -48,20 +48,18 @@ def recode_containing(df: DataFrame, column: str, value: str, needle: str = MARK
 
 def null_containing(df: DataFrame, columns: Iterable[str], needle: str = MARKER) -> DataFrame:
     """Turn text that contains ``needle``, case-sensitively, into null."""
-    return df.withColumns(
-        {
-            name: F.expr(f"if(contains({quoted(name)}, {sql_text(needle)}), NULL, {quoted(name)})")
-            for name in columns
-        }
-    )
+    texts = {name: as_column(name) for name in columns}
+    return df.withColumns({name: _null_where(t.contains(needle), t) for name, t in texts.items()})
 
 
 def nan_to_null(df: DataFrame) -> DataFrame:
     """Turn NaN into null in every floating-point column."""
-    floats = columns_of_type(df, T.DoubleType, T.FloatType)
-    return df.withColumns(
-        {name: F.expr(f"if(isnan({quoted(name)}), NULL, {quoted(name)})") for name in floats}
-    )
+    floats = {name: as_column(name) for name in columns_of_type(df, T.DoubleType, T.FloatType)}
+    return df.withColumns({name: _null_where(F.isnan(v), v) for name, v in floats.items()})
+
+
+def _null_where(condition: Column, value: Column) -> Column:
+    return F.call_function("if", condition, F.lit(None), value)
 
 
 def cast_numeric(df: DataFrame, columns: Iterable[str], strict: bool = False) -> DataFrame:
@@ -74,8 +72,7 @@ def cast_numeric(df: DataFrame, columns: Iterable[str], strict: bool = False) ->
 
 def first_missing(columns: Iterable[str]) -> Column:
     """``no <column>`` for the first of the columns that is null; null for a complete row."""
-    cases = " ".join(f"WHEN {quoted(c)} IS NULL THEN {sql_text(f'no {c}')}" for c in columns)
-    return F.expr(f"CASE {cases} END")
+    return F.coalesce(*(F.when(as_column(name).isNull(), f"no {name}") for name in columns))
 
 
 def replace_values(df: DataFrame, columns: Iterable[str], aliases: SideTable) -> DataFrame:

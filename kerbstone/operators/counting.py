@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.functions.columns import constant, quoted
+from kerbstone.functions.columns import as_column, constant
 from kerbstone.operators.ranking import top_rows
 
 
@@ -19,14 +19,15 @@ def value_counts(
     Values are cast to ``as_type`` so that they share a column. Each task counts its own rows
     first, so the shuffle grows with the number of different values, not with the rows.
     """
-    values = ", ".join(f"cast({quoted(name)} AS {as_type})" for name in columns)
+    values = F.array(*(as_column(name).cast(as_type) for name in columns))
+    groups = [*map(as_column, by)]
     column_name = F.get(constant(list(columns), "array<string>"), "column_no")
     return (
-        df.selectExpr(*map(quoted, by), f"posexplode(array({values})) AS (column_no, value)")
+        df.select(*groups, F.posexplode(values).alias("column_no", "value"))
         .where("value IS NOT NULL")
-        .groupBy(*by, "column_no", "value")
+        .groupBy(*groups, "column_no", "value")
         .agg(F.expr("count(*) AS row_count"))
-        .select(*by, column_name.alias("column_name"), "value", "row_count")
+        .select(*groups, column_name.alias("column_name"), "value", "row_count")
     )
 
 

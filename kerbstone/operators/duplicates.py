@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.functions.columns import fingerprint, quoted
+from kerbstone.functions.columns import as_column, fingerprint
 from kerbstone.operators.ranking import with_places
 from kerbstone.operators.side_tables import measure
 from kerbstone.workspace import checkpoint
@@ -33,15 +33,14 @@ def _keep_one(
     order_by: Sequence[str],
     choose: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    def listed(names: Sequence[str]) -> str:
-        return ", ".join(map(quoted, names))
-
-    others = [name for name in df.columns if name not in columns]
-    kept = choose(F.expr(f"struct({listed(others)})"), F.expr(f"struct({listed(order_by)})"))
+    values = {name: as_column(name) for name in df.columns}
+    keys = [values[name] for name in columns]
+    others = [value for name, value in values.items() if name not in columns]
+    chosen = choose(F.struct(*others), F.struct(*map(as_column, order_by)))
     # This aggregate sorts by its keys. A leading hash settles nearly every comparison at once.
-    groups = df.groupBy(F.expr(f"xxhash64({listed(columns)})"), *map(quoted, columns))
-    return groups.agg(kept.alias("_kept")).selectExpr(
-        *(quoted(name) if name in columns else f"_kept.{quoted(name)}" for name in df.columns)
+    groups, kept = df.groupBy(F.xxhash64(*keys), *keys), F.col("_kept")
+    return groups.agg(chosen.alias("_kept")).select(
+        *(value if name in columns else kept[name].alias(name) for name, value in values.items())
     )
 
 

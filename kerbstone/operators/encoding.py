@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.functions.columns import quoted, sql_text
+from kerbstone.functions.columns import quoted
 from kerbstone.operators.counting import value_counts
 from kerbstone.operators.ranking import with_places
 from kerbstone.operators.side_tables import SideTable, measure, same_names, with_lookups
@@ -62,7 +62,7 @@ def label_encode(
 
 def decode_labels(df: DataFrame, columns: Sequence[str], lookup: SideTable) -> DataFrame:
     """Replace codes with their labels, leaving out rows with a null or unlisted code."""
-    return translate(df, columns, lookup, "code", "label").dropna(subset=list(columns))
+    return translate(df, columns, lookup, "code", "label").dropna(subset=[*map(quoted, columns)])
 
 
 def extend_lookup(lookup: DataFrame, labels: DataFrame) -> DataFrame:
@@ -81,5 +81,6 @@ def extend_lookup(lookup: DataFrame, labels: DataFrame) -> DataFrame:
 
 def stack_lookups(lookup: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The sparse master lookup: the code as ``index``, and the label under its column's name."""
-    labels = (f"if(column_name = {sql_text(c)}, label, NULL) AS {quoted(c)}" for c in columns)
-    return lookup.where(F.col("column_name").isin(*columns)).selectExpr("code AS `index`", *labels)
+    column_name = F.col("column_name")
+    labels = (F.when(column_name == name, F.col("label")).alias(name) for name in columns)
+    return lookup.where(column_name.isin(*columns)).select(F.col("code").alias("index"), *labels)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.functions.columns import as_column, quoted, sql_text
+from kerbstone.functions.columns import as_column, sql_text
 from kerbstone.operators.side_tables import Lookup, SideTable, measure, same_names, with_lookups
 from kerbstone.workspace import checkpoint
 
@@ -31,15 +31,15 @@ class ModeRule:
     default: str | None = None
 
     @property
-    def group_sql(self) -> str:
-        return f"cast({quoted(self.by)} AS string)" if self.by else sql_text(UNGROUPED)
+    def group(self) -> Column:
+        return as_column(self.by).cast("string") if self.by else F.lit(UNGROUPED)
 
     @property
-    def vote_sql(self) -> str:
+    def vote(self) -> list[Column]:
         """A row's ``value`` and whether it ``counts``. The default stands without any votes."""
-        known = f"if({self.where}, {quoted(self.target)}, NULL)"
-        value = known if self.default is None else f"coalesce({known}, {sql_text(self.default)})"
-        return f"{value} AS value, {known} IS NOT NULL AS counts"
+        known = F.when(F.expr(self.where), as_column(self.target))
+        value = known if self.default is None else F.coalesce(known, F.lit(self.default))
+        return [value.alias("value"), known.isNotNull().alias("counts")]
 
 
 def fit_modes(df: DataFrame, rules: Sequence[ModeRule], scope: Sequence[str] = ()) -> DataFrame:
@@ -49,13 +49,13 @@ def fit_modes(df: DataFrame, rules: Sequence[ModeRule], scope: Sequence[str] = (
     targets must share a type. Values are counted first and compared afterwards, both with partial
     aggregation, so a group's values never have to fit in memory.
     """
-    votes = ", ".join(
-        f"struct({number} AS rule_no, {rule.group_sql} AS group_value, {rule.vote_sql})"
+    votes = (
+        F.struct(F.lit(number).alias("rule_no"), rule.group.alias("group_value"), *rule.vote)
         for number, rule in enumerate(rules)
     )
     targets = ", ".join(sql_text(rule.target) for rule in rules)
     counts = (
-        df.selectExpr(*scope, f"inline(array({votes}))")
+        df.select(*scope, F.inline(F.array(*votes)))
         .where("value IS NOT NULL")
         .groupBy(*scope, "rule_no", "group_value", "value")
         .agg(F.expr("count_if(counts) AS votes"))
@@ -112,7 +112,7 @@ def fill_modes(
     modes = modes or measure(fit_modes(df, rules, scope))
 
     def filled(rule: ModeRule) -> Lookup:
-        keys = same_names(scope) | ({"group_value": F.expr(rule.group_sql)} if rule.by else {})
+        keys = same_names(scope) | ({"group_value": rule.group} if rule.by else {})
         return modes.part("target_column", rule.target).look_up(
             keys, lambda mode: F.coalesce(as_column(rule.target), mode["mode_value"])
         )
@@ -126,8 +126,7 @@ def fill_mean(df: DataFrame, column: str, weight: str = "1") -> DataFrame:
 
     ``weight`` is SQL for how many observations a row stands for. The sum is an exact decimal.
     """
-    values = df.where(as_column(column).isNotNull())
-    total = f"sum(cast({quoted(column)} AS decimal(19)) * {weight})"
-    mean = measure(values.selectExpr(f"{total} div sum({weight}) AS mean"))
+    values = df.select(as_column(column).cast("decimal(19)"), F.expr(weight)).toDF("value", "weight")
+    mean = measure(values.dropna().selectExpr("sum(value * weight) div sum(weight) AS mean"))
     filled = mean.look_up({}, lambda fit: F.coalesce(as_column(column), fit["mean"]))
     return with_lookups(df, {column: filled})

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.functions.columns import as_column, constant, distinct_names, quoted, sql_text
+from kerbstone.functions.columns import as_column, constant, distinct_names
 
 # Every indicator is a column of the plan. Far more make a table unusable: label-encode instead.
 MAX_INDICATORS_SETTING = "spark.kerbstone.maxIndicators"
@@ -52,8 +52,8 @@ def one_hot(df: DataFrame, sources: Sequence[str], indicators: Sequence[Indicato
 def indicator_names(sources: Sequence[str]) -> Column:
     """The names of the indicators that are 1 in a row, sorted by source and separated by ``|``."""
     prefixes = sorted((f"{name}_", name) for name in sources)
-    names = ", ".join(f"concat({sql_text(prefix)}, {quoted(name)})" for prefix, name in prefixes)
-    return F.expr(f"concat_ws('|', {names})")
+    names = (F.concat(F.lit(prefix), as_column(name)) for prefix, name in prefixes)
+    return F.concat_ws("|", *names)
 
 
 def indicator_bits(indicators: Sequence[Indicator]) -> Column:

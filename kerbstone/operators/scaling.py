@@ -8,19 +8,22 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.functions.columns import ColumnOrName, as_column, quoted, sql_text
+from kerbstone.functions.columns import ColumnOrName, as_column
 from kerbstone.operators.side_tables import SideTable, measure, same_names, with_lookups
 from kerbstone.operators.statistics import Statistics, describe, histogram
 
 
 def fit_ranges(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """``(*by, column_name, lowest, highest)`` of each column, in one scan."""
-    ranges = ", ".join(
-        f"struct({sql_text(name)} AS column_name, "
-        f"double(min({quoted(name)})) AS lowest, double(max({quoted(name)})) AS highest)"
+    ranges = (
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.min(as_column(name)).cast("double").alias("lowest"),
+            F.max(as_column(name)).cast("double").alias("highest"),
+        )
         for name in columns
     )
-    return df.groupBy(*by).agg(F.expr(f"array({ranges}) AS ranges")).select(*by, F.inline("ranges"))
+    return df.groupBy(*by).agg(F.array(*ranges).alias("ranges")).select(*by, F.inline("ranges"))
 
 
 def scaled(value: Column, figures: Column) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kerbstone.functions.columns import ColumnOrName, as_column, constant, quoted, sql_text
+from kerbstone.functions.columns import ColumnOrName, as_column, constant, quoted
 from kerbstone.workspace import checkpoint
 
 BROADCAST_BYTES_SETTING = "spark.kerbstone.broadcastBytes"
@@ -43,7 +43,7 @@ def measure(df: DataFrame) -> SideTable:
     compact = frame.coalesce(df.sparkSession.sparkContext.defaultParallelism)
     table = _from_first_rows(compact)
     if table is None:
-        size = compact.selectExpr("count(*)", f"sum({_row_bytes(df)})").first()
+        size = compact.agg(F.count("*"), F.sum(_row_bytes(df))).first()
         table = SideTable(compact, *size)
     return table if table.is_small else replace(table, frame=frame)
 
@@ -51,8 +51,8 @@ def measure(df: DataFrame) -> SideTable:
 def _from_first_rows(frame: DataFrame) -> SideTable | None:
     """The table as measured by a look at its first rows; None if there are too many for that."""
     row_bytes = _row_bytes(frame)
-    as_json = f"if({row_bytes} <= {_TINY_ROW_BYTES}, to_json(struct(*)), NULL) AS json"
-    first_rows = frame.selectExpr(as_json, f"{row_bytes} AS bytes").take(_TINY_ROWS + 1)
+    as_json = F.when(row_bytes <= _TINY_ROW_BYTES, F.expr("to_json(struct(*))")).alias("json")
+    first_rows = frame.select(as_json, row_bytes.alias("bytes")).take(_TINY_ROWS + 1)
     if len(first_rows) > _TINY_ROWS:
         return None
     table = SideTable(frame, len(first_rows), sum(row.bytes for row in first_rows))
@@ -63,8 +63,10 @@ def _from_first_rows(frame: DataFrame) -> SideTable | None:
     return replace(table, frame=frame.coalesce(1), _tiny_rows=rows)
 
 
-def _row_bytes(df: DataFrame) -> str:
-    return " + ".join(_bytes_sql(quoted(field.name), field.dataType) for field in df.schema)
+def _row_bytes(df: DataFrame) -> Column:
+    sizes = [size for field in df.schema for size in _sizes(quoted(field.name), field.dataType)]
+    fixed = sum(size for size in sizes if isinstance(size, int))
+    return sum((size for size in sizes if isinstance(size, Column)), F.expr(f"{fixed}L"))
 
 
 def _exact_in_json(data_type: T.DataType) -> bool:
@@ -73,14 +75,15 @@ def _exact_in_json(data_type: T.DataType) -> bool:
     return isinstance(data_type, (T.StringType, T.IntegralType, T.DoubleType, T.BooleanType))
 
 
-def _bytes_sql(path: str, data_type: T.DataType) -> str:
+def _sizes(path: str, data_type: T.DataType) -> list[int | Column]:
+    """The fixed and the varying byte counts that add up to a value's size."""
     if isinstance(data_type, T.StructType):
-        return " + ".join(_bytes_sql(f"{path}.{quoted(f.name)}", f.dataType) for f in data_type)
+        return [size for f in data_type for size in _sizes(f"{path}.{quoted(f.name)}", f.dataType)]
     if isinstance(data_type, (T.ArrayType, T.MapType)):
-        return _bytes_sql(f"to_json({path})", T.StringType())
+        return [16, F.zeroifnull(F.octet_length(F.to_json(path)))]
     if isinstance(data_type, (T.StringType, T.BinaryType)):
-        return f"16L + coalesce(octet_length({path}), 0)"
-    return "8L"
+        return [16, F.zeroifnull(F.octet_length(path))]
+    return [8]
 
 
 @dataclass(frozen=True)
@@ -115,7 +118,7 @@ class SideTable:
 
     def part(self, column: str, value: str) -> SideTable:
         """The rows with this value, without its column. Parts of a large table may be small."""
-        frame = self.frame.where(f"{quoted(column)} = {sql_text(value)}").drop(column)
+        frame = self.frame.where(as_column(column) == value).drop(column)
         if not self.is_small:
             return measure(frame)
         if self._tiny_rows is None:
@@ -164,7 +167,7 @@ class SideTable:
         self, facts: DataFrame, side: DataFrame, keys: Keys, how: str, key_source: DataFrame
     ) -> DataFrame:
         """Join ``side``, a projection of this table. ``key_source`` shows which keys are hot."""
-        side_names = [f"_side_{name}" for name in keys]
+        side_names = [f"_side_{number}" for number in range(len(keys))]
         side = side.withColumnsRenamed(dict(zip(keys, side_names)))
         fact_keys = self._typed_keys(keys)
         equal = [key == F.col(name) for key, name in zip(fact_keys, side_names)]
@@ -227,7 +230,8 @@ def with_lookups(facts: DataFrame, lookups: Mapping[str, Lookup]) -> DataFrame:
         if match is None:
             helpers.append(f"_match_{len(helpers)}")
             values = [column for column in table.frame.columns if column not in keys]
-            side = table.frame.select(*keys, F.struct(*values).alias(helpers[-1]))
+            row = F.struct(*map(as_column, values)).alias(helpers[-1])
+            side = table.frame.select(*map(as_column, keys), row)
             joined = table._join(joined, side, keys, "left", key_source=facts)
             match = F.col(helpers[-1])
         results[name] = lookup.result(match)
