@@ -4,12 +4,14 @@ A side table is computed once and measured. Its size then decides how it reaches
 
 * a handful of rows become literals in the plan, so there is no join at all;
 * up to ``spark.kerbstone.broadcastBytes`` it is broadcast, and the facts are not shuffled;
-* beyond that both sides are shuffled, with the facts' hot keys salted over many tasks.
+* beyond that a Bloom filter of its keys is broadcast instead, and only the facts that may have a
+  match are shuffled, with their hot keys salted over many tasks.
 """
 
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
@@ -19,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kerbstone.functions.columns import ColumnOrName, as_column, constant, quoted
-from kerbstone.workspace import checkpoint
+from kerbstone.operators.key_filter import KeyFilter
+from kerbstone.workspace import checkpoint, stage
 
 BROADCAST_BYTES_SETTING = "spark.kerbstone.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
@@ -33,6 +36,9 @@ _INLINE_ROWS = 64
 
 _MIN_SALT_BUCKETS = 1024
 
+# Leading unmatched facts round a join takes a second scan, which pays from this share of them.
+_BYPASS_SHARE = 0.25
+
 Keys = Mapping[str, ColumnOrName]
 
 
@@ -136,9 +142,36 @@ class SideTable:
         pick = (lambda match: match[result]) if isinstance(result, str) else result
         return Lookup(self, keys, pick)
 
-    def join_to(self, facts: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-        """Join on equally named columns, as ``facts.join(self.frame, on, how)`` would."""
-        return self._join(facts, self.frame, {name: name for name in on}, how, key_source=facts)
+    def join_to(
+        self, facts: DataFrame, on: Sequence[str], how: str = "left", costly: bool = False
+    ) -> DataFrame:
+        """Join on equally named columns, as ``facts.join(self.frame, on, how)`` would.
+
+        ``how`` is left, inner, semi or anti. A large table needs the facts' keys counted first. If
+        the facts are ``costly`` to compute, an inner or semi join therefore stores those that may
+        match, and so computes them only once.
+        """
+        keys = same_names(on)
+
+        def joined(rows: DataFrame, salting: _Salting | None = None) -> DataFrame:
+            return self._join(rows, self.frame, keys, how, salting or self._salting(rows, keys))
+
+        is_plain = self.is_small or facts.isStreaming
+        known = None if is_plain else KeyFilter.of(self.frame, on, self.row_count)
+        if known is None:
+            return joined(facts)
+        fact_keys = self._typed_keys(keys)
+        if how in ("inner", "semi"):
+            possible = known.possible(facts, fact_keys)
+            return joined(stage(possible).rows if costly else possible)
+
+        marked = known.marked(facts, fact_keys, "_possible")
+        of_all, of_possible = _Salting.count(marked, fact_keys, F.lit(True), F.col("_possible"))
+        if of_possible.counts.total() > (1 - _BYPASS_SHARE) * of_all.counts.total():
+            return joined(facts, of_all)
+        matched = joined(known.possible(facts, fact_keys), of_possible)
+        nulls = (F.lit(None).cast(f.dataType) for f in matched.schema[len(facts.columns) :])
+        return matched.union(known.ruled_out(facts, fact_keys).select("*", *nulls))
 
     def _typed_keys(self, keys: Keys) -> list[Column]:
         schema = self.frame.schema
@@ -163,10 +196,16 @@ class SideTable:
             key = F.struct(*(column.alias(name) for column, name in zip(wanted, keys)))
         return F.try_element_at(F.map_from_arrays(known, _struct_array(rows, value_type)), key)
 
+    def _salting(self, facts: DataFrame, keys: Keys) -> _Salting:
+        """A broadcast needs no salt. Nor does a stream, whose batches are bounded."""
+        if self.is_small or facts.isStreaming:
+            return _Salting(1, Counter())
+        return _Salting.count(facts, self._typed_keys(keys), F.lit(True))[0]
+
     def _join(
-        self, facts: DataFrame, side: DataFrame, keys: Keys, how: str, key_source: DataFrame
+        self, facts: DataFrame, side: DataFrame, keys: Keys, how: str, salting: _Salting
     ) -> DataFrame:
-        """Join ``side``, a projection of this table. ``key_source`` shows which keys are hot."""
+        """Join ``side``, a projection of this table."""
         side_names = [f"_side_{number}" for number in range(len(keys))]
         side = side.withColumnsRenamed(dict(zip(keys, side_names)))
         fact_keys = self._typed_keys(keys)
@@ -174,12 +213,10 @@ class SideTable:
         if self.is_small:
             return facts.join(F.broadcast(side), equal, how).drop(*side_names)
 
-        pieces = _salt_pieces(key_source, fact_keys)
         # The partition number is the same when a task is retried; a random salt would not be.
-        facts = facts.withColumn("_salt", F.spark_partition_id() % pieces(fact_keys))
-        side = side.withColumn(
-            "_side_salt", F.explode(F.sequence(F.lit(0), pieces(side_names) - 1))
-        )
+        facts = facts.withColumn("_salt", F.spark_partition_id() % salting.pieces(fact_keys))
+        salts = F.sequence(F.lit(0), salting.pieces(side_names) - 1)
+        side = side.withColumn("_side_salt", F.explode(salts))
         equal.append(F.col("_salt") == F.col("_side_salt"))
         return facts.join(side.hint("merge"), equal, how).drop(*side_names, "_salt", "_side_salt")
 
@@ -189,27 +226,37 @@ def _struct_array(rows: list[dict[str, Any]], struct: T.StructType) -> Column:
     return constant(structs, T.ArrayType(struct))
 
 
-def _salt_pieces(
-    facts: DataFrame, keys: Sequence[Column]
-) -> Callable[[Sequence[ColumnOrName]], Column]:
-    """Into how many pieces to split each key.
+@dataclass(frozen=True)
+class _Salting:
+    """Into how many pieces to split each key, from the ``counts`` of facts per hash bucket.
 
-    Keys are hashed into a fixed number of buckets, and a bucket with n times its fair share of the
-    facts gets n pieces. So no piece is oversized, and the side table at most doubles. A stream
-    cannot be counted ahead, and needs no salt because its batches are bounded.
+    A bucket with n times its fair share of the facts gets n pieces. So no piece is oversized, and
+    the side table at most doubles.
     """
-    if facts.isStreaming:
-        return lambda _: F.lit(1)
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(_MIN_SALT_BUCKETS, 2 * partitions)
 
-    def bucket_of(columns: Sequence[ColumnOrName]) -> Column:
-        return F.pmod(F.xxhash64(*columns), F.lit(buckets)).cast("int")
+    buckets: int
+    counts: Counter[int]
+
+    @classmethod
+    def count(cls, facts: DataFrame, keys: Sequence[Column], *subsets: Column) -> list[_Salting]:
+        """The salting for the facts that meet each condition, from one scan."""
+        partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        buckets = max(_MIN_SALT_BUCKETS, 2 * partitions)
+        sizes = F.array(*map(F.count_if, subsets))
+        rows = facts.groupBy(_bucket_of(keys, buckets)).agg(sizes).collect()
+        return [
+            cls(buckets, Counter({bucket: counts[subset] for bucket, counts in rows}))
+            for subset in range(len(subsets))
+        ]
+
+    def pieces(self, keys: Sequence[ColumnOrName]) -> Column:
+        total = self.counts.total() or 1
+        pieces = [max(1, self.counts[n] * self.buckets // total) for n in range(self.buckets)]
+        return F.get(constant(pieces, "array<int>"), _bucket_of(keys, self.buckets))
+
 
-    counts = dict(facts.groupBy(bucket_of(keys)).count().collect())
-    total = sum(counts.values()) or 1
-    pieces = [max(1, counts.get(bucket, 0) * buckets // total) for bucket in range(buckets)]
-    return lambda columns: F.get(constant(pieces, "array<int>"), bucket_of(columns))
+def _bucket_of(keys: Sequence[ColumnOrName], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
 
 
 @dataclass(frozen=True)
@@ -232,7 +279,7 @@ def with_lookups(facts: DataFrame, lookups: Mapping[str, Lookup]) -> DataFrame:
             values = [column for column in table.frame.columns if column not in keys]
             row = F.struct(*map(as_column, values)).alias(helpers[-1])
             side = table.frame.select(*map(as_column, keys), row)
-            joined = table._join(joined, side, keys, "left", key_source=facts)
+            joined = table._join(joined, side, keys, "left", table._salting(facts, keys))
             match = F.col(helpers[-1])
         results[name] = lookup.result(match)
     return joined.withColumns(results).drop(*helpers)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import json
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
@@ -64,6 +65,16 @@ def event_log(spark: SparkSession, folder: Path) -> Iterator[list[str]]:
     events += (folder / "events").read_text().split("\n")[:-1]
 
 
+def task_total(events: list[str], group: str, metric: str) -> int:
+    """The sum of one metric over all tasks in an ``event_log``."""
+    tasks = (json.loads(event) for event in events if '"SparkListenerTaskEnd"' in event)
+    return sum(task["Task Metrics"][group][metric] for task in tasks if "Task Metrics" in task)
+
+
+def shuffled_rows(events: list[str]) -> int:
+    return task_total(events, "Shuffle Write Metrics", "Shuffle Records Written")
+
+
 def file_stamps(folder: Path) -> dict[Path, int]:
     """When each file below a folder, which must have some, was last changed."""
     stamps = {path: path.stat().st_mtime_ns for path in folder.rglob("*")}

@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from kerbstone.operators.key_filter import FILTER_BYTES_SETTING, KeyFilter
 from kerbstone.operators.ranking import head_rows, top_rows, with_places, with_running_totals
 from kerbstone.operators.side_tables import BROADCAST_BYTES_SETTING, measure, with_lookups
-from tests.comparing import physical_plan, rows
+from tests.comparing import event_log, physical_plan, rows, shuffled_rows
 from tests.made_up import frame
 
 
@@ -69,6 +70,49 @@ def test_a_hot_key_is_spread_over_tasks(spark, as_if_large):
     assert sizes.agg(F.max("count")).first()[0] < 32_000 / 4
 
 
+@pytest.mark.parametrize(("filter_bytes", "most_passing"), [(1 << 20, 0.002), (5000, 0.2)])
+def test_a_key_filter_holds_every_key_and_few_others(spark, configure, filter_bytes, most_passing):
+    configure(FILTER_BYTES_SETTING, str(filter_bytes))
+    keys = spark.range(110_000).selectExpr("id", "string(id) AS text", "id % 3 AS small")
+    known = KeyFilter.of(keys.where("id < 10000"), ["text", "small"], 10_000)
+    passing = known.possible(keys, [F.col("text"), F.col("small")])
+    held, others = passing.selectExpr("count_if(id < 10000)", "count_if(id >= 10000)").first()
+    assert held == 10_000 and others < 100_000 * most_passing
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
+def test_facts_without_a_match_are_hardly_shuffled(spark, as_if_large, tmp_path, how):
+    facts = spark.range(200_000, numPartitions=4).selectExpr("id AS base", "-id AS other")
+    side = squares(spark, 300)
+    with event_log(spark, tmp_path) as events:
+        found = side.join_to(facts, ["base"], how).toArrow()
+    assert found.sort_by("base") == facts.join(side.frame, "base", how).toArrow().sort_by("base")
+    assert shuffled_rows(events) < 200_000 / 25
+
+
+@pytest.mark.parametrize("filter_bytes", [0, 1 << 20])
+def test_the_filter_agrees_with_equality_on_odd_keys(spark, as_if_large, configure, filter_bytes):
+    configure(FILTER_BYTES_SETTING, str(filter_bytes))
+    numbers = [0.0, -0.0, float("nan"), None, *map(float, range(1, 20))]
+    facts = frame(spark, "x DOUBLE", *numbers).selectExpr("x", "struct(int(NULL) AS id) AS boxed")
+    side = facts.where("isnan(x) OR string(x) = '-0.0' OR x IS NULL").withColumn("v", F.lit(1))
+    joined = measure(side).join_to(facts, ["x", "boxed"])
+    assert joined.selectExpr("count(*)", "count(v)").first() == (len(numbers), 3)
+
+
+def test_costly_facts_are_computed_once(spark, as_if_large):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    facts = spark.range(1000, numPartitions=2).toDF("base").mapInArrow(count, "base BIGINT")
+    assert len(rows(squares(spark, 7).join_to(facts, ["base"], "inner", costly=True))) == 7
+    assert computed.value == 1000
+
+
 def test_running_totals_of_a_group_that_spans_slices(spark, any_size):
     table = measure(spark.range(1, 301).selectExpr("int(id > 290) AS late", "id"))
     totals = with_running_totals(table, ["late"], [F.desc("id")], {"ids": F.col("id")})
