@@ -1,37 +1,77 @@
-"""Replacing and reading database tables over JDBC."""
+"""Replacing and reading database tables over JDBC, also from many threads and applications at once.
+
+Within an application, all work on a database draws on one budget of connections, and changes to
+its catalogue take turns with everything else. Conflicts with other applications are retried.
+"""
 
 from __future__ import annotations
 
 import hashlib
 import logging
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import batched
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from kerbstone.functions.columns import as_column, is_finite
+from kerbstone.functions.columns import as_column, distinct_names, is_finite
 from kerbstone.operators.cleaning import columns_of_type
-from kerbstone.workspace import in_parallel, runs_in_one_process
+from kerbstone.sources.connections import ConnectionBudget, was_rolled_back, with_retries
+from kerbstone.sources.folders import Folder
+from kerbstone.sources.tables import empty_table, read_stored, store
+from kerbstone.workspace import checkpoint, in_parallel, runs_in_one_process, temporary_folder
 
 log = logging.getLogger(__name__)
 
 SETTINGS_PREFIX = "spark.kerbstone.jdbc."
 
 _LOAD_ATTEMPTS = 3
+_PARTS_PER_DELETE = 500
 _DATABASE_DROPPED = "08006"
 
+_budgets: dict[str, ConnectionBudget] = {}
+
 
 class LoadError(RuntimeError):
     """A table did not arrive with exactly the rows that were sent."""
 
 
+@dataclass(frozen=True)
+class _Parts:
+    """A table cut into its partitions on shared storage, with the number of rows in each.
+
+    The table is thus computed once and by the whole cluster, not by the few tasks that may use the
+    database, and a part that is sent again has exactly the rows that it had before.
+    """
+
+    folder: Folder
+    template: DataFrame
+    sizes: Mapping[int, int]
+
+    @classmethod
+    def of(cls, df: DataFrame, folder: Folder) -> _Parts:
+        (number,) = distinct_names(["load_part"], df.columns)
+        numbered = df.withColumn(number, F.spark_partition_id())
+        sizes = store(numbered, folder, (number,)).groupBy(as_column(number)).count().collect()
+        return cls(folder, empty_table(df.sparkSession, numbered.schema), dict(sizes))
+
+    @property
+    def number_column(self) -> str:
+        return self.template.columns[-1]
+
+    def rows(self, part: int) -> DataFrame:
+        """One part with its number, as a single task and hence a single transaction."""
+        stored = read_stored(self.folder / f"{self.number_column}={part}", self.template.schema[:-1])
+        return stored.withColumn(self.number_column, F.lit(part)).coalesce(1)
+
+
 @dataclass(frozen=True)
 class Database:
     """A JDBC database. ``options`` are Spark's JDBC options, such as ``user`` and ``password``."""
@@ -42,10 +82,18 @@ class Database:
 
     @property
     def connections(self) -> int:
-        """How many tasks may use the database at once: the option ``numPartitions``."""
+        """How many tasks may use the database at once: the option ``numPartitions``.
+
+        Spark keeps one more connection open, and idle, for each task that is loading.
+        """
         default = min(32, self.spark.sparkContext.defaultParallelism)
         return int(self.options.get("numPartitions", default))
 
+    @property
+    def budget(self) -> ConnectionBudget:
+        """Shared by all who use this URL in the application, at the size that the first gave."""
+        return _budgets.setdefault(self.digest, ConnectionBudget(self.connections))
+
     @property
     def digest(self) -> str:
         """Tells databases apart without giving away the URL, which may hold a password."""
@@ -81,52 +129,118 @@ class Database:
             for name, df in tables.items()
         }
         drafts = {name: f"draft_{uuid.uuid4().hex}" for name in tables}
+
+        def swap(connection: Any) -> None:
+            # All applications lock tables in the same order, which avoids most deadlocks.
+            for name in sorted(drafts):
+                self._drop_if_present(connection, name)
+                _execute(connection, self._rename_sql(drafts[name], name))
+
+        def drop_drafts(connection: Any) -> None:
+            for draft in drafts.values():
+                self._drop_if_present(connection, draft)
+
         try:
             in_parallel(self.spark, *(partial(self._load, tables[n], drafts[n]) for n in tables))
-            with self._connection() as connection:
-                for name, draft in drafts.items():
-                    self._drop_if_present(connection, name)
-                    connection.createStatement().executeUpdate(self._rename_sql(draft, name))
-        finally:
-            with self._connection() as connection:
-                for draft in drafts.values():
-                    self._drop_if_present(connection, draft)
+            self._change(swap)
+        except BaseException:
+            self._change(drop_drafts)
+            raise
 
     def read(self, table: str, split_on: str | None = None) -> DataFrame:
-        """Read a table, in parallel over the range of an integer column if one is named."""
+        """Read a table, in parallel over the range of an integer column if one is named.
+
+        The rows are read when they are used, outside the budget. Beside loads, use ``fetch``.
+        """
         reader = self._reader(_identifier(table))
         if split_on:
             column = _identifier(split_on)
-            lowest, highest = self._aggregate(table, f"MIN({column}) AS lo, MAX({column}) AS hi")
+            [(lowest, highest)] = self._select(f"MIN({column}) AS lo, MAX({column}) AS hi", table)
             if lowest is not None:
                 reader.options(partitionColumn=split_on, lowerBound=lowest, upperBound=highest)
-                reader.option("numPartitions", self.connections)
-        return reader.load()
+                reader.option("numPartitions", self.budget.size)
+        with self.budget.reserved():
+            return with_retries(reader.load)
+
+    def fetch(
+        self,
+        table: str,
+        split_on: str | None = None,
+        reduced: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """``read`` now, within the budget, and keep the ``reduced`` rows on shared storage."""
+        rows = reduced(self.read(table, split_on))
+        with self.budget.reserved(self.budget.size if split_on else 1):
+            return with_retries(lambda: checkpoint(rows))
 
     def _load(self, df: DataFrame, table: str) -> None:
-        """Load and count. A task that is lost just after its commit is retried and doubles rows."""
+        """Fill a new table. Until it is complete, each row carries the number of its part."""
         if self._is_derby:
             # Derby has neither NaN nor infinities.
             doubles = {name: as_column(name) for name in columns_of_type(df, DoubleType)}
             df = df.withColumns({name: F.when(is_finite(v), v) for name, v in doubles.items()})
-        expected = df.count()
-        options = {"batchsize": 10_000, "numPartitions": self.connections, **self.options}
-        writer = df.write.format("jdbc").options(url=self.url, dbtable=_identifier(table))
+        with temporary_folder(self.spark) as folder:
+            parts = _Parts.of(df, folder / "parts")
+            with self.budget.alone():
+                with_retries(self._writer(parts.template, table).save)
+            self._send_until_complete(parts, table)
+        finish = f"ALTER TABLE {_identifier(table)} DROP COLUMN {_identifier(parts.number_column)}"
+        self._change(lambda connection: _execute(connection, finish))
+
+    def _send_until_complete(self, parts: _Parts, table: str) -> None:
+        """Send all parts, and again only those that did not arrive exactly once.
+
+        A task that is lost just after its commit is run again by Spark, and doubles its part.
+        """
+        number, pending = _identifier(parts.number_column), sorted(parts.sizes)
         for _ in range(_LOAD_ATTEMPTS):
-            writer.options(**options).mode("overwrite").save()
-            (arrived,) = self._aggregate(table, "COUNT(*) AS arrived")
-            if arrived == expected:
+            sends = (partial(self._send, parts, part, table) for part in pending)
+            in_parallel(self.spark, *sends, at_once=self.budget.size)
+            arrived = dict(self._select(f"{number}, COUNT(*) AS n", table, f"GROUP BY {number}"))
+            pending = [part for part, size in parts.sizes.items() if arrived.get(part) != size]
+            if not pending:
                 return
-            log.warning("%s has %d rows instead of %d", table, arrived, expected)
-        raise LoadError(f"{table} has {arrived} rows instead of {expected}")
+            log.warning("%d of %d parts of %s are sent again", len(pending), len(parts.sizes), table)
+            for some in batched(pending, _PARTS_PER_DELETE):
+                self._delete(table, number, some)
+        raise LoadError(f"{len(pending)} parts of {table} did not arrive with the rows sent")
+
+    def _send(self, parts: _Parts, part: int, table: str) -> None:
+        """A part that loses a conflict is left for the count to find."""
+        writer = self._writer(parts.rows(part), table)
+        try:
+            with self.budget.reserved():
+                writer.save()
+        except Py4JJavaError as error:
+            if not was_rolled_back(error):
+                raise
+
+    def _delete(self, table: str, column: str, values: Sequence[int]) -> None:
+        sql = f"DELETE FROM {_identifier(table)} WHERE {column} IN ({', '.join(map(str, values))})"
+        self._change(lambda connection: _execute(connection, sql))
+
+    def _writer(self, rows: DataFrame, table: str) -> DataFrameWriter:
+        options = {"batchsize": 10_000, **self.options}
+        writer = rows.write.format("jdbc").mode("append")
+        return writer.options(**options, url=self.url, dbtable=_identifier(table))
 
     def _reader(self, source: str) -> DataFrameReader:
         options = {"fetchsize": 10_000, **self.options}
         return self.spark.read.format("jdbc").options(**options, url=self.url, dbtable=source)
 
-    def _aggregate(self, table: str, aggregates: str) -> tuple[Any, ...]:
-        source = f"(SELECT {aggregates} FROM {_identifier(table)}) totals"
-        return tuple(self._reader(source).load().first())
+    def _select(self, aggregates: str, table: str, grouping: str = "") -> list[tuple[Any, ...]]:
+        reader = self._reader(f"(SELECT {aggregates} FROM {_identifier(table)} {grouping}) totals")
+        with self.budget.reserved():
+            return with_retries(lambda: reader.load().collect())
+
+    def _change(self, statements: Callable[[Any], None]) -> None:
+        """Run statements as one transaction, while this application does nothing else here."""
+
+        def transaction() -> None:
+            with self.budget.alone(), self._connection() as connection:
+                statements(connection)
+
+        with_retries(transaction)
 
     @contextmanager
     def _connection(self) -> Iterator[Any]:
@@ -145,12 +259,12 @@ class Database:
             connection.close()
 
     def _drop_if_present(self, connection: Any, table: str) -> None:
-        found = connection.getMetaData().getTables(None, connection.getSchema(), table, None)
-        present = False
-        while found.next():
-            present = present or found.getString("TABLE_NAME") == table
+        listing = connection.getMetaData().getTables(None, connection.getSchema(), table, None)
+        with closing(listing) as found:
+            # The name is taken as a pattern, in which "_" stands for any character.
+            present = any(found.getString("TABLE_NAME") == table for _ in iter(found.next, False))
         if present:
-            connection.createStatement().executeUpdate(f"DROP TABLE {_identifier(table)}")
+            _execute(connection, f"DROP TABLE {_identifier(table)}")
 
     def _rename_sql(self, old: str, new: str) -> str:
         if self._is_derby:
@@ -158,6 +272,11 @@ class Database:
         return f"ALTER TABLE {_identifier(old)} RENAME TO {_identifier(new)}"
 
 
+def _execute(connection: Any, sql: str) -> None:
+    with closing(connection.createStatement()) as statement:
+        statement.executeUpdate(sql)
+
+
 def fitted_name(name: str, max_bytes: int) -> str:
     """The name, or if it is too long its start, ``~`` and a hash of all of it. 0 means no limit.
 

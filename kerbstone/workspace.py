@@ -66,6 +66,17 @@ def scratch_folder(spark: SparkSession) -> Folder:
     return folder
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[Folder]:
+    """Make a new folder on shared storage that lasts for a ``with`` block."""
+    folder = _unused_folder(spark)
+    discard = folder.create_temporary()
+    try:
+        yield folder
+    finally:
+        discard()
+
+
 def _unused_folder(spark: SparkSession) -> Folder:
     return shared_folder(spark) / f"kerbstone-{uuid.uuid4().hex}"
 
@@ -140,8 +151,10 @@ def split_generated_code(df: DataFrame) -> DataFrame:
     return df.selectExpr("inline(array(struct(*)))")
 
 
-def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+def in_parallel(
+    spark: SparkSession, *steps: Callable[[], Any], at_once: int = _CONCURRENT_STEPS
+) -> list[Any]:
     """Run independent steps as concurrent Spark jobs and return their results in order."""
-    with ThreadPoolExecutor(max_workers=_CONCURRENT_STEPS) as pool:
+    with ThreadPoolExecutor(max_workers=at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]
