@@ -21,6 +21,10 @@ def build_session(
         SparkSession.builder.appName("kerbstone")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        # A job compiles several hundred expressions, most of them again in each of its scans.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        # With one class loader for all sessions, streams and their batches share that code too.
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config(map=dict(settings or {}))
     )
     spark = (builder.master(master) if master else builder).getOrCreate()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -21,9 +22,24 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self._hadoop_path().getName()
+
+    @property
+    def parent(self) -> Folder:
+        """The folder in which this one lies."""
+        return Folder(self.spark, self._qualified().getParent().toString())
+
+    @property
+    def qualified_path(self) -> str:
+        """The whole path with its scheme, as Spark's readers and writers take it."""
+        return self._qualified().toString()
+
     def uri(self) -> str:
         """The path with its scheme, which names the same place on every machine."""
-        return self._file_system().makeQualified(self._hadoop_path()).toUri().toASCIIString()
+        return self._qualified().toUri().toASCIIString()
 
     def has(self, name: str) -> bool:
         """Whether a file or folder of this name lies in the folder."""
@@ -34,6 +50,14 @@ class Folder:
         entries = self._file_system().globStatus(self._hadoop_path("[^._]*"))
         return entries[len(entries) - 1].getPath().getName() if entries else None
 
+    def changed_at(self, name: str) -> float:
+        """When a file was last written, in seconds since 1970."""
+        return self._file_system().getFileStatus(self._hadoop_path(name)).getModificationTime() / 1e3
+
+    def touch(self, name: str) -> None:
+        """Write an empty marker file, or write it anew."""
+        self._file_system().create(self._hadoop_path(name), True).close()
+
     def read_json(self, name: str) -> Any:
         """Read a small JSON file."""
         stream = self._file_system().open(self._hadoop_path(name))
@@ -54,14 +78,41 @@ class Folder:
             stream.write(content)
         finally:
             stream.close()
-        self.finish_draft(draft, name)
+        try:
+            self.finish_draft(draft, name)
+        except FileExistsError:
+            self._file_system().delete(self._hadoop_path(draft), False)
+            raise
 
     def finish_draft(self, draft: str, name: str) -> None:
-        """Give a file or subfolder that this run has written its final name, which must be free."""
-        paths = self._hadoop_path(draft), self._hadoop_path(name)
-        if self.has(name) or not self._file_system().rename(*paths):
+        """Give a file or subfolder its final name, which must be free.
+
+        Of several runs that want the same name at once, exactly one gets it.
+        """
+        if self.has(name) or not self._rename_if_free(self / draft, self / name):
             raise FileExistsError(f"{(self / name).path} was written by another run")
 
+    def _rename_if_free(self, source: Folder, target: Folder) -> bool:
+        file_system = self._file_system()
+        if file_system.getUri().getScheme() != "file":
+            # If the target is a folder, the source ends up inside it.
+            moved = file_system.rename(source._hadoop_path(), target._hadoop_path())
+            is_folder = file_system.isDirectory(target._hadoop_path())
+            return moved and not (is_folder and target.has(source.name))
+        # Hadoop's local rename replaces files and copies into folders. These calls refuse instead.
+        old, new = (folder._qualified().toUri().getPath() for folder in (source, target))
+        try:
+            if os.path.isdir(old):
+                os.rename(old, new)
+            else:
+                os.link(old, new)
+                file_system.delete(source._hadoop_path(), False)
+        except OSError:
+            if os.path.exists(new):
+                return False
+            raise
+        return True
+
     def size(self) -> int:
         """The bytes in all files below the folder."""
         return self._file_system().getContentSummary(self._hadoop_path()).getLength()
@@ -86,5 +137,8 @@ class Folder:
         location = self / name if name else self
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(location.path)
 
+    def _qualified(self) -> Any:
+        return self._file_system().makeQualified(self._hadoop_path())
+
     def _file_system(self) -> Any:
         return self._hadoop_path().getFileSystem(self.spark._jsc.hadoopConfiguration())

@@ -28,7 +28,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 # Small row groups, checked after every row, keep tables with rows of megabytes splittable.
-_STAGING_OPTIONS = {
+LARGE_ROW_OPTIONS = {
     "compression": "zstd",
     "parquet.compression.codec.zstd.level": 1,
     "parquet.block.size": 8 << 20,
@@ -36,6 +36,7 @@ _STAGING_OPTIONS = {
 }
 
 _CONCURRENT_STEPS = 16
+_MAX_BUCKETS = 100_000
 
 _supplied_contexts: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
@@ -100,14 +101,25 @@ class Staged:
     discard: Callable[[], None]
 
 
-def stage(df: DataFrame) -> Staged:
-    """Like ``checkpoint``, for large tables: compressed, and later read column by column."""
+def stage(df: DataFrame, bucket_by: str | None = None, buckets: int = 1) -> Staged:
+    """Like ``checkpoint``, for large tables: compressed, and later read column by column.
+
+    A table in ``buckets`` is grouped or joined on ``bucket_by`` where it lies, by so many tasks.
+    """
     spark = df.sparkSession
     folder = _unused_folder(spark)
-    discard = folder.create_temporary()
+    discard, path = folder.create_temporary(), (folder / "rows").qualified_path
+    writer = df.write.format("parquet").options(**LARGE_ROW_OPTIONS, path=path)
     with changed_settings(spark, _FREE_SHUFFLE_FILES):
-        df.write.options(**_STAGING_OPTIONS).parquet((folder / "rows").path)
-    return Staged(spark.read.schema(df.schema).parquet((folder / "rows").path), discard)
+        if bucket_by is None:
+            writer.save()
+            return Staged(spark.read.schema(df.schema).parquet(path), discard)
+        # Spark knows buckets only from its catalogue. The plan keeps them once the entry is gone.
+        name = folder.name.replace("-", "_")
+        writer.bucketBy(min(buckets, _MAX_BUCKETS), bucket_by).saveAsTable(name)
+    rows = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return Staged(rows, discard)
 
 
 @contextmanager

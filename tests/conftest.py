@@ -25,7 +25,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # A zone with daylight saving time, so that a detour through timestamps would show.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
         # Thousands of tiny queries gain nothing from the optimizing compiler or from a history.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms3g "
+            "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+        ),
         "spark.driver.memory": "3g",
         "spark.sql.ui.retainedExecutions": "5",
         "spark.ui.retainedJobs": "20",
