@@ -60,11 +60,6 @@ def constant(value: Any, data_type: T.DataType | str) -> Column:
     return F.from_json(F.lit(None if value is None else json.dumps(value)), data_type)
 
 
-def cast_or_fail(name: str, data_type: str) -> Column:
-    """Cast a text column, failing on a value that does not fit whether or not ANSI mode is on."""
-    return parsed_or_fail(name, as_column(name).try_cast(data_type), data_type)
-
-
 def parsed_or_fail(name: str, parsed: Column, data_type: str) -> Column:
     """``parsed``, failing where that is null although the text column has a value."""
     text = as_column(name)

@@ -7,6 +7,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kerbstone.functions.columns import ColumnOrName, as_column
 
@@ -46,10 +47,19 @@ def parse_decimal(text: ColumnOrName) -> Column:
     return F.when(is_plain_decimal(text), text.try_cast("double"))
 
 
-def parse_int(text: ColumnOrName) -> Column:
-    """A plain decimal without a point as a 32-bit integer; null for anything else."""
+def parse_int(text: ColumnOrName, data_type: str = "int") -> Column:
+    """A plain decimal without a point that fits the integer type; null for anything else."""
     text = as_column(text)
-    return F.when(text.rlike(r"\A-?[0-9]+\z"), text.try_cast("int"))
+    return F.when(text.rlike(r"\A-?[0-9]+\z"), text.try_cast(data_type))
+
+
+def parse_as(text: ColumnOrName, data_type: str) -> Column:
+    """The text as a value of any type, or null if it is none. Numbers must be plain decimals."""
+    text, kind = as_column(text), T.DataType.fromDDL(data_type)
+    if isinstance(kind, T.IntegralType):
+        return parse_int(text, data_type)
+    value = text.try_cast(data_type)
+    return F.when(is_plain_decimal(text), value) if isinstance(kind, T.NumericType) else value
 
 
 def parse_grouped_int(text: ColumnOrName) -> Column:
