@@ -30,3 +30,11 @@ FROM accidents
 """
 
 EXPORT_IF_ABSENT = f"SELECT * REPLACE ({each(_NOT_EMPTY, _TEXTS)}) FROM coded_accidents"
+
+EXPORT_YEARS = """
+SELECT coalesce(accident_year, 0) AS file_year, count(*) AS row_count,
+       count(DISTINCT source_ref) AS distinct_refs,
+       coalesce(sum(number_of_casualties), 0)::BIGINT AS casualties,
+       'unnamed' AS written_by, 1 AS writes, 0 AS skips
+FROM accidents GROUP BY 1
+"""

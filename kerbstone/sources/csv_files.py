@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kerbstone.functions.columns import as_column
 from kerbstone.operators.cleaning import nan_to_null
 from kerbstone.operators.side_tables import SideTable
 from kerbstone.sources.folders import Folder
+from kerbstone.sources.write_once import write_once
 
 # RFC 4180 quoting. By default Spark would take backslashes and NUL characters for escapes.
 QUOTING = {"encoding": "UTF-8", "escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -27,6 +29,9 @@ DIALECT = QUOTING | {
 # A file whose values may hold line breaks is read by one task, so files are kept moderate.
 ROWS_PER_FILE = 1_000_000
 
+# A write-once export keeps its column types here, since a later request may have others.
+_SCHEMA_FILE = "_schema.json"
+
 
 def write_csv(df: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> None:
     """Write files with a header each, in place of any earlier export.
@@ -39,14 +44,35 @@ def write_csv(df: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -
 
 
 def write_csv_if_absent(df: DataFrame, folder: Folder) -> bool:
-    """Write unless a finished export is there already, and say whether anything was written.
+    """Write unless another run has written or is writing this export, and say whether it did."""
+
+    def write(names: Sequence[str], draft: Folder) -> None:
+        write_csv(df, draft / names[0])
+        (draft / names[0]).add_json(_SCHEMA_FILE, df.schema.jsonValue())
+
+    return bool(write_once(folder.parent, [folder.name], write))
+
+
+def write_csv_parts_if_absent(
+    df: DataFrame, folder: Folder, column: str, values: Sequence[int]
+) -> list[int]:
+    """``write_csv_if_absent`` for each value's rows, as the subfolder ``<column>=<value>``.
 
-    What a stopped job left behind has no success marker and does not count as an export.
+    All parts that fall to this run are written in one scan. Returns their values.
     """
-    if folder.has("_SUCCESS"):
-        return False
-    write_csv(df, folder)
-    return True
+    parts = {f"{column}={value}": value for value in values}
+
+    def write(names: Sequence[str], draft: Folder) -> None:
+        rows = df.where(as_column(column).isin([parts[name] for name in names]))
+        write_csv(rows, draft, [column])
+
+    folder.create()
+    return [parts[name] for name in write_once(folder, list(parts), write)]
+
+
+def exported_schema(folder: Folder) -> T.StructType:
+    """The columns of what ``write_csv_if_absent`` wrote."""
+    return T.StructType.fromJson(folder.read_json(_SCHEMA_FILE))
 
 
 def read_csv(folder: Folder, schema: T.StructType | str) -> DataFrame:

@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from typing import Any
 
+from pyspark.sql import DataFrame
+
 from kerbstone.sources.folders import Folder
 
 
@@ -47,14 +49,30 @@ class Versions:
         return version
 
     @contextmanager
-    def publish(self, **notes: Any) -> Iterator[Version]:
-        """Give an empty version to write to, and make it current if the block succeeds."""
+    def publish(self, after: Version | None = None, **notes: Any) -> Iterator[Version]:
+        """Give an empty version to write to, and make it current if the block succeeds.
+
+        Fails if another run commits in the meantime, or has done so since the version ``after``.
+        """
         last = self._commits.last_name()
+        if after and self._commits.read_json(last)["name"] != after.name:
+            raise FileExistsError(f"{self.root.path} was changed by another run")
         number = int(last.removesuffix(".json")) + 1 if last else 1
         name = f"v{number}-{uuid.uuid4().hex[:8]}"
         yield Version(name, self.root / name, notes)
         self._commits.add_json(f"{number:012d}.json", {"name": name, "notes": notes})
 
+    def record(self, **notes: Any) -> None:
+        """Commit notes alone. They build on no version, so a concurrent writer only delays them."""
+        while True:
+            with suppress(FileExistsError), self.publish(**notes):
+                return
+
+    def history(self, schema: str) -> DataFrame:
+        """The notes of all commits so far, of which there must be some, as a table."""
+        reader = self.root.spark.read.schema(f"notes STRUCT<{schema}>")
+        return reader.json(f"{self._commits.path}/[0-9]*.json", multiLine=True).select("notes.*")
+
     @property
     def _commits(self) -> Folder:
         return self.root / "_commits"
