@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbstone.functions.columns import quoted
+from kerbstone.functions.columns import as_column, fingerprint
 from kerbstone.jobs import job
 from kerbstone.operators.duplicates import keep_first
 from kerbstone.operators.side_tables import measure
@@ -17,11 +16,12 @@ from kerbstone.plans.preparation import (
     COMPARED_COLUMNS,
     FeatureModel,
     Prepared,
-    prepare,
-    read_raw_accidents,
+    prepare_unless_stored,
+    stored_parts,
 )
 from kerbstone.schema import RECORD_COLUMNS, ROW_ORDER
 from kerbstone.sources.csv_files import write_csv
+from kerbstone.sources.fingerprint_index import FingerprintIndex
 from kerbstone.sources.tables import read_table, store
 from kerbstone.sources.versions import Versions
 from kerbstone.workspace import checkpoint, in_parallel, output_folder
@@ -34,7 +34,7 @@ def open_feature_table(versions: Versions) -> Prepared:
 
     Prepared records have a ``source_ref``, and appended reports an ``update_id`` instead.
     """
-    first, *appended = _parts(versions)
+    first, *appended = stored_parts(versions.current())
     prepared = Prepared.load(versions.root / first)
     rows = prepared.rows.withColumn(REPORT_ID, F.lit(None).cast("long"))
     if appended:
@@ -49,11 +49,17 @@ def append_reports(versions: Versions, reports: DataFrame, aliases: Aliases) ->
     A new version holds only the added rows, as ``features`` and ``features_csv``, and names the
     versions that it continues. Earlier files are not touched, and if nothing is new nothing is
     written. Extra columns of the table that the reports lack are null.
+
+    The stored rows are not read. Their fingerprints and those of the appended ids are kept in an
+    index, which the first call builds and every version extends within its own commit.
     """
-    table, parts = open_feature_table(versions), _parts(versions)
+    _index_unless_indexed(versions)
+    current = versions.current()
+    index, parts = FingerprintIndex.open(versions.root, current.notes["index"]), stored_parts(current)
+    table = Prepared.load(versions.root / parts[0])
     model = FeatureModel.load(versions.root / parts[0], table.scope)
     extras = (
-        (F.col(quoted(name)) if name in reports.columns else F.lit(None))
+        (as_column(name) if name in reports.columns else F.lit(None))
         .cast(table.rows.schema[stored].dataType)
         .alias(name)
         for name, stored in zip(table.extras.names, table.extras.stored_names)
@@ -63,37 +69,49 @@ def append_reports(versions: Versions, reports: DataFrame, aliases: Aliases) ->
     # A label without an indicator must set none, and so be equal to any other such label.
     rows = model.without_unlisted_labels(rows)
 
-    compared = [*table.scope, *COMPARED_COLUMNS, *table.extras.compared]
-    rows = keep_first(rows, compared, [ROW_ORDER]).withColumnRenamed(ROW_ORDER, REPORT_ID)
-    rows = checkpoint(rows.withColumn(ROW_ORDER, F.lit(None).cast("long")))
-    added = _lacking(_lacking(rows, table.rows, compared), table.rows, [REPORT_ID])
-    added = checkpoint(added.select(*table.rows.columns))
-    if added.isEmpty():
+    rows = keep_first(rows, _compared(table), [ROW_ORDER])
+    rows = rows.withColumns({ROW_ORDER: F.lit(None).cast("long"), REPORT_ID: F.col(ROW_ORDER)})
+    rows = checkpoint(rows.withColumn("_fingerprints", _fingerprints(rows, table)))
+    marks = rows.select(REPORT_ID, F.explode("_fingerprints").alias("fingerprint"))
+    known = measure(index.known(marks.select("fingerprint")))
+    held = measure(known.join_to(marks, ["fingerprint"], "semi").select(REPORT_ID))
+    new = checkpoint(held.join_to(rows, [REPORT_ID], "anti"))
+    if new.isEmpty():
         return
-    with versions.publish(continues=parts) as version:
-        in_parallel(
-            added.sparkSession,
-            lambda: store(added, version.folder / "features"),
-            lambda: write_csv(
-                replace(table, rows=added).wide(), version.folder / "features_csv", table.scope
-            ),
+    added = replace(table, rows=new.select(*table.rows.columns, REPORT_ID))
+    fingerprints = new.select(F.explode("_fingerprints").alias("fingerprint"))
+    with versions.publish(after=current, continues=parts) as version:
+        extended, *_ = in_parallel(
+            new.sparkSession,
+            lambda: index.extended(fingerprints, f"{version.name}/fingerprints"),
+            lambda: store(added.rows, version.folder / "features"),
+            lambda: write_csv(added.wide(), version.folder / "features_csv", table.scope),
         )
+        version.notes["index"] = extended.segments
 
 
-def _parts(versions: Versions) -> list[str]:
-    """The versions that make up the current table, from the one that was prepared."""
+def _index_unless_indexed(versions: Versions) -> None:
+    """Give a table that has no index one, as a version that adds no rows."""
     current = versions.current()
-    return [*current.notes.get("continues", []), current.name]
+    if "index" in current.notes:
+        return
+    table = open_feature_table(versions)
+    marks = table.rows.select(F.explode(_fingerprints(table.rows, table)).alias("fingerprint"))
+    with versions.publish(after=current, continues=stored_parts(current)) as version:
+        empty = FingerprintIndex(versions.root)
+        index = empty.extended(checkpoint(marks), f"{version.name}/fingerprints")
+        store(table.rows.limit(0), version.folder / "features")
+        version.notes["index"] = index.segments
 
 
-def _lacking(rows: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows that equal no stored row in ``columns``. Only stored rows of equal hash move."""
+def _compared(table: Prepared) -> list[str]:
+    return [*table.scope, *COMPARED_COLUMNS, *table.extras.compared]
 
-    def keyed(df: DataFrame) -> DataFrame:
-        return df.withColumns({"_hash": F.xxhash64(*columns), "_values": F.struct(*columns)})
 
-    alike = measure(keyed(rows).select("_hash")).join_to(keyed(stored), ["_hash"], "semi")
-    return keyed(rows).join(alike.select("_values"), "_values", "anti").drop("_hash", "_values")
+def _fingerprints(rows: DataFrame, table: Prepared) -> Column:
+    """That of a row's compared values, and for a report also that of its id."""
+    of_id = F.when(F.col(REPORT_ID).isNotNull(), fingerprint(rows, [REPORT_ID]))
+    return F.array_compact(F.array(fingerprint(rows, _compared(table)), of_id))
 
 
 @job
@@ -109,8 +127,6 @@ def append_prepared_reports(
     versions = Versions(output_folder(spark, out_dir) / "prepared")
     aliases = Aliases.read(spark, data_dir)
     reports = read_table(spark, data_dir, "accident_updates", keep_others=True)
-    if versions.latest() is None:
-        with versions.publish() as version:
-            prepare(read_raw_accidents(spark, data_dir), aliases, version.folder)
+    prepare_unless_stored(versions, data_dir, aliases)
     append_reports(versions, reports.where("change_type = 'report'"), aliases)
     return open_feature_table(versions).packed(REPORT_ID).where(F.col(REPORT_ID).isNotNull())
