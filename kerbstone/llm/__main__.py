@@ -19,6 +19,9 @@ JOBS = (
     queries.benchmark_leaks,
     queries.token_counts,
     queries.packed_pieces,
+    queries.nearest_embeddings,
+    queries.whitened_embeddings,
+    queries.dataset_manifest,
 )
 
 

@@ -1,7 +1,7 @@
 """The corpus operators as jobs: each applies one, with production settings, to a whole table.
 
 A job is a function ``(spark, data_dir)``. The folder holds the Parquet tables that it needs, of
-``documents``, ``pages``, ``labels`` and ``benchmark``.
+``documents``, ``pages``, ``labels``, ``benchmark`` and ``embeddings``.
 """
 
 from __future__ import annotations
@@ -9,10 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbstone.functions.columns import constant
 from kerbstone.llm.decontamination import find_leaks
 from kerbstone.llm.language_model import score_documents
 from kerbstone.llm.licenses import scan_licenses
+from kerbstone.llm.manifest import build_manifest
 from kerbstone.llm.near_duplicates import NearDuplicateSearch, group_near_duplicates
+from kerbstone.llm.nearest_neighbours import VectorIndex
 from kerbstone.llm.packing import cut_into_pieces, pack_pieces
 from kerbstone.llm.quality_classifier import fit_quality_model, score_quality
 from kerbstone.llm.quality_rules import judge_documents
@@ -21,6 +24,7 @@ from kerbstone.llm.tables import read_corpus_table, read_documents
 from kerbstone.llm.token_counts import count_tokens
 from kerbstone.llm.url_filter import ALLOW, BLOCK, SiteRule, filter_urls
 from kerbstone.llm.web_archive import WebArchive
+from kerbstone.llm.whitening import Grid, Whitening, identity_error
 from kerbstone.workspace import output_folder
 
 SITE_RULES = (
@@ -134,3 +138,44 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the documents that contain a benchmark item, with the item and how much of it."""
     items = read_corpus_table(spark, data_dir, "benchmark")
     return find_leaks(read_documents(spark, data_dir), items)
+
+
+def nearest_embeddings(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    every: int = 100,
+    count: int = 10,
+    relaxation: float = 2.0,
+) -> DataFrame:
+    """Store an ``index`` of all embeddings, and list the neighbours of every hundredth id."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    index = VectorIndex.build(embeddings, output_folder(spark, out_dir) / "index")
+    return index.search(embeddings.where(F.col("vec_id") % every == 0), count, relaxation)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 32) -> DataFrame:
+    """Whiten all embeddings, one row per component, and measure how white the result is.
+
+    A ``deviation`` that does not fit a long is null.
+    """
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    model = Whitening.fit(embeddings, components, Grid(scale=64, offset=1_000_000))
+    whitened = model.apply(embeddings)
+    cells = whitened.select(
+        "vec_id", F.col("deviation").try_cast("long"), F.posexplode("whitened").alias("no", "value")
+    )
+    return cells.select(
+        "vec_id",
+        (F.col("no") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        F.col("value").alias("whitened"),
+        F.get(constant(model.explained, "array<double>"), "no").alias("explained"),
+        F.lit(identity_error(whitened, len(model.explained))).alias("identity_error"),
+    )
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its digest, the root of all documents, and the proof between them."""
+    return build_manifest(read_corpus_table(spark, data_dir, "documents"))

@@ -69,3 +69,14 @@ def table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
 
 def with_clashes(df: DataFrame) -> DataFrame:
     return df.withColumns({name: F.lit("clash") for name in [*CLASHING_NAMES, "a.b"]})
+
+
+# None of these is a usable vector of length four.
+ODD_VECTORS = [None, [], [1.0], [1, None, 1, 1], [1, float("nan"), 1, 1], [float("inf"), 1, 1, 1]]
+
+
+def embeddings(spark: SparkSession, rows: Sequence[tuple], kind: str = "float") -> DataFrame:
+    """``vec_id`` and ``embedding`` over several partitions, beside columns with clashing names."""
+    clashes = dict.fromkeys(("region", "part", "reach", "query_id", "whitened"), F.lit("clash"))
+    given = table(spark, rows, f"vec_id long, embedding array<{kind}>")
+    return with_clashes(given).withColumns(clashes)
