@@ -35,6 +35,7 @@ _TINY_ROW_BYTES = 8 << 10
 _INLINE_ROWS = 64
 
 _MIN_SALT_BUCKETS = 1024
+_MIN_PIECE_ROWS = 100
 
 # Leading unmatched facts round a join takes a second scan, which pays from this share of them.
 _BYPASS_SHARE = 0.25
@@ -250,8 +251,8 @@ class _Salting:
         ]
 
     def pieces(self, keys: Sequence[ColumnOrName]) -> Column:
-        total = self.counts.total() or 1
-        pieces = [max(1, self.counts[n] * self.buckets // total) for n in range(self.buckets)]
+        share = max(_MIN_PIECE_ROWS, self.counts.total() // self.buckets)
+        pieces = [max(1, self.counts[bucket] // share) for bucket in range(self.buckets)]
         return F.get(constant(pieces, "array<int>"), _bucket_of(keys, self.buckets))
 
 

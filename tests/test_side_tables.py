@@ -57,7 +57,7 @@ def test_lookup_in_an_empty_table_gives_null(spark, any_size):
 
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 def test_salted_join_equals_a_plain_join(spark, as_if_large, how):
-    facts = spark.range(300, numPartitions=6).selectExpr("id", "nullif(id % 3 * id, 4) AS key")
+    facts = spark.range(3000, numPartitions=6).selectExpr("id", "nullif(id % 3 * id, 4) AS key")
     side = frame(spark, "key BIGINT, v INT", (0, 1), (0, 2), (7, 3), (None, 4), (-5, 5))
     joined = measure(side).join_to(facts, ["key"], how)
     assert rows(joined) == rows(facts.join(side, "key", how).select(joined.columns))
