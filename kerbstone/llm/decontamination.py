@@ -14,11 +14,15 @@ Suppose an item and a document share the m shingles that the threshold asks for.
 
 Pairs whose signatures meet are candidates. Only their documents are shingled again, as texts rather
 than hashes, to compute the exact containment.
+
+An item with fewer words than a shingle is one shingle of its own width. For each such width that
+occurs, all of a document's shingles of that width join its signature.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -32,6 +36,14 @@ from kerbstone.operators.side_tables import SideTable, measure
 # Partition p holds the sets of 2^p to 2^(p+1) - 1 shingles.
 _PARTITIONS = range(31)
 
+# Scripts without spaces between words: Thai, Lao, Myanmar, Khmer, kana and Han characters.
+_UNSPACED = (
+    r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}"
+    r"\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
+)
+_WORD_CHARACTER = r"\p{L}\p{M}\p{N}"
+_WORD = f"[a-z[{_WORD_CHARACTER}&&[^{_UNSPACED}]]]+|[{_WORD_CHARACTER}]"
+
 
 @dataclass(frozen=True)
 class ContainmentSearch:
@@ -73,24 +85,32 @@ def find_leaks(
 
     Returns ``doc_id``, ``item_id``, ``item_shingles``, ``shared_shingles`` and their ratio
     ``containment``, which is at least the threshold. Words are lower-cased runs of letters and
-    digits, so case, punctuation and line breaks hide nothing. A text with fewer words than a
-    shingle is a single shingle, so such an item is found only in a document of just those words.
+    digits, so case, punctuation and line breaks hide nothing. In scripts without spaces, each
+    character is a word. An item with fewer words than a shingle is found wherever all of them stand
+    in a row, so leave out items, such as "Yes", that are too common to mean a leak.
 
     Texts that are null or have no words match nothing. Items that tie are all reported. Repeated
     rows are reported once, a null id is reported as null, and texts that share an id are each
-    searched. Other columns are ignored, and either table may be empty.
+    searched. Texts of any length are searched whole. Other columns are ignored, and either table
+    may be empty.
     """
     docs = docs.select(F.struct("doc_id").alias("doc"), text_or_empty().alias("text"))
     items = items.select(F.struct("item_id").alias("item"), text_or_empty().alias("text"))
     candidates = measure(_candidates(docs, measure(_item_signatures(items, search)), search))
 
-    suspects = candidates.narrowed(candidates.frame.select("doc").distinct())
-    rows, shingles = computed_once(suspects.join_to(docs, ["doc"], "semi"), _shingles(search))
-    pairs = candidates.join_to(rows.select("doc", shingles.alias("in_doc")), ["doc"], "inner")
-    item_sets = measure(items.distinct().select("item", _shingles(search).alias("in_item")))
-    pairs, shared = computed_once(
-        item_sets.join_to(pairs, ["item"], "inner"), F.size(F.array_intersect("in_doc", "in_item"))
-    )
+    suspects = candidates.narrowed(candidates.frame.select("doc", "width").distinct())
+    in_doc = bind(_words(), lambda words: _shingle_texts(words, F.col("width"), search))
+    rows, shingles = computed_once(suspects.join_to(docs, ["doc"], "inner"), in_doc)
+    rows = rows.select("doc", "width", shingles.alias("in_doc"))
+    pairs = candidates.join_to(rows, ["doc", "width"], "inner")
+
+    named = candidates.narrowed(candidates.frame.select("item").distinct())
+    rows, words = computed_once(named.join_to(items, ["item"], "semi").distinct(), _words())
+    width = _width(words, search)
+    in_item = _shingle_texts(words, width, search)
+    item_sets = rows.select("item", width.alias("width"), in_item.alias("in_item"))
+    pairs = measure(item_sets).join_to(pairs, ["item", "width"], "inner")
+    pairs, shared = computed_once(pairs, F.size(F.array_intersect("in_doc", "in_item")))
     leaks = pairs.select(
         "doc.doc_id",
         "item.item_id",
@@ -109,14 +129,17 @@ def remove_contaminated(
 
 
 def _item_signatures(items: DataFrame, search: ContainmentSearch) -> DataFrame:
+    """``(item, width, item_partition, hash)``."""
     lengths = [search.item_signature_length(partition) for partition in _PARTITIONS]
-    signatures = _signatures(items, "item", lengths, search)
-    return signatures.select("item", F.col("partition").alias("item_partition"), "hash").distinct()
+    rows = _signatures(items, "item", lengths, (), search)
+    return rows.selectExpr("item", "width", "partition AS item_partition", "hash")
 
 
 def _candidates(docs: DataFrame, items: SideTable, search: ContainmentSearch) -> DataFrame:
-    """``(doc, item)`` where the signatures meet within the length set for their partitions."""
-    searched = {row[0] for row in items.frame.select("item_partition").distinct().collect()}
+    """``(doc, item, width)`` where signatures meet within the length set for their partitions."""
+    kinds = items.frame.select("width", "item_partition").distinct().collect()
+    searched = {partition for width, partition in kinds if width == search.shingle_words}
+    narrow = sorted({width for width, _ in kinds} - {search.shingle_words})
     lengths = [
         [
             search.document_signature_length(own, other) * (other in searched)
@@ -124,33 +147,68 @@ def _candidates(docs: DataFrame, items: SideTable, search: ContainmentSearch) ->
         ]
         for own in _PARTITIONS
     ]
-    signatures = _signatures(docs, "doc", [max(row) for row in lengths], search)
+    signatures = _signatures(docs, "doc", list(map(max, lengths)), narrow, search).drop("width")
     length = constant(lengths, "array<array<int>>")[F.col("partition")][F.col("item_partition")]
-    met = items.join_to(signatures, ["hash"], "inner").where(F.col("rank") < length)
-    return met.select("doc", "item").distinct()
+    met = items.join_to(signatures, ["hash"], "inner", costly=True).where(F.col("rank") < length)
+    return met.select("doc", "item", "width").distinct()
 
 
 def _signatures(
-    texts: DataFrame, key: str, lengths: list[int], search: ContainmentSearch
+    texts: DataFrame, key: str, lengths: list[int], narrow: Sequence[int], search: ContainmentSearch
 ) -> DataFrame:
-    """``(key, partition, rank, hash)`` for the first ``lengths[partition]`` hashes of each text."""
-    rows, hashes = computed_once(texts, F.sort_array(_shingles(search, hashed=True)))
-    partition = F.length(F.bin(F.size(hashes))) - 1
-    signature = F.slice(hashes, 1, constant(lengths, "array<int>")[partition])
-    sized = rows.select(key, partition.alias("partition"), signature.alias("signature"))
-    return sized.select(key, "partition", F.posexplode("signature").alias("rank", "hash"))
+    """``(key, width, partition, rank, hash)`` for each text's first ``lengths[partition]`` hashes.
+
+    The hashes of all its shingles of the ``narrow`` widths come before those, at negative ranks.
+    """
+
+    def hashed(words: Column) -> Column:
+        full = _hashes(words, search.shingle_words)
+        others = F.array(*(_hashes(words, width) for width in narrow)).cast("array<array<long>>")
+        return F.struct(
+            _width(words, search).alias("width"),
+            F.sort_array(full).alias("full"),
+            F.flatten(others).alias("narrow"),
+        )
+
+    rows, sets = computed_once(texts, bind(_words(), hashed))
+    partition = F.length(F.bin(F.size(sets["full"]))) - 1
+    smallest = F.slice(sets["full"], 1, constant(lengths, "array<int>")[partition])
+    sized = rows.select(
+        key,
+        sets["width"].alias("width"),
+        partition.alias("partition"),
+        F.size(sets["narrow"]).alias("before"),
+        F.concat(sets["narrow"], smallest).alias("signature"),
+    )
+    listed = sized.select("*", F.posexplode("signature").alias("place", "hash"))
+    return listed.selectExpr(key, "width", "partition", "place - before AS rank", "hash")
+
+
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
+
+
+def _width(words: Column, search: ContainmentSearch) -> Column:
+    return F.least(F.size(words), F.lit(search.shingle_words))
+
+
+def _hashes(words: Column, width: int) -> Column:
+    def hash_at(start: Column) -> Column:
+        return F.xxhash64(*(F.get(words, start + step) for step in range(width)))
+
+    return _shingles(words, width, hash_at)
 
 
-def _shingles(search: ContainmentSearch, hashed: bool = False) -> Column:
-    """The distinct shingles of the column ``text``, as texts or as their hashes."""
+def _shingle_texts(words: Column, width: Column, search: ContainmentSearch) -> Column:
+    def text_at(start: Column) -> Column:
+        steps = range(search.shingle_words)
+        return F.concat_ws(" ", *(F.when(width > n, F.get(words, start + n)) for n in steps))
 
-    def of_words(words: Column) -> Column:
-        def shingle(start: Column) -> Column:
-            parts = [F.get(words, start + step) for step in range(search.shingle_words)]
-            return F.xxhash64(*parts) if hashed else F.concat_ws(" ", *parts)
+    return _shingles(words, width, text_at)
 
-        last = F.greatest(F.size(words) - search.shingle_words, F.lit(0))
-        starts = F.when(F.size(words) > 0, F.sequence(F.lit(0), last)).otherwise(F.array())
-        return F.array_distinct(F.transform(starts, shingle))
 
-    return bind(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0), of_words)
+def _shingles(words: Column, width: Column | int, shingle_at: Callable[[Column], Column]) -> Column:
+    """The distinct shingles of a width. Fewer words than that are a single shingle."""
+    last = F.greatest(F.size(words) - width, F.lit(0))
+    starts = F.when(F.size(words) > 0, F.sequence(F.lit(0), last)).otherwise(F.array())
+    return F.array_distinct(F.transform(starts, shingle_at))

@@ -49,12 +49,18 @@ WITH texts AS (
     UNION ALL
     SELECT false, doc_id, text FROM documents
 ), words AS (
-    SELECT is_item, id, regexp_extract_all(lower(text), '[\p{L}\p{M}\p{N}]+') AS w FROM texts
+    SELECT is_item, id, regexp_extract_all(regexp_replace(lower(text),
+        '[\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}' ||
+        '\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}]', ' \0 ', 'g'),
+        '[\p{L}\p{M}\p{N}]+') AS w
+    FROM texts
+), widths AS (
+    SELECT DISTINCT least(len(w), 5) AS width FROM words WHERE is_item AND len(w) > 0
 ), shingles AS (
     SELECT DISTINCT is_item, id, unnest(list_transform(
-        range(greatest(len(w) - 4, 1)),
-        lambda i: array_to_string(w[i + 1 : i + 5], ' '))) AS shingle
-    FROM words WHERE len(w) > 0
+        range(len(w) - width + 1),
+        lambda i: array_to_string(w[i + 1 : i + width], ' '))) AS shingle
+    FROM words, widths WHERE NOT is_item OR width = least(len(w), 5)
 ), items AS (
     SELECT id AS item_id, shingle, count(*) OVER (PARTITION BY id) AS item_shingles
     FROM shingles WHERE is_item

@@ -6,7 +6,7 @@ import pytest
 import regex
 
 from kerbstone.llm.decontamination import ContainmentSearch, find_leaks, remove_contaminated
-from tests.comparing import physical_plan, rows
+from tests.comparing import event_log, physical_plan, rows, shuffled_rows
 from tests.llm.made_up import ODD_TEXTS, documents, prose, table, with_clashes, words
 
 ITEMS = [" ".join(words(n, f"item{n}")) for n in (2, 5, 6, 9, 14, 35, 36, 130, 1500)]
@@ -16,9 +16,20 @@ def items(spark, given):
     return with_clashes(table(spark, list(given), "item_id long, text string"))
 
 
-def shingles(text):
-    found = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
-    return {tuple(found[n : n + 5]) for n in range(max(len(found) - 4, bool(found)))}
+def words_in(text):
+    return regex.findall(r"\p{Han}|(?:(?!\p{Han})[\p{L}\p{M}\p{N}])+", (text or "").lower())
+
+
+def shingles(found, width):
+    return {tuple(found[n : n + width]) for n in range(len(found) - width + 1) if width}
+
+
+def of_item(text):
+    return shingles(words_in(text), min(5, len(words_in(text))))
+
+
+def of_document(text):
+    return set().union(*(shingles(words_in(text), width) for width in range(6)))
 
 
 @pytest.mark.parametrize("threshold", [0.8, 0.4])
@@ -30,21 +41,31 @@ def test_leaks_equal_brute_force(spark, threshold, request):
         for share in (0.3, 0.5, 0.8, 0.86, 0.9, 1):
             leak = ",\n".join(some[: round(share * len(some))]).title()
             texts.append(f"{prose(10 * 3 ** (number % 7), share)} {leak}! {prose(20, number)}")
-    item_texts = [*ITEMS, ITEMS[4], None, "", "?!"]
-    item_sets = list(map(shingles, item_texts))
+    texts += [f"{prose(3000, 1)} Who wrote this play? {prose(9, 2)}", "他问世界上最高的山是哪一座然后走了"]
+    short = ["who wrote this play", "wrote this who", "世界上最高的山，是哪一座？", "東京", "again"]
+    item_texts = [*ITEMS, ITEMS[4], *short, None, "", "?!"]
+    item_sets = list(map(of_item, item_texts))
     expected = [
         (doc, item, len(wanted), len(wanted & held), len(wanted & held) / len(wanted))
-        for doc, held in enumerate(map(shingles, texts))
+        for doc, held in enumerate(map(of_document, texts))
         for item, wanted in enumerate(item_sets)
         if wanted and len(wanted & held) / len(wanted) >= threshold
     ]
     docs, benchmark = documents(spark, enumerate(texts)), items(spark, enumerate(item_texts))
     leaks = find_leaks(docs, benchmark.union(benchmark), ContainmentSearch(threshold))
     assert any(row[-1] == 0.8 for row in expected)
+    assert {(len(texts) - 2, 10), (len(texts) - 1, 12)} <= {row[:2] for row in expected}
     assert rows(leaks) == expected
     assert "Python" not in physical_plan(leaks)
 
 
+def test_a_benchmark_too_large_to_broadcast_shuffles_only_possible_hits(spark, as_if_large, tmp_path):
+    docs = documents(spark, enumerate([ITEMS[5], *(prose(5000, n) for n in range(20))]))
+    with event_log(spark, tmp_path) as events:
+        assert len(rows(find_leaks(docs, items(spark, enumerate(ITEMS[1:]))))) == 1
+    assert shuffled_rows(events) < 20 * 5000 / 50
+
+
 def test_signatures_shrink_for_long_items_and_vanish_for_small_documents():
     search = ContainmentSearch()
     lengths = [search.document_signature_length(12, item) for item in (0, 5, 9, 14)]
