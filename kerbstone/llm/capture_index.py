@@ -25,6 +25,8 @@ from kerbstone.llm.batches import map_rows
 from kerbstone.llm.warc_records import MemberFile, read_members
 from kerbstone.operators.side_tables import measure
 from kerbstone.sources.folders import Folder
+from kerbstone.sources.tables import read_stored
+from kerbstone.sources.versions import Versions
 
 # Where a compressed member lies.
 PLACE = "struct<file string, offset long, length long>"
@@ -41,10 +43,14 @@ _RANGE_AT = f"place {PLACE}, low string, high string"
 
 @dataclass(frozen=True)
 class CaptureIndex:
-    """The index in a folder. It is complete once its table ``parts`` is."""
+    """The index in a folder."""
 
     folder: Folder
 
+    def is_complete(self) -> bool:
+        """Whether its table of parts was committed, which is the last step of writing it."""
+        return Versions(self.folder / "parts").latest() is not None
+
     @classmethod
     def write(
         cls,
@@ -74,16 +80,18 @@ class CaptureIndex:
         lines = captures.select(F.concat_ws(" ", "key", fields).alias("line"))
         part_count = max(1, math.ceil(captures.count() / (lines_per_block * blocks_per_part)))
         in_order = lines.repartitionByRange(part_count, "line").sortWithinPartitions("line")
-        map_rows(in_order, write_part, _PARTS).write.parquet((folder / "parts").path)
+        with Versions(folder / "parts").publish() as version:
+            map_rows(in_order, write_part, _PARTS).write.parquet(version.folder.path)
         return cls(folder)
 
     def between(self, wanted: DataFrame, low: Column, high: Column, schema: str) -> DataFrame:
         """The captures, in ``schema``, with a key from ``low`` to ``high`` of some wanted row.
 
-        Both ends are included. A capture that several rows ask for is returned once.
+        Both ends are included. A capture that several rows ask for is returned once. Fails if the
+        index is not complete.
         """
         spark, uri = self.folder.spark, self.folder.uri()
-        table = measure(spark.read.schema(_PARTS).parquet((self.folder / "parts").path))
+        table = measure(read_stored(Versions(self.folder / "parts").current().folder, _PARTS))
         if table.byte_count > MAX_PARTS_BYTES:
             raise ValueError("The index has too many parts; write it with more blocks per part")
         parts = spark.sparkContext.broadcast(sorted(table.frame.collect()))

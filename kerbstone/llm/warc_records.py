@@ -37,14 +37,25 @@ class Record:
 
     @classmethod
     def of_page(
-        cls, page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str
+        cls,
+        page_id: int | None,
+        url: str | None,
+        payload: bytes,
+        refers_to: int | None,
+        date: str,
+        is_shared: bool = False,
     ) -> Record:
-        """A response, or a revisit without payload if the page ``refers_to`` another."""
+        """A response, or a revisit without payload if the page ``refers_to`` another.
+
+        Each record gets an id of its own. Only the response for a payload that ``is_shared`` takes
+        one that its revisits can work out, which a repeat of its row therefore has too.
+        """
+        is_revisited = is_shared and refers_to is None
         block = _HTTP_HEAD.format(len(payload)).encode() + (payload if refers_to is None else b"")
         digest = _labelled_digest(payload)
         fields = {
             "WARC-Type": RESPONSE if refers_to is None else REVISIT,
-            "WARC-Record-ID": _record_id(page_id, digest),
+            "WARC-Record-ID": _record_id(page_id, digest) if is_revisited else _new_id(),
             "WARC-Date": date,
             "WARC-Target-URI": quote(url or "about:blank", safe=string.punctuation),
             "WARC-Payload-Digest": digest,
@@ -92,6 +103,10 @@ def _labelled_digest(content: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(content).digest()).decode()
 
 
+def _new_id() -> str:
+    return f"<{uuid.uuid4().urn}>"
+
+
 def _record_id(page_id: int | None, digest: str) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_OID, f'{page_id} {digest}').urn}>"
 

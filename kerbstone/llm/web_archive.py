@@ -63,9 +63,10 @@ class WebArchive:
         Null HTML is an empty payload. A null or empty URL is stored as ``about:blank``, and other
         URLs with spaces, controls and non-ASCII characters escaped. Repeated rows each get their
         record, and all that tie for the largest id are responses. A page without an id is always
-        a response. Other columns are ignored, and an empty table gives an empty archive.
+        a response. Other columns are ignored, and an empty table gives an empty archive. Pages of
+        any length are stored whole. A write that stopped can be repeated in the same folder.
         """
-        if (folder / "index").has("parts"):
+        if CaptureIndex(folder / "index").is_complete():
             raise FileExistsError(f"{folder.path} already holds an archive")
         (folder / "records").create()
         uri = (folder / "records").uri()
@@ -76,7 +77,8 @@ class WebArchive:
                 with closing(MemberFile(uri, ".warc.gz")) as file:
                     for row in chain([first], rows):
                         page = row["page_id"], row["url"], row.pop("payload"), row["refers_to"]
-                        yield row | {"record": file.add(bytes(Record.of_page(*page, date)))}
+                        record = Record.of_page(*page, date, bool(row["shared_digest"]))
+                        yield row | {"record": file.add(bytes(record))}
                         if file.size >= file_bytes:
                             break
 
@@ -111,7 +113,7 @@ class WebArchive:
         """As ``fetch``, for every capture on some ``host`` or on a subdomain of it."""
         site = F.substring_index(reversed_host_key(F.concat(F.lit("://"), "host")), ")", 1)
         # A key goes on with ")" after its whole host, and with "," before a further label.
-        starts = sites.select(site.alias("site"), F.explode(F.lit([")", ","])).alias("mark"))
+        starts = sites.select(site.alias("site")).withColumn("mark", F.explode(F.lit([")", ","])))
         high = F.concat("site", F.char(F.ascii("mark") + 1))
         index = CaptureIndex(self.folder / "index")
         found = index.between(starts.where("site <> ''"), F.concat("site", "mark"), high, _CAPTURE)

@@ -10,10 +10,11 @@ from pathlib import Path
 
 import pytest
 
+from kerbstone.llm.queries import archived_pages
 from kerbstone.llm.warc_records import Record
 from kerbstone.llm.web_archive import WebArchive
 from kerbstone.sources.folders import Folder
-from tests.comparing import rows
+from tests.comparing import assert_matches_sql, rows
 from tests.llm.made_up import prose, table, with_clashes
 
 SHARED, SMALL = "é" * 500, "é" * 499 + "e"
@@ -26,6 +27,7 @@ PAGES = [
     (2, "http://example.org.example.com/2", SHARED),
     (2, "http://example.org.example.com/2", SHARED),
     (3, "http://example.com/3", SMALL),
+    (3, "http://example.com/3", SMALL),
     (4, "http://example.com/4", SMALL),
     (5, None, None),
     (6, "", ""),
@@ -70,6 +72,7 @@ def test_the_files_are_plain_warc(archive):
     assert {head["WARC-Date"] for head in heads} == {"2020-01-02T00:00:00Z"}
     assert all(re.fullmatch("sha1:[A-Z2-7]{32}", head["WARC-Payload-Digest"]) for head in heads)
     by_id = {head["WARC-Record-ID"]: head for head in heads}
+    assert len(by_id) == len(heads) - 1
     revisits = [head for head in heads if head["WARC-Type"] == "revisit"]
     assert [by_id[head["WARC-Refers-To"]]["Page-ID"] for head in revisits] == ["2", "2"]
     assert all(int(head["Content-Length"]) < 100 for head in revisits)
@@ -107,3 +110,13 @@ def test_an_empty_archive_is_not_overwritten(spark, folder):
     assert WebArchive.write(pages(spark, []), folder).fetch(pages(spark, PAGES[:2])).count() == 0
     with pytest.raises(FileExistsError):
         WebArchive.write(pages(spark, PAGES[:2]), folder)
+
+
+def test_a_stopped_write_cannot_be_read_and_its_retry_equals_the_sql(spark, tmp_path, folder):
+    Path(folder.path, "archive", "index", "parts", "v1-stopped", "_temporary").mkdir(parents=True)
+    given = [(n, f"http://example.org/{n % 7}", str(n % 4) * (998 + n % 3)) for n in range(40)]
+    with pytest.raises(FileNotFoundError):
+        WebArchive(folder / "archive").fetch(pages(spark, given))
+    pages(spark, given).write.parquet(f"{tmp_path}/pages.parquet")
+    fetched = archived_pages(spark, str(tmp_path), folder.path)
+    assert_matches_sql(fetched, archived_pages, tmp_path)
