@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from importlib import resources
 from typing import NamedTuple
 
 
@@ -95,6 +96,125 @@ This Source Code Form is subject to the terms of the Mozilla Public License, v.
 the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
 """
 
+GFDL_HEADER = """
+Permission is granted to copy, distribute and/or modify this document under the terms of the GNU
+Free Documentation License, Version 1.3 or any later version published by the Free Software
+Foundation; with no Invariant Sections, no Front-Cover Texts, and no Back-Cover Texts.
+"""
+
+CC0_HEADER = """
+To the extent possible under law, the author(s) have dedicated all copyright and related and
+neighboring rights to this software to the public domain worldwide. This software is distributed
+without any warranty.
+"""
+
+ISC_TEXT = """
+Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee
+is hereby granted, provided that the above copyright notice and this permission notice appear in all
+copies.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
+SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE
+AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES
+WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE
+OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS
+SOFTWARE.
+"""
+
+# The first words belong to this licence, and so are no proprietary notice of their own.
+BSD_TEXT = """
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without modification, are permitted
+provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions
+and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions
+and the following disclaimer in the documentation and/or other materials provided with the
+distribution.
+{third_clause}
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND
+FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR
+CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE,
+DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER
+IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF
+THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+
+BSD_THIRD_CLAUSE = """
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse
+or promote products derived from this software without specific prior written permission.
+"""
+
+# Where the Affero licence departs from GPL-3.0: its preamble and its section 13.
+AGPL_PREAMBLE = """
+A secondary benefit of defending all users' freedom is that improvements made in alternate versions
+of the program, if they receive widespread use, become available for other developers to
+incorporate. Many developers of free software are heartened and encouraged by the resulting
+cooperation. However, in the case of software used on network servers, this result may fail to come
+about. The GNU General Public License permits making a modified version and letting the public
+access it on a server without ever releasing its source code to the public.
+
+The GNU Affero General Public License is designed specifically to ensure that, in such cases, the
+modified source code becomes available to the community. It requires the operator of a network
+server to provide the source code of the modified version running there to the users of that server.
+"""
+
+AGPL_SECTION = """
+13. Remote Network Interaction; Use with the GNU General Public License.
+
+Notwithstanding any other provision of this License, if you modify the Program, your modified
+version must prominently offer all users interacting with it remotely through a computer network (if
+your version supports such interaction) an opportunity to receive the Corresponding Source of your
+version by providing access to the Corresponding Source from a network server at no charge, through
+some standard or customary means of facilitating copying of software.
+"""
+
+# The GNU licences that share ``GPL_HEADER``: identifier, start of the name, and version.
+GNU_FAMILY = (
+    ("GPL-2.0", "General", "2"),
+    ("GPL-3.0", "General", "3"),
+    ("LGPL-2.1", "Lesser General", "2.1"),
+    ("LGPL-3.0", "Lesser General", "3"),
+    ("AGPL-3.0", "Affero General", "3"),
+)
+
+
+def full_texts() -> dict[str, str]:
+    """The long licences by identifier, from the files in ``license_texts``."""
+    files = sorted((resources.files(__package__) / "license_texts").iterdir(), key=str)
+    texts = {file.name.removesuffix(".txt"): file.read_text(encoding="utf-8") for file in files}
+    gpl = texts["GPL-3.0"].replace("GNU General", "GNU Affero General")
+    opening = gpl[: gpl.index("To protect your rights")].replace("GNU GENERAL", "GNU AFFERO GENERAL")
+    terms = gpl[gpl.index("The precise terms and conditions") :]
+    terms = terms.replace("13. Use with the GNU Affero General Public License.", AGPL_SECTION)
+    return texts | {"AGPL-3.0": opening + AGPL_PREAMBLE + terms}
+
+
+def _standard_wordings() -> list[tuple[str, str]]:
+    wordings = [
+        ("Apache-2.0", APACHE_HEADER),
+        ("BSD-2-Clause", BSD_TEXT.format(third_clause="")),
+        ("BSD-3-Clause", BSD_TEXT.format(third_clause=BSD_THIRD_CLAUSE)),
+        ("CC0-1.0", CC0_HEADER),
+        ("GFDL-1.3", GFDL_HEADER),
+        ("ISC", ISC_TEXT),
+        ("MIT", MIT_TEXT),
+        ("MPL-2.0", MPL_HEADER),
+    ]
+    for identifier, name, version in GNU_FAMILY:
+        header = GPL_HEADER.format(version=version).replace("General", name)
+        for text in (header, header.replace("program", "library")):
+            # Many files carry only the first paragraph.
+            wordings += [(identifier, text), (identifier, text.partition("\n\n")[0])]
+    for identifier, text in full_texts().items():
+        # Many copies leave out the advice that follows the terms.
+        wordings += [(identifier, text), (identifier, text.partition("END OF TERMS AND")[0])]
+    return wordings
+
 
 def standard_templates() -> list[Template]:
     """Every opening with every name, the SPDX tags, the standard wordings, and reserved rights."""
@@ -105,14 +225,9 @@ def standard_templates() -> list[Template]:
             names += [
                 (f"CC-{code}-{version}", terms, n) for n in (f"CC {code} {version}", spelled_out)
             ]
-    templates = [
-        Template("All rights reserved", "proprietary", "All rights reserved"),
-        Template("Apache-2.0", "permissive", APACHE_HEADER),
-        Template("GPL-2.0", "copyleft", GPL_HEADER.format(version=2)),
-        Template("GPL-3.0", "copyleft", GPL_HEADER.format(version=3)),
-        Template("MIT", "permissive", MIT_TEXT),
-        Template("MPL-2.0", "copyleft", MPL_HEADER),
-    ]
+    terms_of = {identifier: terms for identifier, terms, _ in names}
+    templates = [Template("All rights reserved", "proprietary", "All rights reserved")]
+    templates += [Template(name, terms_of[name], text) for name, text in _standard_wordings()]
     for identifier, terms, name in names:
         templates += [
             Template(identifier, terms, f"{opening} {name}") for opening in NOTICE_OPENINGS

@@ -14,10 +14,8 @@ nothing that could match. The scan works on each document alone and shuffles not
 from __future__ import annotations
 
 import math
-from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +42,10 @@ MAX_TEMPLATE_CHARS = 16 << 20
 _SENTENCE_END, _LINE_END = ".", "/"
 _ROUNDING = 1e-9
 
+# An SPDX tag, and each operator of its expression with all that leads up to it.
+_TAG = "SPDX-License-Identifier:"
+_UP_TO_OPERATOR = rf"((?:{_TAG}|\G(?!\A))[ \t(]*+[\w.+-]++\)*+)[ \t]++(?i:OR|AND|WITH)\b"
+
 _NOTICE = pa.struct(
     {
         "license": pa.string(),
@@ -66,7 +68,9 @@ def scan_licenses(
     stronger one is left out. Ties go to the earlier template and then to the earlier passage.
 
     A null or empty text has no notices, and a template of fewer than two words matches nothing.
-    Every input row gives one row, repeated rows and null ids too. Other columns are ignored.
+    Every input row gives one row, repeated rows and null ids too. Other columns are ignored, texts
+    of any length are scanned whole, and an empty table gives no rows. Each licence in the
+    expression of an SPDX tag is a notice of its own.
     """
     spark = docs.sparkSession
     templates = standard_templates() if templates is None else list(templates)
@@ -91,6 +95,8 @@ def scan_licenses(
 
 def _normalized(text: Column) -> Column:
     """Lower-case runs of letters and digits, and a word for each sentence end and line end."""
+    one_tag_each = F.regexp_replace(text, _UP_TO_OPERATOR, f"$1 . {_TAG}")
+    text = F.when(text.contains(_TAG), one_tag_each).otherwise(text)
     text = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
     text = F.regexp_replace(text, r"[^\p{L} \n.!?\p{M}\p{N}]+|[.!?]++(?=[\p{L}\p{N}])", " ")
     text = F.regexp_replace(text, "[.!?]+", f" {_SENTENCE_END} ")
@@ -134,16 +140,6 @@ class _Bigrams:
         return int(lines_before - self.lines_before_text[text] + 1)
 
 
-class _Match(NamedTuple):
-    """A passage from word ``start`` up to ``end``. The strongest match sorts first."""
-
-    weakness: int
-    template: int
-    start: int
-    end: int
-    dice: float
-
-
 class _TemplateIndex:
     """Which template holds which bigram how often, sorted by bigram."""
 
@@ -168,49 +164,63 @@ class _TemplateIndex:
         places, low, high = (values[high > low] for values in (places, low, high))
         numbers, starts = np.unique(texts.text_of(places), return_index=True)
         for text, own in zip(numbers.tolist(), np.split(np.arange(len(places)), starts[1:])):
-            chosen, taken = [], set()
-            for match in sorted(self._matches(texts, text, places[own], low[own], high[own])):
-                if taken.isdisjoint(range(match.start, match.end)):
-                    taken.update(range(match.start, match.end))
-                    lines = texts.line_of(text, match.start), texts.line_of(text, match.end - 1)
-                    chosen.append((*self.names[match.template], match.dice, *lines))
+            found = self._matches(texts, text, places[own], low[own], high[own])
+            matches, chosen = np.concatenate([np.empty((5, 0), np.int64), *found], axis=1), []
+            matches = matches[:, np.lexsort(matches[::-1])]
+            while matches.size:
+                weakness, template, start, end, shared = matches[:, 0].tolist()
+                lines = texts.line_of(text, start), texts.line_of(text, end - 1)
+                chosen.append((*self.names[template], 2 * shared / (weakness + 3 * shared), *lines))
+                matches = matches[:, (matches[3] <= start) | (matches[2] >= end)]
             yield text, chosen
 
     def _matches(
         self, texts: _Bigrams, text: int, places: np.ndarray, low: np.ndarray, high: np.ndarray
-    ) -> Iterator[_Match]:
-        """All passages that reach the threshold. ``low`` to ``high`` are a bigram's entries."""
+    ) -> Iterator[np.ndarray]:
+        """``_passages`` of all templates in reach. ``low`` to ``high`` are a bigram's entries."""
         firsts, example, counts = np.unique(low, return_index=True, return_counts=True)
         widths = high[example] - firsts
         entries = ranges(firsts, widths)
         in_text = np.minimum(self.repeats[entries], np.repeat(counts, widths))
         shared = np.bincount(self.holders[entries], in_text, len(self.sizes))
         first_cut, last_cut = np.searchsorted(texts.cuts, texts.text_starts[text : text + 2])
-        cuts = texts.cuts[first_cut : last_cut + 1].tolist()
-        known = list(zip(places.tolist(), texts.keys[places].tolist()))
+        cuts = texts.cuts[first_cut : last_cut + 1]
         for template in np.flatnonzero((shared > 0) & (shared >= self.least)).tolist():
-            held = entries[self.holders[entries] == template]
-            allowed = dict(zip(self.keys[held].tolist(), self.repeats[held].tolist()))
-            hits = [(place, key) for place, key in known if key in allowed]
-            yield from self._passages(template, allowed, hits, cuts)
+            repeats = run_sums(self.repeats[entries] * (self.holders[entries] == template), widths)
+            allowed = repeats[np.searchsorted(firsts, low)]
+            is_hit = allowed > 0
+            rivals = _rivals(low[is_hit], allowed[is_hit])
+            yield from self._passages(template, places[is_hit], rivals, cuts)
 
     def _passages(
-        self, template: int, allowed: dict[int, int], hits: list[tuple[int, int]], cuts: list[int]
-    ) -> Iterator[_Match]:
-        """``hits`` are the places and keys of the text's bigrams that the template has."""
-        size, least, most = int(self.sizes[template]), self.least[template], self.most[template]
-        needed, next_cut = max(1, math.ceil(least)), 0
-        for number in range(len(hits) - needed + 1):
-            # The cuts from which this hit comes first and enough hits are still within reach.
-            first_cut = max(next_cut, bisect_left(cuts, hits[number + needed - 1][0] + 1 - most))
-            next_cut = bisect_right(cuts, hits[number][0])
-            for cut in range(first_cut, next_cut):
-                start, left, shared, upcoming = cuts[cut], dict(allowed), 0, number
-                for end in cuts[cut + 1 : bisect_right(cuts, start + 1 + most)]:
-                    while upcoming < len(hits) and hits[upcoming][0] < end - 1:
-                        shared += left[hits[upcoming][1]] > 0
-                        left[hits[upcoming][1]] -= 1
-                        upcoming += 1
-                    total = size + end - start - 1
-                    if 2 * shared / total >= self.threshold - _ROUNDING:
-                        yield _Match(total - 3 * shared, template, start, end, 2 * shared / total)
+        self, template: int, hits: np.ndarray, rivals: np.ndarray, cuts: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """The passages that reach the threshold, given the places of the template's bigrams.
+
+        Each is a column of its weakness, which is its differing bigrams less its shared ones, the
+        template, its first word, the word after its last, and its shared bigrams.
+        """
+        size, most = self.sizes[template], self.most[template]
+        needed, first_hits = max(1, math.ceil(self.least[template])), np.searchsorted(hits, cuts)
+        for cut in np.flatnonzero(np.searchsorted(hits, cuts + most) - first_hits >= needed):
+            start, first = cuts[cut], first_hits[cut]
+            ends = cuts[cut + 1 : np.searchsorted(cuts, int(start + 1 + most), "right")]
+            stops = np.searchsorted(hits, ends - 1)
+            shared = offsets_of(rivals[first : stops.max(initial=0)] < first)[stops - first]
+            total, same = size + ends - start - 1, np.ones_like(ends)
+            passages = np.array([total - 3 * shared, template * same, start * same, ends, shared])
+            yield passages[:, 2 * shared / total >= self.threshold - _ROUNDING]
+
+
+def _rivals(bigrams: np.ndarray, allowed: np.ndarray) -> np.ndarray:
+    """For each hit, the one of the same bigram that lies ``allowed`` such hits before it, or -1.
+
+    A passage shares a bigram only as often as the template has it. So a hit counts exactly if its
+    rival lies before the passage.
+    """
+    order = np.argsort(bigrams, kind="stable")
+    earlier = np.arange(len(order)) - allowed[order]
+    exists = earlier >= np.searchsorted(bigrams[order], bigrams[order])
+    rivals = np.full(len(order), -1)
+    rivals[order[exists]] = order[earlier[exists]]
+    return rivals

@@ -7,7 +7,17 @@ import textwrap
 from collections import Counter
 from itertools import accumulate, combinations, pairwise
 
-from kerbstone.llm.license_templates import APACHE_HEADER, GPL_HEADER, MIT_TEXT, Template
+from kerbstone.llm.license_templates import (
+    APACHE_HEADER,
+    BSD_TEXT,
+    BSD_THIRD_CLAUSE,
+    CC0_HEADER,
+    GPL_HEADER,
+    ISC_TEXT,
+    MIT_TEXT,
+    Template,
+    full_texts,
+)
 from kerbstone.llm.licenses import scan_licenses
 from tests.llm.made_up import ODD_TEXTS, documents, prose
 
@@ -23,6 +33,17 @@ NOTICES = {
     textwrap.indent(textwrap.fill(MIT_TEXT.replace("AUTHORS", "X"), 50), " * "): ["MIT"],
     APACHE_HEADER: ["Apache-2.0"],
     GPL_HEADER.format(version=3): ["GPL-3.0"],
+    GPL_HEADER.format(version=3).replace("General", "Lesser General"): ["LGPL-3.0"],
+    GPL_HEADER.format(version=2.1).replace("General", "Lesser General"): ["LGPL-2.1"],
+    GPL_HEADER.format(version=3).replace("General", "Affero General"): ["AGPL-3.0"],
+    BSD_TEXT.format(third_clause=BSD_THIRD_CLAUSE).replace("COPYRIGHT HOLDER", "REGENT"): [
+        "BSD-3-Clause"
+    ],
+    BSD_TEXT.format(third_clause="").replace("1.", "*").replace("2.", "*"): ["BSD-2-Clause"],
+    ISC_TEXT.replace("and/or", "and"): ["ISC"],
+    CC0_HEADER: ["CC0-1.0"],
+    "# SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache-2.0", "MIT"],
+    "SPDX-License-Identifier: (GPL-2.0-or-later WITH x-note) AND ISC */": ["GPL-2.0", "ISC"],
     "We argued about the MIT License for hours.": [],
 }
 
@@ -39,6 +60,17 @@ def test_notices_are_found_inside_long_documents(spark):
     assert found[0] == [("MIT", "permissive", 1.0, 51, 51)]
 
 
+def test_full_texts_get_their_own_identifier_when_rewrapped_or_without_their_appendix(spark):
+    cases = [
+        (name, text)
+        for name, whole in full_texts().items()
+        for text in (textwrap.fill(whole, 53), whole.split("END OF TERMS")[0].replace("You", "U"))
+    ]
+    texts = [f"{prose(50, 1)}\n{text}\n{prose(50, 2)}" for _, text in cases]
+    found = notices_of(scan_licenses(documents(spark, enumerate(texts))))
+    assert [[notice[0] for notice in some] for some in found] == [[name] for name, _ in cases]
+
+
 def brute_force(lines, templates, threshold):
     words, cuts = sum(lines, []), [0, *accumulate(map(len, lines))]
     matches = []
