@@ -49,13 +49,15 @@ def map_rows(
     return map_batches(df, apply, schema)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Batches:
-    """The same rows in batches with about ``slice_bytes`` of ``text``. Texts stay whole."""
+def text_slices(
+    batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES, column: str = "text"
+) -> Batches:
+    """The same rows in batches with about ``slice_bytes`` in ``column``. Texts stay whole."""
     waiting: list[pa.RecordBatch] = []
     room = slice_bytes
     for batch in batches:
         # Each row counts a few bytes more, so that a slice of empty texts is bounded too.
-        sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + 16
+        sizes = pc.binary_length(batch[column]).to_numpy().astype(np.int64) + 16
         ends, start = offsets_of(sizes), 0
         while start < len(batch):
             stop = min(len(batch), int(np.searchsorted(ends, ends[start] + room)))

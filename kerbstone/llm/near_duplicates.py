@@ -7,8 +7,12 @@ into pairs. Instead the buckets are settled in three steps, each on fewer docume
 2. Every member of a bucket is compared with the bucket's first member. That joins up ordinary
    groups of near copies, however large, with a linear number of comparisons.
 3. A bucket whose members still lie in several components is finished exactly. Members outside its
-   largest component are compared with all others, in tiles of bounded size. Crowded buckets, which
-   come from passages that many documents share, first lose the members that provably link to none.
+   largest component are compared with all others, in tiles of bounded size.
+
+Crowded buckets come from templates and passages that many documents share. Their texts are shingled
+once for all bands. Shingles that no other component holds are the rarest of a set, and a member
+with too long a prefix of them provably links to none. Those that remain are compared once for all
+their buckets, and only the hashes of their shared shingles travel to the tiles.
 
 Only step 3 can cost more than linear time, and only among documents that share nearly all of their
 shingles with others and yet stay just below the threshold. That work is spread over many tasks.
@@ -31,8 +35,10 @@ from kerbstone.llm import blocks
 from kerbstone.llm.batches import (
     SLICE_BYTES,
     Batches,
+    binary_column,
     list_column,
     map_batches,
+    offsets_of,
     run_sums,
     text_slices,
 )
@@ -40,12 +46,15 @@ from kerbstone.llm.expressions import text_or_empty
 from kerbstone.llm.sketches import band_keys, overlaps, shingle_sets, similarity_sketches
 from kerbstone.operators.components import connected_components, least_connected
 from kerbstone.operators.side_tables import SideTable, measure
+from kerbstone.sources.tables import empty_table
 from kerbstone.workspace import checkpoint, stage
 
 # The most documents on one side of a tile. A star gains nothing from large tiles, since only its
 # pivot is sent to more than one.
 _STAR_SIDE = 100
-_TILE_SIDE = 500
+_TILE_SIDE = 1500
+
+_LINKS = "a long, b long"
 
 
 @dataclass(frozen=True)
@@ -60,7 +69,7 @@ class NearDuplicateSearch:
     miss_probability: float = 1e-7
     # These two change only the plan: the shingles on each side of a tile, and the members beyond
     # which a bucket is worth thinning out before it is tiled.
-    tile_shingles: int = 250_000
+    tile_shingles: int = 500_000
     crowded_members: int = 64
 
     def __post_init__(self) -> None:
@@ -89,7 +98,8 @@ def group_near_duplicates(
 
     A text with fewer words than a shingle is one shingle. A null or blank text has none and links
     to nothing. A row without an id links to nothing either, has no component, and is kept. Rows
-    that share an id are one document with the links of all its texts. Other columns are ignored.
+    that share an id are one document with the links of all its texts. Other columns are ignored,
+    texts of any length are compared whole, and an empty table gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     sketched = stage(_sketched(texts, search)).rows
@@ -101,6 +111,7 @@ def group_near_duplicates(
     rows = rows.withColumn("node", F.coalesce("original", "doc_id"))
     nodes = rows.where(linkable & (F.col("node") == F.col("doc_id")))
 
+    texts = texts.withColumnRenamed("doc_id", "node")
     components = _components(nodes.select("node", "n_shingles", "buckets"), texts, search)
     leaders = components.frame.groupBy("component").agg(F.min("node").alias("leader"))
     led = components.narrowed(leaders).join_to(components.frame, ["component"])
@@ -179,14 +190,14 @@ def _components(nodes: DataFrame, texts: DataFrame, search: NearDuplicateSearch)
 
     others = components.join_to(members.where("node <> pivot").drop("pivot"), ["node"])
     unsettled = _unsettled(others.withColumn("component", F.coalesce("component", "node")))
-    is_crowded = F.col("members") > search.crowded_members
-    if not unsettled.where(is_crowded).isEmpty():
-        thinned = _able_to_link(unsettled.where(is_crowded), texts, search)
-        unsettled = unsettled.where(~is_crowded).unionByName(_unsettled(thinned))
     if unsettled.isEmpty():
         return components
-    more_links = _confirmed_links(_tiles(unsettled, _TILE_SIDE, search), texts, search)
-    return measure(connected_components(links.union(more_links)))
+    is_crowded = F.col("members") > search.crowded_members
+    ordinary = _tiles(unsettled.where(~is_crowded), _TILE_SIDE, search)
+    links = links.union(_confirmed_links(ordinary, texts, search))
+    if not unsettled.where(is_crowded).isEmpty():
+        links = links.union(_links_in_crowds(unsettled.where(is_crowded), texts, search))
+    return measure(connected_components(links))
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
@@ -215,12 +226,41 @@ def _unsettled(members: DataFrame) -> DataFrame:
     return found.withColumn("probes", F.expr("component <> largest")).drop("largest")
 
 
-def _able_to_link(members: DataFrame, texts: DataFrame, search: NearDuplicateSearch) -> DataFrame:
-    """The members for which enough shingles occur in members of other components at all.
+def _links_in_crowds(members: DataFrame, texts: DataFrame, search: NearDuplicateSearch) -> DataFrame:
+    """Sets of sizes m and n are linked only if they share t / (1 + t) of m + n shingles."""
+    sets, share = stage(_shared_shingles(members, texts, search)).rows, search.exact_threshold
+    counts = measure(sets.groupBy("node", "n_shingles").agg(F.max("shared").alias("shared")))
+    members = counts.join_to(members, ["node", "n_shingles"], "inner")
+    smallest = measure(members.groupBy("bucket").agg(F.min("n_shingles").alias("smallest")))
+    able = smallest.join_to(members, ["bucket"], "inner").where(
+        (share.numerator + share.denominator) * F.col("shared")
+        >= share.numerator * (F.col("n_shingles") + F.col("smallest"))
+    )
+    unsettled = _unsettled(checkpoint(able))
+    if unsettled.isEmpty():
+        return empty_table(members.sparkSession, _LINKS)
+    return _confirmed_links(_tiles(_across_bands(unsettled), _TILE_SIDE, search), sets, search)
+
+
+def _across_bands(members: DataFrame) -> DataFrame:
+    """Buckets that share members form a crowd, which becomes one bucket if that saves work."""
+    crowds = connected_components(members.selectExpr("node AS a", "bucket AS b"))
+    crowds = measure(crowds.selectExpr("node", "component AS crowd"))
+    apart = checkpoint(crowds.join_to(members, ["node"], "inner").withColumn("merged", F.lit(False)))
+    merged = _unsettled(apart.selectExpr("crowd bucket", "node", "n_shingles", "component").distinct())
+    both = apart.unionByName(merged.selectExpr("*", "bucket AS crowd", "true AS merged"))
+    costs = both.where("probes").groupBy("crowd", "merged").agg(F.sum("members").alias("pairs"))
+    cheaper = costs.groupBy("crowd").agg(F.min_by("merged", "pairs").alias("merged"))
+    return checkpoint(measure(cheaper).join_to(both, ["crowd", "merged"], "semi"))
+
+
+def _shared_shingles(members: DataFrame, texts: DataFrame, search: NearDuplicateSearch) -> DataFrame:
+    """``(node, n_shingles, shared, shingles)``: what each set shares with other components at all.
 
-    A link shares at least the threshold's part of either set, so the others have no link left.
+    A link shares at least the threshold's part of either set, so sets with less are left out.
     Blocks ask about each of their shingles once, so a passage that all share costs next to nothing.
     """
+    share = search.exact_threshold
 
     def encode(batches: Batches) -> Batches:
         for number, batch in blocks.numbered_blocks(batches, SLICE_BYTES):
@@ -248,25 +288,29 @@ def _able_to_link(members: DataFrame, texts: DataFrame, search: NearDuplicateSea
         several[places[blocks.flat(asked, "several", bool)]] = True
         return blocks.answer(asked, several=several[places])
 
-    def count(row: pa.Table, answers: pa.Table) -> pa.Table:
-        elsewhere = blocks.gather(answers, "several", bool)[blocks.unpack(row, "places")]
-        counts = run_sums(elsewhere, blocks.unpack(row, "sizes"))
-        return pa.table({"node": blocks.unpack(row, "node"), "count": counts})
+    def keep_shared(row: pa.Table, answers: pa.Table) -> pa.Table:
+        places, sizes = blocks.unpack(row, "places"), blocks.unpack(row, "sizes")
+        elsewhere = blocks.gather(answers, "several", bool)[places]
+        counts = run_sums(elsewhere, sizes)
+        hashes = blocks.unpack(row, "shingles", np.uint64)[places[elsewhere]]
+        sets = {
+            "node": blocks.unpack(row, "node"),
+            "n_shingles": sizes,
+            "shared": counts,
+            "shingles": binary_column(hashes.view(np.uint8), hashes.itemsize * offsets_of(counts)),
+        }
+        return pa.table(sets).filter(share.denominator * counts >= share.numerator * sizes)
 
     suspects = measure(members.select("node", "component", "n_shingles").distinct())
     shards = math.ceil(suspects.frame.agg(F.sum("n_shingles")).first()[0] / search.tile_shingles)
     schema = "shingles binary, places binary, sizes binary, node binary, component binary"
-    encoded = checkpoint(map_batches(_with_texts(suspects, texts), encode, f"{schema}, block long"))
+    with_texts = suspects.join_to(texts, ["node"], "inner")
+    encoded = checkpoint(map_batches(with_texts, encode, f"{schema}, block long"))
     question = f"{blocks.KEYS}, holder binary, several binary"
     answer = f"{blocks.ADDRESS}, several binary"
     answers = blocks.each_row(encoded, ask, question).groupBy("shard").applyInArrow(compare, answer)
-    counts = blocks.together("block", encoded, answers, count, "node long, count long")
-    share = search.exact_threshold
-    return (
-        measure(counts)
-        .join_to(members, ["node"], "inner")
-        .where(share.denominator * F.col("count") >= share.numerator * F.col("n_shingles"))
-    )
+    sets = "node long, n_shingles long, shared long, shingles binary"
+    return blocks.together("block", encoded, answers, keep_shared, sets)
 
 
 def _holders(places: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -276,10 +320,6 @@ def _holders(places: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.nd
     return one, np.bincount(places, holders != one[places]) > 0
 
 
-def _with_texts(rows: SideTable, texts: DataFrame) -> DataFrame:
-    return rows.join_to(texts.withColumnRenamed("doc_id", "node"), ["node"], "inner")
-
-
 def _tiles(members: DataFrame, side: int, search: NearDuplicateSearch) -> DataFrame:
     """``(node, bucket, low, high, part)``: the tiles in which each member is compared.
 
@@ -309,16 +349,27 @@ def _tiles(members: DataFrame, side: int, search: NearDuplicateSearch) -> DataFr
     )
 
 
-def _confirmed_links(tiles: DataFrame, texts: DataFrame, search: NearDuplicateSearch) -> DataFrame:
-    """Links ``(a, b)`` that connect each probing member to all it resembles in its tiles."""
-    tile = ("bucket", "low", "high")
+def _confirmed_links(tiles: DataFrame, sources: DataFrame, search: NearDuplicateSearch) -> DataFrame:
+    """Links ``(a, b)`` that connect each probing member to all it resembles in its tiles.
+
+    ``sources`` has each node's ``text``, or else its ``_shared_shingles``.
+    """
+    tile, content = ("bucket", "low", "high"), sources.columns[-1]
+
+    def sets_and_sizes(batch: pa.RecordBatch) -> tuple[list[np.ndarray], np.ndarray]:
+        if content == "text":
+            sets = shingle_sets(batch["text"], search.shingle_words)
+            return sets, np.array([len(one) for one in sets])
+        sets = [np.frombuffer(hashes, np.uint64) for hashes in batch["shingles"].to_pylist()]
+        return sets, batch["n_shingles"].to_numpy()
 
     def verify(batches: Batches) -> Batches:
-        rows, sets = np.empty((0, 5), np.int64), []
-        for batch in text_slices(batches):
+        rows, sets = np.empty((0, 6), np.int64), []
+        for batch in text_slices(batches, column=content):
+            more_sets, sizes = sets_and_sizes(batch)
             columns = [batch[name].to_numpy() for name in (*tile, "part", "node")]
-            rows = np.concatenate([rows, np.column_stack(columns)])
-            sets += shingle_sets(batch["text"], search.shingle_words)
+            rows = np.concatenate([rows, np.column_stack([*columns, sizes])])
+            sets += more_sets
             starts = [0, *np.flatnonzero((rows[1:, :3] != rows[:-1, :3]).any(axis=1)) + 1]
             yield _as_links(
                 [_tile_links(rows[i:j], sets[i:j], search) for i, j in pairwise(starts)]
@@ -328,8 +379,8 @@ def _confirmed_links(tiles: DataFrame, texts: DataFrame, search: NearDuplicateSe
         if sets:
             yield _as_links([_tile_links(rows, sets, search)])
 
-    tiled = _with_texts(measure(tiles), texts).repartition(*tile)
-    return map_batches(tiled.sortWithinPartitions(*tile, "node"), verify, "a long, b long")
+    tiled = measure(tiles).join_to(sources, ["node"], "inner").repartition(*tile)
+    return map_batches(tiled.sortWithinPartitions(*tile, "node"), verify, _LINKS)
 
 
 def _as_links(found: list[np.ndarray]) -> pa.RecordBatch:
@@ -341,8 +392,7 @@ def _tile_links(
     rows: np.ndarray, sets: list[np.ndarray], search: NearDuplicateSearch
 ) -> np.ndarray:
     """A spanning forest of the links between a tile's two parts: fewer links than it has rows."""
-    _, low, high, part, node = rows.T
-    sizes = np.array([len(one) for one in sets])
+    _, low, high, part, node, sizes = rows.T
     left, right = (np.flatnonzero((part == side) & (sizes > 0)) for side in (low, high))
     if not len(left) or not len(right):
         return np.empty((2, 0), np.int64)

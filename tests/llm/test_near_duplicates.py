@@ -14,7 +14,7 @@ from kerbstone.llm.near_duplicates import (
     remove_near_duplicates,
 )
 from kerbstone.llm.sketches import overlaps, similarity_sketches
-from tests.comparing import rows
+from tests.comparing import event_log, rows, task_total
 from tests.llm.made_up import ODD_TEXTS, documents, lower_words, prose, words
 
 
@@ -85,6 +85,22 @@ def test_small_tiles_and_shuffled_joins_change_nothing(spark, as_if_large):
     assert rows(groups) == brute_force(texts, 80)
 
 
+def test_a_crowd_of_template_pages_is_settled_once_for_all_bands(spark, tmp_path):
+    chance, template = random.Random(3), words(300, "template")
+
+    def page(number):
+        places = set(chance.sample(range(300 if number % 10 else 30), 5))
+        return " ".join(f"p{number}w{n}" if n in places else w for n, w in enumerate(template))
+
+    texts = list(map(page, range(700)))
+    docs, expected = documents(spark, enumerate(texts)), brute_force(texts, 85)
+    with event_log(spark, tmp_path) as events:
+        assert rows(group_near_duplicates(docs, NearDuplicateSearch(0.85))) == expected
+    assert not all(kept for *_, kept in expected)
+    shuffled = task_total(events, "Shuffle Write Metrics", "Shuffle Bytes Written")
+    assert shuffled < 4 * sum(map(len, texts))
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text, other = prose(200, 1), prose(200, 2)
     given = [(5, text), (3, f"{text} More."), (3, f"{text} More."), (None, text), (None, text)]
