@@ -4,7 +4,7 @@ At one Spark row per token, the rows' overhead would be most of the work. So a *
 sends each *shard* of the key space a single row, which holds the block's distinct keys in that
 shard, and gets a single row of answers back. Blocked matrix factorization joins in the same way.
 Keys are unsigned 64-bit hashes, and a shard is a range of them. Arrays travel as their bytes, which
-Spark copies whole instead of element by element.
+Spark copies whole instead of element by element. Keys travel as the gaps between them.
 """
 
 from __future__ import annotations
@@ -15,13 +15,12 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from numpy.typing import DTypeLike
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from kerbstone.llm.batches import Batches, binary_column, map_batches, offsets_of, text_slices
+from kerbstone.llm.batches import Batches, map_batches, offsets_of, text_slices
 
 # The first columns of the rows that ``answer`` and ``scatter`` make.
 ADDRESS = "shard long, block long"
@@ -84,15 +83,18 @@ def scatter(block: int, keys: np.ndarray, shards: int, **values: np.ndarray) ->
     shard = ((keys >> 32) * shards >> 32).view(np.int64)
     starts = np.flatnonzero(np.diff(shard, prepend=-1))
     offsets = np.append(starts, len(keys))
+    gaps = keys - np.roll(keys, 1)
+    gaps[starts] = keys[starts]
     return pa.table(
         {"shard": shard[starts], "block": np.full(len(starts), block)}
-        | {name: _runs(column, offsets) for name, column in {"keys": keys, **values}.items()}
+        | {name: _runs(column, offsets) for name, column in {"keys": gaps, **values}.items()}
     )
 
 
 def answer(asked: pa.Table, **values: np.ndarray) -> pa.Table:
     """``(shard, block, ...)``: for each scattered row, the values of its keys, compressed."""
-    offsets = offsets_of(pc.binary_length(asked["keys"]).to_numpy() // 8)
+    sizes = map(zstandard.frame_content_size, asked["keys"].to_numpy())
+    offsets = offsets_of(np.fromiter(sizes, np.int64) // 8)
     answers = {
         name: _compressed([column[start:stop] for start, stop in pairwise(offsets)])
         for name, column in values.items()
@@ -117,17 +119,26 @@ def _decompressed(runs: pa.ChunkedArray) -> Iterator[bytes]:
 
 
 def _runs(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
-    return binary_column(np.ascontiguousarray(values).view(np.uint8), values.itemsize * offsets)
+    """Each run compressed, with bytes of equal significance together."""
+    as_bytes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize)
+    return _compressed([as_bytes[start:stop].T for start, stop in pairwise(offsets)])
+
+
+def _from_runs(runs: pa.ChunkedArray, kind: DTypeLike) -> Iterator[np.ndarray]:
+    yield np.empty(0, kind)
+    for run in _decompressed(runs):
+        planes = np.frombuffer(run, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+        yield np.stack(planes, axis=-1).view(kind).ravel()
 
 
 def flat(rows: pa.Table, name: str, kind: DTypeLike = np.int64) -> np.ndarray:
-    """The values of scattered rows or of answers, row after row."""
-    return np.frombuffer(b"".join(rows[name].drop_null().to_numpy()), kind)
+    """The values of scattered rows, row after row."""
+    return np.concatenate(list(_from_runs(rows[name], kind)))
 
 
 def flat_keys(rows: pa.Table) -> np.ndarray:
     """The keys of scattered rows."""
-    return flat(rows, "keys", np.uint64)
+    return np.concatenate([gaps.cumsum() for gaps in _from_runs(rows["keys"], np.uint64)])
 
 
 def gather(answers: pa.Table, name: str, kind: DTypeLike = np.int64) -> np.ndarray:

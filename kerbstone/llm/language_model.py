@@ -13,7 +13,9 @@ Nothing is pruned, broadcast or collected. The sampler's state is two stored tab
 A sweep is two steps, and each stores its messages to the other beside its new state. Blocks reseat
 their dishes in parallel and report their tables by word. Shards then reseat the parent, and answer
 with fresh opening rates and a fresh draw of the parent's distribution. The parent's own opening
-rate, which is set by the tables of the whole corpus, is taken at its mean from the sweep before.
+rate is drawn between sweeps, from the tables of the whole corpus. Both states are stored in buckets
+and stay where they are, so only the messages are shuffled, and a task takes a few blocks or shards.
+Every draw is a function of its word or pair, whichever task makes it.
 
 Blocks count their words and pairs before sending them, and pairs are sharded by a hash of both
 words. So a frequent word or pair costs one entry per block, and no restaurant has to fit in a task.
@@ -50,6 +52,7 @@ from kerbstone.llm.blocks import (
     unpack,
     with_columns,
 )
+from kerbstone.llm.draws import Draws
 from kerbstone.llm.expressions import text_or_empty
 from kerbstone.llm.pitman_yor import PitmanYor
 from kerbstone.workspace import Staged, stage
@@ -59,6 +62,11 @@ _END_TOKEN = np.uint64(1)
 # Sent in place of a block's number by rows that need no answer.
 _NO_BLOCK = -1
 
+# What is drawn, as labels of independent streams.
+_KEEPER, _TABLES, _OPENING, _PARENT_TABLES, _PARENT_OPENING, _WEIGHTS = range(6)
+
+_GROUPS_PER_TASK = 3
+
 _BLOCK = (
     "words binary, tokens binary, lengths binary, trains binary, doc_ids array<long>, "
     "block long, n_words long, n_tokens long"
@@ -110,18 +118,21 @@ def score_documents(
 
     A null text is empty and has only the end token. Every input row is counted and scored, repeated
     rows and null ids too. Without training rows every token is the unknown word, and scores are 0.
-    Other columns are ignored. The same seed and input partitions give the same scores.
+    Other columns are ignored, texts of any length are scored whole, and an empty table gives no
+    rows. The same seed gives the same scores, however the input is partitioned.
     """
     texts = docs.select(
         F.col("doc_id").cast("long"),
         text_or_empty().alias("text"),
         trains.eqNullSafe(True).alias("trains"),
     )
-    blocks = stage(_encoded(texts, model.block_bytes)).rows
-    sizes = blocks.agg(F.sum("n_words"), F.sum("n_tokens")).first()
+    encoded = stage(_encoded(texts, model.block_bytes))
+    block_count, *sizes = encoded.rows.agg(F.count("*"), F.sum("n_words"), F.sum("n_tokens")).first()
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    shards = (max(cores, math.ceil((n or 0) / model.keys_per_shard)) for n in sizes)
-    sampler = _Sampler(model, *shards)
+    shards = [max(cores, math.ceil((n or 0) / model.keys_per_shard)) for n in sizes]
+    sampler = _Sampler(model, block_count, *shards)
+    blocks = stage(encoded.rows, "block", _tasks(block_count)).rows
+    encoded.discard()
 
     pairs = sampler.count_pairs(blocks)
     dishes, vocabulary = sampler.first_seating(blocks, pairs.rows)
@@ -132,6 +143,10 @@ def score_documents(
     return sampler.scores(blocks, pairs, dishes, vocabulary, totals[-model.samples :])
 
 
+def _tasks(groups: int) -> int:
+    return groups // _GROUPS_PER_TASK + 1
+
+
 def _encoded(texts: DataFrame, block_bytes: int) -> DataFrame:
     """One row per block of documents, whose tokens are places in its own list of word hashes."""
 
@@ -187,9 +202,9 @@ class _Step:
     discard: Callable[[], None]
 
     @classmethod
-    def store(cls, rows: DataFrame, sender: str, recipient: str) -> _Step:
+    def store(cls, rows: DataFrame, sender: str, recipient: str, senders: int) -> _Step:
         """Rows with a ``recipient`` are messages, and the columns from there on are theirs."""
-        stored, split = stage(rows), rows.columns.index(recipient)
+        stored, split = stage(rows, sender, _tasks(senders)), rows.columns.index(recipient)
 
         def part(condition: Column, names: list[str]) -> DataFrame:
             return stored.rows.where(condition).select(*(F.col(name).alias(name) for name in names))
@@ -226,6 +241,7 @@ class _Sampler:
     """The Spark jobs of ``score_documents``. Each discards the tables that it replaces."""
 
     model: LanguageModel
+    block_count: int
     word_shards: int
     pair_shards: int
 
@@ -250,15 +266,17 @@ class _Sampler:
             before = running[pairs.starts]
             totals = np.diff(before, append=running[-1])
             seen = np.flatnonzero(totals)
-            lots = self._random(0, "shard", counted).random(len(seen)) * totals[seen]
+            lots = self._draws(pairs.distinct[seen], _KEEPER, 0).uniform() * totals[seen]
             keepers = np.searchsorted(running, before[seen] + lots.astype(np.int64), "right") - 1
             customers = np.zeros(len(pairs.order), np.int64)
             customers[pairs.order[keepers]] = totals[seen]
             entry = np.where(totals > 1, 1 + np.cumsum(totals > 1), totals).astype(np.int32)
             return answer(counted, customers=customers, entry=entry[pairs.places()])
 
-        counted = each_row(blocks, count, f"{KEYS}, counts binary").groupBy("shard")
-        return stage(counted.applyInArrow(assign, f"{ADDRESS}, customers binary, entry binary"))
+        counted, tasks = each_row(blocks, count, f"{KEYS}, counts binary"), _tasks(self.pair_shards)
+        by_shard = counted.repartition(tasks, "shard").groupBy("shard")
+        assigned = by_shard.applyInArrow(assign, f"{ADDRESS}, customers binary, entry binary")
+        return stage(assigned, "shard", tasks)
 
     def first_seating(self, blocks: DataFrame, pairs: DataFrame) -> tuple[_Step, _Step]:
         """Give every dish a single table, and list the training words."""
@@ -321,15 +339,19 @@ class _Sampler:
             return _stacked(_with_totals(shard, seating), rates)
 
         schema, assigned = f"{_DISHES}, {_REPORTS}, counts binary", pairs.drop("entry")
-        dishes = _Step.store(together("block", blocks, assigned, keep, schema), "block", "shard")
-        listed = dishes.messages.groupBy("shard").applyInArrow(list_words, _VOCABULARY_AND_RATES)
-        return dishes, _Step.store(listed, "shard", "block")
+        kept = together("block", blocks, assigned, keep, schema)
+        dishes = _Step.store(kept, "block", "shard", self.block_count)
+        by_shard = dishes.messages.repartition(_tasks(self.word_shards), "shard").groupBy("shard")
+        listed = by_shard.applyInArrow(list_words, _VOCABULARY_AND_RATES)
+        return dishes, _Step.store(listed, "shard", "block", self.word_shards)
 
     def sweep(
         self, dishes: _Step, vocabulary: _Step, totals: Row, number: int
     ) -> tuple[_Step, _Step]:
         """One Gibbs sweep over all restaurants. After the burn-in its seating is remembered."""
-        inherited, is_sample = self._inherited(totals), number >= self.model.burn_in
+        once = self._draws(np.zeros(1, np.uint64), _PARENT_OPENING, number)
+        (parent_opening,) = self.model.parent.opening_rates(totals.parent_tables, once)
+        inherited, is_sample = parent_opening / (totals.n_words + 1), number >= self.model.burn_in
         all_weight = self.model.parent.strength + totals.parent_customers
 
         def reseat(row: pa.Table, answers: pa.Table) -> pa.Table:
@@ -338,7 +360,7 @@ class _Sampler:
             opening = gather(answers, "opening", np.float32).astype(float)
             shares = gather(answers, "weights", np.float32) / all_weight
             rates = opening[contexts] * shares[followers]
-            random = self._random(3 * number + 2, "block", row)
+            random = self._draws(_pair_keys(words, contexts, followers), _TABLES, number)
             tables = self.model.contexts.seat(unpack(row, "customers"), rates, random)
             if is_sample:
                 row = with_columns(row, pack(table_sums=unpack(row, "table_sums") + tables))
@@ -355,7 +377,7 @@ class _Sampler:
             places = _places(shard, reported)
             all_tables = all_tables + sums(places, flat(reported, "as_context"), len(customers))
             customers = customers + sums(places, flat(reported, "as_dish"), len(customers))
-            random = self._random(3 * number + 3, "shard", shard)
+            random = self._draws(unpack(shard, "words", np.uint64), _PARENT_TABLES, number)
             tables = self.model.parent.seat(customers, np.full(len(customers), inherited), random)
             seating = np.array([all_tables, customers, tables])
             if is_sample:
@@ -366,12 +388,12 @@ class _Sampler:
 
         schema = f"{_DISHES}, {_REPORTS}"
         reseated = together("block", dishes.state, vocabulary.messages, reseat, schema)
-        new_dishes = _Step.store(reseated, "block", "shard")
+        new_dishes = _Step.store(reseated, "block", "shard", self.block_count)
         dishes.discard()
         reseated = together(
             "shard", vocabulary.state, new_dishes.messages, reseat_parent, _VOCABULARY_AND_RATES
         )
-        new_vocabulary = _Step.store(reseated, "shard", "block")
+        new_vocabulary = _Step.store(reseated, "shard", "block", self.word_shards)
         vocabulary.discard()
         return new_dishes, new_vocabulary
 
@@ -385,12 +407,13 @@ class _Sampler:
         sweep: int,
     ) -> pa.Table:
         """Draw, once for each word asked for, its opening rate and its weight in the parent."""
-        random = self._random(3 * sweep + 1, "shard", shard)
         is_wanted = np.zeros(seating.shape[1], bool)
         is_wanted[places] = True
         all_tables, customers, tables = seating[:, is_wanted]
-        opening = self.model.contexts.opening_rates(all_tables, random).astype(np.float32)
-        weights = self.model.parent.dish_weights(customers, tables, inherited, random)
+        words = unpack(shard, "words", np.uint64)[is_wanted]
+        for_opening, for_weights = (self._draws(words, use, sweep) for use in (_OPENING, _WEIGHTS))
+        opening = self.model.contexts.opening_rates(all_tables, for_opening).astype(np.float32)
+        weights = self.model.parent.dish_weights(customers, tables, inherited, for_weights)
         drawn = (np.cumsum(is_wanted) - 1)[places]
         return answer(asked, opening=opening[drawn], weights=weights.astype(np.float32)[drawn])
 
@@ -502,9 +525,8 @@ class _Sampler:
         return each_row(blocks.select("block", "words"), ask, KEYS)
 
     def _inherited(self, totals: Row) -> float:
-        """The weight that the parent restaurant gives each word from the uniform distribution."""
+        """The mean weight that the parent gives each word from the uniform distribution."""
         return self.model.parent.parent_mass(totals.parent_tables) / (totals.n_words + 1)
 
-    def _random(self, step: int, key: str, rows: pa.Table) -> np.random.Generator:
-        """A stream of its own for each step and group, which a retried task repeats."""
-        return np.random.default_rng([self.model.seed, step, rows[key][0].as_py()])
+    def _draws(self, keys: np.ndarray, use: int, sweep: int) -> Draws:
+        return Draws(keys).stream(self.model.seed, use, sweep)

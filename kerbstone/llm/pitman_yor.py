@@ -19,7 +19,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# Stirling numbers are tabulated up to here. Beyond it their saddle-point expansion is used.
+from kerbstone.llm.draws import Draws
+
 TABULATED_CUSTOMERS = 256
 
 _WEIGHTS_AT_ONCE = 1 << 18
@@ -27,10 +28,15 @@ _WEIGHTS_AT_ONCE = 1 << 18
 
 @dataclass(frozen=True)
 class PitmanYor:
-    """The parameters of the restaurants on one level of the hierarchy."""
+    """The parameters of the restaurants on one level of the hierarchy.
+
+    Dishes with up to ``tabulated`` customers are seated from a table of Stirling numbers, whose
+    size is the square of that. Larger ones are seated from the numbers' saddle-point expansion.
+    """
 
     discount: float
     strength: float
+    tabulated: int = TABULATED_CUSTOMERS
 
     def __post_init__(self) -> None:
         if not (0 < self.discount < 1 and self.strength > 0):
@@ -44,47 +50,40 @@ class PitmanYor:
         """The weight with which the next customer opens a table and lets the parent choose."""
         return self.strength + self.discount * all_tables
 
-    def opening_rates(self, all_tables: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    def opening_rates(self, all_tables: np.ndarray | int, random: Draws) -> np.ndarray:
         """Draw the opening rate of restaurants, given their tables."""
-        return random.gamma(self.strength / self.discount + all_tables, self.discount)
+        return self.discount * random.gamma(self.strength / self.discount + all_tables)
 
     def dish_weights(
-        self,
-        customers: np.ndarray,
-        tables: np.ndarray,
-        inherited: float,
-        random: np.random.Generator,
+        self, customers: np.ndarray, tables: np.ndarray, inherited: float, random: Draws
     ) -> np.ndarray:
         """Draw a restaurant's distribution over dishes, times its strength plus its customers.
 
         The part that each dish inherits from the parent is a gamma of the right mean and variance.
         """
         spread = 1 - self.discount
-        own = random.gamma(self.own_mass(customers, tables))
-        return own + random.gamma(inherited / spread, spread, len(customers))
+        own = random.stream(0).gamma(self.own_mass(customers, tables))
+        return own + spread * random.stream(1).gamma(inherited / spread)
 
-    def seat(
-        self, customers: np.ndarray, rates: np.ndarray, random: np.random.Generator
-    ) -> np.ndarray:
+    def seat(self, customers: np.ndarray, rates: np.ndarray, random: Draws) -> np.ndarray:
         """Draw each dish's tables t with probability proportional to S(customers, t) rate^t."""
         tables = np.minimum(customers, 1).astype(np.int64)
         rates = np.maximum(rates, 1e-300)
-        waiting = np.flatnonzero((customers > 1) & (customers <= TABULATED_CUSTOMERS))
+        stirling = log_stirling(self.discount, self.tabulated)
+        waiting = np.flatnonzero((customers > 1) & (customers <= self.tabulated))
         waiting = waiting[np.argsort(customers[waiting].astype(np.int16), kind="stable")]
         sizes, starts = np.unique(customers[waiting], return_index=True)
         for size, alike in zip(sizes, np.split(waiting, starts[1:])):
             choices = np.arange(1, size + 1)[:, np.newaxis]
             for some in np.array_split(alike, 1 + len(alike) * int(size) // _WEIGHTS_AT_ONCE):
-                logs = log_stirling(self.discount)[size, choices] + choices * np.log(rates[some])
+                logs = stirling[size, choices] + choices * np.log(rates[some])
                 running = np.exp(logs - logs.max(axis=0)).cumsum(axis=0)
-                tables[some] += (running < random.random(len(some)) * running[-1]).sum(axis=0)
-        crowds = np.flatnonzero(customers > TABULATED_CUSTOMERS)
-        tables[crowds] += self._further_tables(customers[crowds] - 1, rates[crowds], random)
+                tables[some] += (running < random[some].uniform() * running[-1]).sum(axis=0)
+        crowds = np.flatnonzero(customers > self.tabulated)
+        tables[crowds] += self._further_tables(customers[crowds] - 1, rates[crowds], random[crowds])
         return tables
 
-    def _further_tables(
-        self, later: np.ndarray, rates: np.ndarray, random: np.random.Generator
-    ) -> np.ndarray:
+    def _further_tables(self, later: np.ndarray, rates: np.ndarray, random: Draws) -> np.ndarray:
         """The tables that all but the first of many customers open.
 
         Tables are a Poisson number of sizes with generating function 1 - (1 - z)^d. Where z makes

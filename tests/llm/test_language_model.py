@@ -10,14 +10,28 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from kerbstone.llm.draws import Draws
 from kerbstone.llm.language_model import LanguageModel, score_documents
 from kerbstone.llm.pitman_yor import PitmanYor, log_stirling
 from kerbstone.llm.queries import language_model_scores
+from tests.comparing import rows
 from tests.llm.made_up import ODD_TEXTS, documents, lower_words, prose
 
 END = "<end of text>"
 
 
+def keyed(count):
+    return Draws(np.arange(count, dtype=np.uint64)).stream(0)
+
+
+@pytest.mark.parametrize("shape", [0.2, 1.0, 13.5])
+def test_keyed_gamma_draws_equal_numpy_s_in_distribution_and_follow_their_keys(shape):
+    drawn, shares = keyed(50_000).gamma(shape), np.linspace(0.02, 0.98, 25)
+    quantiles = np.quantile(np.random.default_rng(0).gamma(shape, size=200_000), shares)
+    assert (drawn[:, np.newaxis] < quantiles).mean(axis=0) == pytest.approx(shares, abs=0.01)
+    assert np.array_equal(keyed(50_000)[np.array([9, 4])].gamma(shape), drawn[[9, 4]])
+
+
 def exact_tables(discount, customers, rate):
     logs = log_stirling(discount, max(customers, 2))[customers, : customers + 1]
     logs = logs + np.arange(customers + 1) * math.log(rate)
@@ -41,7 +55,7 @@ def test_stirling_numbers_add_up_the_seatings_of_the_restaurant_process():
 @pytest.mark.parametrize("rate", [0.01, 2.0, 150.0, 5000.0])
 def test_tables_are_drawn_from_their_conditional(customers, rate):
     draws = PitmanYor(0.8, 1.0).seat(
-        np.full(8000, customers), np.full(8000, rate), np.random.default_rng(0)
+        np.full(8000, customers), np.full(8000, rate), keyed(8000)
     )
     shares, tables = exact_tables(0.8, customers, rate), np.arange(customers + 1)
     mean = shares @ tables
@@ -115,6 +129,15 @@ def test_counts_and_base_scores_equal_brute_force_over_many_blocks_and_shards(sp
         assert -math.inf < row.score < 0
 
 
+def test_scores_do_not_depend_on_partitions_blocks_or_shards(spark):
+    docs = documents(spark, enumerate(["so so " * 400, *(prose(40 * n, n % 5) for n in range(20))]))
+    whole = LanguageModel(burn_in=1, samples=1)
+    divided = LanguageModel(burn_in=1, samples=1, block_bytes=3000, keys_per_shard=300)
+    assert rows(score_documents(docs.repartition(1), F.lit(True), whole)) == rows(
+        score_documents(docs.repartition(7), F.lit(True), divided)
+    )
+
+
 def test_held_out_documents_are_likelier_than_under_unigram_counts(spark, sample_dir):
     held_out = language_model_scores(spark, sample_dir).where("held_out")
     score, base_score = held_out.agg(F.sum("score"), F.sum("base_score")).first()
