@@ -3,7 +3,8 @@
 Each stage takes all documents that the one before it kept. Its output is written to the cluster's
 shared folder and read again, so a lost executor never costs more than part of one stage. All stages
 but the last return the columns that they were given. The folder ``sf_dir`` holds the tables
-``documents``, ``labels`` and ``benchmark``.
+``documents``, ``labels`` and ``benchmark``. Every stage works on whole texts of any length, and
+gives no rows for an empty table.
 """
 
 from __future__ import annotations
@@ -47,7 +48,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the documents that hold 80% of the five-word shingles of a benchmark item.
 
-    Rows that share an id, or have none, go together. Null and empty texts stay.
+    A shorter item must occur whole. Rows that share an id, or have none, go together. Null and
+    empty texts stay.
     """
     return remove_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 

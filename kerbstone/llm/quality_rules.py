@@ -132,6 +132,7 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     * ``clean_text``: the remaining lines in their order, blank ones included.
 
     A null text is empty: it counts nothing and is rejected. A value exactly at a limit passes.
+    Texts of any length are judged whole, and an empty table gives no rows.
     Every input row gives one row, repeated rows and null ids too. Other columns are ignored.
     """
     rows, verdict = computed_once(docs.select("doc_id", "text"), _verdict(text_or_empty(), rules))

@@ -49,7 +49,7 @@ def count_tokens(
     changes only the speed, so one made from any similar corpus will do.
 
     A null text is empty and has no tokens. Every input row gives one row, repeated rows and null
-    ids too. Other columns are ignored.
+    ids too. Other columns are ignored, and an empty table gives no rows.
     """
     if frequent is None:
         frequent = frequent_lengths(docs, tokenizer_path)

@@ -103,7 +103,7 @@ def filter_urls(
     A URL that is null or has no ``://`` has an empty host and path, is never listed, and is
     allowed; in the list it is ignored. Every input row gives one row, repeated rows and null ids
     too. Repeats in the list change nothing. Other columns are ignored, and either table may be
-    empty.
+    empty. URLs of any length are compared whole.
     """
     listed = _with_canonical_url(blocklist.select("url")).select("canonical_url")
     listed = checkpoint(listed.dropna().distinct())

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import struct
+import zlib
+
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from kerbstone.llm import queries
 from kerbstone.llm.__main__ import main
+from kerbstone.llm.pretokens import read_tokenizer
 from kerbstone.workspace import checkpoint
 from tests.comparing import assert_matches_sql, rows
 from tests.llm.made_up import ODD_TEXTS, documents, prose, table
@@ -49,6 +54,23 @@ def test_job_equals_its_sql(spark, sample_dir, job):
     assert_matches_sql(job(spark, sample_dir), job, sample_dir)
 
 
+def test_the_jobs_digest_what_their_operators_return(spark, tmp_path):
+    text, notice = prose(900, 1), "Released under the ISC License."
+    data_dir = write_corpus(spark, tmp_path, [(1, f"Skip to content\n{text}"), (2, notice)])
+    verdict = queries.quality_verdicts(spark, data_dir).where("doc_id = 1").first()
+    assert (verdict.kept, verdict.clean_crc32) == (True, zlib.crc32(text.encode()))
+    licenses = queries.document_licenses(spark, data_dir).select("doc_id", "license", "n_notices")
+    assert rows(licenses) == [(1, None, 0), (2, "ISC", 1)]
+
+    tokenizer = Tokenizer.from_str(read_tokenizer(queries.PACKING_TOKENIZER))
+    ids = [*tokenizer.encode(f"Skip to content\n{text}", add_special_tokens=False).ids, 0]
+    pieces = queries.packed_pieces(spark, data_dir).where("doc_id = 1").collect()
+    assert sum(piece.length for piece in pieces) == len(ids) > 1024
+    for piece in pieces:
+        own = ids[piece.start :][: piece.length]
+        assert piece.ids_crc32 == zlib.crc32(struct.pack(f"<{len(own)}I", *own))
+
+
 def test_each_stage_removes_its_own_cases(spark, corpus_dir):
     docs, left = spark.read.parquet(f"{corpus_dir}/documents.parquet"), {}
     columns = docs.dtypes

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import compress
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -44,6 +46,11 @@ def test_a_conjunction_is_learned_despite_noise_and_compiled(spark):
     right = (model.probability(F.struct(*"abc")) >= 0.5) == F.col("truth")
     assert held_out.where(right).count() >= 985
 
+    for row in held_out.withColumn("score", model.probability(F.struct(*"abc"))).collect():
+        holding = (all((row[c.feature] > c.threshold) == c.above for c in r) for r in model.rules)
+        log_odds = model.intercept + sum(compress(model.weights, holding))
+        assert row.score == pytest.approx(1 / (1 + np.exp(-log_odds)))
+
 
 def test_held_out_accuracy_on_the_sample(spark, sample_dir):
     scores = quality_scores(spark, sample_dir)

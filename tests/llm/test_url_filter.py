@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import functions as F
 
-from kerbstone.llm.queries import SITE_RULES
+from kerbstone.llm.queries import SITE_RULES, url_verdicts
 from kerbstone.llm.url_filter import ALLOW, BLOCK, BlockedBloomFilter, SiteRule, filter_urls
 from kerbstone.llm.urls import canonical_url, reversed_host_key
 from tests.comparing import physical_plan, rows
@@ -44,6 +46,26 @@ def test_the_longest_rule_decides_and_else_the_list(spark, any_size):
     assert "Python" not in physical_plan(judged)
 
 
+def test_the_job_equals_brute_force_on_a_list_of_single_pages(spark, tmp_path):
+    hosts = ("example.net", "a.example.net", "example.com", "a.example.org", "myexample.com")
+    addresses = list(product(hosts, ("/en/1", "/en/2", "/de/1", "/fr/1", "/fr", "/x/de/1")))
+    listed, crawled, expected = addresses[::4], [], []
+    for (host, path), www, end in product(addresses, ("", "www."), ("", "?utm_source=x", "?p=2")):
+        fitting = [
+            rule
+            for rule in SITE_RULES
+            if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)
+        ]
+        rule = max(fitting, key=lambda rule: len(rule.name), default=None)
+        by_list = BLOCK if (host, path) in listed and end != "?p=2" else ALLOW
+        expected.append((len(crawled), rule and rule.name, rule.verdict if rule else by_list))
+        crawled.append(f"https://{www}{host}{path}{end}")
+    urls(spark, crawled).write.parquet(f"{tmp_path}/pages.parquet")
+    blocklist = urls(spark, [f"http://{host}{path}" for host, path in listed])
+    blocklist.write.parquet(f"{tmp_path}/blocked_urls.parquet")
+    assert rows(url_verdicts(spark, str(tmp_path)).select("page_id", "rule", "verdict")) == expected
+
+
 def test_of_equally_long_rules_the_block_wins(spark):
     rules = [SiteRule(ALLOW, "a.org"), SiteRule(BLOCK, "org", "/x/")]
     judged = filter_urls(urls(spark, ["http://a.org/x/"] * 3, [1, 1, None]), urls(spark, []), rules)
