@@ -199,6 +199,34 @@ def test_two_reports_are_paired_across_a_crowd_of_other_accidents(spark, tmp_pat
     assert len(found) < (len(linkage.BLOCKS) + linkage.NEARBY_SUCCESSORS) * 3002
 
 
+def test_second_reports_inside_a_crowd_are_recalled_and_all_members_are_named(spark, tmp_path):
+    rng = random.Random(4)
+    crowd = [
+        record(
+            **{name: rng.choice(made_up.VALUES[name]) for name in linkage.DESCRIPTION},
+            accident_index=f"K{number}",
+            accident_time=f"9:0{rng.randrange(10)}",
+            grid_northing=7000 + rng.uniform(0, 60),
+        )
+        for number in range(1000)
+    ]
+    second_reports = [
+        row
+        | {
+            "accident_index": f"again {row['accident_index']}",
+            "accident_time": f"9:0{rng.randrange(10)}",
+            "grid_northing": row["grid_northing"] + 30,
+            rng.choice(["weather_conditions", "road_type", "junction_detail"]): "Other",
+        }
+        for row in crowd[:100]
+    ]
+    data_dir = made_up.write_tables(tmp_path, accidents=made_up.accidents(*crowd, *second_reports))
+    pairs = linkage.compare_pairs(read_table(spark, data_dir, "accidents"))
+    found = set(rows(pairs.where("nearby_group = 1").select("first_ref", "second_ref")))
+    assert len(found & {(number, 1000 + number) for number in range(1, 101)}) >= 90
+    assert {ref for pair in found for ref in pair} == set(range(1, 1101))
+
+
 def test_an_accident_elsewhere_does_not_come_between_two_reports(spark, tmp_path):
     table = made_up.accidents(
         record(accident_index="A", accident_time="9:00"),
