@@ -38,8 +38,10 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# A batch's keys are dealt into one group for each so many bytes that the batch may read.
+# A batch's keys are dealt into one group for each so many bytes that the batch may read. As a
+# single file can exceed that limit, every shuffle partition gets several groups in any case.
 _BYTES_PER_GROUP = 16 << 20
+_LEAST_GROUPS_PER_PARTITION = 8
 
 
 def _batch_bytes(spark: SparkSession) -> int:
@@ -77,7 +79,9 @@ def latest_in_batch(stream: DataFrame, key: Sequence[str], order: Sequence[str])
     def keep_last(rows: pa.Table) -> pa.Table:
         return _last_rows(rows.drop_columns("_group"), key, order)
 
-    groups = 1 + _batch_bytes(stream.sparkSession) // _BYTES_PER_GROUP
+    spark = stream.sparkSession
+    least = _LEAST_GROUPS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    groups = max(least, _batch_bytes(spark) // _BYTES_PER_GROUP)
     dealt = _thinned(stream, key, order).withColumn("_group", F.pmod(F.xxhash64(*key), groups))
     return dealt.groupBy("_group").applyInArrow(keep_last, stream.schema)
 

@@ -93,6 +93,14 @@ def test_a_small_batch_touches_only_its_own_part_of_a_large_state(spark, tmp_pat
     assert (state["numRowsTotal"], state["numRowsUpdated"]) == (5000, 10)
 
 
+def test_a_file_beyond_the_batch_size_is_shared_among_tasks(spark, tmp_path, folder):
+    reports = [made_up.message(n, 1, accident_index=f"K{n}") for n in range(2000)]
+    deliver_messages(tmp_path, "0.parquet", reports)
+    with event_log(spark, tmp_path) as events:
+        totals.stream_dashboard_totals(spark, str(tmp_path), folder.path)
+    assert max(shuffled for _, shuffled in task_records(events)) < 1600
+
+
 @pytest.mark.parametrize("job", [records.stream_clean_updates, totals.stream_dashboard_totals])
 def test_a_flood_is_thinned_before_the_one_store_which_is_on_disk(spark, tmp_path, folder, job):
     deliver_messages(tmp_path, "0.parquet", [made_up.message(1, 1)] * 30_000)
