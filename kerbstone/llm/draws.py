@@ -41,7 +41,8 @@ class Draws:
         values, waiting = np.ones(len(shapes)), np.arange(len(shapes))
         values[is_small] = self[is_small].uniform() ** (1 / shapes[is_small])
         for attempt in itertools.count():
-            radius, angle, height = (self[waiting].stream(3 * attempt + n).uniform() for n in range(3))
+            own = self[waiting]
+            radius, angle, height = (own.stream(3 * attempt + n).uniform() for n in range(3))
             normal = np.sqrt(-2 * np.log(radius)) * np.cos(2 * np.pi * angle)
             peak = shapes[waiting] + is_small[waiting] - 1 / 3
             cube = np.maximum(1 + normal / np.sqrt(9 * peak), 1e-100) ** 3
@@ -54,4 +55,5 @@ class Draws:
     def binomial(self, trials: np.ndarray, chances: np.ndarray) -> np.ndarray:
         """From a generator for each key, which suits a few thousand keys."""
         cases = zip(self.keys.tolist(), trials.tolist(), chances.tolist())
-        return np.array([np.random.default_rng(key).binomial(n, p) for key, n, p in cases], np.int64)
+        drawn = [np.random.default_rng(key).binomial(n, p) for key, n, p in cases]
+        return np.array(drawn, np.int64)

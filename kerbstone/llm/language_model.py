@@ -127,7 +127,8 @@ def score_documents(
         trains.eqNullSafe(True).alias("trains"),
     )
     encoded = stage(_encoded(texts, model.block_bytes))
-    block_count, *sizes = encoded.rows.agg(F.count("*"), F.sum("n_words"), F.sum("n_tokens")).first()
+    census = encoded.rows.agg(F.count("*"), F.sum("n_words"), F.sum("n_tokens"))
+    block_count, *sizes = census.first()
     cores = docs.sparkSession.sparkContext.defaultParallelism
     shards = [max(cores, math.ceil((n or 0) / model.keys_per_shard)) for n in sizes]
     sampler = _Sampler(model, block_count, *shards)

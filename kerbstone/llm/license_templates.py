@@ -188,7 +188,7 @@ def full_texts() -> dict[str, str]:
     files = sorted((resources.files(__package__) / "license_texts").iterdir(), key=str)
     texts = {file.name.removesuffix(".txt"): file.read_text(encoding="utf-8") for file in files}
     gpl = texts["GPL-3.0"].replace("GNU General", "GNU Affero General")
-    opening = gpl[: gpl.index("To protect your rights")].replace("GNU GENERAL", "GNU AFFERO GENERAL")
+    opening = gpl[: gpl.index("To protect your rights")].replace("GENERAL", "AFFERO GENERAL")
     terms = gpl[gpl.index("The precise terms and conditions") :]
     terms = terms.replace("13. Use with the GNU Affero General Public License.", AGPL_SECTION)
     return texts | {"AGPL-3.0": opening + AGPL_PREAMBLE + terms}

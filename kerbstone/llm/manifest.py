@@ -54,7 +54,7 @@ class ManifestScheme:
         """
         texts = (_as_text((replaced or {}).get(name, name)) for name in self.fields)
         framed = (F.concat(F.octet_length(t).cast("string"), F.lit(":"), t) for t in texts)
-        return F.sha2(F.concat(*(F.coalesce(field, F.lit("-")) for field in framed)), 256)
+        return _hash(F.concat(*(F.coalesce(field, F.lit("-")) for field in framed)))
 
 
 def build_manifest(
@@ -77,9 +77,9 @@ def build_manifest(
 
     def across_groups(subroots: DataFrame) -> DataFrame:
         groups = subroots.selectExpr("'' AS tree", "digest", "tree AS row")
-        return _with_proofs(*_numbered(groups, "row"), scheme, whole_dataset).selectExpr(
-            "row AS tree", "0L AS position", "proof", "(digest AS subroot, summit AS root) AS summit"
-        )
+        proven = _with_proofs(*_numbered(groups, "row"), scheme, whole_dataset)
+        summit = "(digest AS subroot, summit AS root) AS summit"
+        return proven.selectExpr("row AS tree", "0L AS position", "proof", summit)
 
     proven = _with_proofs(*_numbered(leaves, "row.doc_id"), scheme, across_groups)
     return proven.selectExpr("row.*", "digest AS leaf", "summit.*", "proof")
@@ -87,12 +87,12 @@ def build_manifest(
 
 def fold_proof(leaf: Column, proof: Column) -> Column:
     """The root that a leaf and a proof lead to."""
-    return F.aggregate(proof, leaf, lambda at, step: F.sha2(F.concat(step.left, at, step.right), 256))
+    return F.aggregate(proof, leaf, lambda node, step: _hash(F.concat(step.left, node, step.right)))
 
 
 def proof_digest(proof: Column) -> Column:
     """SHA-256 of all siblings, from the leaf's level upwards and from left to right."""
-    return F.sha2(F.array_join(F.transform(proof, lambda s: F.concat(s.left, s.right)), ""), 256)
+    return _hash(F.array_join(F.transform(proof, lambda step: F.concat(step.left, step.right)), ""))
 
 
 def audit_versions(
@@ -127,6 +127,10 @@ def verify_documents(
     return checked.selectExpr("doc_id", "verified IS NOT NULL AS verified")
 
 
+def _hash(content: Column) -> Column:
+    return F.sha2(content, 256)
+
+
 def _as_text(name: str) -> Column:
     return as_column(name).cast("string")
 
@@ -146,9 +150,10 @@ def _numbered(nodes: DataFrame, key: str) -> tuple[DataFrame, int]:
 
     tree = Window.partitionBy("tree")
     up_to_last = F.sum("nodes").over(tree.orderBy("slice")) - 1
-    pieces = sliced.groupBy("tree", "slice").agg(F.expr("count(*) nodes"), F.expr("max(serial) last"))
     offsets = measure(
-        pieces.withColumns({"offset": up_to_last - F.col("last"), "size": F.sum("nodes").over(tree)})
+        sliced.groupBy("tree", "slice")
+        .agg(F.count("*").alias("nodes"), F.max("serial").alias("last"))
+        .withColumns({"offset": up_to_last - F.col("last"), "size": F.sum("nodes").over(tree)})
     )
     numbered = offsets.join_to(sliced, ["tree", "slice"], "inner")
     largest = offsets.frame.agg(F.max("size")).first()[0] or 0
@@ -217,7 +222,7 @@ def _widths(scheme: ManifestScheme) -> Column:
 def _parents(level: Column, scheme: ManifestScheme) -> Column:
     run = scheme.fanout * _HEX_DIGITS
     starts = F.sequence(F.lit(1), F.length(level), F.lit(run))
-    return F.array_join(F.transform(starts, lambda at: F.sha2(F.substring(level, at, run), 256)), "")
+    return F.array_join(F.transform(starts, lambda at: _hash(F.substring(level, at, run))), "")
 
 
 def _flanks(level: Column, height: Column, place: Column, scheme: ManifestScheme) -> Column:

@@ -226,7 +226,9 @@ def _unsettled(members: DataFrame) -> DataFrame:
     return found.withColumn("probes", F.expr("component <> largest")).drop("largest")
 
 
-def _links_in_crowds(members: DataFrame, texts: DataFrame, search: NearDuplicateSearch) -> DataFrame:
+def _links_in_crowds(
+    members: DataFrame, texts: DataFrame, search: NearDuplicateSearch
+) -> DataFrame:
     """Sets of sizes m and n are linked only if they share t / (1 + t) of m + n shingles."""
     sets, share = stage(_shared_shingles(members, texts, search)).rows, search.exact_threshold
     counts = measure(sets.groupBy("node", "n_shingles").agg(F.max("shared").alias("shared")))
@@ -246,15 +248,18 @@ def _across_bands(members: DataFrame) -> DataFrame:
     """Buckets that share members form a crowd, which becomes one bucket if that saves work."""
     crowds = connected_components(members.selectExpr("node AS a", "bucket AS b"))
     crowds = measure(crowds.selectExpr("node", "component AS crowd"))
-    apart = checkpoint(crowds.join_to(members, ["node"], "inner").withColumn("merged", F.lit(False)))
-    merged = _unsettled(apart.selectExpr("crowd bucket", "node", "n_shingles", "component").distinct())
-    both = apart.unionByName(merged.selectExpr("*", "bucket AS crowd", "true AS merged"))
+    apart = checkpoint(crowds.join_to(members, ["node"], "inner"))
+    as_one = apart.selectExpr("crowd AS bucket", "node", "n_shingles", "component").distinct()
+    merged = _unsettled(as_one).selectExpr("*", "bucket AS crowd", "true AS merged")
+    both = apart.withColumn("merged", F.lit(False)).unionByName(merged)
     costs = both.where("probes").groupBy("crowd", "merged").agg(F.sum("members").alias("pairs"))
     cheaper = costs.groupBy("crowd").agg(F.min_by("merged", "pairs").alias("merged"))
     return checkpoint(measure(cheaper).join_to(both, ["crowd", "merged"], "semi"))
 
 
-def _shared_shingles(members: DataFrame, texts: DataFrame, search: NearDuplicateSearch) -> DataFrame:
+def _shared_shingles(
+    members: DataFrame, texts: DataFrame, search: NearDuplicateSearch
+) -> DataFrame:
     """``(node, n_shingles, shared, shingles)``: what each set shares with other components at all.
 
     A link shares at least the threshold's part of either set, so sets with less are left out.
@@ -349,7 +354,9 @@ def _tiles(members: DataFrame, side: int, search: NearDuplicateSearch) -> DataFr
     )
 
 
-def _confirmed_links(tiles: DataFrame, sources: DataFrame, search: NearDuplicateSearch) -> DataFrame:
+def _confirmed_links(
+    tiles: DataFrame, sources: DataFrame, search: NearDuplicateSearch
+) -> DataFrame:
     """Links ``(a, b)`` that connect each probing member to all it resembles in its tiles.
 
     ``sources`` has each node's ``text``, or else its ``_shared_shingles``.

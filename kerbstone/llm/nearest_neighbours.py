@@ -28,6 +28,7 @@ from kerbstone.llm.vantage_tree import ROUNDING, VantageTree, distances
 from kerbstone.llm.vectors import as_matrix, commonest_length, of_length, vector_slices
 from kerbstone.sources.folders import Folder
 from kerbstone.sources.tables import empty_table, read_stored
+from kerbstone.sources.versions import Versions
 from kerbstone.workspace import LARGE_ROW_OPTIONS, stage
 
 _SHARD = "region int, part int, arrays binary"
@@ -68,7 +69,7 @@ class VectorIndex:
     def build(
         cls, embeddings: DataFrame, folder: Folder, layout: IndexLayout = IndexLayout()
     ) -> VectorIndex:
-        """Index all of ``embeddings (vec_id, embedding)`` in a new folder.
+        """Index all of ``embeddings (vec_id, embedding)``, as a new version in the folder.
 
         Rows take no part if their id is null, or if their vector is null, zero, holds a null or
         non-finite component, or is not of the commonest length. Repeated rows count once, and
@@ -84,7 +85,8 @@ class VectorIndex:
         def place(batches: Batches) -> Batches:
             for batch in vector_slices(batches, length):
                 batch, vectors = _usable(batch, length)
-                yield batch.append_column("region", pa.array(shared.value.leaf_of(vectors), "int32"))
+                leaves = shared.value.leaf_of(vectors)
+                yield batch.append_column("region", pa.array(leaves, pa.int32()))
 
         def index_shard(shard: pa.Table) -> pa.Table:
             shard, vectors = _usable(shard, length)
@@ -96,15 +98,17 @@ class VectorIndex:
         dealt = placed.rows.withColumn("part", _dealt_into(parts))
         shards = dealt.repartition(_tasks(sum(parts)), "region", "part").groupBy("region", "part")
         writer = shards.applyInArrow(index_shard, _SHARD).write.options(**LARGE_ROW_OPTIONS)
-        writer.parquet((folder / "shards").path)
-        placed.discard()
         tree = {"points": regions.points.tolist(), "radii": regions.radii.tolist()}
-        folder.add_json("regions.json", {"length": length, "parts": parts, **tree})
-        return cls(folder, regions, parts)
+        with Versions(folder).publish() as version:
+            writer.parquet((version.folder / "shards").path)
+            version.folder.add_json("regions.json", {"length": length, "parts": parts, **tree})
+        placed.discard()
+        return cls(version.folder, regions, parts)
 
     @classmethod
     def open(cls, folder: Folder) -> VectorIndex:
-        """Open an index. Fails if its build did not finish."""
+        """Open the last index in a folder whose build finished."""
+        folder = Versions(folder).current().folder
         saved = folder.read_json("regions.json")
         points = np.reshape(saved["points"], (-1, saved["length"]))
         return cls(folder, VantageTree(points, np.array(saved["radii"])), saved["parts"])
@@ -204,7 +208,8 @@ class _Search:
 
     def requests(self, queries: DataFrame, nearest: DataFrame, ranks: slice) -> DataFrame:
         """Each query with its ``reach``, and the ``regions`` of these ranks that lie within it."""
-        shared, relaxation, is_filled = self.regions, self.relaxation, np.array(self.index.parts) > 0
+        shared, relaxation = self.regions, self.relaxation
+        is_filled = np.array(self.index.parts) > 0
 
         def route(batches: Batches) -> Batches:
             tree, length = shared.value, shared.value.points.shape[1]
@@ -266,7 +271,8 @@ class _NeighbourLists:
         ids = np.concatenate([ids[fits], self._ids[changed].ravel()])
         scores = np.concatenate([scores[fits], self._scores[changed].ravel()])
         order = np.lexsort([ids, scores, queries])
-        best = order[np.searchsorted(queries[order], changed)[:, np.newaxis] + np.arange(self.count)]
+        starts = np.searchsorted(queries[order], changed)
+        best = order[starts[:, np.newaxis] + np.arange(self.count)]
         self._ids[changed], self._scores[changed] = ids[best], scores[best]
         self.reach[changed] = np.fmin(self.reach[changed], self._scores[changed, -1])
 

@@ -18,7 +18,6 @@ from functools import reduce
 from itertools import accumulate, pairwise
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from kerbstone.llm.batches import Batches, list_column, map_batches
@@ -53,7 +52,7 @@ def characteristic_polynomial(spark: SparkSession, matrix: np.ndarray) -> list[i
 
 
 def _primes(size: int, product: int) -> np.ndarray:
-    """Primes that exceed ``product`` together, and whose squares add up ``size`` times in a long."""
+    """Primes that exceed ``product`` together, and of whose squares ``size`` fit a long."""
     bits = (63 - size.bit_length()) // 2
     wanted = product.bit_length() // (bits - 1) + 1
     start = (1 << bits) - 2 * bits * (wanted + 20)
@@ -88,7 +87,8 @@ def _hessenberg(matrix: np.ndarray, primes: np.ndarray) -> np.ndarray:
         forms[each, row], forms[each, pivot] = forms[each, pivot], forms[each, row]
         forms[each, :, row], forms[each, :, pivot] = forms[each, :, pivot], forms[each, :, row]
         # Fermat's inverse is 0 for a column that is clear already.
-        inverses = [[pow(v, p - 2, p)] for v, p in zip(forms[:, row, column].tolist(), primes.tolist())]
+        pivots = zip(forms[:, row, column].tolist(), primes.tolist())
+        inverses = [[pow(value, prime - 2, prime)] for value, prime in pivots]
         factors = forms[:, row + 1 :, column] * inverses % moduli
         below = forms[:, row + 1 :, column:]
         below -= factors[:, :, np.newaxis] * forms[:, np.newaxis, row, column:]
@@ -134,8 +134,8 @@ def _stretched(polynomial: Sequence[int], point: Fraction) -> list[int]:
 
 
 def _scaled_value(polynomial: Sequence[int], point: Fraction) -> int:
-    at = point.numerator
-    return reduce(lambda value, coefficient: value * at + coefficient, _stretched(polynomial, point))
+    stretched, at = _stretched(polynomial, point), point.numerator
+    return reduce(lambda value, coefficient: value * at + coefficient, stretched)
 
 
 def _roots_above(polynomial: Sequence[int], point: Fraction) -> int:
@@ -178,7 +178,7 @@ def eigenvectors(matrix: np.ndarray, roots: Sequence[Fraction]) -> np.ndarray:
 
 
 def _tridiagonal(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """A similar tridiagonal matrix, in which each iteration is linear, and the reflections to it."""
+    """A similar tridiagonal matrix, in which an iteration is cheap, and the reflections to it."""
     reflections = []
     for column in range(len(matrix) - 2):
         normal, rest = matrix[column + 1 :, column].copy(), matrix[column + 1 :, column + 1 :]

@@ -93,4 +93,5 @@ class VantageTree:
 
     def _child_bounds(self, node: int, queries: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         away, radius = distances(queries, self.points[node]), self.radii[node]
-        return np.fmax(bounds, np.array([away - radius, radius - away]) - ROUNDING * (away + radius))
+        gaps = np.array([away - radius, radius - away])
+        return np.fmax(bounds, gaps - ROUNDING * (away + radius))

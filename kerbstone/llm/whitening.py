@@ -130,7 +130,8 @@ def _moments(rows: DataFrame, length: int, grid: Grid) -> np.ndarray:
             yield pa.record_batch(columns, ["cell", *_LIMBS])
 
     partial_sums = map_batches(rows, add_up, "cell long, low long, middle long, high long")
-    totals = partial_sums.groupBy("cell").agg(*(F.sum(F.col(n).cast("decimal(28)")) for n in _LIMBS))
+    sums = (F.sum(F.col(name).cast("decimal(28)")) for name in _LIMBS)
+    totals = partial_sums.groupBy("cell").agg(*sums)
     cell, *limbs = (np.array(column.to_pylist(), object) for column in totals.toArrow().columns)
     values = np.zeros(len(cells[0]), object)
     for number, limb in enumerate(limbs):

@@ -59,7 +59,7 @@ def test_leaks_equal_brute_force(spark, threshold, request):
     assert "Python" not in physical_plan(leaks)
 
 
-def test_a_benchmark_too_large_to_broadcast_shuffles_only_possible_hits(spark, as_if_large, tmp_path):
+def test_a_large_benchmark_shuffles_only_possible_hits(spark, as_if_large, tmp_path):
     docs = documents(spark, enumerate([ITEMS[5], *(prose(5000, n) for n in range(20))]))
     with event_log(spark, tmp_path) as events:
         assert len(rows(find_leaks(docs, items(spark, enumerate(ITEMS[1:]))))) == 1

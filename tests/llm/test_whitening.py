@@ -90,7 +90,9 @@ def test_odd_rows_outliers_and_partitioning(spark):
     assert identity_error(model.apply(table.where("vec_id < 9")), 4) > 0.5
 
 
-@pytest.mark.parametrize(("vectors", "components"), [([], 0), ([[1, 2]] * 2, 0), ([[1, 2], [3, 2]], 1)])
+@pytest.mark.parametrize(
+    ("vectors", "components"), [([], 0), ([[1, 2]] * 2, 0), ([[1, 2], [3, 2]], 1)]
+)
 def test_directions_without_variance_are_left_out(spark, tmp_path, vectors, components):
     embeddings(spark, list(enumerate(vectors))).write.parquet(f"{tmp_path}/embeddings.parquet")
     found = rows(whitened_embeddings(spark, str(tmp_path)).select("whitened", "explained"))
