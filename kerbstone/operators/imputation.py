@@ -126,7 +126,8 @@ def fill_mean(df: DataFrame, column: str, weight: str = "1") -> DataFrame:
 
     ``weight`` is SQL for how many observations a row stands for. The sum is an exact decimal.
     """
-    values = df.select(as_column(column).cast("decimal(19)"), F.expr(weight)).toDF("value", "weight")
-    mean = measure(values.dropna().selectExpr("sum(value * weight) div sum(weight) AS mean"))
+    value = as_column(column).cast("decimal(19)").alias("value")
+    values = df.select(value, F.expr(weight).alias("weight")).dropna()
+    mean = measure(values.selectExpr("sum(value * weight) div sum(weight) AS mean"))
     filled = mean.look_up({}, lambda fit: F.coalesce(as_column(column), fit["mean"]))
     return with_lookups(df, {column: filled})

@@ -66,7 +66,7 @@ class FeatureDictionary:
         return translated.select(*others, F.sort_array(numbers).alias(name))
 
     def with_names(self, matrix: DataFrame, key: str, name: str = "features") -> DataFrame:
-        """``(key, name, names)``: the rows of a matrix with a unique key, and what they stand for."""
+        """``(key, name, names)``: a matrix with a unique key, and the names of its features."""
         names = self.table.frame.select("feature_no", _feature_name().alias("feature"))
         cells = matrix.select(as_column(key), F.explode_outer(as_column(name)).alias("feature_no"))
         cell = F.when(F.col("feature_no").isNotNull(), F.struct("feature_no", "feature"))

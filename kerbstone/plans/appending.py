@@ -55,7 +55,8 @@ def append_reports(versions: Versions, reports: DataFrame, aliases: Aliases) ->
     """
     _index_unless_indexed(versions)
     current = versions.current()
-    index, parts = FingerprintIndex.open(versions.root, current.notes["index"]), stored_parts(current)
+    index = FingerprintIndex.open(versions.root, current.notes["index"])
+    parts = stored_parts(current)
     table = Prepared.load(versions.root / parts[0])
     model = FeatureModel.load(versions.root / parts[0], table.scope)
     extras = (

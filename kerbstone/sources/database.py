@@ -68,7 +68,8 @@ class _Parts:
 
     def rows(self, part: int) -> DataFrame:
         """One part with its number, as a single task and hence a single transaction."""
-        stored = read_stored(self.folder / f"{self.number_column}={part}", self.template.schema[:-1])
+        folder = self.folder / f"{self.number_column}={part}"
+        stored = read_stored(folder, self.template.schema[:-1])
         return stored.withColumn(self.number_column, F.lit(part)).coalesce(1)
 
 
@@ -200,7 +201,7 @@ class Database:
             pending = [part for part, size in parts.sizes.items() if arrived.get(part) != size]
             if not pending:
                 return
-            log.warning("%d of %d parts of %s are sent again", len(pending), len(parts.sizes), table)
+            log.warning("%d parts of %s are sent again", len(pending), table)
             for some in batched(pending, _PARTS_PER_DELETE):
                 self._delete(table, number, some)
         raise LoadError(f"{len(pending)} parts of {table} did not arrive with the rows sent")

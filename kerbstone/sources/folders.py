@@ -52,7 +52,8 @@ class Folder:
 
     def changed_at(self, name: str) -> float:
         """When a file was last written, in seconds since 1970."""
-        return self._file_system().getFileStatus(self._hadoop_path(name)).getModificationTime() / 1e3
+        status = self._file_system().getFileStatus(self._hadoop_path(name))
+        return status.getModificationTime() / 1000
 
     def touch(self, name: str) -> None:
         """Write an empty marker file, or write it anew."""
@@ -93,10 +94,10 @@ class Folder:
             raise FileExistsError(f"{(self / name).path} was written by another run")
 
     def _rename_if_free(self, source: Folder, target: Folder) -> bool:
-        file_system = self._file_system()
+        file_system, paths = self._file_system(), (source._hadoop_path(), target._hadoop_path())
         if file_system.getUri().getScheme() != "file":
             # If the target is a folder, the source ends up inside it.
-            moved = file_system.rename(source._hadoop_path(), target._hadoop_path())
+            moved = file_system.rename(*paths)
             is_folder = file_system.isDirectory(target._hadoop_path())
             return moved and not (is_folder and target.has(source.name))
         # Hadoop's local rename replaces files and copies into folders. These calls refuse instead.
@@ -108,9 +109,8 @@ class Folder:
                 os.link(old, new)
                 file_system.delete(source._hadoop_path(), False)
         except OSError:
-            if os.path.exists(new):
-                return False
-            raise
+            # Either the name is taken, or this is a mount without hard links.
+            return not os.path.exists(new) and file_system.rename(*paths)
         return True
 
     def size(self) -> int:

@@ -109,7 +109,7 @@ def test_overlapping_requests_both_return_the_one_export(spark, odd_dir, folder)
 
 
 def test_overlapping_runs_write_each_year_once(spark, odd_dir, folder):
-    race(spark, 3, lambda number: publishing.export_years(spark, odd_dir, folder.path, f"r{number}"))
+    race(spark, 3, lambda n: publishing.export_years(spark, odd_dir, folder.path, f"r{n}"))
     written = file_stamps(Path(folder.path, "years"))
     report = publishing.export_years(spark, odd_dir, folder.path, "late").collect()
     assert file_stamps(Path(folder.path, "years")) == written
