@@ -52,7 +52,7 @@ from kerbstone.workspace import checkpoint, stage
 # The most documents on one side of a tile. A star gains nothing from large tiles, since only its
 # pivot is sent to more than one.
 _STAR_SIDE = 100
-_TILE_SIDE = 1500
+_TILE_SIDE = 500
 
 _LINKS = "a long, b long"
 
@@ -69,7 +69,7 @@ class NearDuplicateSearch:
     miss_probability: float = 1e-7
     # These two change only the plan: the shingles on each side of a tile, and the members beyond
     # which a bucket is worth thinning out before it is tiled.
-    tile_shingles: int = 500_000
+    tile_shingles: int = 250_000
     crowded_members: int = 64
 
     def __post_init__(self) -> None:
