@@ -117,6 +117,9 @@ class Database:
 
         Readers see the old tables until then, and a failed load leaves those untouched. Column
         names that are too long for this database are shortened by ``fitted_name``.
+
+        A change to the catalogue holds up all of the application's loads. So however many tables
+        there are, it is changed only twice: to create the drafts, and to swap them in.
         """
         self.check_connection()
         with self._connection() as connection:
@@ -125,13 +128,13 @@ class Database:
             column_bytes = limits.getMaxColumnNameLength()
         if too_long := [name for name in tables if fitted_name(name, table_bytes) != name]:
             raise ValueError(f"The database allows table names of {table_bytes} bytes: {too_long}")
-        tables = {
-            name: df.toDF(*(fitted_name(column, column_bytes) for column in df.columns))
-            for name, df in tables.items()
-        }
         drafts = {name: f"draft_{uuid.uuid4().hex}" for name in tables}
+        rows = {drafts[name]: self._storable(df, column_bytes) for name, df in tables.items()}
 
-        def swap(connection: Any) -> None:
+        def swap(number_columns: Mapping[str, str], connection: Any) -> None:
+            for draft, number in number_columns.items():
+                finish = f"ALTER TABLE {_identifier(draft)} DROP COLUMN {_identifier(number)}"
+                _execute(connection, finish)
             # All applications lock tables in the same order, which avoids most deadlocks.
             for name in sorted(drafts):
                 self._drop_if_present(connection, name)
@@ -142,8 +145,7 @@ class Database:
                 self._drop_if_present(connection, draft)
 
         try:
-            in_parallel(self.spark, *(partial(self._load, tables[n], drafts[n]) for n in tables))
-            self._change(swap)
+            self._change(partial(swap, self._load(rows)))
         except BaseException:
             self._change(drop_drafts)
             raise
@@ -174,19 +176,24 @@ class Database:
         with self.budget.reserved(self.budget.size if split_on else 1):
             return with_retries(lambda: checkpoint(rows))
 
-    def _load(self, df: DataFrame, table: str) -> None:
-        """Fill a new table. Until it is complete, each row carries the number of its part."""
+    def _storable(self, df: DataFrame, column_bytes: int) -> DataFrame:
         if self._is_derby:
             # Derby has neither NaN nor infinities.
             doubles = {name: as_column(name) for name in columns_of_type(df, DoubleType)}
             df = df.withColumns({name: F.when(is_finite(v), v) for name, v in doubles.items()})
+        return df.toDF(*(fitted_name(column, column_bytes) for column in df.columns))
+
+    def _load(self, tables: Mapping[str, DataFrame]) -> dict[str, str]:
+        """Fill new tables, and name the extra column in which each has its rows' part numbers."""
         with temporary_folder(self.spark) as folder:
-            parts = _Parts.of(df, folder / "parts")
+            cuts = (partial(_Parts.of, df, folder / table) for table, df in tables.items())
+            parts = dict(zip(tables, in_parallel(self.spark, *cuts)))
             with self.budget.alone():
-                with_retries(self._writer(parts.template, table).save)
-            self._send_until_complete(parts, table)
-        finish = f"ALTER TABLE {_identifier(table)} DROP COLUMN {_identifier(parts.number_column)}"
-        self._change(lambda connection: _execute(connection, finish))
+                for table in tables:
+                    with_retries(self._writer(parts[table].template, table).save)
+            sends = (partial(self._send_until_complete, parts[table], table) for table in tables)
+            in_parallel(self.spark, *sends)
+        return {table: parts[table].number_column for table in tables}
 
     def _send_until_complete(self, parts: _Parts, table: str) -> None:
         """Send all parts, and again only those that did not arrive exactly once.

@@ -79,6 +79,26 @@ def test_concurrent_swaps_share_the_budget_and_keep_pairs_together(spark, trial,
         assert size % 4 == number and trial.fetch(f"set{number}_lookup").count() == size
 
 
+def test_loads_are_held_up_only_before_the_first_part_and_after_the_last(spark, trial, monkeypatch):
+    steps = []
+
+    def record(owner, name):
+        method = getattr(owner, name)
+
+        def recorded(*arguments):
+            steps.append(name)
+            return method(*arguments)
+
+        monkeypatch.setattr(owner, name, recorded)
+
+    record(ConnectionBudget, "alone")
+    record(database.Database, "_send")
+    trial.replace_tables({f"t{n}": spark.range(n, numPartitions=max(n, 1)) for n in (0, 1, 6)})
+    assert steps == ["alone", *["_send"] * 7, "alone"]
+    for size in (0, 1, 6):
+        assert rows(trial.read(f"t{size}")) == [(n,) for n in range(size)]
+
+
 def test_a_swap_that_loses_a_deadlock_is_undone_and_tried_again(spark, trial, monkeypatch):
     trial.replace_tables({"a": spark.range(1), "b": spark.range(1)})
     execute, failures = database._execute, [sql_error(spark, "40001")]
