@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
@@ -43,6 +44,9 @@ _STATE_DEFAULTS = {
 _BYTES_PER_GROUP = 16 << 20
 _LEAST_GROUPS_PER_PARTITION = 8
 
+# Tells a task which batch it works for. A batch that is run again after a stop keeps its number.
+_BATCH_ID_PROPERTY = "streaming.sql.batchId"
+
 
 def _batch_bytes(spark: SparkSession) -> int:
     default = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
@@ -74,16 +78,19 @@ def without_redeliveries(stream: DataFrame, key: Sequence[str] = ("update_id",))
 
 
 def latest_in_batch(stream: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Of each batch, exactly one row per key: the last in ``order``. Nothing is remembered."""
+    """Of each batch, each key's last row in ``order``, with the ``batch_id``. It takes no state."""
 
     def keep_last(rows: pa.Table) -> pa.Table:
-        return _last_rows(rows.drop_columns("_group"), key, order)
+        last = _last_rows(rows.drop_columns("_group"), key, order)
+        batch_id = int(TaskContext.get().getLocalProperty(_BATCH_ID_PROPERTY))
+        return last.append_column("batch_id", [np.full(len(last), batch_id, np.int64)])
 
     spark = stream.sparkSession
     least = _LEAST_GROUPS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     groups = max(least, _batch_bytes(spark) // _BYTES_PER_GROUP)
     dealt = _thinned(stream, key, order).withColumn("_group", F.pmod(F.xxhash64(*key), groups))
-    return dealt.groupBy("_group").applyInArrow(keep_last, stream.schema)
+    schema = f"{stream.schema.toDDL()}, batch_id BIGINT"
+    return dealt.groupBy("_group").applyInArrow(keep_last, schema)
 
 
 def _thinned(stream: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -109,38 +109,38 @@ def stream_dashboard_totals(
     together as a version of ``dashboard``.
     """
     reported = (*LABELLED_REPORTS.values(), "accident_date", "accident_time", CASUALTIES)
-    changes = signed_changes(runner.message_stream(spark, data_dir), reported)
+    states = _latest_two(runner.message_stream(spark, data_dir), reported)
     folder = output_folder(spark, out_dir)
     dashboard = Versions(folder / "dashboard")
-    runner.update_table(changes, folder, dashboard.root, partial(_refresh_dashboard, dashboard))
+    runner.update_table(states, folder, dashboard.root, partial(_refresh_dashboard, dashboard))
     return _last_stored(dashboard, "reports", _REPORT_SCHEMA)
 
 
-def signed_changes(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _latest_two(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each accident's two ``latest`` messages, each with the number of the batch that added it."""
+    keyed = messages.where(F.col(KEY).isNotNull()).select(KEY, *MESSAGE_COLUMNS, *columns)
+    message = F.struct(*MESSAGE_ORDER, "batch_id", "change_type", *columns)
+    # Spark's only top-k aggregate; the public collect_list would keep every message.
+    latest = InternalFunction.collect_top_k(message, 2, False).alias("latest")
+    return runner.latest_in_batch(keyed, [KEY], MESSAGE_ORDER).groupBy(KEY).agg(latest)
+
+
+def _signed_changes(states: DataFrame, batch_id: int) -> DataFrame:
     """Each record that becomes current, with ``sign`` 1, and the one that it replaces, with -1.
 
-    An accident's state is its two latest messages. A batch adds at most one message to it, so if
-    that is now the latest, the other is the one that counted until then.
+    A batch adds at most one message to an accident's state. So if that is now the latest, the other
+    is the one that counted until then.
     """
-    keyed = messages.where(F.col(KEY).isNotNull()).select(KEY, *MESSAGE_COLUMNS, *columns)
-    # The same for all rows of a batch, also when the batch is run again after a stop.
-    this_batch = F.current_timestamp()
-    message = F.struct(*MESSAGE_ORDER, "batch", "change_type", *columns)
-    # Spark's only top-k aggregate; the public collect_list would keep every message.
-    latest_two = InternalFunction.collect_top_k(message, 2, False)
     return (
-        runner.latest_in_batch(keyed, [KEY], MESSAGE_ORDER)
-        .withColumn("batch", this_batch)
-        .groupBy(KEY)
-        .agg(latest_two.alias("latest"))
-        .where(F.col("latest")[0]["batch"] == this_batch)
+        states.where(F.col("latest")[0]["batch_id"] == batch_id)
         .select(F.posexplode("latest").alias("age", "message"))
         .selectExpr("if(age = 0, 1, -1) AS sign", "message.*")
         .where(IS_RECORD)
     )
 
 
-def _refresh_dashboard(dashboard: Versions, changes: DataFrame, batch_id: int) -> None:
+def _refresh_dashboard(dashboard: Versions, states: DataFrame, batch_id: int) -> None:
+    changes = _signed_changes(states, batch_id)
     movements = report_items(changes, without_marker, "string").selectExpr(
         "report", "item", "sign * bigint(amount) AS amount", "bigint(sign) AS records"
     )

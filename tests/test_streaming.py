@@ -9,6 +9,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from kerbstone.sources.tables import read_stored
 from kerbstone.streaming import records, totals
@@ -93,6 +94,23 @@ def test_a_small_batch_touches_only_its_own_part_of_a_large_state(spark, tmp_pat
     assert (state["numRowsTotal"], state["numRowsUpdated"]) == (5000, 10)
 
 
+def test_batches_that_start_at_the_same_clock_time_are_told_apart(spark, tmp_path, folder):
+    job, offsets = totals.stream_dashboard_totals, Path(folder.path, "progress", "offsets")
+    deliver_messages(tmp_path, "0.parquet", [made_up.message(2, 2, accident_index="K")])
+    expected = rows(job(spark, str(tmp_path), folder.path))
+    outdated = made_up.message(1, 1, "withdrawal", accident_index="K")
+    deliver_messages(tmp_path, "1.parquet", [outdated])
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(totals, "report_items", None)
+        job(spark, str(tmp_path), folder.path)
+
+    # The second line of a batch's plan holds its time. Sharing it is made up for the test.
+    first, second = ((offsets / name).read_text().split("\n") for name in "01")
+    (offsets / "1").write_text("\n".join([*first[:2], *second[2:]]))
+    (offsets / ".1.crc").unlink(missing_ok=True)
+    assert rows(job(spark, str(tmp_path), folder.path)) == expected
+
+
 def test_a_file_beyond_the_batch_size_is_shared_among_tasks(spark, tmp_path, folder):
     reports = [made_up.message(n, 1, accident_index=f"K{n}") for n in range(2000)]
     deliver_messages(tmp_path, "0.parquet", reports)
