@@ -80,20 +80,35 @@ def with_columns(row: pa.Table, more: pa.Table | None = None, **numbers: int) ->
 
 def scatter(block: int, keys: np.ndarray, shards: int, **values: np.ndarray) -> pa.Table:
     """``(shard, block, keys, ...)``: sorted keys and their values, one row per shard with any."""
-    shard = ((keys >> 32) * shards >> 32).view(np.int64)
-    starts = np.flatnonzero(np.diff(shard, prepend=-1))
-    offsets = np.append(starts, len(keys))
+    _, starts = _shard_starts(keys, shards)
     gaps = keys - np.roll(keys, 1)
     gaps[starts] = keys[starts]
+    return scatter_values(block, keys, shards, keys=gaps, **values)
+
+
+def scatter_values(block: int, keys: np.ndarray, shards: int, /, **values: np.ndarray) -> pa.Table:
+    """``scatter`` without the keys, for shards that remember them."""
+    shard, starts = _shard_starts(keys, shards)
+    offsets = np.append(starts, len(keys))
     return pa.table(
-        {"shard": shard[starts], "block": np.full(len(starts), block)}
-        | {name: _runs(column, offsets) for name, column in {"keys": gaps, **values}.items()}
+        {"shard": shard, "block": np.full(len(starts), block)}
+        | {name: _runs(column, offsets) for name, column in values.items()}
     )
 
 
-def answer(asked: pa.Table, **values: np.ndarray) -> pa.Table:
-    """``(shard, block, ...)``: for each scattered row, the values of its keys, compressed."""
-    sizes = map(zstandard.frame_content_size, asked["keys"].to_numpy())
+def _shard_starts(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shards that hold any of the sorted keys, and where the keys of each begin."""
+    shard = ((keys >> 32) * shards >> 32).view(np.int64)
+    starts = np.flatnonzero(np.diff(shard, prepend=-1))
+    return shard[starts], starts
+
+
+def answer(asked: pa.Table, per_key: str = "keys", /, **values: np.ndarray) -> pa.Table:
+    """``(shard, block, ...)``: for each scattered row, the values of its keys, compressed.
+
+    The column ``per_key`` has eight bytes for each key, and so tells how many a row has.
+    """
+    sizes = map(zstandard.frame_content_size, asked[per_key].to_numpy())
     offsets = offsets_of(np.fromiter(sizes, np.int64) // 8)
     answers = {
         name: _compressed([column[start:stop] for start, stop in pairwise(offsets)])

@@ -8,7 +8,8 @@ Nothing is pruned, broadcast or collected. The sampler's state is two stored tab
 
 * ``dishes``: the pairs with more than one customer, which alone have a choice of seating. Each pair
   is kept by one of the blocks of documents that hold it;
-* ``vocabulary``: by shard, each word's counts as a context and as a dish of the parent.
+* ``vocabulary``: by shard, each word's counts as a context and as a dish of the parent, and which
+  words each block reports on. So the messages of a sweep hold only numbers that it changes.
 
 A sweep is two steps, and each stores its messages to the other beside its new state. Blocks reseat
 their dishes in parallel and report their tables by word. Shards then reseat the parent, and answer
@@ -47,6 +48,7 @@ from kerbstone.llm.blocks import (
     numbered_blocks,
     pack,
     scatter,
+    scatter_values,
     sums,
     together,
     unpack,
@@ -76,12 +78,12 @@ _DISHES = (
     "block long"
 )
 _VOCABULARY = (
-    "words binary, counts binary, least_tables binary, samples binary, "
+    "words binary, counts binary, least_tables binary, samples binary, reported_places binary, "
     "shard long, n_words long, n_tokens long, parent_customers long, parent_tables long"
 )
 
 # Messages add their columns to those of their sender, starting with the recipient.
-_REPORTS = "shard long, keys binary, as_context binary, as_dish binary"
+_REPORTS = "shard long, as_context binary, as_dish binary"
 _VOCABULARY_AND_RATES = f"{_VOCABULARY}, block long, opening binary, weights binary"
 
 
@@ -333,13 +335,14 @@ class _Sampler:
             )
             number = census["shard"][0].as_py()
             shard = with_columns(shard, shard=number, n_words=len(counts), n_tokens=counts.sum())
-            asked = messages.filter(pc.invert(is_census))
+            asked = messages.filter(pc.invert(is_census)).sort_by("block")
+            places = _places(shard, asked)
+            shard = with_columns(shard, pack(reported_places=places))
             # With one table for each word, each inherits about the discount.
-            inherited = self.model.parent.discount
-            rates = self._rates(shard, seating, asked, _places(shard, asked), inherited, 0)
-            return _stacked(_with_totals(shard, seating), rates)
+            rates = self._rates(shard, seating, places, self.model.parent.discount, 0)
+            return _stacked(_with_totals(shard, seating), answer(asked, **rates))
 
-        schema, assigned = f"{_DISHES}, {_REPORTS}, counts binary", pairs.drop("entry")
+        schema, assigned = f"{_DISHES}, {_REPORTS}, keys binary, counts binary", pairs.drop("entry")
         kept = together("block", blocks, assigned, keep, schema)
         dishes = _Step.store(kept, "block", "shard", self.block_count)
         by_shard = dishes.messages.repartition(_tasks(self.word_shards), "shard").groupBy("shard")
@@ -371,11 +374,11 @@ class _Sampler:
                 "as_dish": sums(followers, tables - 1, len(words)),
             }
             block = row["block"][0].as_py()
-            return _stacked(row, scatter(block, words, self.word_shards, **further))
+            return _stacked(row, scatter_values(block, words, self.word_shards, **further))
 
         def reseat_parent(shard: pa.Table, reported: pa.Table) -> pa.Table:
             all_tables, customers = unpack(shard, "least_tables")
-            places = _places(shard, reported)
+            reported, places = reported.sort_by("block"), unpack(shard, "reported_places")
             all_tables = all_tables + sums(places, flat(reported, "as_context"), len(customers))
             customers = customers + sums(places, flat(reported, "as_dish"), len(customers))
             random = self._draws(unpack(shard, "words", np.uint64), _PARENT_TABLES, number)
@@ -384,8 +387,8 @@ class _Sampler:
             if is_sample:
                 samples = np.array([*unpack(shard, "samples"), seating])
                 shard = with_columns(shard, pack(samples=samples))
-            rates = self._rates(shard, seating, reported, places, inherited, number + 1)
-            return _stacked(_with_totals(shard, seating), rates)
+            rates = self._rates(shard, seating, places, inherited, number + 1)
+            return _stacked(_with_totals(shard, seating), answer(reported, "as_dish", **rates))
 
         schema = f"{_DISHES}, {_REPORTS}"
         reseated = together("block", dishes.state, vocabulary.messages, reseat, schema)
@@ -399,14 +402,8 @@ class _Sampler:
         return new_dishes, new_vocabulary
 
     def _rates(
-        self,
-        shard: pa.Table,
-        seating: np.ndarray,
-        asked: pa.Table,
-        places: np.ndarray,
-        inherited: float,
-        sweep: int,
-    ) -> pa.Table:
+        self, shard: pa.Table, seating: np.ndarray, places: np.ndarray, inherited: float, sweep: int
+    ) -> dict[str, np.ndarray]:
         """Draw, once for each word asked for, its opening rate and its weight in the parent."""
         is_wanted = np.zeros(seating.shape[1], bool)
         is_wanted[places] = True
@@ -416,7 +413,7 @@ class _Sampler:
         opening = self.model.contexts.opening_rates(all_tables, for_opening).astype(np.float32)
         weights = self.model.parent.dish_weights(customers, tables, inherited, for_weights)
         drawn = (np.cumsum(is_wanted) - 1)[places]
-        return answer(asked, opening=opening[drawn], weights=weights.astype(np.float32)[drawn])
+        return {"opening": opening[drawn], "weights": weights.astype(np.float32)[drawn]}
 
     def scores(
         self, blocks: DataFrame, pairs: Staged, dishes: _Step, vocabulary: _Step, samples: list[Row]

@@ -5,7 +5,16 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from kerbstone.llm.blocks import SortedKeys, answer, answer_again, flat_keys, gather, scatter
+from kerbstone.llm.blocks import (
+    SortedKeys,
+    answer,
+    answer_again,
+    flat,
+    flat_keys,
+    gather,
+    scatter,
+    scatter_values,
+)
 
 # Small keys differ only in the low bits that carry the index while sorting.
 KEYS = st.lists(st.integers(0, 9) | st.integers(0, 2**64 - 1)).map(lambda n: np.array(n, np.uint64))
@@ -33,3 +42,14 @@ def test_answers_come_back_in_the_order_of_the_keys(keys, shards):
     assert np.array_equal(gather(answers, "digit", np.int32), keys % 10)
     squares = answer_again(answers, "digit", square=np.arange(10) ** 2)
     assert np.array_equal(gather(squares, "square"), (keys % 10) ** 2)
+
+
+@given(KEYS.filter(len), st.integers(1, 9))
+@settings(deadline=None)
+def test_values_without_their_keys_go_to_the_same_shards_and_get_answers(keys, shards):
+    keys = np.unique(keys)
+    digits = (keys % 10).astype(np.int64)
+    reported = scatter_values(7, keys, shards, digit=digits)
+    assert reported == scatter(7, keys, shards, digit=digits).drop_columns("keys")
+    answers = answer(reported, "digit", square=flat(reported, "digit") ** 2)
+    assert np.array_equal(gather(answers, "square"), digits**2)
