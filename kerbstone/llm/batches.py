@@ -23,9 +23,18 @@ SLICE_BYTES = 4 << 20
 
 
 def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """``df.mapInArrow`` for a function that needs this library on the executors."""
+    """``df.mapInArrow`` for a function that needs this library on the executors.
+
+    A Python worker outlives its task, so the memory that the task freed is given back at its end.
+    """
+
+    def apply(batches: Batches) -> Batches:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
     ship_library(df.sparkSession)
-    return df.mapInArrow(function, schema)
+    return df.mapInArrow(apply, schema)
 
 
 def map_rows(

@@ -32,6 +32,9 @@ PIECES_PER_SHARD = 10_000
 # Token ids are stored as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
+# Tokenizing a slice of texts takes about twenty times its size in arrays.
+_SLICE_BYTES = 1 << 20
+
 
 def cut_into_pieces(docs: DataFrame, tokenizer_path: str, window: int, end_id: int) -> DataFrame:
     """Tokenize every text, append ``end_id``, and cut the ids into full windows and a rest.
@@ -43,7 +46,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, window: int, end_id: i
     definition = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
 
     def cut(batches: Batches) -> Batches:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, _SLICE_BYTES):
             pretokens = PreTokens.of(batch["text"])
             ids, lengths = worker_encoder(definition.value).encode(pretokens)
             text_tokens = run_sums(lengths, pretokens.per_text)
