@@ -107,7 +107,7 @@ class Database:
     def check_connection(self) -> None:
         """Fail now, rather than after hours of work, if the database cannot be reached."""
         try:
-            with self._connection():
+            with self.budget.reserved(), self._connection():
                 log.info("The database is reachable")
         except Py4JJavaError as error:
             raise ConnectionError("The database cannot be reached") from error
@@ -122,7 +122,7 @@ class Database:
         there are, it is changed only twice: to create the drafts, and to swap them in.
         """
         self.check_connection()
-        with self._connection() as connection:
+        with self.budget.reserved(), self._connection() as connection:
             limits = connection.getMetaData()
             table_bytes = limits.getMaxTableNameLength()
             column_bytes = limits.getMaxColumnNameLength()
@@ -131,10 +131,7 @@ class Database:
         drafts = {name: f"draft_{uuid.uuid4().hex}" for name in tables}
         rows = {drafts[name]: self._storable(df, column_bytes) for name, df in tables.items()}
 
-        def swap(number_columns: Mapping[str, str], connection: Any) -> None:
-            for draft, number in number_columns.items():
-                finish = f"ALTER TABLE {_identifier(draft)} DROP COLUMN {_identifier(number)}"
-                _execute(connection, finish)
+        def swap(connection: Any) -> None:
             # All applications lock tables in the same order, which avoids most deadlocks.
             for name in sorted(drafts):
                 self._drop_if_present(connection, name)
@@ -145,7 +142,7 @@ class Database:
                 self._drop_if_present(connection, draft)
 
         try:
-            self._change(partial(swap, self._load(rows)))
+            self._load(rows, swap)
         except BaseException:
             self._change(drop_drafts)
             raise
@@ -183,35 +180,47 @@ class Database:
             df = df.withColumns({name: F.when(is_finite(v), v) for name, v in doubles.items()})
         return df.toDF(*(fitted_name(column, column_bytes) for column in df.columns))
 
-    def _load(self, tables: Mapping[str, DataFrame]) -> dict[str, str]:
-        """Fill new tables, and name the extra column in which each has its rows' part numbers."""
+    def _load(self, tables: Mapping[str, DataFrame], swap: Callable[[Any], None]) -> None:
+        """Create and fill new tables, and ``swap`` them in."""
         with temporary_folder(self.spark) as folder:
             cuts = (partial(_Parts.of, df, folder / table) for table, df in tables.items())
             parts = dict(zip(tables, in_parallel(self.spark, *cuts)))
             with self.budget.alone():
                 for table in tables:
                     with_retries(self._writer(parts[table].template, table).save)
-            sends = (partial(self._send_until_complete, parts[table], table) for table in tables)
-            in_parallel(self.spark, *sends)
-        return {table: parts[table].number_column for table in tables}
+            self._send_until_complete(parts, swap)
 
-    def _send_until_complete(self, parts: _Parts, table: str) -> None:
+    def _send_until_complete(
+        self, tables: Mapping[str, _Parts], swap: Callable[[Any], None]
+    ) -> None:
         """Send all parts, and again only those that did not arrive exactly once.
 
-        A task that is lost just after its commit is run again by Spark, and doubles its part.
+        Spark runs a lost task again, yet the first attempt may have committed, or may still do so
+        at any time. So the parts are counted under a lock, in the transaction that swaps them in.
         """
-        number, pending = _identifier(parts.number_column), sorted(parts.sizes)
+
+        def swap_if_complete(connection: Any) -> list[tuple[str, int]]:
+            spoiled = [
+                (table, part)
+                for table, parts in tables.items()
+                for part in _clear_spoiled_parts(connection, table, parts)
+            ]
+            if not spoiled:
+                for table, parts in tables.items():
+                    number = _identifier(parts.number_column)
+                    _execute(connection, f"ALTER TABLE {_identifier(table)} DROP COLUMN {number}")
+                swap(connection)
+            return spoiled
+
+        pending = [(table, part) for table, parts in tables.items() for part in sorted(parts.sizes)]
         for _ in range(_LOAD_ATTEMPTS):
-            sends = (partial(self._send, parts, part, table) for part in pending)
+            sends = (partial(self._send, tables[table], part, table) for table, part in pending)
             in_parallel(self.spark, *sends, at_once=self.budget.size)
-            arrived = dict(self._select(f"{number}, COUNT(*) AS n", table, f"GROUP BY {number}"))
-            pending = [part for part, size in parts.sizes.items() if arrived.get(part) != size]
+            pending = self._change(swap_if_complete)
             if not pending:
                 return
-            log.warning("%d parts of %s are sent again", len(pending), table)
-            for some in batched(pending, _PARTS_PER_DELETE):
-                self._delete(table, number, some)
-        raise LoadError(f"{len(pending)} parts of {table} did not arrive with the rows sent")
+            log.warning("%d parts did not arrive exactly once", len(pending))
+        raise LoadError(f"{len(pending)} parts did not arrive with the rows sent")
 
     def _send(self, parts: _Parts, part: int, table: str) -> None:
         """A part that loses a conflict is left for the count to find."""
@@ -223,10 +232,6 @@ class Database:
             if not was_rolled_back(error):
                 raise
 
-    def _delete(self, table: str, column: str, values: Sequence[int]) -> None:
-        sql = f"DELETE FROM {_identifier(table)} WHERE {column} IN ({', '.join(map(str, values))})"
-        self._change(lambda connection: _execute(connection, sql))
-
     def _writer(self, rows: DataFrame, table: str) -> DataFrameWriter:
         options = {"batchsize": 10_000, **self.options}
         writer = rows.write.format("jdbc").mode("append")
@@ -236,19 +241,19 @@ class Database:
         options = {"fetchsize": 10_000, **self.options}
         return self.spark.read.format("jdbc").options(**options, url=self.url, dbtable=source)
 
-    def _select(self, aggregates: str, table: str, grouping: str = "") -> list[tuple[Any, ...]]:
-        reader = self._reader(f"(SELECT {aggregates} FROM {_identifier(table)} {grouping}) totals")
+    def _select(self, aggregates: str, table: str) -> list[tuple[Any, ...]]:
+        reader = self._reader(f"(SELECT {aggregates} FROM {_identifier(table)}) totals")
         with self.budget.reserved():
             return with_retries(lambda: reader.load().collect())
 
-    def _change(self, statements: Callable[[Any], None]) -> None:
+    def _change[T](self, statements: Callable[[Any], T]) -> T:
         """Run statements as one transaction, while this application does nothing else here."""
 
-        def transaction() -> None:
+        def transaction() -> T:
             with self.budget.alone(), self._connection() as connection:
-                statements(connection)
+                return statements(connection)
 
-        with_retries(transaction)
+        return with_retries(transaction)
 
     @contextmanager
     def _connection(self) -> Iterator[Any]:
@@ -280,6 +285,19 @@ class Database:
         return f"ALTER TABLE {_identifier(old)} RENAME TO {_identifier(new)}"
 
 
+def _clear_spoiled_parts(connection: Any, table: str, parts: _Parts) -> list[int]:
+    """Lock a table against further loads, and empty and list the parts that have a wrong size."""
+    name, number = _identifier(table), _identifier(parts.number_column)
+    _execute(connection, f"LOCK TABLE {name} IN EXCLUSIVE MODE")
+    with closing(connection.createStatement()) as statement:
+        found = statement.executeQuery(f"SELECT {number}, COUNT(*) FROM {name} GROUP BY {number}")
+        arrived = {found.getInt(1): found.getLong(2) for _ in iter(found.next, False)}
+    spoiled = [part for part, size in sorted(parts.sizes.items()) if arrived.get(part) != size]
+    for some in batched(map(str, spoiled), _PARTS_PER_DELETE):
+        _execute(connection, f"DELETE FROM {name} WHERE {number} IN ({', '.join(some)})")
+    return spoiled
+
+
 def _execute(connection: Any, sql: str) -> None:
     with closing(connection.createStatement()) as statement:
         statement.executeUpdate(sql)

@@ -143,6 +143,57 @@ def test_a_lost_or_doubled_task_costs_only_its_partition(spark, trial, monkeypat
     assert rows(trial.read("facts")) == rows(facts)
 
 
+def test_a_task_that_commits_long_after_it_was_given_up_doubles_nothing(spark, trial, monkeypatch):
+    send, change, sent = database.Database._send, database.Database._change, []
+
+    def remember(self, parts, part, table):
+        send(self, parts, part, table)
+        sent.append((parts, part, table))
+
+    def commit_just_before_the_swap(self, statements):
+        if len(sent) == 5:
+            send(self, *sent[0])
+        return change(self, statements)
+
+    monkeypatch.setattr(database.Database, "_send", remember)
+    monkeypatch.setattr(database.Database, "_change", commit_just_before_the_swap)
+    facts = spark.range(50, numPartitions=5)
+    trial.replace_tables({"facts": facts})
+    assert rows(trial.read("facts")) == rows(facts)
+    assert [part for _, part, _ in sent[5:]] == [sent[0][1]]
+
+
+def test_a_swap_waits_for_a_task_that_is_about_to_commit(spark, trial, monkeypatch):
+    send, inserted, stragglers = database.Database._send, threading.Event(), []
+
+    def commit_slowly(table):
+        with trial._connection() as connection:
+            database._execute(connection, f'INSERT INTO "{table}" VALUES (0, 0)')
+            inserted.set()
+            time.sleep(1)
+
+    def send_with_a_straggler(self, parts, part, table):
+        send(self, parts, part, table)
+        if not stragglers:
+            stragglers.append(threading.Thread(target=commit_slowly, args=[table]))
+            stragglers[0].start()
+            assert inserted.wait(60)
+
+    monkeypatch.setattr(database.Database, "_send", send_with_a_straggler)
+    trial.replace_tables({"facts": spark.range(1, numPartitions=1)})
+    stragglers[0].join()
+    assert rows(trial.read("facts")) == [(0,)]
+
+
+def test_checking_the_connection_waits_for_the_budget(trial):
+    check = threading.Thread(target=trial.check_connection)
+    with trial.budget.alone():
+        check.start()
+        check.join(0.5)
+        assert check.is_alive()
+    check.join()
+
+
 def test_a_part_that_never_arrives_fails_the_load_and_leaves_no_draft(spark, trial, monkeypatch):
     monkeypatch.setattr(database.Database, "_send", lambda *_: None)
     with pytest.raises(database.LoadError):
