@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import multiprocessing
 import threading
 import time
 from functools import partial
@@ -10,7 +11,9 @@ from pathlib import Path
 import pytest
 
 from kerbstone.plans import publishing
+from kerbstone.session import build_session
 from kerbstone.sources.csv_files import read_csv, write_csv_if_absent
+from kerbstone.sources.folders import Folder
 from kerbstone.sources.write_once import CLAIM_SECONDS_SETTING, Claim, write_once
 from kerbstone.workspace import in_parallel
 from tests.comparing import file_stamps, rows
@@ -41,6 +44,16 @@ def signatures(folder, name):
     return [path.name for path in Path(folder.path, name).rglob("[a-z]*")]
 
 
+def run_as_application(run, path, names, start, results):
+    """Ask for each output from a Spark application of its own, at the moment that the others do."""
+    with build_session("local[1]", {"spark.ui.enabled": "false"}) as spark:
+        written = []
+        for name in names:
+            start.wait(120)
+            written += write_once(Folder(spark, path), [name], signed(run))
+    results.put([(name, run) for name in written])
+
+
 def test_of_racing_commits_exactly_one_gets_each_name(spark, folder):
     def commit(name, number):
         try:
@@ -64,6 +77,23 @@ def test_of_racing_exports_exactly_one_writes(spark, folder):
     assert rows(read_csv(folder, "run INT")) == [(outcomes.index(True),)] * 40
 
 
+def test_of_racing_applications_exactly_one_writes_each_output(folder):
+    context, names = multiprocessing.get_context("spawn"), [f"y{n:02d}" for n in range(20)]
+    start, results = context.Barrier(3), context.Queue()
+    applications = [
+        context.Process(target=run_as_application, args=(run, folder.path, names, start, results))
+        for run in ("first", "second", "third")
+    ]
+    for application in applications:
+        application.start()
+    written = sorted(pair for _ in applications for pair in results.get(timeout=180))
+    for application in applications:
+        application.join()
+    assert [name for name, _ in written] == names
+    for name, run in written:
+        assert signatures(folder, name) == [run]
+
+
 def test_a_slow_run_keeps_its_claim_and_others_take_the_rest(folder, configure):
     configure(CLAIM_SECONDS_SETTING, "1.5")
 
