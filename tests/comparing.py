@@ -75,6 +75,30 @@ def shuffled_rows(events: list[str]) -> int:
     return task_total(events, "Shuffle Write Metrics", "Shuffle Records Written")
 
 
+def shuffled_bytes(events: list[str]) -> int:
+    return task_total(events, "Shuffle Write Metrics", "Shuffle Bytes Written")
+
+
+def plan_metrics(events: list[str], operator: str, metric: str) -> set[int]:
+    """The numbers of the accumulators that count one metric for the operators of a name."""
+
+    def below(node: dict) -> Iterator[int]:
+        if node["nodeName"] == operator:
+            yield from (one["accumulatorId"] for one in node["metrics"] if one["name"] == metric)
+        for child in node["children"]:
+            yield from below(child)
+
+    plans = (json.loads(event)["sparkPlanInfo"] for event in events if '"sparkPlanInfo"' in event)
+    return {number for plan in plans for number in below(plan)}
+
+
+def largest_broadcast(events: list[str]) -> int:
+    """The most rows that were broadcast at once in an ``event_log``."""
+    counters = plan_metrics(events, "BroadcastExchange", "number of output rows")
+    updates = (json.loads(event)["accumUpdates"] for event in events if "DriverAccumUpd" in event)
+    return max((n for some in updates for counter, n in some if counter in counters), default=0)
+
+
 def file_stamps(folder: Path) -> dict[Path, int]:
     """When each file below a folder, which must have some, was last changed."""
     stamps = {path: path.stat().st_mtime_ns for path in folder.rglob("*")}

@@ -11,7 +11,7 @@ import pytest
 
 from kerbstone.operators.components import connected_components
 from kerbstone.operators.proximity import Reach, group_nearby
-from tests.comparing import rows
+from tests.comparing import event_log, largest_broadcast, rows
 from tests.made_up import frame
 
 REACH = Reach(metres=100, minutes=10)
@@ -84,3 +84,13 @@ def test_a_crowd_too_large_for_all_pairs_is_one_group(spark):
         "id", "0 AS day", "int(id % 25) AS t", "rand(1) * 250 AS x", "rand(2) * 250 AS y"
     )
     assert rows(group_nearby(crowd, REACH).drop("id").distinct()) == [(0, 100_000)]
+
+
+def test_cells_are_not_broadcast_however_small_their_source_looks(spark, tmp_path):
+    events = spark.range(3000).selectExpr(
+        "id", "1 AS day", "0 AS t", "if(id = 0, 1090, 1000D * id) AS x", "5D AS y"
+    )
+    with event_log(spark, tmp_path) as log:
+        grouped = rows(group_nearby(events, REACH))
+    assert grouped == [(0, 0, 2), (1, 0, 2), *((n, n, 1) for n in range(2, 3000))]
+    assert largest_broadcast(log) <= 2
