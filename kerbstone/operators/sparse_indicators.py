@@ -16,7 +16,10 @@ from kerbstone.functions.columns import as_column
 from kerbstone.operators.counting import value_counts
 from kerbstone.operators.encoding import translate
 from kerbstone.operators.ranking import with_places
-from kerbstone.operators.side_tables import SideTable, measure
+from kerbstone.operators.side_tables import SideTable, measure, with_lookups
+
+# Each place in a row takes a join of its own, so longer rows are taken apart instead.
+_MAX_NAMED_IN_PLACE = 64
 
 
 @dataclass(frozen=True)
@@ -66,13 +69,20 @@ class FeatureDictionary:
         return translated.select(*others, F.sort_array(numbers).alias(name))
 
     def with_names(self, matrix: DataFrame, key: str, name: str = "features") -> DataFrame:
-        """``(key, name, names)``: a matrix with a unique key, and the names of its features."""
-        names = self.table.frame.select("feature_no", _feature_name().alias("feature"))
+        """``(key, name, names)``: a matrix with a unique key, and the names of its features.
+
+        Rows are shuffled only if the dictionary is too large to broadcast, or a row very long.
+        """
+        entries = self.table.frame.select("feature_no", _feature_name().alias("feature"))
+        names = self.table.narrowed(entries) if self.table.is_small else measure(entries)
+        if names.is_small:
+            longest = matrix.agg(F.max(F.array_size(as_column(name)))).first()[0] or 1
+            if longest <= _MAX_NAMED_IN_PLACE:
+                return _named_in_place(matrix, key, name, names, longest)
         cells = matrix.select(as_column(key), F.explode_outer(as_column(name)).alias("feature_no"))
         cell = F.when(F.col("feature_no").isNotNull(), F.struct("feature_no", "feature"))
         return (
-            self.table.narrowed(names)
-            .join_to(cells, ["feature_no"])
+            names.join_to(cells, ["feature_no"])
             .groupBy(as_column(key))
             .agg(F.sort_array(F.collect_list(cell)).alias("cells"))
             .select(as_column(key), "cells.feature_no", "cells.feature")
@@ -80,5 +90,18 @@ class FeatureDictionary:
         )
 
 
+def _named_in_place(
+    matrix: DataFrame, key: str, name: str, names: SideTable, longest: int
+) -> DataFrame:
+    numbers = F.sort_array(F.array_compact(F.coalesce(as_column(name), F.array())))
+    rows = matrix.select(as_column(key).alias("key"), numbers.alias("numbers"))
+    lookups = {
+        f"name_{place}": names.look_up({"feature_no": F.get("numbers", place)}, "feature")
+        for place in range(longest)
+    }
+    found = F.slice(F.array(*lookups), 1, F.size("numbers"))
+    return with_lookups(rows, lookups).select("key", "numbers", found).toDF(key, name, "names")
+
+
 def _feature_name() -> Column:
     return F.concat_ws("_", "column_name", "label")

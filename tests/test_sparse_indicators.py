@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from kerbstone.operators.indicators import MAX_INDICATORS_SETTING
-from kerbstone.operators.side_tables import measure
+from kerbstone.operators.side_tables import BROADCAST_BYTES_SETTING, measure
 from kerbstone.operators.sparse_indicators import FeatureDictionary
 from kerbstone.plans.sparse_features import export_sparse_features
-from tests.comparing import rows
+from tests.comparing import event_log, rows, shuffled_rows
 from tests.made_up import LONG_NOTE, accidents, frame, record, write_tables
 
 LABELS = ["", "a", "A", "a|b", "${user}", "`x`.y", '"', LONG_NOTE, "🚓", "\N{FULLWIDTH TILDE}", None]
@@ -49,3 +49,15 @@ def test_the_export_is_free_of_the_limit_on_columns(spark, tmp_path, configure):
     exported = export_sparse_features(spark, write_tables(tmp_path, accidents=given))
     for (_, numbers, names, width), label in zip(rows(exported), LABELS[:-1], strict=True):
         assert f"|road_type_{label}|" in names and (len(numbers.split()), width) == (22, 31)
+
+
+def test_rows_are_named_where_they_lie(spark, tmp_path, configure):
+    table = spark.range(3000).selectExpr("int(id)", "id % 2 AS a", "nullif(id % 3, 0) AS b")
+    dictionary = FeatureDictionary.fit(table, ["a", "b"])
+    matrix = dictionary.encode(table, ["a", "b"])
+    with event_log(spark, tmp_path) as log:
+        named = rows(dictionary.with_names(matrix, "id"))
+    assert named[:2] == [(0, [0], ["a_0"]), (1, [1, 2], ["a_1", "b_1"])]
+    assert shuffled_rows(log) < 300
+    configure(BROADCAST_BYTES_SETTING, "-1")
+    assert rows(dictionary.with_names(matrix, "id")) == named
