@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kerbstone.operators.duplicates import keep_last
+from kerbstone.operators.side_tables import measure
 from kerbstone.sources.folders import Folder
 from kerbstone.sources.tables import empty_table, read_stored, store
 from kerbstone.sources.versions import Version, Versions
@@ -81,5 +82,5 @@ class KeyedTable:
             numbered = (layer.withColumn("_layer", F.lit(n)) for n, layer in enumerate(changes))
             changed = keep_last(reduce(DataFrame.union, numbered), self.key, ["_layer"])
         changed_keys = reduce(DataFrame.union, (layer.select(*self.key) for layer in changes))
-        unchanged = base.join(changed_keys, list(self.key), "anti")
+        unchanged = measure(changed_keys).join_to(base, self.key, "anti")
         return unchanged.select(*base.columns).union(changed.select(*base.columns))
