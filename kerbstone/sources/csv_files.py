@@ -12,7 +12,9 @@ from kerbstone.functions.columns import as_column
 from kerbstone.operators.cleaning import nan_to_null
 from kerbstone.operators.side_tables import SideTable
 from kerbstone.sources.folders import Folder
+from kerbstone.sources.tables import UNSORTED_WRITES
 from kerbstone.sources.write_once import write_once
+from kerbstone.workspace import preferred_settings
 
 # RFC 4180 quoting. By default Spark would take backslashes and NUL characters for escapes.
 QUOTING = {"encoding": "UTF-8", "escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -40,7 +42,9 @@ def write_csv(df: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -
     """
     writer = nan_to_null(df).write.mode("overwrite").partitionBy(*partition_by)
     writer.options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE, partitionOverwriteMode="static")
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).csv(folder.path)
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    with preferred_settings(df.sparkSession, UNSORTED_WRITES if partition_by else {}):
+        writer.csv(folder.path)
 
 
 def write_csv_if_absent(df: DataFrame, folder: Folder) -> bool:
