@@ -70,7 +70,7 @@ def append_reports(versions: Versions, reports: DataFrame, aliases: Aliases) ->
     # A label without an indicator must set none, and so be equal to any other such label.
     rows = model.without_unlisted_labels(rows)
 
-    rows = keep_first(rows, _compared(table), [ROW_ORDER])
+    rows = keep_first(rows, _compared(table), [ROW_ORDER], costly=True)
     rows = rows.withColumns({ROW_ORDER: F.lit(None).cast("long"), REPORT_ID: F.col(ROW_ORDER)})
     rows = checkpoint(rows.withColumn("_fingerprints", _fingerprints(rows, table)))
     marks = rows.select(REPORT_ID, F.explode("_fingerprints").alias("fingerprint"))
